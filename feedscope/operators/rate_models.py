@@ -1,0 +1,225 @@
+"""Maximum-likelihood models of how users' like rates vary within an arm.
+
+Spark reduces each arm to a grid of cells whose size doesn't depend on the number of users. The
+search for the best parameters runs on that grid, and the likelihood is then taken over all users.
+Users without views or with more likes than views fit neither model and are left out, as are arms
+in which nothing or everything was liked.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedscope.functions.probability import log_beta
+from feedscope.functions.ratios import ratio
+from feedscope.operators.experiments import ARM
+from feedscope.operators.joins import attach_stats
+from feedscope.operators.reshape import spread, to_long
+from feedscope.session import ship_with_tasks
+from feedscope.workspace import materialize
+
+ship_with_tasks(__name__)
+
+STRENGTH_RANGE = (0.1, 10_000.0)
+# Fitted rates stay this far from 0 and 1, which keeps their logarithms finite.
+RATE_MARGIN = 1e-12
+# A mixture is refined until a step would add less than this to the mean log-likelihood.
+MIXTURE_TOLERANCE = 1e-5
+MAX_REFINEMENTS = 25
+
+_TALLIES = ("likes", "misses", "views")
+_MIXTURE = ("ctr_low", "ctr_high", "share_high")
+_ARM_SCHEMA = "experiment_id bigint, exp_group int"
+
+
+def fit_prior(units: DataFrame) -> DataFrame:
+    """The beta-binomial fit per arm: the rate `prior_ctr` to smooth towards, with strength `alpha`.
+
+    The likelihood depends only on the separate histograms of likes, misses and views. Their bins
+    hold single counts up to 368 and are 0.3% wide above.
+    """
+    outcomes = _outcomes(units)
+    cells = (
+        to_long(outcomes, [*ARM, "users"], _TALLIES, name="tally")
+        .groupBy(*ARM, "tally", F.floor(256 * F.log2(F.col("value") + 1)).alias("cell"))
+        .agg(F.sum("users").alias("users"), _per_user(F.col("value")).alias("value"))
+    )
+    schema = f"{_ARM_SCHEMA}, prior_ctr double, alpha double"
+    fits = spread(cells, *ARM).groupBy(*ARM).applyInPandas(_search_prior, schema)
+
+    a, b = F.col("alpha") * F.col("prior_ctr"), F.col("alpha") * (1 - F.col("prior_ctr"))
+    return (
+        attach_stats(outcomes, fits, ARM)
+        .withColumn("fit", log_beta(F.col("likes") + a, F.col("misses") + b) - log_beta(a, b))
+        .groupBy(*ARM, "prior_ctr", "alpha")
+        .agg(F.sum("users").alias("users"), _per_user(F.col("fit")).alias("log_likelihood"))
+        .select(*ARM, "users", "prior_ctr", "alpha", "log_likelihood")
+    )
+
+
+def fit_mixture(units: DataFrame) -> DataFrame:
+    """A mixture of two binomials per arm, beside the likelihood of one rate for everybody.
+
+    Expectation maximisation runs from many starts on a grid of rates and view counts. The best
+    result is refined by further steps over all users until it stops improving.
+    """
+    outcomes = _outcomes(units)
+    cell = F.struct(F.floor(4 * F.log2("views")), F.floor(512 * ratio("likes", "views")))
+    cells = (
+        outcomes.groupBy(*ARM, cell.alias("cell"))
+        .agg(F.sum("users").alias("users"), *(_per_user(F.col(t)).alias(t) for t in _TALLIES))
+        .drop("cell")
+    )
+    schema = f"{_ARM_SCHEMA}, ctr_low double, ctr_high double, share_high double"
+    fits = spread(cells, *ARM).groupBy(*ARM).applyInPandas(_search_mixture, schema)
+    for _ in range(MAX_REFINEMENTS):
+        scored = materialize(_mixture_step(outcomes, fits))
+        if scored.where(F.col("gain") > MIXTURE_TOLERANCE).isEmpty():
+            break
+        fits = scored.select(*ARM, "next.*")
+
+    low, high, share = map(F.col, _MIXTURE)
+    return scored.select(
+        *ARM,
+        "users",
+        F.least(low, high).alias("ctr_low"),
+        F.greatest(low, high).alias("ctr_high"),
+        F.when(low <= high, share).otherwise(1 - share).alias("share_high"),
+        "log_likelihood",
+        "single_log_likelihood",
+    )
+
+
+def _outcomes(units: DataFrame) -> DataFrame:
+    """The number of `users` per arm with each pair of likes and views."""
+    usable = units.where((F.col("views") > 0) & (F.col("likes") <= F.col("views")))
+    counted = usable.groupBy(*ARM, "likes", "views").agg(F.count("*").alias("users"))
+    return materialize(counted.withColumn("misses", F.col("views") - F.col("likes")))
+
+
+def _over_users(value: Column) -> Column:
+    return F.sum(F.col("users") * value)
+
+
+def _per_user(value: Column) -> Column:
+    return _over_users(value) / F.sum("users")
+
+
+def _log_chance(hits: Column, misses: Column, rate: Column) -> Column:
+    return hits * F.log(rate) + misses * F.log1p(-rate)
+
+
+def _mixture_step(outcomes: DataFrame, fits: DataFrame) -> DataFrame:
+    """Score `fits` on all users; add the `next` parameters and the least that they `gain`."""
+    likes, misses = F.col("likes"), F.col("misses")
+    if_low = F.log1p(-F.col("share_high")) + _log_chance(likes, misses, F.col("ctr_low"))
+    if_high = F.log("share_high") + _log_chance(likes, misses, F.col("ctr_high"))
+    either = F.greatest(if_low, if_high) + F.log1p(F.exp(-F.abs(if_low - if_high)))
+    weighed = (
+        attach_stats(outcomes, fits, ARM)
+        .withColumn("fit", either)
+        .withColumns({"low": F.exp(if_low - F.col("fit")), "high": F.exp(if_high - F.col("fit"))})
+    )
+
+    low, high = F.col("low"), F.col("high")
+    evidence = {
+        "ctr_low": (low * likes, low * misses),
+        "ctr_high": (high * likes, high * misses),
+        "share_high": (high, low),
+    }
+    updates, gain = [], F.lit(0.0)
+    for name, counts in evidence.items():
+        pro, contra = map(_per_user, counts)
+        best = F.coalesce(ratio(pro, pro + contra), F.col(name))
+        update = F.least(F.greatest(best, F.lit(RATE_MARGIN)), F.lit(1 - RATE_MARGIN))
+        updates.append(update.alias(name))
+        gain += _log_chance(pro, contra, update) - _log_chance(pro, contra, F.col(name))
+
+    pooled = _over_users(likes) / _over_users(F.col("views"))
+    return weighed.groupBy(*ARM, *_MIXTURE).agg(
+        F.sum("users").alias("users"),
+        _per_user(F.col("fit")).alias("log_likelihood"),
+        _log_chance(_per_user(likes), _per_user(misses), pooled).alias("single_log_likelihood"),
+        F.struct(*updates).alias("next"),
+        gain.alias("gain"),
+    )
+
+
+def _search_prior(cells: pd.DataFrame) -> pd.DataFrame:
+    """Narrow a grid of strengths; for each, the best rate is the one root of the score."""
+    histograms = [cells.loc[cells["tally"] == tally, ["value", "users"]] for tally in _TALLIES]
+    likes, misses, views = (rows.sort_values("value").to_numpy().T for rows in histograms)
+    fit = cells[list(ARM)].head(1).assign(prior_ctr=np.nan, alpha=np.nan)
+    if not (likes[0].any() and misses[0].any()):
+        return fit.head(0)
+
+    def rise(function, histogram: np.ndarray, start: np.ndarray) -> np.ndarray:
+        values, users = histogram
+        return (function(start[:, None] + values) - function(start[:, None])) @ users
+
+    lowest, highest = STRENGTH_RANGE
+    for grid_size in (25, 9, 9, 9, 9):
+        alpha = np.geomspace(lowest, highest, grid_size)
+        log_odds = np.zeros(grid_size)
+        for step in 16 * 0.5 ** np.arange(24):
+            a, b = alpha / (1 + np.exp(-log_odds)), alpha / (1 + np.exp(log_odds))
+            log_odds += step * np.sign(rise(_digamma, likes, a) - rise(_digamma, misses, b))
+        height = rise(_log_gamma, likes, a) + rise(_log_gamma, misses, b)
+        best = np.argmax(height - rise(_log_gamma, views, alpha))
+        lowest, highest = alpha[max(best - 1, 0)], alpha[min(best + 1, grid_size - 1)]
+    return fit.assign(prior_ctr=a[best] / alpha[best], alpha=np.clip(alpha[best], *STRENGTH_RANGE))
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """ln(Gamma(x)) up to a constant, by Stirling's series four steps further out."""
+    z = x + 4
+    series = (z - 0.5) * np.log(z) - z + (1 / 12 - 1 / (360 * z * z)) / z
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of `_log_gamma`."""
+    z = x + 4
+    series = np.log(z) - (0.5 + (1 / 12 - 1 / (120 * z * z)) / z) / z
+    return series - 1 / x - 1 / (x + 1) - 1 / (x + 2) - 1 / (x + 3)
+
+
+def _search_mixture(cells: pd.DataFrame) -> pd.DataFrame:
+    """Run expectation maximisation from every start at once, dropping the weaker ones as it goes."""
+    ordered = cells.sort_values(["views", "likes"])
+    users, likes, misses, views = ordered[["users", *_TALLIES]].to_numpy().T
+    fit = cells[list(ARM)].head(1).assign(**dict.fromkeys(_MIXTURE, np.nan))
+    if not (likes.any() and misses.any()):
+        return fit.head(0)
+
+    def rate(weight: np.ndarray, hits: np.ndarray, tries: np.ndarray) -> np.ndarray:
+        found = (weight @ (users * hits)) / np.maximum(weight @ (users * tries), 1e-300)
+        return np.clip(found, RATE_MARGIN, 1 - RATE_MARGIN)[:, None]
+
+    high = _mixture_starts(likes / views, users, views)
+    for steps, survivors in ((15, 8), (60, 2), (400, 1)):
+        for _ in range(steps):
+            low_rate, high_rate = rate(1 - high, likes, views), rate(high, likes, views)
+            share = np.clip(high @ users / users.sum(), RATE_MARGIN, 1 - RATE_MARGIN)[:, None]
+            if_low = np.log1p(-share) + likes * np.log(low_rate) + misses * np.log1p(-low_rate)
+            if_high = np.log(share) + likes * np.log(high_rate) + misses * np.log1p(-high_rate)
+            either = np.logaddexp(if_low, if_high)
+            high = np.exp(if_high - either)
+        best = np.argsort(-(either @ users), kind="stable")[:survivors]
+        high = high[best]
+    found = (parameter[best[0], 0] for parameter in (low_rate, high_rate, share))
+    return fit.assign(**dict(zip(_MIXTURE, found)))
+
+
+def _mixture_starts(rates: np.ndarray, users: np.ndarray, views: np.ndarray) -> np.ndarray:
+    """First guesses at who is in the high group: everyone above one of many cut-off rates."""
+    steps = np.linspace(0, 1, 17)
+    by_users, by_views = (
+        np.quantile(rates, steps, weights=weights, method="inverted_cdf")
+        for weights in (users, users * views)
+    )
+    cuts = np.concatenate([steps, by_users, by_views, np.nextafter(by_views, 0)])
+    return np.unique(rates > cuts[:, None], axis=0).astype(float)

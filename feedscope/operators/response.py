@@ -1,0 +1,177 @@
+"""Who gains and who loses under a treatment.
+
+Each arm gets a ridge regression of click-through rate on the users' attributes and earlier
+activity; the difference of the two predictions is a user's effect. Spark sums the cross-products,
+so a fit only solves a system the size of the feature list. Users are split into folds, and each
+is scored by the model fitted to the other folds, which makes the check of the scores honest.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedscope.functions.probability import normal_two_sided
+from feedscope.functions.ratios import ratio
+from feedscope.operators.experiments import (
+    ARM,
+    EXPERIMENT,
+    ROLES,
+    SMOOTHING_STRENGTH,
+    earlier_activity,
+    enrol,
+    pooled_ctr,
+)
+from feedscope.operators.joins import attach_stats
+from feedscope.operators.sampling import SEED, random_key
+from feedscope.operators.significance import (
+    SIDES,
+    moments,
+    side_value,
+    welch_from_moments,
+    with_p_value,
+)
+from feedscope.session import ship_with_tasks
+from feedscope.workspace import materialize
+
+ship_with_tasks(__name__)
+
+FEATURES = ("log_earlier_views", "earlier_ctr", "newcomer", "age", "gender_1", "ios", "ads")
+HISTORY_DAYS = 14
+FOLDS = 5
+# Ages outside this range are taken for input errors, and count like missing ones as typical.
+PLAUSIBLE_AGES = (10, 100)
+TYPICAL_AGE = 25
+# Each arm needs this many users for its experiment to be modelled.
+MIN_USERS = 10
+# Slopes are shrunk as if this many further users had shown no dependence on any feature.
+RIDGE = 10.0
+
+_ALL_FOLDS = -1
+_TERMS = ("one", *FEATURES, "ctr")
+_MODEL_SCHEMA = "experiment_id bigint, fold int, effects array<double>, errors array<double>"
+
+
+def response_features(
+    feed: DataFrame, experiments: DataFrame, days: int = HISTORY_DAYS, seed: int = SEED
+) -> DataFrame:
+    """Each rated unit with its `fold` and `FEATURES`; a changing attribute counts by its share."""
+    age = F.avg(F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")))
+    traits = {"gender_1": ("gender", 1), "ios": ("os", "iOS"), "ads": ("source", "ads")}
+    shares = (
+        F.avg(F.col(column).eqNullSafe(value).cast("int")).alias(name)
+        for name, (column, value) in traits.items()
+    )
+    units = (
+        enrol(feed, experiments)
+        .groupBy(*ARM, *ROLES, "user_id")
+        .agg(pooled_ctr().alias("ctr"), F.coalesce(age, F.lit(TYPICAL_AGE)).alias("age"), *shares)
+        .where(F.col("ctr").isNotNull())
+    )
+    views = F.zeroifnull("earlier_views")
+    history = {
+        "log_earlier_views": F.log1p(views),
+        "earlier_ctr": F.least("earlier_likes", views) / (views + SMOOTHING_STRENGTH),
+        "newcomer": (views == 0).cast("double"),
+        "fold": F.pmod(random_key(seed, "user_id"), F.lit(FOLDS)).cast("int"),
+    }
+    earlier = earlier_activity(feed, experiments, days)
+    described = units.join(earlier, ["experiment_id", "user_id"], "left").withColumns(history)
+    return described.select(*ARM, *ROLES, "user_id", "fold", "ctr", *FEATURES)
+
+
+def response_factors(features: DataFrame) -> DataFrame:
+    """How much one unit of each `feature` adds to the treatment's `effect`, with a test of that."""
+    terms = F.arrays_zip(F.lit(["one", *FEATURES]), "effects", "errors")
+    factors = (
+        _fit(features)
+        .where(F.col("fold") == _ALL_FOLDS)
+        .select(*EXPERIMENT, F.inline(terms).alias("feature", "effect", "std_error"))
+        .where(F.col("feature") != "one")
+    )
+    return with_p_value(factors, normal_two_sided(F.abs(ratio("effect", "std_error"))))
+
+
+def response_scores(features: DataFrame) -> DataFrame:
+    """Add each unit's `predicted_effect`, from a model that never saw the user, and `response`."""
+    features = materialize(features)
+    effects = F.col("effects")
+    effect = sum((effects[at] * F.col(name) for at, name in enumerate(FEATURES, 1)), effects[0])
+    response = F.when(F.col("predicted_effect") > 0, "gains").otherwise("loses")
+    return (
+        attach_stats(features, _fit(features).drop("errors"), [*EXPERIMENT, "fold"])
+        .withColumn("predicted_effect", effect)
+        .withColumn("response", response)
+        .drop("effects")
+    )
+
+
+def response_groups(scores: DataFrame) -> DataFrame:
+    """The users predicted to gain and to lose: what they are like, and what really happened.
+
+    `observed_effect` is treatment minus control within the group. If the model has learnt
+    something, it has the predicted sign and Welch's test rejects.
+    """
+    by = [*EXPERIMENT, "response"]
+    groups = scores.groupBy(*by).agg(
+        *(moment for side in SIDES for moment in moments(side_value(side, "ctr"), side)),
+        *(F.avg(name).alias(name) for name in ("predicted_effect", *FEATURES)),
+    )
+    return welch_from_moments(groups).select(
+        *by,
+        "n_control",
+        "n_treatment",
+        "mean_control",
+        "mean_treatment",
+        "predicted_effect",
+        (F.col("mean_treatment") - F.col("mean_control")).alias("observed_effect"),
+        "p_value",
+        "rejected",
+        *FEATURES,
+    )
+
+
+def _fit(features: DataFrame) -> DataFrame:
+    """One model per experiment and held-out fold, and one on all folds."""
+    cells = zip(*np.triu_indices(len(_TERMS)))
+    products = F.array(*(F.sum(F.col(_TERMS[i]) * F.col(_TERMS[j])) for i, j in cells))
+    sums = (
+        features.withColumn("one", F.lit(1.0))
+        .groupBy(*EXPERIMENT, *ROLES, "fold")
+        .agg(F.count("*").alias("users"), products.alias("products"))
+    )
+    return sums.groupBy(*EXPERIMENT).applyInPandas(_fit_experiment, _MODEL_SCHEMA)
+
+
+def _fit_experiment(sums: pd.DataFrame) -> pd.DataFrame:
+    """Fit from at most one row of sums per arm and fold."""
+    arms = [sums[sums[role]].sort_values("fold") for role in ROLES]
+    models = []
+    if all(arm["users"].sum() >= MIN_USERS and len(arm) > 1 for arm in arms):
+        for fold in (_ALL_FOLDS, *range(FOLDS)):
+            training = (sum(arm.loc[arm["fold"] != fold, "products"]) for arm in arms)
+            (control, control_variance), (treated, treated_variance) = map(_ridge, training)
+            errors = np.sqrt(control_variance + treated_variance)
+            models.append((sums["experiment_id"].iloc[0], fold, treated - control, errors))
+    return pd.DataFrame(models, columns=["experiment_id", "fold", "effects", "errors"])
+
+
+def _ridge(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and their variances, from the upper triangle of the cross-products."""
+    table = np.zeros((len(_TERMS), len(_TERMS)))
+    table[np.triu_indices(len(_TERMS))] = products
+    table += np.triu(table, 1).T
+    n, gram, target = table[0, 0], table[:-1, :-1], table[:-1, -1]
+
+    # Each slope's penalty is in its feature's own scale, and the intercept has none.
+    spread = np.diag(gram) / n - (gram[0] / n) ** 2
+    penalty = RIDGE * np.where(spread > 1e-9, spread, 1.0)
+    penalty[0] = 0
+    inverse = np.linalg.inv(gram + np.diag(penalty))
+    coefficients = inverse @ target
+
+    squares = table[-1, -1] - 2 * coefficients @ target + coefficients @ gram @ coefficients
+    noise = squares / max(n - len(coefficients), 1)
+    return coefficients, np.maximum(noise * np.diag(inverse @ gram @ inverse), 0)
