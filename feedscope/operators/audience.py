@@ -5,12 +5,13 @@ Any row is activity of its `user_id`; receiving a message is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
 from feedscope.functions.events import FEED, MESSAGES, conditions, counts
 from feedscope.functions.ratios import ratio
+from feedscope.operators.counting import ExactCounts
 from feedscope.operators.reshape import all_activity, calendar
 from feedscope.workspace import materialize
 
@@ -43,16 +44,14 @@ def active_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def audience_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Exact daily users, in total and per split.
+def audiences() -> dict[str, Column]:
+    """What a row must be like for its user to count in the total and in each split."""
+    return {"users": F.lit(True), **conditions(AUDIENCE_SPLITS)}
 
-    Each user-day is reduced to flags first. Seven distinct counts would copy every event seven
-    times before the shuffle.
-    """
-    flags = (F.bool_or(met).alias(name) for name, met in conditions(AUDIENCE_SPLITS).items())
-    user_days = dated_activity(feed, messages).groupBy("date", "user_id").agg(*flags)
-    splits = (F.count_if(name).alias(name) for name in AUDIENCE_SPLITS)
-    return user_days.groupBy("date").agg(F.count("*").alias("users"), *splits)
+
+def audience_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Exact daily users, in total and per split."""
+    return ExactCounts(["date"], audiences()).of(dated_activity(feed, messages))
 
 
 def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -92,14 +91,14 @@ def rolling_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
     user_days = dated_activity(feed, messages).select("user_id", "date").distinct()
     spans = materialize(user_days.withColumn("days", stands_for).groupBy("date", "days").count())
 
-    audiences = (
+    sizes = (
         F.sum(F.when(F.col("days_ago") < days, F.col("count"))).alias(name)
         for name, days in ROLLING_SPANS.items()
     )
     covered = (
         spans.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add("date", "days_ago").alias("date"))
-        .agg(*audiences)
+        .agg(*sizes)
     )
     filled = calendar(spans).join(covered, "date", "left").fillna(0)
     return filled.withColumn("stickiness", ratio("dau", "mau"))

@@ -1,8 +1,9 @@
-"""Exact distinct counts of several id columns, with plain counters, from one scan."""
+"""Any number of exact distinct counts and plain counts per group, from one scan."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +11,55 @@ from pyspark.sql import functions as F
 from feedscope.functions.events import totals
 
 
-def id_tallies(
-    events: DataFrame, by: Sequence[str], ids: Sequence[str], counters: Mapping[str, Column]
-) -> DataFrame:
-    """One row per group and value of each id column, with the other id columns null.
+@dataclass(frozen=True)
+class ExactCounts:
+    """What to count within each group `by`, under which names.
 
-    The rows of the first id column carry the counts of events that meet each condition. The
-    shuffle is keyed by id and follows a partial count, so a busy day is spread over all tasks
-    and a busy id shrinks to one row per task.
+    `users` are the distinct users with a row that meets a condition, and `rows` the rows that
+    meet one. `targets` are the distinct non-null values of id columns, of which a row fills at
+    most one.
+
+    Spark would copy each event once per distinct count. Here it is copied once for all targets,
+    and reduced to a tally per user or target before the shuffle. That spreads a busy group over
+    all tasks and shrinks a busy user to one row per task.
     """
-    first = F.grouping(ids[0]) == 0
-    counts = (F.when(first, F.count_if(met)).alias(name) for name, met in counters.items())
-    return events.groupingSets([[*by, column] for column in ids], *by, *ids).agg(*counts)
-
-
-def sum_tallies(
-    tallies: DataFrame, by: Sequence[str], distinct: Mapping[str, str], counters: Sequence[str]
-) -> DataFrame:
-    """Reduce `id_tallies` to one row per group; `distinct` maps output names to id columns."""
-    distinct_counts = (F.count(column).alias(name) for name, column in distinct.items())
-    return tallies.groupBy(*by).agg(*distinct_counts, *totals(*counters))
-
-
-def count_exactly(
-    events: DataFrame,
-    by: Sequence[str],
-    distinct: Mapping[str, str],
-    counters: Mapping[str, Column],
-) -> DataFrame:
-    """Per group, the distinct non-null values of id columns and the events meeting conditions."""
-    tallies = id_tallies(events, by, list(distinct.values()), counters)
-    return sum_tallies(tallies, by, distinct, list(counters))
+
+    by: Sequence[str]
+    users: Mapping[str, Column]
+    rows: Mapping[str, Column] = field(default_factory=dict)
+    targets: Mapping[str, str] = field(default_factory=dict)
+
+    def of(self, events: DataFrame) -> DataFrame:
+        """One row per group with all counts."""
+        return self.total(self.tally(events))
+
+    def tally(self, events: DataFrame) -> DataFrame:
+        """One row per group and user, with flags and counters, and one per group and target."""
+        per_user, per_target = [*self.by, "user_id"], [*self.by, *self.targets.values()]
+        met = (condition.alias(name) for name, condition in {**self.users, **self.rows}.items())
+        flagged = events.select(*self._keys, *met)
+        aggregates = {name: F.bool_or(name) for name in self.users}
+        aggregates |= {name: F.count_if(name) for name in self.rows}
+        if not self.targets:
+            return flagged.groupBy(*per_user).agg(*(a.alias(name) for name, a in aggregates.items()))
+        is_user = F.grouping("user_id") == 0
+        return flagged.groupingSets([per_user, per_target], *self._keys).agg(
+            *(F.when(is_user, aggregate).alias(name) for name, aggregate in aggregates.items())
+        )
+
+    def merge(self, tallies: DataFrame) -> DataFrame:
+        """Combine the tallies of several batches of events."""
+        flags = (F.bool_or(name).alias(name) for name in self.users)
+        return tallies.groupBy(*self._keys).agg(*flags, *totals(*self.rows))
+
+    def total(self, tallies: DataFrame) -> DataFrame:
+        """Reduce tallies to one row per group."""
+        return tallies.groupBy(*self.by).agg(
+            *(F.count_if(name).alias(name) for name in self.users),
+            *totals(*self.rows),
+            *(F.count(column).alias(name) for name, column in self.targets.items()),
+        )
+
+    @property
+    def _keys(self) -> list[str]:
+        return [*self.by, "user_id", *self.targets.values()]

@@ -78,9 +78,12 @@ def enrol(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def earlier_activity(feed: DataFrame, experiments: DataFrame, days: int) -> DataFrame:
-    """Each user's likes and views, in any group, over the `days` days before each experiment."""
-    run_up = F.sequence(F.date_sub("first_date", days), F.date_sub("first_date", 1))
-    periods = experiments.select("experiment_id", F.explode(run_up).alias("date"))
+    """Each user's likes and views, in any group, over the `days` days before each experiment.
+
+    `earlier_days` is how long before the start the first of those rows lies.
+    """
+    run_up = experiments.withColumn("days", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    periods = run_up.select("experiment_id", "days", F.date_sub("first_date", "days").alias("date"))
     day_count = None
     if (listed := _listed(experiments)) is not None:
         starts = (max(row.first_date, date.min + timedelta(days)) for row in listed)
@@ -90,7 +93,11 @@ def earlier_activity(feed: DataFrame, experiments: DataFrame, days: int) -> Data
     return (
         join_lookup(dated, periods, ["date"], lookup_rows=day_count)
         .groupBy("experiment_id", "user_id")
-        .agg(F.sum("likes").alias("earlier_likes"), F.sum("views").alias("earlier_views"))
+        .agg(
+            F.sum("likes").alias("earlier_likes"),
+            F.sum("views").alias("earlier_views"),
+            F.max("days").alias("earlier_days"),
+        )
     )
 
 

@@ -2,58 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
 from feedscope.functions.events import REACTIONS, conditions, counts
 from feedscope.functions.ratios import ratio
-from feedscope.operators.counting import count_exactly, id_tallies, sum_tallies
+from feedscope.operators.counting import ExactCounts
 from feedscope.operators.joins import join_lookup
 
 
+def feed_counts() -> ExactCounts:
+    """The counts behind the feed's daily figures."""
+    return ExactCounts(["date"], {"dau": F.lit(True)}, conditions(REACTIONS), {"posts": "post_id"})
+
+
+def feed_rates() -> dict[str, Column]:
+    """The figures derived from the feed's counts; click-through rate is a percentage here."""
+    return {
+        "reactions": F.col("views") + F.col("likes"),
+        "ctr": ratio("likes", "views", scale=100),
+        "likes_user": ratio("likes", "dau"),
+    }
+
+
+def message_rates() -> dict[str, Column]:
+    """The figures derived from the messenger's counts."""
+    return {f"{name}_per_user": ratio(name, "dau_messages") for name in ("messages", "receivers")}
+
+
 def feed_tallies(feed: DataFrame) -> DataFrame:
     """Each day's users with their views and likes, and each day's posts."""
-    dated = feed.withColumn("date", event_date())
-    return id_tallies(dated, ["date"], ["user_id", "post_id"], conditions(REACTIONS))
+    return feed_counts().tally(feed.withColumn("date", event_date()))
 
 
 def kpis_from_tallies(tallies: DataFrame) -> DataFrame:
     """The feed's daily figures from `feed_tallies`."""
-    daily = sum_tallies(tallies, ["date"], {"dau": "user_id", "posts": "post_id"}, list(REACTIONS))
-    return daily.select(
-        "date",
-        "posts",
-        "views",
-        "likes",
-        (F.col("views") + F.col("likes")).alias("reactions"),
-        "dau",
-        ratio("likes", "views", scale=100).alias("ctr"),
-        ratio("likes", "dau").alias("likes_user"),
-    )
+    daily = feed_counts().total(tallies).withColumns(feed_rates())
+    return daily.select("date", "posts", "views", "likes", "reactions", "dau", "ctr", "likes_user")
 
 
 def feed_daily_kpis(feed: DataFrame) -> DataFrame:
-    """Daily posts, views, likes and users, with click-through rate as a percentage."""
+    """Daily posts, views, likes and users, and the rates between them."""
     return kpis_from_tallies(feed_tallies(feed))
 
 
 def message_daily_kpis(messages: DataFrame) -> DataFrame:
     """Daily senders, messages and recipients, and the last two per sender."""
-    daily = count_exactly(
-        messages.withColumn("date", event_date()),
+    daily = ExactCounts(
         by=["date"],
-        distinct={"dau_messages": "user_id", "receivers": "receiver_id"},
-        counters={"messages": F.lit(True)},
-    )
-    return daily.select(
-        "date",
-        "dau_messages",
-        "messages",
-        "receivers",
-        ratio("messages", "dau_messages").alias("messages_per_user"),
-        ratio("receivers", "dau_messages").alias("receivers_per_user"),
+        users={"dau_messages": F.lit(True)},
+        rows={"messages": F.lit(True)},
+        targets={"receivers": "receiver_id"},
     )
+    return daily.of(messages.withColumn("date", event_date())).withColumns(message_rates())
 
 
 def top_posts_daily(feed: DataFrame, places: int = 10) -> DataFrame:

@@ -4,21 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
-from feedscope.functions.events import REACTIONS, counts
+from feedscope.functions.events import FEED, MESSAGES, REACTIONS, conditions, counts
 from feedscope.functions.ratios import ratio, relative_change, trend
-from feedscope.operators.audience import LOOKBACK_DAYS, audience_daily, count_new_users, first_seen
+from feedscope.operators.audience import (
+    AUDIENCE_SPLITS,
+    LOOKBACK_DAYS,
+    NEW_USER_SPLITS,
+    audiences,
+    count_new_users,
+    dated_activity,
+    first_seen,
+)
+from feedscope.operators.counting import ExactCounts
 from feedscope.operators.filters import between_days
-from feedscope.operators.kpis import feed_daily_kpis, message_daily_kpis
+from feedscope.operators.kpis import feed_rates, message_rates
 from feedscope.operators.reshape import calendar, to_long
 from feedscope.workspace import materialize
 
 REPORT_DAYS = 7
+REPORT_COUNTS = (
+    *("users", *AUDIENCE_SPLITS),
+    *("new_users", *NEW_USER_SPLITS),
+    *("posts", "views", "likes", "reactions", "dau"),
+    *("dau_messages", "messages", "receivers"),
+)
+REPORT_RATES = ("ctr", "likes_user", "messages_per_user", "receivers_per_user")
 SEGMENT = ("os", "source", "gender")
 
 
@@ -77,17 +92,16 @@ def segment_daily_changes(feed: DataFrame, segment: Sequence[str] = SEGMENT) ->
 def _assemble(
     feed: DataFrame, messages: DataFrame, firsts: DataFrame, fill_gaps: bool
 ) -> DataFrame:
-    parts = (
-        audience_daily(feed, messages),
-        count_new_users(firsts),
-        feed_daily_kpis(feed),
-        message_daily_kpis(messages),
-    )
-    how = "left" if fill_gaps else "inner"
-    report = reduce(lambda wide, part: wide.join(part, "date", how), parts)
-    counters = [name for name, kind in report.dtypes if kind == "bigint"]
-    rates = [name for name, kind in report.dtypes if kind == "double"]
+    in_feed, in_messages = (F.col("product") == product for product in (FEED, MESSAGES))
+    daily = ExactCounts(
+        by=["date"],
+        users={**audiences(), "dau": in_feed, "dau_messages": in_messages},
+        rows={**conditions(REACTIONS), "messages": in_messages},
+        targets={"posts": "post_id", "receivers": "receiver_id"},
+    ).of(dated_activity(feed, messages))
+    report = daily.join(count_new_users(firsts), "date", "left" if fill_gaps else "inner")
     if fill_gaps:
         report = materialize(report)
-        report = calendar(report).join(report, "date", "left").fillna(0, counters)
-    return report.select("date", *counters, *rates)
+        report = calendar(report).join(report, "date", "left").fillna(0)
+    derived = report.withColumns(feed_rates() | message_rates())
+    return derived.select("date", *REPORT_COUNTS, *REPORT_RATES)

@@ -4,6 +4,8 @@ Each arm gets a ridge regression of click-through rate on the users' attributes
 activity; the difference of the two predictions is a user's effect. Spark sums the cross-products,
 so a fit only solves a system the size of the feature list. Users are split into folds, and each
 is scored by the model fitted to the other folds, which makes the check of the scores honest.
+
+A rate from three views is mostly chance, so users are weighted by the precision of theirs.
 """
 
 from __future__ import annotations
@@ -25,39 +27,46 @@ from feedscope.operators.experiments import (
     pooled_ctr,
 )
 from feedscope.operators.joins import attach_stats
+from feedscope.operators.reshape import one_row_each
 from feedscope.operators.sampling import SEED, random_key
-from feedscope.operators.significance import (
-    SIDES,
-    moments,
-    side_value,
-    welch_from_moments,
-    with_p_value,
-)
+from feedscope.operators.significance import SIDES, side_value, welch_from_moments, with_p_value
 from feedscope.session import ship_with_tasks
 from feedscope.workspace import materialize
 
 ship_with_tasks(__name__)
 
-FEATURES = ("log_earlier_views", "earlier_ctr", "newcomer", "age", "gender_1", "ios", "ads")
+FEATURES = ("log_daily_views", "earlier_ctr", "newcomer", "age", "gender_1", "ios", "ads")
 HISTORY_DAYS = 14
 FOLDS = 5
 # Ages outside this range are taken for input errors, and count like missing ones as typical.
 PLAUSIBLE_AGES = (10, 100)
 TYPICAL_AGE = 25
+# With this many views, a rate owes as much to chance as to its user. `fit_prior` estimates it.
+PRIOR_STRENGTH = 30.0
 # Each arm needs this many users for its experiment to be modelled.
 MIN_USERS = 10
 # Slopes are shrunk as if this many further users had shown no dependence on any feature.
 RIDGE = 10.0
+# A predicted effect within this many standard errors of zero is "unclear".
+CLEAR_EFFECT = 1.96
 
 _ALL_FOLDS = -1
-_TERMS = ("one", *FEATURES, "ctr")
-_MODEL_SCHEMA = "experiment_id bigint, fold int, effects array<double>, errors array<double>"
+_INPUTS = ("one", *FEATURES)
+_TERMS = (*_INPUTS, "ctr")
+_MODEL_SCHEMA = "experiment_id bigint, fold int, effects array<double>, covariance array<double>"
 
 
 def response_features(
-    feed: DataFrame, experiments: DataFrame, days: int = HISTORY_DAYS, seed: int = SEED
+    feed: DataFrame,
+    experiments: DataFrame,
+    days: int = HISTORY_DAYS,
+    strength: float = PRIOR_STRENGTH,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Each rated unit with its `fold` and `FEATURES`; a changing attribute counts by its share."""
+    """Each rated unit with its `fold`, `weight` and `FEATURES`.
+
+    An attribute that changes during the experiment counts by its share of the user's rows.
+    """
     age = F.avg(F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")))
     traits = {"gender_1": ("gender", 1), "ios": ("os", "iOS"), "ads": ("source", "ads")}
     shares = (
@@ -67,56 +76,69 @@ def response_features(
     units = (
         enrol(feed, experiments)
         .groupBy(*ARM, *ROLES, "user_id")
-        .agg(pooled_ctr().alias("ctr"), F.coalesce(age, F.lit(TYPICAL_AGE)).alias("age"), *shares)
+        .agg(
+            pooled_ctr().alias("ctr"),
+            ratio(F.sum("views"), F.sum("views") + strength).alias("weight"),
+            F.coalesce(age, F.lit(TYPICAL_AGE)).alias("age"),
+            *shares,
+        )
         .where(F.col("ctr").isNotNull())
     )
     views = F.zeroifnull("earlier_views")
     history = {
-        "log_earlier_views": F.log1p(views),
+        # Per day since the user appeared, so that a recent arrival isn't taken for a light user.
+        "log_daily_views": F.zeroifnull(F.log(ratio("earlier_views", "earlier_days"))),
         "earlier_ctr": F.least("earlier_likes", views) / (views + SMOOTHING_STRENGTH),
         "newcomer": (views == 0).cast("double"),
         "fold": F.pmod(random_key(seed, "user_id"), F.lit(FOLDS)).cast("int"),
     }
     earlier = earlier_activity(feed, experiments, days)
     described = units.join(earlier, ["experiment_id", "user_id"], "left").withColumns(history)
-    return described.select(*ARM, *ROLES, "user_id", "fold", "ctr", *FEATURES)
+    return described.select(*ARM, *ROLES, "user_id", "fold", "weight", "ctr", *FEATURES)
 
 
 def response_factors(features: DataFrame) -> DataFrame:
     """How much one unit of each `feature` adds to the treatment's `effect`, with a test of that."""
-    terms = F.arrays_zip(F.lit(["one", *FEATURES]), "effects", "errors")
-    factors = (
-        _fit(features)
-        .where(F.col("fold") == _ALL_FOLDS)
-        .select(*EXPERIMENT, F.inline(terms).alias("feature", "effect", "std_error"))
-        .where(F.col("feature") != "one")
+    factors = one_row_each(
+        {
+            "feature": name,
+            "effect": F.col("effects")[at],
+            "std_error": F.sqrt(F.abs(_covariance(at, at))),
+        }
+        for at, name in enumerate(FEATURES, start=1)
     )
-    return with_p_value(factors, normal_two_sided(F.abs(ratio("effect", "std_error"))))
+    overall = _fit(features).where(F.col("fold") == _ALL_FOLDS).select(*EXPERIMENT, factors)
+    return with_p_value(overall, normal_two_sided(F.abs(ratio("effect", "std_error"))))
 
 
 def response_scores(features: DataFrame) -> DataFrame:
-    """Add each unit's `predicted_effect`, from a model that never saw the user, and `response`."""
+    """Add each unit's `predicted_effect` and its `std_error`, from a model that never saw the user.
+
+    `response` is "gains" or "loses" where the model can tell, and otherwise "unclear".
+    """
     features = materialize(features)
-    effects = F.col("effects")
-    effect = sum((effects[at] * F.col(name) for at, name in enumerate(FEATURES, 1)), effects[0])
-    response = F.when(F.col("predicted_effect") > 0, "gains").otherwise("loses")
+    inputs = list(enumerate([F.lit(1.0), *map(F.col, FEATURES)]))
+    effect = sum(F.col("effects")[i] * x for i, x in inputs)
+    variance = sum(x * sum(_covariance(i, j) * y for j, y in inputs) for i, x in inputs)
+    clarity = ratio("predicted_effect", "std_error")
+    response = F.when(clarity > CLEAR_EFFECT, "gains").when(clarity < -CLEAR_EFFECT, "loses")
     return (
-        attach_stats(features, _fit(features).drop("errors"), [*EXPERIMENT, "fold"])
-        .withColumn("predicted_effect", effect)
-        .withColumn("response", response)
-        .drop("effects")
+        attach_stats(features, _fit(features), [*EXPERIMENT, "fold"])
+        .withColumns({"predicted_effect": effect, "std_error": F.sqrt(F.abs(variance))})
+        .withColumn("response", response.otherwise("unclear"))
+        .drop("effects", "covariance")
     )
 
 
 def response_groups(scores: DataFrame) -> DataFrame:
-    """The users predicted to gain and to lose: what they are like, and what really happened.
+    """The users with each predicted response: what they are like, and what really happened.
 
     `observed_effect` is treatment minus control within the group. If the model has learnt
     something, it has the predicted sign and Welch's test rejects.
     """
     by = [*EXPERIMENT, "response"]
     groups = scores.groupBy(*by).agg(
-        *(moment for side in SIDES for moment in moments(side_value(side, "ctr"), side)),
+        *(moment for side in SIDES for moment in _weighted_moments(side)),
         *(F.avg(name).alias(name) for name in ("predicted_effect", *FEATURES)),
     )
     return welch_from_moments(groups).select(
@@ -133,10 +155,26 @@ def response_groups(scores: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_moments(side: str) -> list[Column]:
+    """A side's size and weighted mean rate, with that mean's variance scaled to one user."""
+    weight, rate = side_value(side, "weight"), F.col("ctr")
+    n, total = F.count(weight), F.sum(weight)
+    mean = ratio(F.sum(weight * rate), total)
+    sums = [F.sum(weight * weight * term) for term in (F.lit(1), rate, rate * rate)]
+    squares = F.abs(sums[2] - 2 * mean * sums[1] + mean * mean * sums[0])
+    variance = ratio(squares * n * n, total * total * (n - 1))
+    return [n.alias(f"n_{side}"), mean.alias(f"mean_{side}"), variance.alias(f"var_{side}")]
+
+
+def _covariance(row: int, column: int) -> Column:
+    return F.col("covariance")[row * len(_INPUTS) + column]
+
+
 def _fit(features: DataFrame) -> DataFrame:
     """One model per experiment and held-out fold, and one on all folds."""
     cells = zip(*np.triu_indices(len(_TERMS)))
-    products = F.array(*(F.sum(F.col(_TERMS[i]) * F.col(_TERMS[j])) for i, j in cells))
+    terms = [F.col(name) for name in _TERMS]
+    products = F.array(*(F.sum(F.col("weight") * terms[i] * terms[j]) for i, j in cells))
     sums = (
         features.withColumn("one", F.lit(1.0))
         .groupBy(*EXPERIMENT, *ROLES, "fold")
@@ -151,27 +189,27 @@ def _fit_experiment(sums: pd.DataFrame) -> pd.DataFrame:
     models = []
     if all(arm["users"].sum() >= MIN_USERS and len(arm) > 1 for arm in arms):
         for fold in (_ALL_FOLDS, *range(FOLDS)):
-            training = (sum(arm.loc[arm["fold"] != fold, "products"]) for arm in arms)
+            training = (arm[arm["fold"] != fold] for arm in arms)
             (control, control_variance), (treated, treated_variance) = map(_ridge, training)
-            errors = np.sqrt(control_variance + treated_variance)
-            models.append((sums["experiment_id"].iloc[0], fold, treated - control, errors))
-    return pd.DataFrame(models, columns=["experiment_id", "fold", "effects", "errors"])
+            covariance = (control_variance + treated_variance).ravel()
+            models.append((sums["experiment_id"].iloc[0], fold, treated - control, covariance))
+    return pd.DataFrame(models, columns=["experiment_id", "fold", "effects", "covariance"])
 
 
-def _ridge(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and their variances, from the upper triangle of the cross-products."""
+def _ridge(sums: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and their covariance, from upper triangles of weighted cross-products."""
     table = np.zeros((len(_TERMS), len(_TERMS)))
-    table[np.triu_indices(len(_TERMS))] = products
+    table[np.triu_indices(len(_TERMS))] = sum(sums["products"])
     table += np.triu(table, 1).T
-    n, gram, target = table[0, 0], table[:-1, :-1], table[:-1, -1]
+    n, weight, gram, target = sums["users"].sum(), table[0, 0], table[:-1, :-1], table[:-1, -1]
 
-    # Each slope's penalty is in its feature's own scale, and the intercept has none.
-    spread = np.diag(gram) / n - (gram[0] / n) ** 2
-    penalty = RIDGE * np.where(spread > 1e-9, spread, 1.0)
-    penalty[0] = 0
-    inverse = np.linalg.inv(gram + np.diag(penalty))
+    # Each slope's penalty is in its feature's own scale. A constant feature gets no slope.
+    spread = np.diag(gram) / weight - (gram[0] / weight) ** 2
+    kept = [0, *np.flatnonzero(spread > 1e-9)]
+    used, inverse = np.ix_(kept, kept), np.zeros_like(gram)
+    inverse[used] = np.linalg.inv((gram + RIDGE * weight / n * np.diag(spread))[used])
     coefficients = inverse @ target
 
     squares = table[-1, -1] - 2 * coefficients @ target + coefficients @ gram @ coefficients
-    noise = squares / max(n - len(coefficients), 1)
-    return coefficients, np.maximum(noise * np.diag(inverse @ gram @ inverse), 0)
+    noise = max(squares, 0) / max(n - len(coefficients), 1)
+    return coefficients, noise * inverse @ gram @ inverse

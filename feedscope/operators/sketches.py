@@ -7,16 +7,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.events import conditions
-from feedscope.operators.audience import AUDIENCE_SPLITS, ROLLING_SPANS, dated_activity
+from feedscope.operators.audience import ROLLING_SPANS, audiences, dated_activity
 from feedscope.operators.reshape import calendar
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 PRECISION = 14
 
 
-def sketch_of(ids: Column | str) -> Column:
-    """An aggregate that sketches the distinct non-null ids."""
+def sketch_of(ids: str) -> Column:
+    """An aggregate that sketches the distinct non-null ids in a column.
+
+    It takes a name because Spark would interpret an expression here, rather than compile it.
+    """
     return F.hll_sketch_agg(ids, PRECISION)
 
 
@@ -31,12 +33,9 @@ def estimate(sketch: Column) -> Column:
 
 def audience_approx(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The daily event count, with estimated users in total and per split."""
-    user = F.col("user_id")
-    members = {name: F.when(met, user) for name, met in conditions(AUDIENCE_SPLITS).items()}
-    estimates = (
-        estimate(sketch_of(ids)).alias(name) for name, ids in {"users": user, **members}.items()
-    )
-    activity = dated_activity(feed, messages)
+    members = {name: F.when(met, F.col("user_id")) for name, met in audiences().items()}
+    estimates = (estimate(sketch_of(name)).alias(name) for name in members)
+    activity = dated_activity(feed, messages).withColumns(members)
     return activity.groupBy("date").agg(F.count("*").alias("event_count"), *estimates)
 
 
@@ -54,13 +53,13 @@ def audience_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 def rolling_audience_approx(sketches: DataFrame) -> DataFrame:
     """Estimated daily, weekly and monthly users for every calendar day, from daily sketches."""
     days_ago = F.explode(F.sequence(F.lit(0), F.lit(max(ROLLING_SPANS.values()) - 1)))
-    audiences = (
+    sizes = (
         estimate(F.hll_union_agg(F.when(F.col("days_ago") < days, F.col("sketch")))).alias(name)
         for name, days in ROLLING_SPANS.items()
     )
     covered = (
         sketches.withColumn("days_ago", days_ago)
         .groupBy(F.date_add("date", "days_ago").alias("date"))
-        .agg(*audiences)
+        .agg(*sizes)
     )
     return calendar(sketches).join(covered, "date", "left").fillna(0)

@@ -20,7 +20,7 @@ from feedscope.functions.clock import (
 from feedscope.functions.events import REACTIONS, conditions, counts
 from feedscope.functions.labels import clock_label
 from feedscope.functions.ratios import finite
-from feedscope.operators.counting import count_exactly
+from feedscope.operators.counting import ExactCounts
 from feedscope.operators.filters import closed_slots
 from feedscope.operators.reshape import to_long
 from feedscope.workspace import materialize
@@ -45,12 +45,13 @@ def feed_slot_metrics(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def message_slot_metrics(messages: DataFrame) -> DataFrame:
     """The messenger's distinct senders and recipients, and its messages, per slot `ts`."""
-    return count_exactly(
-        messages.withColumn("ts", slot_start()),
+    per_slot = ExactCounts(
         by=["ts"],
-        distinct={"users_messages": "user_id", "receivers": "receiver_id"},
-        counters={"messages": F.lit(True), **conditions(MESSAGE_SPLITS)},
-    ).select("ts", *MESSAGE_METRICS)
+        users={"users_messages": F.lit(True)},
+        rows={"messages": F.lit(True), **conditions(MESSAGE_SPLITS)},
+        targets={"receivers": "receiver_id"},
+    )
+    return per_slot.of(messages.withColumn("ts", slot_start())).select("ts", *MESSAGE_METRICS)
 
 
 def slot_metrics(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
 from feedscope.functions.events import FEED, MESSAGES, REACTIONS, counts, totals
-from feedscope.operators.kpis import feed_tallies, kpis_from_tallies
+from feedscope.operators.kpis import feed_counts, feed_tallies, kpis_from_tallies
 from feedscope.operators.reshape import all_activity, stack
 from feedscope.operators.summary import DIMENSIONS, USER_DAY, message_counters, sum_by_dimension
 from feedscope.sources.logs import Logs
@@ -116,7 +116,7 @@ def _summary(entries: DataFrame) -> DataFrame:
 
 
 def _feed_kpis(entries: DataFrame) -> DataFrame:
-    return kpis_from_tallies(entries.groupBy("date", "user_id", "post_id").agg(*totals(*REACTIONS)))
+    return kpis_from_tallies(feed_counts().merge(entries))
 
 
 def _earliest(rows: DataFrame, *by: str) -> DataFrame:

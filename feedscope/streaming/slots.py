@@ -7,7 +7,7 @@ be in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import SLOT_SECONDS
@@ -68,19 +68,16 @@ def closed_slot_metrics(logs: Logs, lateness: str = LATENESS) -> DataFrame:
 
 def closed_slot_users(logs: Logs, lateness: str = LATENESS) -> DataFrame:
     """A stream of estimated users per closed slot; its state is four sketches per open slot."""
-
-    def users_of(product: str) -> Column:
-        return F.when(F.col("product") == product, F.col("user_id"))
-
+    people = {
+        "readers": F.when(F.col("product") == FEED, F.col("user_id")),
+        "senders": F.when(F.col("product") == MESSAGES, F.col("user_id")),
+        "recipients": F.col("receiver_id"),
+    }
     sketches = (
         _watermarked(logs, lateness)
+        .withColumns(people)
         .groupBy(F.window("time", _SLOT))
-        .agg(
-            F.count("*").alias("event_count"),
-            sketch_of(users_of(FEED)).alias("readers"),
-            sketch_of(users_of(MESSAGES)).alias("senders"),
-            sketch_of("receiver_id").alias("recipients"),
-        )
+        .agg(F.count("*").alias("event_count"), *(sketch_of(name).alias(name) for name in people))
     )
     return sketches.select(
         F.col("window.start").alias("ts"),

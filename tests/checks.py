@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedscope.queries.experiments_sql import USER_CTR
+from feedscope.queries.shared_sql import LIKES, LOGS, VIEWS
 from tests.tables import COLUMNS
 
 Result = DataFrame | pa.Table | Iterable[tuple]
@@ -59,6 +62,20 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def per_user_table(data_dir: str) -> pd.DataFrame:
+    """Every experiment's likes, views and rate per user, computed by DuckDB."""
+    return run_sql(USER_CTR, data_dir).to_pandas()
+
+
+def week_of_group(data_dir: str, week: tuple[date, date], group: int) -> pd.DataFrame:
+    """One group's likes, views and rate per user over a week, computed by DuckDB."""
+    sql = f"""
+        WITH {LOGS} SELECT {LIKES} AS likes, {VIEWS} AS views, likes / nullif(views, 0) AS ctr
+        FROM feed WHERE exp_group = {group} AND date BETWEEN '{week[0]}' AND '{week[1]}'
+        GROUP BY user_id"""
+    return run_sql(sql, data_dir).to_pandas()
+
+
 def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12)

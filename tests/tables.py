@@ -83,6 +83,20 @@ def make_logs(spark: SparkSession, feed: Iterable[dict], messages: Iterable[dict
     )
 
 
+def unit_frame(spark: SparkSession, control: Iterable[tuple], treatment: Iterable[tuple]) -> DataFrame:
+    """Units of one experiment from (likes, views) pairs; group 0 is its control."""
+    rows = [
+        (1, group, group == 0, group == 1, user, int(likes), int(views))
+        for group, pairs in enumerate((control, treatment))
+        for user, (likes, views) in enumerate(pairs, start=group * 10**10)
+    ]
+    schema = (
+        "experiment_id long, exp_group int, is_control boolean, is_treatment boolean, "
+        "user_id long, likes long, views long"
+    )
+    return spark.createDataFrame(rows, schema).selectExpr("*", "try_divide(likes, views) AS ctr")
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     for name in COLUMNS:
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
