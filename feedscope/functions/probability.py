@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 # Below this a double starts to lose digits, so smaller probabilities are reported as 0.
 SMALLEST_PROBABILITY = 1e-300
 
+_MANY_DEGREES = 10_000
+
 
 def student_two_sided(t: Column, df: Column) -> Column:
-    """P(|T| > |t|) for Student's distribution with `df` degrees of freedom."""
-    return _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    """P(|T| > |t|) for Student's distribution with `df` degrees of freedom.
+
+    The incomplete beta function loses digits as samples grow. For large ones, Hill's (1970)
+    transformation to a normal deviate is exact to double precision instead.
+    """
+    y = (df - 0.5) * F.log1p(t * t / df)
+    b = 48 * (df - 0.5) * (df - 0.5)
+    z = F.sqrt(y) * (1 + (y + 3 - (((0.4 * y + 3.3) * y + 24) * y + 85.5) / b) / b)
+    beta = _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    return F.when(df > _MANY_DEGREES, normal_two_sided(z)).otherwise(beta)
 
 
 def normal_two_sided(z: Column) -> Column:

@@ -56,12 +56,20 @@ def daily_report(
         return [between_days(log, first, last) for log in (feed, messages)]
 
     firsts = first_seen(*recent(lookback)).where(F.col("first_date") >= run_date - timedelta(days))
-    return _assemble(*recent(days), firsts, fill_gaps)
+    daily = _daily_counts(*recent(days), firsts, fill_gaps)
+    if fill_gaps:
+        day = F.date_sub(F.lit(run_date), F.col("id").cast("int") + 1)
+        daily = feed.sparkSession.range(days).select(day.alias("date")).join(daily, "date", "left")
+    return _with_rates(daily)
 
 
 def report_history(feed: DataFrame, messages: DataFrame, fill_gaps: bool = False) -> DataFrame:
     """The report for every day in the logs; users are new on their first day ever."""
-    return _assemble(feed, messages, first_seen(feed, messages), fill_gaps)
+    daily = _daily_counts(feed, messages, first_seen(feed, messages), fill_gaps)
+    if fill_gaps:
+        daily = materialize(daily)
+        daily = calendar(daily).join(daily, "date", "left")
+    return _with_rates(daily)
 
 
 def day_over_day(daily: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -89,7 +97,7 @@ def segment_daily_changes(feed: DataFrame, segment: Sequence[str] = SEGMENT) ->
     return day_over_day(daily, ["dau", "views", "likes", "ctr"], by=segment)
 
 
-def _assemble(
+def _daily_counts(
     feed: DataFrame, messages: DataFrame, firsts: DataFrame, fill_gaps: bool
 ) -> DataFrame:
     in_feed, in_messages = (F.col("product") == product for product in (FEED, MESSAGES))
@@ -99,9 +107,10 @@ def _assemble(
         rows={**conditions(REACTIONS), "messages": in_messages},
         targets={"posts": "post_id", "receivers": "receiver_id"},
     ).of(dated_activity(feed, messages))
-    report = daily.join(count_new_users(firsts), "date", "left" if fill_gaps else "inner")
-    if fill_gaps:
-        report = materialize(report)
-        report = calendar(report).join(report, "date", "left").fillna(0)
-    derived = report.withColumns(feed_rates() | message_rates())
-    return derived.select("date", *REPORT_COUNTS, *REPORT_RATES)
+    daily = daily.join(count_new_users(firsts), "date", "left" if fill_gaps else "inner")
+    return daily if fill_gaps else daily.where((F.col("dau") > 0) & (F.col("messages") > 0))
+
+
+def _with_rates(daily: DataFrame) -> DataFrame:
+    report = daily.fillna(0).withColumns(feed_rates() | message_rates())
+    return report.select("date", *REPORT_COUNTS, *REPORT_RATES)

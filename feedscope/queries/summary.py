@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.operators import summary
@@ -40,12 +38,10 @@ def database_summary_publish(
 ) -> DataFrame:
     """Publish every day's summary to a relational database and read it back.
 
-    Without a `database` it uses an in-memory Derby inside Spark's own process, which only a
-    single-process session can reach.
+    Without a `database` it uses one inside Spark's own process, which needs a local session.
     """
-    in_process = f"jdbc:derby:memory:summary_{uuid.uuid4().hex};create=true"
     rows = summary.daily_summary(*dataset.logs(spark, data_dir))
-    return jobs.publish(rows, database or Database(spark, in_process), "daily_summary")
+    return jobs.publish(rows, database or Database.in_process(spark), "daily_summary")
 
 
 def daily_dimension_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

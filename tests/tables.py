@@ -113,10 +113,13 @@ def write_tricky_tables(folder: Path) -> str:
     chance = random.Random(7)
     late = [{**row, "arrived_at": utc("2022-07-27")} for row in _random_events(chance, 12)]
     late.append(event(3, "2022-05-05 05:05", arrived_at=utc("2022-05-09")))
+    # Each log has an outage of its own in the last week.
+    feed = [row for row in _random_events(chance, 5000) if row["time"].date() != july(21)]
+    messages = [row for row in _random_events(chance, 2500) if row["time"].date() != july(23)]
     return write_tables(
         folder,
-        feed_actions=[*_random_events(chance, 5000), *_edge_events(), *_degenerate_arms()],
-        message_actions=[*_random_events(chance, 2500), *_edge_events()],
+        feed_actions=[*feed, *_edge_events(), *_degenerate_arms()],
+        message_actions=[*messages, *_edge_events()],
         late_feed_actions=late,
         feed_export=({"line_id": 3 * n, "line_text": line} for n, line in enumerate(_export())),
         experiments=_experiments(),
