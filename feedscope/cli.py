@@ -23,7 +23,7 @@ from feedscope.sources import logs
 from feedscope.sources.database import Database
 from feedscope.sources.sql import sql_query
 from feedscope.sources.tables import read_location
-from feedscope.streaming import daily, experiments, slots
+from feedscope.streaming import daily, experiments, first_seen, slots
 
 BATCH_JOBS = {
     "load-summary": summary.load_day,
@@ -48,7 +48,7 @@ STREAMING_JOBS = {
     "stream-alerts": slots.start_alerts,
     "stream-summary": daily.start_daily_summary,
     "stream-feed-kpis": daily.start_feed_kpis,
-    "stream-first-seen": daily.start_first_seen,
+    "stream-first-seen": first_seen.start_first_seen,
     "stream-experiments": experiments.start_experiment_monitor,
 }
 JOBS = {**BATCH_JOBS, **STREAMING_JOBS}
@@ -81,7 +81,7 @@ _OPTIONS = {
     "run_date": {**_DAY, "help": "the UTC day of the run; the job covers earlier days"},
     "first": {**_DAY, "help": "the first UTC day"},
     "last": {**_DAY, "help": "the last UTC day, included"},
-    "now": {"type": datetime.fromisoformat, "help": "the time of the run; UTC unless it has a zone"},
+    "now": {"type": datetime.fromisoformat, "help": "the time of the run, by default in UTC"},
     "days": {"type": int, "help": "days in the report"},
     "lookback": {"type": int, "help": "days in which a new user must not have been seen"},
     "rows_per_step": {"type": int, "help": "feed rows to summarise between two commits"},

@@ -22,6 +22,7 @@ from feedscope.operators.experiments import ARM, EXPERIMENT, pooled_ctr
 from feedscope.operators.ranking import OrderedGroups
 from feedscope.operators.reshape import spread
 from feedscope.operators.sampling import SEED, generator, random_key
+from feedscope.operators.significance import mean_and_variance
 from feedscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,9 +55,10 @@ def poisson_bootstrap(
 def bootstrap_overlap(units: DataFrame, replicates: DataFrame) -> DataFrame:
     """Describe each arm's `poisson_bootstrap` and compare it with the other arm's, if any."""
     pooled = units.groupBy(*ARM).agg(pooled_ctr().alias("pooled_ctr")).dropna()
+    mean, variance = mean_and_variance(F.col("ctr"))
     ranges = replicates.groupBy(*ARM).agg(
-        F.avg("ctr").alias("boot_mean"),
-        F.stddev_samp("ctr").alias("boot_sd"),
+        mean.alias("boot_mean"),
+        F.sqrt(variance).alias("boot_sd"),
         F.min("ctr").alias("boot_min"),
         F.max("ctr").alias("boot_max"),
     )
@@ -64,11 +66,8 @@ def bootstrap_overlap(units: DataFrame, replicates: DataFrame) -> DataFrame:
     paired = F.count("boot_mean").over(both) == 2
     overlapping = F.max("boot_min").over(both) <= F.min("boot_max").over(both)
     higher = F.col("boot_mean") > F.min("boot_mean").over(both)
-    return (
-        pooled.join(ranges, list(ARM))
-        .withColumn("boot_mean", F.least(F.greatest("boot_mean", "boot_min"), "boot_max"))
-        .withColumns({"overlapping": F.when(paired, overlapping), "higher": F.when(paired, higher)})
-    )
+    compared = {"overlapping": F.when(paired, overlapping), "higher": F.when(paired, higher)}
+    return pooled.join(ranges, list(ARM)).withColumns(compared)
 
 
 def bootstrap_means(

@@ -17,12 +17,12 @@ from feedscope.operators.experiments import (
     ROLES,
     bucket_ctr,
     ctr_by,
-    earlier_activity,
     enrol,
     every_experiment,
     linearized_likes,
     smoothed_ctr,
     user_ctr,
+    with_earlier_activity,
     with_reactions,
 )
 from feedscope.operators.joins import attach_stats
@@ -90,7 +90,8 @@ def bucket_tests(
     feed: DataFrame, experiments: DataFrame, buckets: int = BUCKETS, alpha: float = ALPHA
 ) -> DataFrame:
     """The t-test and the rank test on the rates of each arm's hash buckets."""
-    rates = materialize(every_experiment(bucket_ctr(enrol(feed, experiments), buckets), experiments))
+    pooled = bucket_ctr(enrol(feed, experiments), buckets)
+    rates = materialize(every_experiment(pooled, experiments))
     return side_by_side(
         welch_ttest(rates, EXPERIMENT, "ctr", alpha),
         mann_whitney(rates, EXPERIMENT, "ctr", alpha),
@@ -171,11 +172,10 @@ def pre_period_adjusted_ttest(
     This is the variance reduction of Deng, Xu, Kohavi and Walker (2013). `theta` is the slope of
     the rate on the earlier one over both arms; users without earlier views stay unadjusted.
     """
-    earlier = earlier_activity(feed, experiments, days).select(
-        "experiment_id", "user_id", ratio("earlier_likes", "earlier_views").alias("earlier")
-    )
     rated = user_ctr(feed, experiments).where(F.col("ctr").isNotNull())
-    paired = rated.join(earlier, ["experiment_id", "user_id"], "left")
+    paired = with_earlier_activity(rated, feed, experiments, days).withColumn(
+        "earlier", ratio("earlier_likes", "earlier_views")
+    )
     units = materialize(
         every_experiment(paired.select(*EXPERIMENT, *ROLES, "ctr", "earlier"), experiments)
     )

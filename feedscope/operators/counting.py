@@ -40,12 +40,13 @@ class ExactCounts:
         flagged = events.select(*self._keys, *met)
         aggregates = {name: F.bool_or(name) for name in self.users}
         aggregates |= {name: F.count_if(name) for name in self.rows}
-        if not self.targets:
-            return flagged.groupBy(*per_user).agg(*(a.alias(name) for name, a in aggregates.items()))
-        is_user = F.grouping("user_id") == 0
-        return flagged.groupingSets([per_user, per_target], *self._keys).agg(
-            *(F.when(is_user, aggregate).alias(name) for name, aggregate in aggregates.items())
-        )
+        if self.targets:
+            grouped = flagged.groupingSets([per_user, per_target], *self._keys)
+            is_user = F.grouping("user_id") == 0
+            aggregates = {name: F.when(is_user, column) for name, column in aggregates.items()}
+        else:
+            grouped = flagged.groupBy(*per_user)
+        return grouped.agg(*(column.alias(name) for name, column in aggregates.items()))
 
     def merge(self, tallies: DataFrame) -> DataFrame:
         """Combine the tallies of several batches of events."""

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.labels import number_label, percent_label
+from feedscope.functions.labels import number_label, percent_label, thousands_label
 from feedscope.operators.report import day_over_day
 from feedscope.operators.reshape import one_row_each
 
@@ -104,6 +104,13 @@ def chart_series(report: DataFrame) -> DataFrame:
     return report.select("date", points).select("chart", "panel", "metric", "date", "value")
 
 
+def with_axis_labels(series: DataFrame) -> DataFrame:
+    """Add a short `date_label` and `value_label` to `chart_series`."""
+    value = F.col("value")
+    shown = F.when(value >= 1000, thousands_label(value)).otherwise(number_label(value, 1))
+    return series.withColumns({"date_label": F.date_format("date", "MM-dd"), "value_label": shown})
+
+
 def _headline(field: str) -> Column:
     """A field of the headline that the row's `line_no` stands for."""
     values = F.lit([getattr(headline, field) for headline in HEADLINES])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedscope.functions.probability import flush_tiny, normal_density, normal_quantile
 from feedscope.functions.ratios import ratio
 from feedscope.operators.joins import attach_stats
-from feedscope.operators.ranking import OrderedGroups, with_rank
+from feedscope.operators.ranking import OrderedGroups
 from feedscope.operators.reshape import one_row_each, spread
 from feedscope.workspace import materialize
 
@@ -60,7 +60,10 @@ def histogram(
         attach_stats(counts.rows(), edges, sample)
         .withColumn("bin", index)
         .groupBy(*sample, "bin", "bins", (lo + F.col("bin") * width / number).alias("bin_low"))
-        .agg(F.sum("count").alias("count"), ratio(F.sum("count"), F.max("size")).alias("probability"))
+        .agg(
+            F.sum("count").alias("count"),
+            ratio(F.sum("count"), F.max("size")).alias("probability"),
+        )
     )
 
 
@@ -100,7 +103,8 @@ def qq_points(rows: DataFrame, column: str, by: Sequence[str], identity: str) ->
         .otherwise((i - 0.3175) / (n + 0.365))
     )
     return (
-        with_rank(present, by, [column, identity])
+        OrderedGroups(present, by, [column, identity])
+        .with_rank()
         .select(*by, "i", column, position.alias("uniform_quantile"))
         .withColumn("normal_quantile", normal_quantile(F.col("uniform_quantile")))
     )

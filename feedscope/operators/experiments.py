@@ -60,16 +60,17 @@ def with_reactions(feed: DataFrame) -> DataFrame:
 def enrol(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Each feed row, `with_reactions`, once for every experiment that covers its day and group."""
     control, treatment, group = F.col("control_group"), F.col("treatment_group"), F.col("exp_group")
+    each_group = F.explode(F.array_distinct(F.array(control, treatment)))
     arms = (
-        experiments.withColumn("exp_group", F.explode(F.array_distinct(F.array(control, treatment))))
+        experiments.withColumn("exp_group", each_group)
         .withColumns({"is_control": group == control, "is_treatment": group == treatment})
         .select(*ARM, *ROLES, "first_date", "last_date")
     )
     arm_count = None
     if (listed := _listed(experiments)) is not None:
-        feed = near_periods(feed, ((row.first_date, row.last_date) for row in listed))
-        feed = in_arms(feed, (g for row in listed for g in (row.control_group, row.treatment_group)))
-        arm_count = 2 * len(listed)
+        periods = [(row.first_date, row.last_date) for row in listed]
+        groups = [row.control_group for row in listed] + [row.treatment_group for row in listed]
+        feed, arm_count = in_arms(near_periods(feed, periods), groups), len(groups)
     return (
         join_lookup(with_reactions(feed), arms, ["exp_group"], lookup_rows=arm_count)
         .where(event_date().between(F.col("first_date"), F.col("last_date")))
@@ -77,28 +78,37 @@ def enrol(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
-def earlier_activity(feed: DataFrame, experiments: DataFrame, days: int) -> DataFrame:
-    """Each user's likes and views, in any group, over the `days` days before each experiment.
+def with_earlier_activity(
+    units: DataFrame, feed: DataFrame, experiments: DataFrame, days: int
+) -> DataFrame:
+    """Add the user's `earlier_likes` and `earlier_views` in the `days` days before the experiment.
 
-    `earlier_days` is how long before the start the first of those rows lies.
+    Rows of any group count, and `earlier_days` is how far back the first of them lies. All three
+    are null without such rows. Experiments that start on the same day share the work.
     """
-    run_up = experiments.withColumn("days", F.explode(F.sequence(F.lit(1), F.lit(days))))
-    periods = run_up.select("experiment_id", "days", F.date_sub("first_date", "days").alias("date"))
-    day_count = None
-    if (listed := _listed(experiments)) is not None:
-        starts = (max(row.first_date, date.min + timedelta(days)) for row in listed)
-        feed = near_periods(feed, ((day - timedelta(days), day - timedelta(1)) for day in starts))
-        day_count = days * len(listed)
+    starts, listed = experiments.select("experiment_id", "first_date"), _listed(experiments)
+    start_count = day_count = None
+    if listed is not None:
+        firsts = (max(row.first_date, date.min + timedelta(days)) for row in listed)
+        feed = near_periods(feed, ((day - timedelta(days), day - timedelta(1)) for day in firsts))
+        start_count, day_count = len(listed), days * len(listed)
+    run_ups = (
+        starts.select("first_date", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("days"))
+        .distinct()
+        .withColumn("date", F.date_sub("first_date", "days"))
+    )
     dated = with_reactions(feed).withColumn("date", event_date())
-    return (
-        join_lookup(dated, periods, ["date"], lookup_rows=day_count)
-        .groupBy("experiment_id", "user_id")
+    earlier = (
+        join_lookup(dated, run_ups, ["date"], lookup_rows=day_count)
+        .groupBy("first_date", "user_id")
         .agg(
             F.sum("likes").alias("earlier_likes"),
             F.sum("views").alias("earlier_views"),
             F.max("days").alias("earlier_days"),
         )
     )
+    started = join_lookup(units, starts, EXPERIMENT, lookup_rows=start_count)
+    return started.join(earlier, ["first_date", "user_id"], "left").drop("first_date")
 
 
 def ctr_by(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
@@ -158,8 +168,9 @@ def smoothed_ctr(units: DataFrame, strength: float = SMOOTHING_STRENGTH) -> Data
     units = materialize(units)
     priors = {"pooled": pooled_ctr(), "ctr_sum": F.sum("ctr")}
     arm_priors = units.groupBy(*ARM).agg(*(prior.alias(name) for name, prior in priors.items()))
+    likes, views = F.col("likes"), F.col("views")
     smoothed = {
-        f"smoothed_{name}": ratio(F.col("likes") + strength * F.col(name), F.col("views") + strength)
+        f"smoothed_{name}": ratio(likes + strength * F.col(name), views + strength)
         for name in priors
     }
     return attach_stats(units, arm_priors, ARM).withColumns(smoothed).drop(*priors)

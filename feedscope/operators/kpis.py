@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
@@ -10,6 +10,7 @@ from feedscope.functions.events import REACTIONS, conditions, counts
 from feedscope.functions.ratios import ratio
 from feedscope.operators.counting import ExactCounts
 from feedscope.operators.joins import join_lookup
+from feedscope.operators.ranking import top_rows
 
 
 def feed_counts() -> ExactCounts:
@@ -65,14 +66,8 @@ def top_posts_daily(feed: DataFrame, places: int = 10) -> DataFrame:
     every post would shuffle nearly the whole log.
     """
     dated = feed.where(F.col("post_id").isNotNull()).withColumn("date", event_date())
-    ranking = Window.partitionBy("date").orderBy(F.desc("views"), F.desc("likes"), "post_id")
-    winners = (
-        dated.groupBy("date", "post_id")
-        .agg(*counts(REACTIONS))
-        .where(F.col("views") > 0)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-    )
+    viewed = dated.groupBy("date", "post_id").agg(*counts(REACTIONS)).where(F.col("views") > 0)
+    winners = top_rows(viewed, ["date"], [F.desc("views"), F.desc("likes"), "post_id"], places)
     views = dated.where(conditions(REACTIONS)["views"]).select("date", "post_id", "user_id")
     return (
         join_lookup(views, winners, ["date", "post_id"])

@@ -61,7 +61,7 @@ def column_profile(table: DataFrame, by: Sequence[str] = (), show: Renderer = as
 
 
 def profile(table: DataFrame) -> DataFrame:
-    """`column_profile` with types and repeated rows; `place` ranks the columns by missing values."""
+    """`column_profile` with types and repeated rows; `place` ranks columns by missing values."""
     types = F.create_map(*(F.lit(text) for column in table.dtypes for text in column))
     columns = duplicate_rows(table).select(
         F.explode(types).alias("column_name", "column_type"), "duplicated_count", "duplicated_pct"

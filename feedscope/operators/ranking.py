@@ -1,17 +1,17 @@
-"""Exact ranks and running totals within groups of any size.
+"""Exact ranks, running totals and top rows within groups of any size.
 
 A window over a whole group runs in one task. Here the rows are cut into slices of about equal
-size along their order, each slice is totalled on its own, and the totals of the slices before it
-are added.
+size, each slice is handled on its own, and only the slices' results are combined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.operators.joins import SALTS, join_lookup
 from feedscope.workspace import materialize
 
 
@@ -23,39 +23,59 @@ class OrderedGroups:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
-        self._by, self._order = by, order
-        slice_key = F.struct(*by, F.spark_partition_id().alias("_number"))
-        self._sliced = materialize(
-            rows.repartitionByRange(*by, *order).withColumn("_slice", slice_key)
-        )
+        self._by, self._order, self._columns = by, order, rows.columns
+        ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        place = {
+            "_slice": F.struct(*by, F.spark_partition_id().alias("_number")),
+            "_serial": F.monotonically_increasing_id(),
+        }
+        self._sliced = materialize(ordered.withColumns(place))
 
     def rows(self) -> DataFrame:
         """The rows as stored, for further passes that shouldn't compute them again."""
-        return self._sliced.drop("_slice")
+        return self._sliced.select(*self._columns)
+
+    def with_rank(self) -> DataFrame:
+        """Add each row's rank `i`, from 1 and without ties, and the size `n` of its group."""
+        slices = self._sliced.groupBy("_slice").agg(
+            F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial")
+        )
+        rank = F.col("_rows_before") + F.col("_serial") - F.col("_first_serial") + 1
+        placed = join_lookup(self._sliced, self._with_offsets(slices, ["_rows"]), ["_slice"])
+        return placed.select(*self._columns, rank.alias("i"), F.col("_rows_total").alias("n"))
 
     def with_running_totals(self, *weights: str) -> DataFrame:
         """Add `<weight>_before`, the sum over the group's earlier rows, and `<weight>_total`."""
-        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        group = [f"_slice.{name}" for name in self._by]
-        earlier_slices = earlier.partitionBy(*group).orderBy("_slice._number")
-        earlier_rows = earlier.partitionBy("_slice").orderBy(*self._order)
-
-        slices = self._sliced.groupBy("_slice").agg(*(F.sum(w).alias(w) for w in weights))
-        offsets = slices.select(
-            "_slice",
-            *(F.sum(w).over(earlier_slices).alias(f"{w}_before") for w in weights),
-            *(F.sum(w).over(Window.partitionBy(*group)).alias(f"{w}_total") for w in weights),
-        )
+        slices = self._sliced.groupBy("_slice").agg(*(F.sum(name).alias(name) for name in weights))
         before = {
-            f"{w}_before": F.zeroifnull(f"{w}_before") + F.zeroifnull(F.sum(w).over(earlier_rows))
-            for w in weights
+            f"{name}_before": F.col(f"{name}_before") + _sum_before(name, ["_slice"], self._order)
+            for name in weights
         }
-        return self._sliced.join(offsets, "_slice").withColumns(before).drop("_slice")
+        # The join and the window have the same key, so they share one shuffle.
+        placed = self._sliced.join(self._with_offsets(slices, weights), "_slice")
+        return placed.withColumns(before).drop("_slice", "_serial")
+
+    def _with_offsets(self, slices: DataFrame, weights: Sequence[str]) -> DataFrame:
+        """Replace each slice's sums by those of its group's earlier slices and of all of them."""
+        group = [f"_slice.{name}" for name in self._by]
+        offsets = {}
+        for name in weights:
+            offsets[f"{name}_before"] = _sum_before(name, group, ["_slice._number"])
+            offsets[f"{name}_total"] = F.sum(name).over(Window.partitionBy(*group))
+        return slices.withColumns(offsets).drop(*weights)
+
+
+def top_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each group, with their `place`. The order must have no ties."""
+    candidates = rows.withColumn("_part", F.spark_partition_id() % SALTS)
+    for scope in ([*by, "_part"], by):
+        place = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
+        candidates = candidates.withColumn("place", place).where(F.col("place") <= count)
+    return candidates.drop("_part")
 
 
-def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's rank `i`, from 1 and without ties, and the size `n` of its group."""
-    groups = OrderedGroups(rows.withColumn("_rows", F.lit(1)), by, order)
-    return groups.with_running_totals("_rows").select(
-        *rows.columns, (F.col("_rows_before") + 1).alias("i"), F.col("_rows_total").alias("n")
-    )
+def _sum_before(weight: str, within: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(weight).over(earlier))

@@ -188,7 +188,7 @@ def _digamma(x: np.ndarray) -> np.ndarray:
 
 
 def _search_mixture(cells: pd.DataFrame) -> pd.DataFrame:
-    """Run expectation maximisation from every start at once, dropping the weaker ones as it goes."""
+    """Run expectation maximisation from all starts at once, dropping weak ones along the way."""
     ordered = cells.sort_values(["views", "likes"])
     users, likes, misses, views = ordered[["users", *_TALLIES]].to_numpy().T
     fit = cells[list(ARM)].head(1).assign(**dict.fromkeys(_MIXTURE, np.nan))

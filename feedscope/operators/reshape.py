@@ -47,11 +47,6 @@ def calendar(dated: DataFrame) -> DataFrame:
     return span.select(F.explode("dates").alias("date"))
 
 
-def preview(rows: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFrame:
-    """The first `n` rows in a stated order, found without sorting the whole table."""
-    return rows.orderBy(*order).limit(n)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores by `keys`, by default all columns.
 

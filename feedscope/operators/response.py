@@ -22,9 +22,9 @@ from feedscope.operators.experiments import (
     EXPERIMENT,
     ROLES,
     SMOOTHING_STRENGTH,
-    earlier_activity,
     enrol,
     pooled_ctr,
+    with_earlier_activity,
 )
 from feedscope.operators.joins import attach_stats
 from feedscope.operators.reshape import one_row_each
@@ -53,7 +53,7 @@ CLEAR_EFFECT = 1.96
 _ALL_FOLDS = -1
 _INPUTS = ("one", *FEATURES)
 _TERMS = (*_INPUTS, "ctr")
-_MODEL_SCHEMA = "experiment_id bigint, fold int, effects array<double>, covariance array<double>"
+_MODEL = "experiment_id bigint, fold int, effects array<double>, covariance array<array<double>>"
 
 
 def response_features(
@@ -92,8 +92,7 @@ def response_features(
         "newcomer": (views == 0).cast("double"),
         "fold": F.pmod(random_key(seed, "user_id"), F.lit(FOLDS)).cast("int"),
     }
-    earlier = earlier_activity(feed, experiments, days)
-    described = units.join(earlier, ["experiment_id", "user_id"], "left").withColumns(history)
+    described = with_earlier_activity(units, feed, experiments, days).withColumns(history)
     return described.select(*ARM, *ROLES, "user_id", "fold", "weight", "ctr", *FEATURES)
 
 
@@ -103,7 +102,7 @@ def response_factors(features: DataFrame) -> DataFrame:
         {
             "feature": name,
             "effect": F.col("effects")[at],
-            "std_error": F.sqrt(F.abs(_covariance(at, at))),
+            "std_error": F.sqrt(F.abs(F.col("covariance")[at][at])),
         }
         for at, name in enumerate(FEATURES, start=1)
     )
@@ -117,16 +116,17 @@ def response_scores(features: DataFrame) -> DataFrame:
     `response` is "gains" or "loses" where the model can tell, and otherwise "unclear".
     """
     features = materialize(features)
-    inputs = list(enumerate([F.lit(1.0), *map(F.col, FEATURES)]))
-    effect = sum(F.col("effects")[i] * x for i, x in inputs)
-    variance = sum(x * sum(_covariance(i, j) * y for j, y in inputs) for i, x in inputs)
+    inputs = F.col("inputs")
+    effect = _dot(F.col("effects"), inputs)
+    variance = _dot(F.transform("covariance", lambda row: _dot(row, inputs)), inputs)
     clarity = ratio("predicted_effect", "std_error")
     response = F.when(clarity > CLEAR_EFFECT, "gains").when(clarity < -CLEAR_EFFECT, "loses")
     return (
         attach_stats(features, _fit(features), [*EXPERIMENT, "fold"])
+        .withColumn("inputs", F.array(F.lit(1.0), *FEATURES))
         .withColumns({"predicted_effect": effect, "std_error": F.sqrt(F.abs(variance))})
         .withColumn("response", response.otherwise("unclear"))
-        .drop("effects", "covariance")
+        .drop("inputs", "effects", "covariance")
     )
 
 
@@ -166,8 +166,9 @@ def _weighted_moments(side: str) -> list[Column]:
     return [n.alias(f"n_{side}"), mean.alias(f"mean_{side}"), variance.alias(f"var_{side}")]
 
 
-def _covariance(row: int, column: int) -> Column:
-    return F.col("covariance")[row * len(_INPUTS) + column]
+def _dot(left: Column, right: Column) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _fit(features: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def _fit(features: DataFrame) -> DataFrame:
         .groupBy(*EXPERIMENT, *ROLES, "fold")
         .agg(F.count("*").alias("users"), products.alias("products"))
     )
-    return sums.groupBy(*EXPERIMENT).applyInPandas(_fit_experiment, _MODEL_SCHEMA)
+    return sums.groupBy(*EXPERIMENT).applyInPandas(_fit_experiment, _MODEL)
 
 
 def _fit_experiment(sums: pd.DataFrame) -> pd.DataFrame:
@@ -191,7 +192,7 @@ def _fit_experiment(sums: pd.DataFrame) -> pd.DataFrame:
         for fold in (_ALL_FOLDS, *range(FOLDS)):
             training = (arm[arm["fold"] != fold] for arm in arms)
             (control, control_variance), (treated, treated_variance) = map(_ridge, training)
-            covariance = (control_variance + treated_variance).ravel()
+            covariance = (control_variance + treated_variance).tolist()
             models.append((sums["experiment_id"].iloc[0], fold, treated - control, covariance))
     return pd.DataFrame(models, columns=["experiment_id", "fold", "effects", "covariance"])
 

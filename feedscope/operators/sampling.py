@@ -10,12 +10,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.operators.experiments import ARM, EXPERIMENT
-from feedscope.operators.joins import SALTS, broadcast_if_small
-from feedscope.operators.ranking import with_rank
+from feedscope.operators.joins import broadcast_if_small
+from feedscope.operators.ranking import OrderedGroups, top_rows
 from feedscope.operators.reshape import one_row_each, spread
 from feedscope.operators.significance import (
     ALPHA,
@@ -49,17 +49,12 @@ def subsample(
 ) -> DataFrame:
     """`size` users of each arm, or all it has, numbered by `draw` and with the arm's size.
 
-    The sample is the users with the smallest random keys. They are found within parts of the arm
-    first, so that no task sees a whole arm.
+    The sample is the users with the smallest random keys, which makes every subset equally likely.
     """
     units = materialize(units)
-    key = random_key(seed, *by, "user_id")
-    drawn = units.withColumns({"_key": key, "_part": F.pmod(key, F.lit(SALTS))})
-    for scope in ([*by, "_part"], by):
-        draw = F.row_number().over(Window.partitionBy(*scope).orderBy("_key", "user_id"))
-        drawn = drawn.withColumn("draw", draw).where(F.col("draw") <= size)
+    drawn = top_rows(units, by, [random_key(seed, *by, "user_id"), "user_id"], size)
     sizes = units.groupBy(*by).agg(F.count("*").alias("arm_users"))
-    return drawn.drop("_key", "_part").join(sizes, list(by))
+    return drawn.withColumnRenamed("place", "draw").join(sizes, list(by))
 
 
 def aa_design(units: DataFrame, size: int = SAMPLE_SIZE, value: str = "ctr") -> DataFrame:
@@ -92,7 +87,7 @@ def aa_pvalues(
     the samples plus one pass over the users, however many replicates there are.
     """
     rated = materialize(units).where(F.col(value).isNotNull())
-    numbered = with_rank(rated.select(*ARM, "user_id", value), ARM, ["user_id"])
+    numbered = OrderedGroups(rated.select(*ARM, "user_id", value), ARM, ["user_id"]).with_rank()
     sides = one_row_each(
         {
             "exp_group": F.col(f"group_{side}"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feedscope.functions.clock import as_utc
 from feedscope.operators.bands import Band, anomaly_bands, anomaly_check, breaches, with_message
 from feedscope.operators.slots import metric_series, slot_metrics
-from feedscope.session import run_side_by_side
 from feedscope.sources.logs import Logs
 from feedscope.sources.tables import Table
 from feedscope.workspace import materialize
@@ -31,15 +30,7 @@ def alert_scan(
 
     alerts = with_message(breaches(checked, drops_only)).withColumn("slot", F.unix_seconds("ts"))
     charts = anomaly_bands(series, band).join(alerts.select("metric", "slot"), "metric")
-    run_side_by_side(
-        series.sparkSession,
-        {
-            "alerts": lambda: _file_by_slot(alerts, f"{folder}/alerts"),
-            "charts": lambda: _file_by_slot(charts, f"{folder}/alert_charts"),
-        },
-    )
+    # Charts go first, so that whoever sees an alert also finds its chart.
+    for table, rows in (("alert_charts", charts), ("alerts", alerts)):
+        Table.like(rows, f"{folder}/{table}", "slot").replace(rows)
     return checked
-
-
-def _file_by_slot(rows: DataFrame, location: str) -> None:
-    Table(rows.sparkSession, location, rows.schema, ("slot",)).replace(rows)

@@ -21,7 +21,7 @@ def load_event_store(logs: Logs, location: str) -> DataFrame:
     and stored day.
     """
     activity = all_activity(*logs).withColumn("event_date", event_date())
-    store = Table(activity.sparkSession, location, activity.schema, ("event_date",), bulky=True)
+    store = Table.like(activity, location, "event_date", bulky=True)
     store.create().replace(activity)
     return (
         store.read()
@@ -59,8 +59,7 @@ def ingest_export(lines: DataFrame, folder: str, export: str) -> DataFrame:
             "export": F.lit(export),
         }
     )
-    layout = ("table", "event_date", "export")
-    tables = Table(lines.sparkSession, folder, routed.schema, layout, bulky=True)
+    tables = Table.like(routed, folder, "table", "event_date", "export", bulky=True)
     tables.replace(routed)
     stored = tables.read().where(F.col("export") == export)
     return stored.select("line_id", "status", *FEED_SCHEMA.names)

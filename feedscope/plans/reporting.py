@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from feedscope.operators.audience import LOOKBACK_DAYS
-from feedscope.operators.digest import chart_series, digest_lines, digest_message
+from feedscope.operators.digest import chart_series, digest_lines, digest_message, with_axis_labels
 from feedscope.operators.filters import between_days
 from feedscope.operators.report import REPORT_DAYS, daily_report
 from feedscope.operators.sketches import daily_sketches
@@ -32,7 +32,7 @@ def write_report(
 
 
 def write_digest(report: DataFrame, folder: str, run_date: date) -> DataFrame:
-    """Store yesterday's headlines in `digest_lines` and as one text in `digest`; return the lines."""
+    """Store yesterday's headlines as `digest_lines`, which are returned, and as one `digest`."""
     lines = digest_lines(report, run_date - timedelta(1))
     stored = save_partition(lines, f"{folder}/digest_lines", run_date=run_date)
     save_partition(digest_message(stored), f"{folder}/digest", run_date=run_date)
@@ -40,8 +40,10 @@ def write_digest(report: DataFrame, folder: str, run_date: date) -> DataFrame:
 
 
 def write_charts(report: DataFrame, folder: str, run_date: date) -> DataFrame:
-    """Store the series of the three charts in `charts`, and return them."""
-    return save_partition(chart_series(report), f"{folder}/charts", run_date=run_date)
+    """Store the series of the three charts in `charts`, with axis labels, and return them."""
+    series = chart_series(report)
+    stored = save_partition(with_axis_labels(series), f"{folder}/charts", run_date=run_date)
+    return stored.select(*series.columns)
 
 
 def morning_report(
@@ -67,6 +69,6 @@ def store_audience_sketches(
     reading an event.
     """
     sketches = daily_sketches(*(between_days(log, first, last) for log in logs))
-    table = Table(sketches.sparkSession, location, sketches.schema, ("date",)).create()
+    table = Table.like(sketches, location, "date").create()
     table.replace(sketches)
     return table.read()

@@ -35,13 +35,15 @@ FROM slots WHERE {closed} AND users_feed > 0 AND messages > 0"""
 def series_of(slots: str) -> str:
     """A table of slots as rows of metric, ts and value."""
     return f"""
-SELECT metric, ts, value::DOUBLE AS value FROM ({slots}) UNPIVOT (value FOR metric IN ({_METRICS}))"""
+SELECT metric, ts, value::DOUBLE AS value
+FROM ({slots}) UNPIVOT (value FOR metric IN ({_METRICS}))"""
 
 
 def _banded(series: str, by: str, after: int = 0, a: str = "4", n: int = 5) -> str:
     in_time = f"PARTITION BY {by} ORDER BY ts"
     return f"""
-SELECT *, avg(q25 - {a} * (q75 - q25)) OVER near AS low, avg(q75 + {a} * (q75 - q25)) OVER near AS up,
+SELECT *, avg(q25 - {a} * (q75 - q25)) OVER near AS low,
+       avg(q75 + {a} * (q75 - q25)) OVER near AS up,
        CASE WHEN value < low THEN 'drop' WHEN value > up THEN 'spike' END AS side
 FROM (
     SELECT *, if(count(value) OVER past = {n}, quantile_disc(value, 0.25) OVER past, NULL) AS q25,
@@ -54,7 +56,8 @@ FROM (
 def breaches_of(series: str, by: str = "metric") -> str:
     """The points of the series that lie outside their trailing band."""
     return f"""
-SELECT {by}, ts, value, low, up, side, deviation FROM ({_banded(series, by)}) WHERE side IS NOT NULL"""
+SELECT {by}, ts, value, low, up, side, deviation
+FROM ({_banded(series, by)}) WHERE side IS NOT NULL"""
 
 
 SLOT_METRICS = slot_table(_CLOSED)
@@ -78,7 +81,8 @@ ALERT_REPLAY = breaches_of(_SERIES)
 
 _FILLED_SLOTS = f"""
 WITH {SLOTS}, spine AS (
-    SELECT unnest(range(min(ts), TIMESTAMP '2022-07-27 18:00', INTERVAL 15 MINUTES)) AS ts FROM slots
+    SELECT unnest(range(min(ts), TIMESTAMP '2022-07-27 18:00', INTERVAL 15 MINUTES)) AS ts
+    FROM slots
 )
 SELECT ts, {", ".join(f"coalesce({name}, 0) AS {name}" for name in _METRICS.split(", "))}
 FROM spine LEFT JOIN slots USING (ts)"""

@@ -17,7 +17,8 @@ WITH {UNITS}, points AS (
     SELECT *, if(hi = lo, 0, least(bins - 1, floor(bins * (x - lo) / (hi - lo))))::BIGINT AS bin
     FROM points JOIN edges USING (experiment_id)
 )
-SELECT experiment_id, exp_group, bin, bins, lo + bin * (hi - lo) / bins AS bin_low, count(*) AS users,
+SELECT experiment_id, exp_group, bin, bins, lo + bin * (hi - lo) / bins AS bin_low,
+       count(*) AS users,
        count(*) / sum(count(*)) OVER (PARTITION BY experiment_id, exp_group) AS probability
 FROM binned GROUP BY experiment_id, exp_group, bin, bins, lo, hi"""
 

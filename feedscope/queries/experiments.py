@@ -10,7 +10,7 @@ from feedscope.operators.experiments import EXPERIMENT, ROLES
 from feedscope.plans import studies
 from feedscope.queries import dataset
 from feedscope.queries.dataset import AB_WEEK
-from feedscope.workspace import new_folder
+from feedscope.workspace import materialize, new_folder
 
 
 def ab_ctr_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each experiment's per-user table."""
-    return profiling.column_profile(user_ctr(spark, data_dir), EXPERIMENT, profiling.as_number)
+    units = materialize(user_ctr(spark, data_dir))
+    return profiling.column_profile(units, EXPERIMENT, profiling.as_number)
 
 
 def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,12 @@ def linearized_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.linearized_ttest(*_units_and_experiments(spark, data_dir))
 
 
+def pooled_ctr_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each treatment's effect on the pooled rate, and the least that could be seen."""
+    units = experiments.every_experiment(*_units_and_experiments(spark, data_dir))
+    return significance.pooled_ctr_lift(units, EXPERIMENT)
+
+
 def bucket_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The t-test and the rank test on 50 bucket rates per arm."""
     return comparisons.bucket_tests(*dataset.feed_and_experiments(spark, data_dir))
@@ -98,6 +105,11 @@ def segment_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.segment_ttests(*dataset.feed_and_experiments(spark, data_dir))
 
 
+def segment_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each segment's difference holds up after allowing for how many were tested."""
+    return significance.discoveries(segment_ttests(spark, data_dir), EXPERIMENT)
+
+
 def cumulative_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The t-test as it stood at the end of each day."""
     return comparisons.cumulative_ttests(*dataset.feed_and_experiments(spark, data_dir))

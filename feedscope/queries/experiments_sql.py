@@ -56,8 +56,8 @@ _MEANS = "mean_control, mean_treatment"
 def _values(table: str, *metrics: str) -> str:
     """The metrics in long form, with a null value for every experiment."""
     return " UNION ALL ".join(
-        f"""SELECT experiment_id, in_a, in_b, '{name}' AS metric, {name}::DOUBLE AS value FROM {table}
-        UNION ALL SELECT experiment_id, NULL, NULL, '{name}', NULL FROM experiments"""
+        f"""SELECT experiment_id, in_a, in_b, '{name}' AS metric, {name}::DOUBLE AS value
+        FROM {table} UNION ALL SELECT experiment_id, NULL, NULL, '{name}', NULL FROM experiments"""
         for name in metrics
     )
 
@@ -72,7 +72,8 @@ def _welch(values: str, by: str = _PER_METRIC) -> str:
     return f"""
 SELECT {by}, n_control, n_treatment, {_MEANS}, t, df, {_VERDICT}
 FROM (SELECT *, {student_tail("t", "df")} AS p FROM (
-    SELECT *, if(greatest(levels_control, levels_treatment) > 1, e_control + e_treatment, NULL) AS e,
+    SELECT *,
+           if(greatest(levels_control, levels_treatment) > 1, e_control + e_treatment, NULL) AS e,
            (mean_control - mean_treatment) / sqrt(e) AS t,
            e ^ 2 / (e_control ^ 2 / (n_control - 1) + e_treatment ^ 2 / (n_treatment - 1)) AS df
     FROM (SELECT {by}, {sides} FROM ({values}) GROUP BY {by})
@@ -105,8 +106,8 @@ def _both_tests(t_values: str, rank_values: str) -> str:
 SELECT {_PER_METRIC}, 'welch' AS test, n_control, n_treatment, t AS statistic, p_value, rejected
 FROM ({_welch(t_values)})
 UNION ALL
-SELECT {_PER_METRIC}, 'mann_whitney', n_control, n_treatment, if(ok, u, NULL), if(ok, p_value, NULL),
-       ok AND rejected
+SELECT {_PER_METRIC}, 'mann_whitney', n_control, n_treatment, if(ok, u, NULL),
+       if(ok, p_value, NULL), ok AND rejected
 FROM (
     SELECT *, z IS NOT NULL AND least(n_control, n_treatment) > 1 AS ok
     FROM ({_rank_test(rank_values)})
@@ -139,7 +140,8 @@ SMOOTHED_CTR = f"WITH {_METRICS} SELECT * EXCLUDE (in_a, in_b, ctr) FROM smoothe
 LINEARIZED_LIKES = f"WITH {UNITS} SELECT * EXCLUDE (in_a, in_b, ctr) FROM linearized"
 
 BUCKET_CTR = f"""
-WITH {_METRICS} SELECT experiment_id, exp_group, bucket, likes, views, bucket_ctr AS ctr FROM buckets"""
+WITH {_METRICS}
+SELECT experiment_id, exp_group, bucket, likes, views, bucket_ctr AS ctr FROM buckets"""
 
 ARM_SIZES = f"""
 WITH {UNITS}
@@ -168,7 +170,8 @@ WITH {UNITS}, sizes AS (
     SELECT experiment_id, count(*) FILTER (in_a) AS users_control,
            count(*) FILTER (in_b) AS users_treatment,
            users_control + users_treatment - count(DISTINCT user_id) AS users_both,
-           (users_control - users_treatment) ^ 2 / nullif(users_control + users_treatment, 0) AS chi2
+           (users_control - users_treatment) ^ 2
+               / nullif(users_control + users_treatment, 0) AS chi2
     FROM experiments LEFT JOIN units USING (experiment_id) GROUP BY experiment_id
 )
 SELECT * EXCLUDE (p) RENAME (rejected AS unbalanced)
@@ -183,6 +186,28 @@ WITH {_METRICS}
 SELECT experiment_id, replace(metric, 'smoothed_', '') AS prior, * EXCLUDE ({_PER_METRIC}, {_MEANS})
 FROM ({_welch(_SMOOTHED_VALUES)})"""
 
+POOLED_CTR_LIFT = f"""
+WITH {UNITS}, arms AS (
+    SELECT experiment_id, in_a, in_b, count(*) AS n, rate,
+           if(count(DISTINCT likes / nullif(likes + views, 0)) > 1, n, 0)
+               * var_samp(likes - rate * views) / sum(views) ^ 2 AS variance
+    FROM (
+        SELECT *, sum(likes) OVER arm / nullif(sum(views) OVER arm, 0) AS rate
+        FROM units WINDOW arm AS (PARTITION BY experiment_id, exp_group)
+    ) GROUP BY experiment_id, in_a, in_b, rate
+), lifts AS (
+    SELECT experiment_id, coalesce(a.n, 0) AS n_control, a.rate AS ctr_control,
+           coalesce(b.n, 0) AS n_treatment, b.rate AS ctr_treatment, b.rate - a.rate AS lift,
+           sqrt(a.variance + b.variance) AS std_error,
+           lift - 1.959963984540054 * std_error AS lift_low,
+           lift + 1.959963984540054 * std_error AS lift_high,
+           2.801585218112968 * std_error AS detectable_lift, abs(lift) / nullif(std_error, 0) AS z
+    FROM experiments
+    LEFT JOIN (FROM arms WHERE in_a) a USING (experiment_id)
+    LEFT JOIN (FROM arms WHERE in_b) b USING (experiment_id)
+)
+SELECT * EXCLUDE (z, p), {_VERDICT} FROM (SELECT *, {normal_tail("z")} AS p FROM lifts)"""
+
 BUCKET_TESTS = f"""
 WITH {_METRICS} SELECT * EXCLUDE (metric) FROM ({_both_tests(_BUCKET_VALUES, _BUCKET_VALUES)})"""
 
@@ -196,16 +221,26 @@ _SEGMENT_VALUES = " UNION ALL ".join(
 SEGMENT_TTESTS = f"""
 WITH {UNITS} {_welch(_SEGMENT_VALUES, "experiment_id, dimension, dimension_value")}"""
 
+SEGMENT_DISCOVERIES = f"""
+SELECT * EXCLUDE (level),
+       bool_or(p_value <= level) OVER (PARTITION BY experiment_id ORDER BY level DESC) AS discovery
+FROM (
+    SELECT *, 0.05 * cume_dist() OVER (PARTITION BY experiment_id ORDER BY p_value) AS level
+    FROM ({SEGMENT_TTESTS}) WHERE p_value IS NOT NULL
+)"""
+
 CUMULATIVE_TTESTS = f"""
 WITH {UNITS}, so_far AS (
     SELECT experiment_id, days.date, in_a, in_b, user_id, {_RATE} AS value
-    FROM (SELECT DISTINCT experiment_id, date FROM enrolled) days JOIN enrolled USING (experiment_id)
+    FROM (SELECT DISTINCT experiment_id, date FROM enrolled) days
+    JOIN enrolled USING (experiment_id)
     WHERE enrolled.date <= days.date GROUP BY ALL
 ) {_welch("FROM so_far", "experiment_id, date")}"""
 
 WEEKLY_ARM_PAIR_TESTS = f"""
 WITH {UNITS}, rates AS (
-    SELECT date_trunc('week', date - 2)::DATE + 2 AS week_start, exp_group, user_id, {_RATE} AS value
+    SELECT date_trunc('week', date - 2)::DATE + 2 AS week_start, exp_group, user_id,
+           {_RATE} AS value
     FROM feed GROUP BY ALL HAVING value IS NOT NULL
 ), paired AS (
     SELECT week_start, least(exp_group, other) AS group_a, greatest(exp_group, other) AS group_b,

@@ -152,10 +152,11 @@ WITH {LOGS}, posts AS (
            count(DISTINCT user_id) FILTER (action = 'view') AS viewers
     FROM feed WHERE post_id IS NOT NULL GROUP BY ALL
 )
-SELECT date,
-       (row_number() OVER (PARTITION BY date ORDER BY views DESC, likes DESC, post_id))::INT AS place,
-       post_id, views, likes, viewers, 100 * likes / views AS ctr
-FROM posts WHERE views > 0 QUALIFY place <= 10"""
+SELECT date, (row_number() OVER ranking)::INT AS place, post_id, views, likes, viewers,
+       100 * likes / views AS ctr
+FROM posts WHERE views > 0
+WINDOW ranking AS (PARTITION BY date ORDER BY views DESC, likes DESC, post_id)
+QUALIFY place <= 10"""
 
 ACTIVE_USER_DAYS = f"""
 WITH {LOGS}

@@ -8,6 +8,7 @@ from feedscope.queries import dataset
 from feedscope.sources.logs import stream_feed
 from feedscope.streaming import daily, slots
 from feedscope.streaming.experiments import start_experiment_monitor
+from feedscope.streaming.first_seen import start_first_seen
 from feedscope.workspace import new_folder
 
 # Stored files all arrive in the first batch, before any slot has closed. No row can be late,
@@ -42,7 +43,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each user was first seen per channel, kept current from both streams."""
     logs = dataset.streams(spark, data_dir)
-    return daily.start_first_seen(logs, new_folder(spark, "stream")).result()
+    return start_first_seen(logs, new_folder(spark, "stream")).result()
 
 
 def stream_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def stream_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "stream")
     for delivered in ("feed_actions", "{feed_actions,late_feed_actions}"):
-        job = daily.start_feed_kpis(stream_feed(spark, dataset.path(data_dir, delivered)), folder)
+        feed = stream_feed(spark, dataset.path(data_dir, delivered))
+        job = daily.start_feed_kpis(feed, folder)
         job.query.awaitTermination()
     return job.read()
 

@@ -49,6 +49,21 @@ def daily_dimension_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.daily_summary(*dataset.logs(spark, data_dir))
 
 
+def metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's counters by gender."""
+    return summary.daily_summary(*dataset.logs(spark, data_dir), dimensions=["gender"])
+
+
+def metrics_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's counters by exact age."""
+    return summary.daily_summary(*dataset.logs(spark, data_dir), dimensions=["age"])
+
+
+def metrics_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's counters by operating system."""
+    return summary.daily_summary(*dataset.logs(spark, data_dir), dimensions=["os"])
+
+
 def summary_with_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's summary, also counting what feed users received on days they sent nothing."""
     return summary.daily_summary(*dataset.logs(spark, data_dir), keep_receivers=True)

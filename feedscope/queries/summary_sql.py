@@ -37,6 +37,9 @@ DAILY_DIMENSION_METRICS = _summary("LEFT JOIN senders USING (event_date, user_id
 DAILY_SUMMARY_BACKFILL = DAILY_DIMENSION_METRICS
 DATABASE_SUMMARY_PUBLISH = DAILY_DIMENSION_METRICS
 DAILY_SUMMARY_LOAD = f"SELECT * FROM ({DAILY_DIMENSION_METRICS}) WHERE event_date = '2022-07-26'"
+METRICS_BY_GENDER = f"SELECT * FROM ({DAILY_DIMENSION_METRICS}) WHERE dimension = 'gender'"
+METRICS_BY_AGE = f"SELECT * FROM ({DAILY_DIMENSION_METRICS}) WHERE dimension = 'age'"
+METRICS_BY_OS = f"SELECT * FROM ({DAILY_DIMENSION_METRICS}) WHERE dimension = 'os'"
 
 DAILY_SUMMARY_LATE_MERGE = f"""
 SELECT *, event_date IN (SELECT make_timestamp(epoch_us(time))::DATE FROM late_feed_actions)

@@ -5,7 +5,6 @@ A location is the path of Parquet data, or "table:" followed by a name in the ca
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -99,7 +98,8 @@ def _day_column(stored: DataFrame) -> list[str]:
 
 
 def _stream(spark: SparkSession, location: str, declared: StructType, options: dict) -> DataFrame:
-    reader = spark.readStream.options(**options)
+    # By default Spark skips, without a word, a file that is a week older than the newest one.
+    reader = spark.readStream.options(**{"maxFileAge": "36500d", **options})
     if name := catalog_name(location):
         return reader.table(name)
     try:
@@ -108,6 +108,14 @@ def _stream(spark: SparkSession, location: str, declared: StructType, options: d
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return reader.schema(declared).parquet(location)
-    # The file source takes folders and patterns, so a single file is given as a pattern.
-    pattern = re.sub(r"([^/*?{}\[\]]+\.parquet)$", r"{\1}", location)
-    return reader.schema(arrived.drop("event_date").schema).parquet(pattern)
+    if _is_file(spark, location):
+        # The file source takes folders and patterns only.
+        folder, slash, name = location.rpartition("/")
+        location = f"{folder}{slash}{{{name}}}"
+    return reader.schema(arrived.schema).parquet(location)
+
+
+def _is_file(spark: SparkSession, location: str) -> bool:
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).isFile(path)

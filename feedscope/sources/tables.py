@@ -47,6 +47,11 @@ class Table:
     partition_by: tuple[str, ...]
     bulky: bool = False
 
+    @classmethod
+    def like(cls, rows: DataFrame, location: str, *partition_by: str, bulky: bool = False) -> Table:
+        """The table at `location` for rows with this frame's columns."""
+        return cls(rows.sparkSession, location, rows.schema, partition_by, bulky)
+
     def create(self) -> Table:
         """Create the table, without rows, unless it exists."""
         writer = no_rows(self.spark, self.schema).write.mode("ignore").format("parquet")

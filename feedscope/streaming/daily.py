@@ -1,51 +1,18 @@
-"""Day-partitioned tables that stay exact however late their events arrive.
-
-Without a limit on lateness, Spark's own state could never be freed. Each batch is therefore
-reduced to partial results, which go to a journal by day and batch, and the days that it touches
-are rebuilt from their journal entries. A batch that runs again replaces its own entries.
-"""
+"""The daily summary and the feed's daily figures, kept current from streams."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
 from feedscope.functions.events import FEED, MESSAGES, REACTIONS, counts, totals
 from feedscope.operators.kpis import feed_counts, feed_tallies, kpis_from_tallies
-from feedscope.operators.reshape import all_activity, stack
+from feedscope.operators.reshape import all_activity
 from feedscope.operators.summary import DIMENSIONS, USER_DAY, message_counters, sum_by_dimension
 from feedscope.sources.logs import Logs
-from feedscope.sources.tables import Table, no_rows
-from feedscope.streaming.runner import StreamJob, cached, start
-
-Transform = Callable[[DataFrame], DataFrame]
-
-_PAIR = ("user_id", "source")
-
-
-class JournaledTable:
-    """The table `folder`/`name`, derived by `rebuild` from journal entries like `sample`."""
-
-    def __init__(
-        self, folder: str, name: str, day: str, sample: DataFrame, rebuild: Transform
-    ) -> None:
-        spark = sample.sparkSession
-        entries = sample.withColumn("batch_id", F.lit(0).cast("long")).schema
-        self._day, self._rebuild = day, rebuild
-        self.journal = Table(spark, f"{folder}/journal", entries, (day, "batch_id"), bulky=True)
-        self.table = Table(spark, f"{folder}/{name}", rebuild(sample).schema, (day,)).create()
-
-    def record(self, entries: DataFrame, batch_id: int) -> None:
-        """Add a batch's entries and rebuild their days."""
-        with cached(entries.withColumn("batch_id", F.lit(batch_id).cast("long"))) as new:
-            # One row per calendar day.
-            days = [day for (day,) in new.select(self._day).distinct().collect()]
-            if days:
-                self.journal.replace(new)
-                self.table.replace(self._rebuild(self.journal.read_partitions(days)))
+from feedscope.streaming.journal import JournaledTable
+from feedscope.streaming.runner import StreamJob, empty_batch, for_each_batch
 
 
 def start_daily_summary(logs: Logs, folder: str, every: str | None = None) -> StreamJob:
@@ -54,58 +21,32 @@ def start_daily_summary(logs: Logs, folder: str, every: str | None = None) -> St
         logs.feed.select("time", "user_id", "action", *DIMENSIONS),
         logs.messages.select("time", "user_id", "receiver_id"),
     )
-    return _start(events, folder, "summary", "event_date", _summary_entries, _summary, every)
+    sample = _summary_entries(empty_batch(events))
+    summary = JournaledTable(f"{folder}/summary", "event_date", sample, _summary)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        summary.record(_summary_entries(batch), batch_id)
+
+    return StreamJob(for_each_batch(events, record, folder, every), summary.table.read)
 
 
 def start_feed_kpis(feed: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the table `feed_kpis`, the feed's daily figures, current."""
     events = feed.select("time", "user_id", "post_id", "action")
-    return _start(events, folder, "feed_kpis", "date", feed_tallies, _feed_kpis, every)
-
-
-def start_first_seen(logs: Logs, folder: str, every: str | None = None) -> StreamJob:
-    """Keep the table `first_seen`: when and where each user first appeared under each source.
-
-    A pair stays filed under the day that it was first recorded with, also when an earlier row
-    corrects it. Only the partitions of new and corrected pairs are written.
-    """
-    spark = logs.feed.sparkSession
-    events = all_activity(*logs).select(*_PAIR, "time", "product")
-    sample = no_rows(spark, events.schema).withColumn("filed_under", event_date())
-    target = JournaledTable(folder, "first_seen", "filed_under", sample, _first_seen)
-    target.journal.create()
-
-    def record_changes(batch: DataFrame, batch_id: int) -> None:
-        stored = target.journal.read().where(F.col("batch_id") < batch_id)
-        with cached(_earliest(batch)) as seen:
-            known = stored.join(seen, "user_id", "left_semi")
-            target.record(_changes(seen, known), batch_id)
-
-    query = start(spark, events.writeStream.foreachBatch(record_changes), folder, every)
-    return StreamJob(query, lambda: target.table.read().drop("filed_under"))
-
-
-def _start(
-    events: DataFrame,
-    folder: str,
-    name: str,
-    day: str,
-    reduce: Transform,
-    rebuild: Transform,
-    every: str | None,
-) -> StreamJob:
-    spark = events.sparkSession
-    target = JournaledTable(folder, name, day, reduce(no_rows(spark, events.schema)), rebuild)
-    writer = events.writeStream.foreachBatch(
-        lambda batch, batch_id: target.record(reduce(batch), batch_id)
-    )
-    return StreamJob(start(spark, writer, folder, every), target.table.read)
+    sample = feed_tallies(empty_batch(events))
+    kpis = JournaledTable(f"{folder}/feed_kpis", "date", sample, _feed_kpis)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        kpis.record(feed_tallies(batch), batch_id)
+
+    return StreamJob(for_each_batch(events, record, folder, every), kpis.table.read)
 
 
 def _summary_entries(events: DataFrame) -> DataFrame:
+    """Counters that can be added up: per feed user and attributes, and per sender and recipient."""
     day = event_date().alias("event_date")
     groups = events.groupBy(day, "product", "user_id", "receiver_id", *DIMENSIONS)
-    return groups.agg(*counts(REACTIONS), *counts({"messages": ("product", MESSAGES)}))
+    return groups.agg(*counts({**REACTIONS, "messages": ("product", MESSAGES)}))
 
 
 def _summary(entries: DataFrame) -> DataFrame:
@@ -117,34 +58,3 @@ def _summary(entries: DataFrame) -> DataFrame:
 
 def _feed_kpis(entries: DataFrame) -> DataFrame:
     return kpis_from_tallies(feed_counts().merge(entries))
-
-
-def _earliest(rows: DataFrame, *by: str) -> DataFrame:
-    """Each pair's least `time`, with the `product` that has it; the feed wins a tie."""
-    first = F.min("time")
-    in_feed = F.min(F.when(F.col("product") == FEED, F.col("time"))) == first
-    product = F.when(in_feed, FEED).otherwise(MESSAGES)
-    return rows.groupBy(*_PAIR, *by).agg(first.alias("time"), product.alias("product"))
-
-
-def _changes(seen: DataFrame, known: DataFrame) -> DataFrame:
-    """The sightings of new pairs and those earlier than any known, with where to file them."""
-    sighting = F.struct("time", "product")
-    compared = stack(known, seen).groupBy(*_PAIR).agg(
-        F.min(sighting).alias("first"),
-        F.min(F.when(F.col("filed_under").isNotNull(), sighting)).alias("first_known"),
-        F.min("filed_under").alias("filed_under"),
-    )
-    filed_under = F.coalesce("filed_under", event_date("first.time")).alias("filed_under")
-    changed = compared.where(~F.col("first").eqNullSafe(F.col("first_known")))
-    return changed.select(*_PAIR, "first.*", filed_under)
-
-
-def _first_seen(entries: DataFrame) -> DataFrame:
-    return _earliest(entries, "filed_under").select(
-        *_PAIR,
-        F.col("time").alias("first_time"),
-        event_date().alias("first_date"),
-        F.col("product").alias("first_product"),
-        "filed_under",
-    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from feedscope.operators.experiments import EXPERIMENT, every_experiment, user_ctr
 from feedscope.operators.significance import ALPHA, welch_ttest
-from feedscope.sources.tables import Table, no_rows
-from feedscope.streaming.runner import StreamJob, start
+from feedscope.sources.tables import Table
+from feedscope.streaming.runner import StreamJob, empty_batch, for_each_batch
 
 
 def start_experiment_monitor(
@@ -23,16 +23,17 @@ def start_experiment_monitor(
     After each batch the units are reduced to moments there, and the stored rows are replaced.
     `experiments` is read once; one that is added later counts events from the next start on.
     """
-    spark = feed.sparkSession
     units = user_ctr(feed, experiments)
 
     def tests(current: DataFrame) -> DataFrame:
         return welch_ttest(every_experiment(current, experiments), EXPERIMENT, "ctr", alpha)
 
-    untested = tests(no_rows(spark, units.schema))
-    results = Table(spark, f"{folder}/results", untested.schema, EXPERIMENT).create()
+    # Experiments are listed from the start, before any event has arrived.
+    untested = tests(empty_batch(units))
+    results = Table.like(untested, f"{folder}/results", *EXPERIMENT).create()
     results.replace(untested.join(results.read(), list(EXPERIMENT), "left_anti"))
 
-    writer = units.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda current, _: results.replace(tests(current)))
-    return StreamJob(start(spark, writer, folder, every), results.read)
+    def refresh(all_units: DataFrame, batch_id: int) -> None:
+        results.replace(tests(all_units))
+
+    return StreamJob(for_each_batch(units, refresh, folder, every, mode="complete"), results.read)

@@ -1,0 +1,44 @@
+"""Day-partitioned tables that stay exact however late their events arrive.
+
+Without a limit on lateness, Spark's own state could never be freed. Each batch is therefore
+reduced to partial results, which go to a journal by day and batch, and the days that it touches
+are rebuilt from their journal entries. A batch that runs again replaces its own entries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from feedscope.sources.tables import Table
+from feedscope.streaming.runner import cached, with_batch_id
+
+
+class JournaledTable:
+    """The table at `location`, derived by `rebuild` from journal entries shaped like `sample`.
+
+    Entries and table are partitioned by the column `day`; `bulky` is as for `Table`.
+    """
+
+    def __init__(
+        self,
+        location: str,
+        day: str,
+        sample: DataFrame,
+        rebuild: Callable[[DataFrame], DataFrame],
+        bulky: bool = False,
+    ) -> None:
+        self._day, self._rebuild = day, rebuild
+        entries = with_batch_id(sample, 0)
+        self.journal = Table.like(entries, f"{location}_journal", day, "batch_id", bulky=True)
+        self.table = Table.like(rebuild(sample), location, day, bulky=bulky).create()
+
+    def record(self, entries: DataFrame, batch_id: int) -> None:
+        """Add a batch's entries and rebuild their days."""
+        with cached(with_batch_id(entries, batch_id)) as new:
+            # At most one row per calendar day.
+            days = [day for (day,) in new.select(self._day).distinct().collect()]
+            if days:
+                self.journal.replace(new)
+                self.table.replace(self._rebuild(self.journal.read_partitions(days)))

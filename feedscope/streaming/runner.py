@@ -1,4 +1,9 @@
-"""Starting a stream. A job keeps its progress and its tables together in one folder."""
+"""Starting a stream. A job keeps its progress and its tables together in one folder.
+
+Starting a job on a folder that it has used before resumes it. With an interval `every`, such as
+"1 minute", it runs until stopped. Without one it takes in what has arrived and ends, which suits
+a scheduler.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedscope.session import temporary_settings
+from feedscope.sources.tables import no_rows
 
 # State lives on the executors' disks instead of their heaps, and is saved with the progress.
 _STATE_SETTINGS = {
@@ -35,25 +42,33 @@ class StreamJob:
         return self.read()
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+def append_to_files(stream: DataFrame, table: str, folder: str, every: str | None) -> StreamJob:
+    """Write each row of a stream to the Parquet table `folder`/`table` exactly once."""
+    spark, path = stream.sparkSession, f"{folder}/{table}"
+    query = _start(spark, stream.writeStream.format("parquet").option("path", path), folder, every)
+    return StreamJob(query, lambda: spark.read.schema(stream.schema).parquet(path))
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream, or resume the one whose progress is in `folder`.
+    """Call `handle` with each batch and its number; after a failure, again with the same batch."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    return _start(stream.sparkSession, writer, folder, every)
 
-    With an interval `every`, such as "1 minute", it runs until stopped. Without one it takes in
-    what has arrived and ends, which suits a scheduled job.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-    with temporary_settings(spark, _STATE_SETTINGS):
-        return writer.start()
 
+def empty_batch(stream: DataFrame) -> DataFrame:
+    """A batch without rows, from which the columns of derived tables can be worked out."""
+    return no_rows(stream.sparkSession, stream.schema)
 
-def append_to_files(rows: DataFrame, folder: str, table: str, every: str | None) -> StreamJob:
-    """Write each row of a stream to the Parquet table `folder`/`table` exactly once."""
-    spark, path = rows.sparkSession, f"{folder}/{table}"
-    query = start(spark, rows.writeStream.format("parquet").option("path", path), folder, every)
-    return StreamJob(query, lambda: spark.read.schema(rows.schema).parquet(path))
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the column `batch_id`."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
 @contextmanager
@@ -63,3 +78,12 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
+    with temporary_settings(spark, _STATE_SETTINGS):
+        return writer.start()

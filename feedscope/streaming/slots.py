@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from feedscope.functions.clock import SLOT_SECONDS
 from feedscope.functions.events import FEED, MESSAGES, REACTIONS, conditions, totals
 from feedscope.operators.bands import Band, breaches, verdicts, with_message
-from feedscope.operators.reshape import all_activity, one_row_each, stack, to_long
+from feedscope.operators.reshape import all_activity, one_row_each, stack
 from feedscope.operators.sketches import estimate, sketch_of
-from feedscope.operators.slots import MESSAGE_SPLITS, SLOT_METRICS, label_slots
+from feedscope.operators.slots import MESSAGE_SPLITS, label_slots, metric_series
 from feedscope.sources.logs import Logs
-from feedscope.sources.tables import Table, no_rows
-from feedscope.streaming.runner import StreamJob, append_to_files, cached, start
+from feedscope.sources.tables import Table
+from feedscope.streaming.runner import (
+    StreamJob,
+    append_to_files,
+    cached,
+    empty_batch,
+    for_each_batch,
+    with_batch_id,
+)
 
 LATENESS = "10 minutes"
 
@@ -67,7 +74,7 @@ def closed_slot_metrics(logs: Logs, lateness: str = LATENESS) -> DataFrame:
 
 
 def closed_slot_users(logs: Logs, lateness: str = LATENESS) -> DataFrame:
-    """A stream of estimated users per closed slot; its state is four sketches per open slot."""
+    """A stream of estimated users per closed slot; its state is three sketches per open slot."""
     people = {
         "readers": F.when(F.col("product") == FEED, F.col("user_id")),
         "senders": F.when(F.col("product") == MESSAGES, F.col("user_id")),
@@ -93,14 +100,14 @@ def start_slot_metrics(
     logs: Logs, folder: str, lateness: str = LATENESS, every: str | None = None
 ) -> StreamJob:
     """Append each closed slot's metrics to the table `slots`."""
-    return append_to_files(closed_slot_metrics(logs, lateness), folder, "slots", every)
+    return append_to_files(closed_slot_metrics(logs, lateness), "slots", folder, every)
 
 
 def start_slot_users(
     logs: Logs, folder: str, lateness: str = LATENESS, every: str | None = None
 ) -> StreamJob:
     """Append each closed slot's estimated users to the table `slot_users`."""
-    return append_to_files(closed_slot_users(logs, lateness), folder, "slot_users", every)
+    return append_to_files(closed_slot_users(logs, lateness), "slot_users", folder, every)
 
 
 def start_alerts(
@@ -117,30 +124,26 @@ def start_alerts(
     slots that the next verdicts depend on are handed on through `recent`, whose two partitions
     take turns: a batch never overwrites what it would need in order to run again.
     """
-    spark = logs.feed.sparkSession
-    closed = closed_slot_metrics(logs, lateness)
-    blank = no_rows(spark, closed.schema).withColumn("batch_id", F.lit(0).cast("long"))
 
     def alerts_in(slots: DataFrame) -> DataFrame:
-        series = to_long(slots, ["ts"], SLOT_METRICS)
-        found = with_message(breaches(verdicts(series, band), drops_only))
+        found = with_message(breaches(verdicts(metric_series(slots), band), drops_only))
         return found.join(slots.select("ts", "batch_id"), "ts").select(*found.columns, "batch_id")
 
-    history = Table(spark, f"{folder}/slots", blank.schema, ("batch_id",))
-    alerts = Table(spark, f"{folder}/alerts", alerts_in(blank).schema, ("batch_id",)).create()
-    with_turn = blank.withColumn("turn", F.lit(0)).schema
-    recent = Table(spark, f"{folder}/recent", with_turn, ("turn",)).create()
+    closed = closed_slot_metrics(logs, lateness)
+    sample = with_batch_id(empty_batch(closed), 0)
+    history = Table.like(sample, f"{folder}/slots", "batch_id")
+    alerts = Table.like(alerts_in(sample), f"{folder}/alerts", "batch_id").create()
+    recent = Table.like(sample.withColumn("turn", F.lit(0)), f"{folder}/recent", "turn").create()
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))) as new:
+        turn = F.lit(batch_id % 2)
+        with cached(with_batch_id(batch, batch_id)) as new:
             history.replace(new)
-            handed_on = recent.read().where(F.col("turn") != batch_id % 2).drop("turn")
-            slots = stack(handed_on, new)
+            slots = stack(recent.read().where(F.col("turn") != turn).drop("turn"), new)
             alerts.replace(alerts_in(slots).where(F.col("batch_id") == batch_id))
-            latest = slots.orderBy(F.desc("ts")).limit(band.memory)
-            recent.replace(latest.withColumn("turn", F.lit(batch_id % 2)))
+            recent.replace(slots.orderBy(F.desc("ts")).limit(band.memory).withColumn("turn", turn))
 
-    query = start(spark, closed.writeStream.foreachBatch(check), folder, every)
+    query = for_each_batch(closed, check, folder, every)
     return StreamJob(query, lambda: alerts.read().drop("batch_id"))
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from feedscope.queries.experiments_sql import USER_CTR
 from feedscope.queries.shared_sql import LIKES, LOGS, VIEWS
@@ -40,6 +40,11 @@ def rows_of(result: Result) -> list[tuple]:
     return sorted(plain, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def by_arm(result: DataFrame) -> dict[tuple, Row]:
+    """Rows by their experiment and group."""
+    return {(row.experiment_id, row.exp_group): row for row in result.collect()}
+
+
 def assert_rows(actual: Result, expected: Result, tolerance: float = 1e-9) -> None:
     """The same rows in any order; doubles may differ by a relative `tolerance`."""
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)

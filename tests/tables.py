@@ -83,7 +83,9 @@ def make_logs(spark: SparkSession, feed: Iterable[dict], messages: Iterable[dict
     )
 
 
-def unit_frame(spark: SparkSession, control: Iterable[tuple], treatment: Iterable[tuple]) -> DataFrame:
+def unit_frame(
+    spark: SparkSession, control: Iterable[tuple], treatment: Iterable[tuple]
+) -> DataFrame:
     """Units of one experiment from (likes, views) pairs; group 0 is its control."""
     rows = [
         (1, group, group == 0, group == 1, user, int(likes), int(views))
@@ -131,6 +133,7 @@ def _random_events(chance: random.Random, count: int) -> list[dict]:
     """Rows that fit either log; one user has a third of them."""
     users = [*range(1, 60), -5, 2**63 - 1, 2**63 - 2, -(2**63), 5_000_000_001]
     days = [*(july(day) for day in range(1, 29) if day != 10), date(2022, 3, 13), date(2022, 3, 29)]
+    systems = [*["iOS", "Android"] * 5, None, "", "ios", "iOS ", "ｉOS", "x" * 40_000]
     rows = []
     for _ in range(count):
         day = chance.choice([*days, *[july(26), july(27)] * 6])
@@ -145,7 +148,7 @@ def _random_events(chance: random.Random, count: int) -> list[dict]:
             post_id=chance.choice([*range(14), None, 2**40]),
             gender=chance.choice([*[user % 2] * 6, None, -1, 2]),
             age=chance.choice([*[18 + user % 4] * 6, None, -1, 999]),
-            os=chance.choice([*["iOS", "Android"] * 5, None, "", "ios", "iOS ", "ｉOS", "x" * 40_000]),
+            os=chance.choice(systems),
             source=chance.choice([*["ads", "organic"] * 6, None, " ads", "📨", "ａds"]),
             exp_group=chance.choice([*[user % 4] * 12, None, -1, 2]),
             reciever_id=chance.choice([*users, *[8] * 20, user, None, None, 999]),
@@ -194,12 +197,12 @@ def _export() -> list[str | None]:
     """A good line, and copies of it that are damaged on purpose."""
     good = ["1", "2", "view", "2022-03-13 02:30:00", "1", "30", "iOS", "ads", "0"]
     numbers = [r"\N", "", "-0", "007", "+7", " 7", "7\n", "7\r", "1.0", "1e3", "２", "-", "0x1"]
-    limits = [str(n) for bits in (31, 63) for n in (2**bits - 1, 2**bits, -(2**bits), -(2**bits) - 1)]
+    limits = [str(n) for top in (2**31, 2**63) for n in (top - 1, top, -top, -top - 1)]
     times = [
         *(f"{day} 00:00:00" for day in ("0001-01-01", "0000-01-01", "1582-10-10", "9999-12-31")),
         *(f"{day} 10:00:00" for day in ("2020-02-29", "2022-02-29", "2022-13-01", "2022-7-01")),
-        *(f"2022-07-01{rest}" for rest in ("", " 24:00:00", " 23:59:60", "T10:00:00", " 10:00:00Z")),
-        "2022-07-01 10:00:00\n",
+        *(f"2022-07-01{rest}" for rest in ("", " 24:00:00", " 23:59:60", "T10:00:00")),
+        *(f"2022-07-01 10:00:00{rest}" for rest in ("Z", "\n")),
         r"\N",
     ]
     changes = [

@@ -21,6 +21,8 @@ def test_each_morning_is_stored_once(spark, data_dirs, tmp_path):
     for table, rows in {"report": 2, "charts": 38, "digest_lines": 17, "digest": 1}.items():
         stored = spark.read.parquet(str(tmp_path / table))
         assert_rows(stored.groupBy("run_date").count(), [(july(26), rows), (july(27), rows)])
+    labels = spark.read.parquet(str(tmp_path / "charts")).select("date_label").distinct()
+    assert_rows(labels, [("07-24",), ("07-25",), ("07-26",)])
     texts = [row.line for row in lines.orderBy("line_no").collect()]
     assert stored.where("run_date = '2022-07-27'").first().message.splitlines() == [
         "Report for 2022-07-26",
@@ -41,7 +43,8 @@ def test_a_breach_alerts_once_with_its_chart(spark, tmp_path, drops_only):
     expected = {"views": "drop in views: 0.00, 100.00% off the slot before"}
     if not drops_only:
         expected["likes"] = "spike in likes: 1.00"
-    alerts, charts = (spark.read.parquet(str(tmp_path / name)) for name in ("alerts", "alert_charts"))
+    alerts = spark.read.parquet(str(tmp_path / "alerts"))
+    charts = spark.read.parquet(str(tmp_path / "alert_charts"))
     assert_rows(alerts.select("metric", "message"), expected.items())
     assert_rows(charts.groupBy("metric").count(), [(metric, 8) for metric in expected])
 

@@ -17,7 +17,7 @@ from feedscope.operators.filters import between_days
 from feedscope.operators.forecast import slot_forecast
 from feedscope.queries import alerts, dataset, distributions
 from feedscope.queries.alerts_sql import SLOTS
-from tests.checks import per_user_table, rows_of, run_sql
+from tests.checks import by_arm, per_user_table, rows_of, run_sql
 from tests.tables import event, july, make_logs, unit_frame, utc
 
 on_all_folders = pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "tricky", "empty"])
@@ -36,7 +36,8 @@ def beta_binomial_likelihood(users: pd.DataFrame, rate: np.ndarray, alpha: float
         values, repeats = np.unique(counts, return_counts=True)
         return (log_gamma(start[:, None] + values) - log_gamma(start[:, None])) @ repeats
 
-    hits, misses = rise(users.likes, alpha * rate), rise(users.views - users.likes, alpha * (1 - rate))
+    hits = rise(users.likes, alpha * rate)
+    misses = rise(users.views - users.likes, alpha * (1 - rate))
     return (hits + misses - rise(users.views, np.array([alpha]))) / len(users)
 
 
@@ -58,7 +59,8 @@ def best_mixture_likelihood(users: pd.DataFrame) -> float:
         if_low, if_high = mixture_terms(users, low, high, share)
         either = np.logaddexp(if_low, if_high)
         in_high = np.clip(np.exp(if_high - either), 1e-15, 1 - 1e-15)
-        low, high = (np.clip(w @ likes / (w @ views), 1e-12, 1 - 1e-12) for w in (1 - in_high, in_high))
+        weights = np.array([1 - in_high, in_high])
+        low, high = np.clip(weights @ likes / (weights @ views), 1e-12, 1 - 1e-12)
         share = in_high.mean(axis=1, keepdims=True)
     return either.mean(axis=1).max()
 
@@ -66,7 +68,7 @@ def best_mixture_likelihood(users: pd.DataFrame) -> float:
 @on_all_folders
 def test_prior_is_as_likely_as_any_on_a_fine_grid(spark, data_dirs, tables):
     arms = usable_arms(data_dirs[tables])
-    fits = {row[:2]: row for row in distributions.ctr_prior_fit(spark, data_dirs[tables]).collect()}
+    fits = by_arm(distributions.ctr_prior_fit(spark, data_dirs[tables]))
 
     assert fits.keys() == arms.keys()
     for key, users in arms.items():
@@ -90,7 +92,7 @@ def test_prior_recovers_planted_parameters_from_heavy_users(spark):
 @on_all_folders
 def test_mixture_is_as_likely_as_the_best_of_many_starts(spark, data_dirs, tables):
     arms = usable_arms(data_dirs[tables])
-    fits = {row[:2]: row for row in distributions.ctr_mixture_fit(spark, data_dirs[tables]).collect()}
+    fits = by_arm(distributions.ctr_mixture_fit(spark, data_dirs[tables]))
 
     assert fits.keys() == arms.keys()
     for key, users in arms.items():
@@ -111,7 +113,7 @@ def test_mixture_is_refined_where_the_grid_is_too_coarse(spark):
 
     rates = (users.likes / users.views).to_numpy()
     for cut in np.quantile(rates, np.linspace(0.3, 0.7, 41)):
-        low, high = (users[side].likes.sum() / users[side].views.sum() for side in (rates <= cut, rates > cut))
+        low, high = users.groupby(rates > cut).sum().eval("likes / views")
         split = np.logaddexp(*mixture_terms(users, low, high, (rates > cut).mean())).mean()
         assert fit.log_likelihood > split - 0.005
 
@@ -138,7 +140,8 @@ def test_response_model_finds_who_gains(planted_features):
     assert (gains.ios, loses.ios) == (1, 0)
     for group, effect in ((gains, 0.1), (loses, -0.1)):
         assert group.rejected
-        assert (group.predicted_effect, group.observed_effect) == pytest.approx((effect,) * 2, abs=0.02)
+        assert group.predicted_effect == pytest.approx(effect, abs=0.02)
+        assert group.observed_effect == pytest.approx(effect, abs=0.02)
 
 
 def test_response_factors_name_the_planted_cause_alone(planted_features):
@@ -150,10 +153,8 @@ def test_response_factors_name_the_planted_cause_alone(planted_features):
 def test_a_users_own_outcome_never_affects_their_score(planted_features):
     in_fold = F.col("fold") == 2
     altered = planted_features.withColumn("ctr", F.when(in_fold, 9.0).otherwise(F.col("ctr")))
-    before, after = (
-        dict(response.response_scores(rows).where(in_fold).select("user_id", "predicted_effect").collect())
-        for rows in (planted_features, altered)
-    )
+    scores = (response.response_scores(rows).where(in_fold) for rows in (planted_features, altered))
+    before, after = (dict(rows.select("user_id", "predicted_effect").collect()) for rows in scores)
     assert before and after == pytest.approx(before)
 
 

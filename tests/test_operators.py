@@ -15,16 +15,16 @@ from feedscope.operators.distributions import histogram
 from feedscope.operators.experiments import EXPERIMENT, arm_sizes, bucket_ctr, linearized_likes
 from feedscope.operators.joins import attach_stats
 from feedscope.operators.profiling import profile
-from feedscope.operators.ranking import with_rank
+from feedscope.operators.ranking import OrderedGroups
 from feedscope.operators.report import daily_report
-from feedscope.operators.reshape import preview
 from feedscope.operators.summary import daily_summary
 from tests.checks import assert_rows
 from tests.tables import event, july, make_logs, message, unit_frame
 
 
 def series(spark, values):
-    rows = [("views", at, None if value is None else float(value)) for at, value in enumerate(values)]
+    doubles = (None if value is None else float(value) for value in values)
+    rows = [("views", at, value) for at, value in enumerate(doubles)]
     return spark.createDataFrame(rows, "metric string, ts int, value double")
 
 
@@ -79,6 +79,14 @@ def test_only_the_raw_t_test_misses_a_treatment_that_splits_users(spark):
     assert_rows(tests.select("metric", "rejected"), [("ctr", False), ("linearized_likes", True)])
 
 
+def test_a_discovery_carries_all_smaller_p_values_with_it(spark):
+    families = {"a": [0.02, 0.024, 0.04, 0.9, None], "b": [0.03, 0.9]}
+    rows = [(family, p_value) for family, p_values in families.items() for p_value in p_values]
+    tests = spark.createDataFrame(rows, "family string, p_value double")
+    found = significance.discoveries(tests, ["family"]).where("discovery")
+    assert_rows(found, [("a", 0.02, True), ("a", 0.024, True)])
+
+
 def test_linearized_likes_of_the_control_arm_add_up_to_zero(spark):
     units = linearized_likes(unit_frame(spark, [(1, 3), (2, 0), (4, 19)], [(9, 9)]))
     assert_rows(units.where("is_control").agg(F.sum("linearized_likes")), [(0,)])
@@ -98,7 +106,7 @@ def test_histogram_with_a_given_number_of_bins(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_ranks_and_statistics_treat_null_as_a_group(spark):
     rows = spark.range(600).selectExpr("nullif(id % 3, 0) AS group", "id")
-    ranked = with_rank(rows, ["group"], ["id"])
+    ranked = OrderedGroups(rows, ["group"], ["id"]).with_rank()
     least = rows.groupBy("group").agg(F.min("id").alias("least"))
     expected = [(n % 3 or None, n, n // 3 + 1, 200, n % 3) for n in range(600)]
     assert_rows(attach_stats(ranked, least, ["group"]), expected)
@@ -130,7 +138,8 @@ def test_summary_by_one_dimension(spark):
 )
 def test_report_settings(spark, settings, expected):
     feed = [event(1, "2022-07-01"), event(1, "2022-07-08")]
-    report = daily_report(*make_logs(spark, feed, [message(1, 2, "2022-07-08")]), july(10), **settings)
+    logs = make_logs(spark, feed, [message(1, 2, "2022-07-08")])
+    report = daily_report(*logs, july(10), **settings)
     assert_rows(report.select("date", "users", "new_users"), expected)
 
 
@@ -155,7 +164,3 @@ def test_profile_of_any_flat_table(spark):
         ],
     )
     assert_rows(result.select("duplicated_count", "duplicated_pct").distinct(), [(1, 1 / 3)])
-
-
-def test_preview_follows_its_order(spark):
-    assert_rows(preview(spark.range(100), [F.desc("id")], 2), [(99,), (98,)])

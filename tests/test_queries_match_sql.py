@@ -38,7 +38,8 @@ def test_query_matches_sql_without_events(spark, data_dirs, query, sql):
     ("query", "sql"),
     [
         *cases("experiments", "distributions"),
-        *(case for case in cases(*TOPICS) if case.id in ("daily_summary_late_merge", "top_posts_daily")),
+        *(case for case in cases("summary") if case.id == "daily_summary_late_merge"),
+        *(case for case in cases("reports") if case.id == "top_posts_daily"),
     ],
 )
 def test_plan_for_large_data_matches_sql(spark, data_dirs, query, sql):

@@ -10,10 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedscope.operators import bootstrap, sampling
+from feedscope.operators import bootstrap, sampling, significance
 from feedscope.queries import resampling
 from feedscope.queries.dataset import AA_WEEK, AB_WEEK
-from tests.checks import assert_rows, per_user_table, rows_of, week_of_group
+from tests.checks import assert_rows, by_arm, per_user_table, rows_of, week_of_group
 from tests.tables import unit_frame
 
 on_two_folders = pytest.mark.parametrize("tables", ["sf0.1", "tricky"])
@@ -32,7 +32,8 @@ def brute_force_pvalues(arms: list[np.ndarray], replicates: int = 20_000) -> np.
     """Welch p-values of samples drawn one by one, with the t tail integrated numerically."""
     chance, size = np.random.default_rng(1), aa_sample_size(arms)
     a, b = (
-        np.array([chance.choice(arm, size, replace=False) for _ in range(replicates)]) for arm in arms
+        np.array([chance.choice(arm, size, replace=False) for _ in range(replicates)])
+        for arm in arms
     )
     error_a, error_b = a.var(axis=1, ddof=1) / size, b.var(axis=1, ddof=1) / size
     t = (a.mean(axis=1) - b.mean(axis=1)) / np.sqrt(error_a + error_b)
@@ -128,7 +129,7 @@ def test_bootstrap_overlap_agrees_with_a_weight_per_user(spark, data_dirs, table
     chance = np.random.default_rng(3)
     arms = per_user_table(data_dirs[tables]).groupby(["experiment_id", "exp_group"])
     arms = {key: users.sort_values("user_id") for key, users in arms if users.views.sum()}
-    result = {row[:2]: row for row in resampling.bootstrap_overlap(spark, data_dirs[tables]).collect()}
+    result = by_arm(resampling.bootstrap_overlap(spark, data_dirs[tables]))
 
     assert result.keys() == arms.keys()
     for key, users in arms.items():
@@ -146,6 +147,16 @@ def test_bootstrap_overlap_agrees_with_a_weight_per_user(spark, data_dirs, table
         assert (row.overlapping, row.higher) == (meets, other and row.boot_mean > other.boot_mean)
 
 
+def test_the_error_of_a_lift_agrees_with_the_bootstrap(spark):
+    chance = np.random.default_rng(8)
+    views = chance.geometric(0.05, 4000)
+    pairs = list(zip(chance.binomial(views, chance.beta(2, 8, len(views))), views))
+    units = unit_frame(spark, pairs[:2500], pairs[2500:])
+    variances = bootstrap.poisson_bootstrap(units).toPandas().groupby("exp_group").ctr.var()
+    (lift,) = significance.pooled_ctr_lift(units, ["experiment_id"]).collect()
+    assert lift.std_error == pytest.approx(np.sqrt(variances.sum()), rel=0.05)
+
+
 @on_two_folders
 def test_bootstrap_means_spread_by_the_standard_error(spark, data_dirs, tables):
     rates = aa_rates(data_dirs[tables])[0]

@@ -50,10 +50,13 @@ def largest_share(rows: DataFrame) -> float:
 
 @pytest.mark.parametrize("query", BATCH_QUERIES)
 def test_no_step_pairs_all_rows_or_broadcasts_unchecked(spark, data_dirs, monkeypatch, query):
-    frame_type, steps = type(spark.range(0)), []
-    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: steps.append(rows) or write(rows)))
+    frame, steps = type(spark.range(0)), []
+
+    def recorded(action):
+        return lambda rows: steps.append(rows) or action(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
 
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -63,7 +63,8 @@ def test_sql_parameters_are_values_and_never_code(spark):
 
 @pytest.mark.parametrize("in_catalog", [False, True])
 def test_event_store_gives_the_logs_back_after_two_loads(spark, tmp_path, in_catalog):
-    logs, location = make_logs(spark, FEED, MESSAGES), "table:store" if in_catalog else str(tmp_path)
+    logs = make_logs(spark, FEED, MESSAGES)
+    location = "table:store" if in_catalog else str(tmp_path)
     for _ in range(2):
         ingest.load_event_store(logs, location)
     for stored, raw in zip(ingest.read_event_store(spark, location), logs):

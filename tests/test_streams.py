@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import uuid
 from datetime import timedelta
@@ -11,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedscope.queries import dataset, reports_sql, streams_sql
-from feedscope.sources.logs import Logs, stream_logs
+from feedscope.sources.logs import Logs, stream_feed, stream_logs
 from feedscope.streaming import daily, slots
 from feedscope.streaming.experiments import start_experiment_monitor
+from feedscope.streaming.first_seen import start_first_seen
 from tests.checks import assert_matches_sql, assert_rows, data_files, rows_of
 from tests.tables import arrow_table, event, july, message, utc
 
@@ -31,7 +33,8 @@ class Inbox:
     def deliver(self, feed=(), messages=()) -> None:
         for name, rows in zip(LOG_NAMES, (feed, messages)):
             if rows:
-                pq.write_table(arrow_table(name, rows), self._root / name / f"{uuid.uuid4()}.parquet")
+                file = self._root / name / f"{uuid.uuid4()}.parquet"
+                pq.write_table(arrow_table(name, rows), file)
 
     def logs(self) -> Logs:
         return stream_logs(self._spark, *(str(self._root / name) for name in LOG_NAMES))
@@ -83,7 +86,7 @@ def test_updating_streams_take_rows_in_any_order(spark, inbox, data_dirs, job):
     folder = data_dirs["tricky"]
     start, sql = {
         "summary": (daily.start_daily_summary, streams_sql.STREAM_DAILY_SUMMARY),
-        "first_seen": (daily.start_first_seen, streams_sql.STREAM_FIRST_SEEN),
+        "first_seen": (start_first_seen, streams_sql.STREAM_FIRST_SEEN),
         "feed_kpis": (
             lambda logs, output: daily.start_feed_kpis(logs.feed, output),
             reports_sql.FEED_DAILY_KPIS,
@@ -149,17 +152,29 @@ def test_a_batch_rewrites_only_the_days_that_it_touches(inbox):
 
 def test_first_seen_is_corrected_by_earlier_rows_and_left_alone_by_later_ones(inbox):
     inbox.deliver([event(1, "2022-07-05", source=None)])
-    inbox.run(daily.start_first_seen)
+    inbox.run(start_first_seen)
     written = data_files(inbox.output)
     inbox.deliver([event(1, "2022-07-06", source=None)])
-    inbox.run(daily.start_first_seen)
+    inbox.run(start_first_seen)
     assert data_files(inbox.output) == written
 
     earlier = [message(1, 2, "2022-07-01", source=None)]
     for delivery, product in [(([], earlier), "messages"), ((earlier, []), "feed")]:
         inbox.deliver(*delivery)
         expected = [(1, None, utc("2022-07-01"), july(1), product)]
-        assert_rows(inbox.run(daily.start_first_seen), expected)
+        assert_rows(inbox.run(start_first_seen), expected)
+
+
+@pytest.mark.parametrize("name", ["feed", "feed.parquet"])
+def test_old_files_in_day_folders_are_still_taken_in(spark, tmp_path, name):
+    for day, modified in ((2, 2_000_000_000), (1, 0)):
+        file = tmp_path / name / f"event_date={july(day)}" / "rows.parquet"
+        file.parent.mkdir(parents=True)
+        pq.write_table(arrow_table("feed_actions", [event(1, str(july(day)))]), file)
+        os.utime(file, (modified, modified))
+        feed = stream_feed(spark, str(tmp_path / name))
+        result = daily.start_feed_kpis(feed, str(tmp_path / "job")).result()
+    assert_rows(result.select("date"), [(july(1),), (july(2),)])
 
 
 def test_a_stream_with_an_interval_keeps_running(inbox):
