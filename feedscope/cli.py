@@ -16,6 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import feedscope
 from feedscope.operators.bands import Band
 from feedscope.plans import alerting, ingest, reporting, studies, summary
 from feedscope.session import build_session
@@ -33,6 +34,7 @@ BATCH_JOBS = {
     "load-events": ingest.load_event_store,
     "ingest-export": ingest.ingest_export,
     "morning-report": reporting.morning_report,
+    "store-active-days": reporting.store_active_days,
     "store-sketches": reporting.store_audience_sketches,
     "alert-scan": alerting.alert_scan,
     "aa-study": studies.aa_study,
@@ -68,6 +70,7 @@ _OPTIONS = {
     "lines": {"help": "the exported lines"},
     "experiments": {"help": "the experiments table"},
     "summary": {"help": "the stored summary table"},
+    "active_days": {"help": "the table that store-active-days writes"},
     "database": {"type": Path, "help": 'a JSON file with the JDBC "url" and "properties"'},
     "location": {"help": "the table to write: a path or table:NAME"},
     "folder": {"help": "the folder for the job's output"},
@@ -96,14 +99,14 @@ _OPTIONS = {
     "every": {"help": 'keep running with this interval, such as "1 minute"'},
     "append": {**_SWITCH, "help": "append the day instead of replacing it"},
     "keep_receivers": {**_SWITCH, "help": "count messages to users who sent none"},
-    "fill_gaps": {**_SWITCH, "help": "keep days on which something is missing"},
+    "fill_gaps": {**_SWITCH, "help": "count days or slots without events as zero"},
     "drops_only": {**_SWITCH, "help": "don't alert on spikes"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="feedscope", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="feedscope", description=feedscope.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
@@ -168,6 +171,7 @@ def _openers(
         "lines": lambda: logs.read_export(spark, options.lines),
         "experiments": lambda: logs.read_experiments(spark, options.experiments),
         "summary": lambda: read_location(spark, options.summary),
+        "active_days": lambda: options.active_days and read_location(spark, options.active_days),
         "database": lambda: Database(spark, **json.loads(options.database.read_text())),
         "band": lambda: Band(options.width, options.history),
     }

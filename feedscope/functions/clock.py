@@ -54,6 +54,5 @@ def open_slot(now: datetime) -> Column:
 
 def assume_utc(local_time: Column) -> Column:
     """Read a timestamp that has no time zone as a UTC instant."""
-    parts = (F.year, F.month, F.dayofmonth, F.hour, F.minute)
-    seconds = F.extract(F.lit("SECOND"), local_time)
-    return F.make_timestamp(*(part(local_time) for part in parts), seconds, F.lit("UTC"))
+    since_epoch = local_time - F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20,6)"))

@@ -54,12 +54,16 @@ def audience_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return ExactCounts(["date"], audiences()).of(dated_activity(feed, messages))
 
 
-def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The `first_date` of each user under each acquisition source, within the given events."""
-    activity = dated_activity(feed, messages)
+def first_dates(activity: DataFrame) -> DataFrame:
+    """The `first_date` of each user and source, from dated events or `active_user_days`."""
     return activity.groupBy("user_id", "source").agg(F.min("date").alias("first_date"))
 
 
+def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each user's first day under each acquisition source, within the given events."""
+    return first_dates(dated_activity(feed, messages))
+
+
 def arrivals(feed: DataFrame, messages: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Like `first_seen`, with another row whenever a pair is back after `lookback` days or more."""
     days = dated_activity(feed, messages).select("user_id", "source", "date").distinct()

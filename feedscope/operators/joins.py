@@ -1,40 +1,42 @@
-"""Joins of many rows to a lookup table on keys of which one may hold most of the rows."""
+"""Joins of many rows to a lookup table, on keys of which one may hold most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from feedscope.workspace import materialize
 
-# Lookups hold a few numbers per row, so this many rows make some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
+# What a broadcast table spends on each row apart from its values, and on each value.
+_ROW_BYTES, _VALUE_BYTES = 64, 8
+
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    lookup_rows: int | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_rows: int | None = None
 ) -> DataFrame:
-    """An inner or left equi-join that never sends a whole key of `rows` to one task.
+    """An inner equi-join that never sends a whole key of `rows` to one task.
 
-    The lookup is counted, unless the caller knows a bound `lookup_rows`. A small one is
-    broadcast. A large one is repeated once per salt, and each key's rows are spread over the
-    salts by the partition they come from, which also separates identical rows.
+    The lookup is measured, unless it holds only numbers and the caller knows a bound
+    `lookup_rows`. A small one is broadcast. A large one is repeated once per salt, and each key's
+    rows are spread over the salts by the partition they come from, which also separates
+    identical rows.
     """
     if lookup_rows is None:
         lookup = materialize(lookup)
-        lookup_rows = lookup.count()
-    if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(on), how)
+        size = _measure(lookup)
+    else:
+        size = lookup_rows * (_ROW_BYTES + _VALUE_BYTES * len(lookup.columns))
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on))
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*on, "_salt"]).drop("_salt")
 
 
 def attach_stats(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -48,6 +50,21 @@ def attach_stats(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFr
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a lookup whose keys are evenly used, and mark it for broadcast if it is small."""
+    """Measure a lookup whose keys are evenly used, and mark it for broadcast if it is small."""
     lookup = materialize(lookup)
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if _measure(lookup) <= BROADCAST_BYTES else lookup
+
+
+def _measure(lookup: DataFrame) -> int:
+    """About how many bytes the lookup would take on each executor."""
+    row_bytes = _ROW_BYTES + _bytes(F.struct(*lookup.columns), lookup.schema)
+    return lookup.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_VALUE_BYTES)
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return slot + F.zeroifnull(F.octet_length(value.cast("string")))
+    return slot

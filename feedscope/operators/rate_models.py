@@ -1,7 +1,8 @@
 """Maximum-likelihood models of how users' like rates vary within an arm.
 
-Spark reduces each arm to a grid of cells whose size doesn't depend on the number of users. The
-search for the best parameters runs on that grid, and the likelihood is then taken over all users.
+Spark reduces each arm to a grid of at most 130,000 cells, however many users it has. The search for
+the best parameters runs on that grid, and the likelihood is then taken over all users.
+
 Users without views or with more likes than views fit neither model and are left out, as are arms
 in which nothing or everything was liked.
 """

@@ -18,6 +18,7 @@ from feedscope.operators.audience import (
     audiences,
     count_new_users,
     dated_activity,
+    first_dates,
     first_seen,
 )
 from feedscope.operators.counting import ExactCounts
@@ -44,19 +45,24 @@ def daily_report(
     days: int = REPORT_DAYS,
     lookback: int = LOOKBACK_DAYS,
     fill_gaps: bool = False,
+    active_days: DataFrame | None = None,
 ) -> DataFrame:
     """One wide row for each of the `days` days before `run_date`.
 
     A user is new under a source on their first day with it in the last `lookback` days. A day
     without feed rows, messages or new users is left out unless `fill_gaps` is set.
-    """
-
-    def recent(span: int) -> list[DataFrame]:
-        first, last = run_date - timedelta(span), run_date - timedelta(1)
-        return [between_days(log, first, last) for log in (feed, messages)]
 
-    firsts = first_seen(*recent(lookback)).where(F.col("first_date") >= run_date - timedelta(days))
-    daily = _daily_counts(*recent(days), firsts, fill_gaps)
+    The lookback is by far the longest scan. Given a stored table of `active_user_days` as
+    `active_days`, it reads that instead of the logs.
+    """
+    first, last = run_date - timedelta(days), run_date - timedelta(1)
+    horizon = run_date - timedelta(lookback)
+    if active_days is None:
+        firsts = first_seen(*(between_days(log, horizon, last) for log in (feed, messages)))
+    else:
+        firsts = first_dates(active_days.where(F.col("date").between(horizon, last)))
+    recent = (between_days(log, first, last) for log in (feed, messages))
+    daily = _daily_counts(*recent, firsts.where(F.col("first_date") >= first), fill_gaps)
     if fill_gaps:
         day = F.date_sub(F.lit(run_date), F.col("id").cast("int") + 1)
         daily = feed.sparkSession.range(days).select(day.alias("date")).join(daily, "date", "left")

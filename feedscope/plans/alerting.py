@@ -16,16 +16,22 @@ from feedscope.workspace import materialize
 
 
 def alert_scan(
-    logs: Logs, folder: str, now: datetime, band: Band = Band(), drops_only: bool = False
+    logs: Logs,
+    folder: str,
+    now: datetime,
+    band: Band = Band(),
+    drops_only: bool = False,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Check each metric's last closed slot against the slots since yesterday; return the verdicts.
 
     Each breach gets a message in `alerts`, and its metric's series with the band in
     `alert_charts`. Both are filed under the checked slot's start in epoch seconds, so neither a
-    retry nor a later run that finds no newer slot alerts twice.
+    retry nor a later run that finds no newer slot alerts twice. With `fill_gaps`, an outage
+    counts as a drop to zero instead of as no slot.
     """
     yesterday = as_utc(now).date() - timedelta(1)
-    series = metric_series(materialize(slot_metrics(*logs, now, since=yesterday)))
+    series = metric_series(materialize(slot_metrics(*logs, now, yesterday, fill_gaps)))
     checked = materialize(anomaly_check(series, band))
 
     alerts = with_message(breaches(checked, drops_only)).withColumn("slot", F.unix_seconds("ts"))

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from feedscope.operators.audience import LOOKBACK_DAYS
+from feedscope.operators.audience import LOOKBACK_DAYS, active_user_days
 from feedscope.operators.digest import chart_series, digest_lines, digest_message, with_axis_labels
 from feedscope.operators.filters import between_days
 from feedscope.operators.report import REPORT_DAYS, daily_report
@@ -25,9 +25,10 @@ def write_report(
     days: int = REPORT_DAYS,
     lookback: int = LOOKBACK_DAYS,
     fill_gaps: bool = False,
+    active_days: DataFrame | None = None,
 ) -> DataFrame:
     """Store the wide report for the days before `run_date` in `report`, and return it."""
-    report = daily_report(*logs, run_date, days, lookback, fill_gaps)
+    report = daily_report(*logs, run_date, days, lookback, fill_gaps, active_days)
     return save_partition(report, f"{folder}/report", run_date=run_date)
 
 
@@ -53,13 +54,27 @@ def morning_report(
     days: int = REPORT_DAYS,
     lookback: int = LOOKBACK_DAYS,
     fill_gaps: bool = False,
+    active_days: DataFrame | None = None,
 ) -> DataFrame:
     """Store the report, then the charts and digest made from it. Returns the digest's lines."""
-    report = write_report(logs, folder, run_date, days, lookback, fill_gaps)
+    report = write_report(logs, folder, run_date, days, lookback, fill_gaps, active_days)
     write_charts(report, folder, run_date)
     return write_digest(report, folder, run_date)
 
 
+def store_active_days(
+    logs: Logs, location: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Store who was active on each day from `first` through `last`; return the table.
+
+    Adding one day each night spares the report from scanning its whole lookback each morning.
+    """
+    days = active_user_days(*(between_days(log, first, last) for log in logs))
+    table = Table.like(days, location, "date", bulky=True).create()
+    table.replace(days)
+    return table.read()
+
+
 def store_audience_sketches(
     logs: Logs, location: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:

@@ -10,9 +10,10 @@ from operator import and_
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from feedscope.session import temporary_settings
+from feedscope.sources.schemas import SchemaError
 
 CATALOG_PREFIX = "table:"
 
@@ -24,8 +25,18 @@ def catalog_name(location: str) -> str | None:
 
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """A catalog table, or the Parquet data at a path."""
-    name = catalog_name(location)
-    return spark.table(name) if name else spark.read.parquet(location)
+    if name := catalog_name(location):
+        return spark.table(name)
+    stored = spark.read.parquet(location)
+    # Times without a zone are declared as instants. The reader then takes them as UTC, and no
+    # conversion keeps time filters from the scan.
+    fields = [
+        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+        for field in stored.schema
+    ]
+    if fields == stored.schema.fields:
+        return stored
+    return spark.read.schema(StructType(fields)).parquet(location)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -90,6 +101,7 @@ class Table:
         """
         writer = self._writer(rows).mode("overwrite")
         if name := catalog_name(self.location):
+            self._check_partitioning(name)
             # Catalog tables ignore the writer's option and would be emptied without the setting.
             dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
             with temporary_settings(self.spark, dynamic):
@@ -105,6 +117,12 @@ class Table:
         else:
             writer.parquet(self.location)
 
+    def _check_partitioning(self, name: str) -> None:
+        """Refuse an existing table in which replacing a partition would take other rows along."""
+        found = tuple(c.name for c in self.spark.catalog.listColumns(name) if c.isPartition)
+        if found != self.partition_by:
+            raise SchemaError(f"{name} must be partitioned by {', '.join(self.partition_by)}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.bulky:
             rows = rows.hint("rebalance", *self.partition_by)

@@ -18,8 +18,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedscope.session import temporary_settings
 from feedscope.sources.tables import no_rows
 
-# State lives on the executors' disks instead of their heaps, and is saved with the progress.
-_STATE_SETTINGS = {
+# A stream copies the session when it starts, so these apply to it alone.
+_STREAM_SETTINGS = {
+    # A batch may be small in bytes and still have many days' files to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32kb",
+    # State lives on the executors' disks instead of their heaps, and is saved with the progress.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -85,5 +88,5 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-    with temporary_settings(spark, _STATE_SETTINGS):
+    with temporary_settings(spark, _STREAM_SETTINGS):
         return writer.start()

@@ -138,9 +138,11 @@ def start_alerts(
     def check(batch: DataFrame, batch_id: int) -> None:
         turn = F.lit(batch_id % 2)
         with cached(with_batch_id(batch, batch_id)) as new:
-            history.replace(new)
             slots = stack(recent.read().where(F.col("turn") != turn).drop("turn"), new)
-            alerts.replace(alerts_in(slots).where(F.col("batch_id") == batch_id))
+            # Most batches close no slot.
+            if new.count():
+                history.replace(new)
+                alerts.replace(alerts_in(slots).where(F.col("batch_id") == batch_id))
             recent.replace(slots.orderBy(F.desc("ts")).limit(band.memory).withColumn("turn", turn))
 
     query = for_each_batch(closed, check, folder, every)

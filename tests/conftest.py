@@ -23,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # The same plans run on several folders, each with many tiny partitions.
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # Far from UTC, off the full hour and with summer time: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -46,7 +49,7 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Take the paths meant for large data: many partitions, no broadcast, nothing listed."""
-    monkeypatch.setattr("feedscope.operators.joins.BROADCAST_ROWS", -1)
+    monkeypatch.setattr("feedscope.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("feedscope.operators.experiments.MAX_LISTED_EXPERIMENTS", 0)
     monkeypatch.setattr("feedscope.operators.filters.MAX_PERIODS", 1)
     settings = {

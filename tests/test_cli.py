@@ -39,6 +39,14 @@ def test_a_night_from_raw_logs_to_the_database(spark, run, data_dirs, tmp_path):
     assert_matches_sql(published, summary_sql.DAILY_SUMMARY_LOAD, data_dirs["tricky"])
 
 
+@pytest.mark.parametrize("option", ["", "--active-days {out}/days"])
+def test_the_report_is_the_same_from_stored_active_days(run, data_dirs, option):
+    run("store-active-days {logs} --location {out}/days --last 2022-07-25")
+    run("store-active-days {logs} --location {out}/days --first 2022-07-26")
+    digest = run("morning-report {logs} --folder {out}/report --run-date 2022-07-27 " + option)
+    assert assert_matches_sql(digest, reports_sql.DAILY_REPORT_DIGEST, data_dirs["tricky"]) > 0
+
+
 @pytest.mark.parametrize(
     ("line", "sql"),
     [

@@ -49,6 +49,14 @@ def test_a_breach_alerts_once_with_its_chart(spark, tmp_path, drops_only):
     assert_rows(charts.groupBy("metric").count(), [(metric, 8) for metric in expected])
 
 
+@pytest.mark.parametrize(("fill_gaps", "verdict"), [(False, "ok"), (True, "drop")])
+def test_an_outage_shows_only_when_gaps_are_filled(spark, tmp_path, fill_gaps, verdict):
+    rows = [message(1, 2, utc("2022-07-01") + timedelta(minutes=15 * slot)) for slot in range(8)]
+    logs, now = make_logs(spark, rows, rows), utc("2022-07-01 02:15")
+    checked = alerting.alert_scan(logs, str(tmp_path), now, fill_gaps=fill_gaps)
+    assert_rows(checked.where("metric = 'views'").select("verdict"), [(verdict,)])
+
+
 @pytest.mark.parametrize(
     ("study", "settings", "sizes"),
     [

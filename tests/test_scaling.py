@@ -57,7 +57,7 @@ def test_no_step_pairs_all_rows_or_broadcasts_unchecked(spark, data_dirs, monkey
 
     monkeypatch.setattr(frame, "checkpoint", recorded(frame.checkpoint))
     monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
 
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps.append(query(spark, data_dirs["tricky"]))
@@ -84,6 +84,15 @@ def test_the_event_store_is_pruned_by_day(spark, data_dirs, tmp_path):
     assert re.search(r"PartitionFilters: .*event_date.* >= 2022-07-26.* <= 2022-07-26", plan)
 
 
+@pytest.mark.parametrize(("width", "broadcast"), [(1, True), (1000, False)])
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch, width, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    lookup = spark.range(3).withColumn("text", F.repeat(F.lit("x"), width))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(joins.join_lookup(spark.range(9), lookup, ["id"]))
+    assert ("Broadcast" in plan) == broadcast
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_identical_rows_of_one_key_are_joined_by_many_tasks(spark):
     rows = spark.range(20_000, numPartitions=40).select((F.col("id") * 0).alias("key"))

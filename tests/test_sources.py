@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedscope import workspace
+from feedscope.operators.filters import on_day
 from feedscope.plans import ingest
 from feedscope.sources.database import Database
 from feedscope.sources.logs import as_feed, read_feed, read_messages, stream_feed
@@ -28,7 +30,7 @@ def test_every_schema_problem_is_named(spark, tmp_path, read):
         read(spark, str(tmp_path / "feed"))
 
 
-def test_compatible_types_are_converted(spark):
+def test_compatible_types_are_converted(spark, tmp_path):
     feed = make_logs(spark, FEED[:1]).feed
     stored = feed.withColumns(
         {
@@ -40,6 +42,8 @@ def test_compatible_types_are_converted(spark):
     )
     assert as_feed(stored).schema.simpleString() == FEED_SCHEMA.simpleString()
     assert_rows(as_feed(stored), feed)
+    stored.write.parquet(str(tmp_path / "feed"))
+    assert_rows(on_day(read_feed(spark, str(tmp_path / "feed")), date(2022, 3, 13)), feed)
 
 
 def test_logs_from_the_catalog_and_from_a_database(spark):
