@@ -65,13 +65,20 @@ def first_seen(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def arrivals(feed: DataFrame, messages: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Like `first_seen`, with another row whenever a pair is back after `lookback` days or more."""
-    days = dated_activity(feed, messages).select("user_id", "source", "date").distinct()
-    previous = F.lag("date").over(Window.partitionBy("user_id", "source").orderBy("date"))
+    """Like `first_seen`, with another row whenever a pair is back after `lookback` days or more.
+
+    No such pause fits inside a stretch of `lookback` days, so only each stretch's first and last
+    active day have to be compared.
+    """
+    stretch = F.floor(F.unix_date("date") / lookback).alias("stretch")
+    previous = F.lag("last_date").over(Window.partitionBy("user_id", "source").orderBy("stretch"))
     return (
-        days.withColumn("pause", F.datediff("date", previous))
+        dated_activity(feed, messages)
+        .groupBy("user_id", "source", stretch)
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .withColumn("pause", F.datediff("first_date", previous))
         .where(F.col("pause").isNull() | (F.col("pause") >= lookback))
-        .select("user_id", "source", F.col("date").alias("first_date"))
+        .select("user_id", "source", "first_date")
     )
 
 

@@ -20,7 +20,7 @@ from feedscope.functions.ratios import ratio
 from feedscope.operators.distributions import value_counts
 from feedscope.operators.experiments import ARM, EXPERIMENT, pooled_ctr
 from feedscope.operators.ranking import OrderedGroups
-from feedscope.operators.reshape import spread
+from feedscope.operators.reshape import spread_over_cores
 from feedscope.operators.sampling import SEED, generator, random_key
 from feedscope.operators.significance import mean_and_variance
 from feedscope.session import ship_with_tasks
@@ -44,7 +44,7 @@ def poisson_bootstrap(
     """
     alike = units.groupBy(*ARM, "likes", "views").count()
     keyed = alike.withColumn("key", random_key(seed, *ARM, "likes", "views"))
-    sums = spread(keyed, "key").mapInPandas(
+    sums = spread_over_cores(keyed, "key").mapInPandas(
         partial(_poisson_sums, replicates=replicates),
         f"{_REPLICATE}, weight bigint, likes bigint, views bigint",
     )
@@ -86,7 +86,7 @@ def bootstrap_means(
         .withColumn("key", random_key(seed, *ARM))
     )
     shares = (
-        spread(blocks, *ARM, "block")
+        spread_over_cores(blocks, *ARM, "block")
         .groupBy(*ARM, "block")
         .applyInPandas(
             lambda block: _resample_block(block, replicates),

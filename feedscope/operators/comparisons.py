@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date, week_start
@@ -30,10 +31,11 @@ from feedscope.operators.reshape import to_long
 from feedscope.operators.significance import (
     ALPHA,
     SIDES,
+    combine_tests,
     mann_whitney,
     moments,
     sample_moments,
-    side_by_side,
+    side_value,
     welch_table,
     welch_ttest,
     with_p_value,
@@ -86,13 +88,38 @@ def linearized_ttest(units: DataFrame, experiments: DataFrame, alpha: float = AL
     return welch_ttest(values, PER_METRIC, alpha=alpha).drop(*MEANS)
 
 
+def pooled_ctr_lift(
+    units: DataFrame, by: Sequence[str], alpha: float = ALPHA, power: float = 0.8
+) -> DataFrame:
+    """How much higher the treatment's pooled click-through rate is, with a confidence interval.
+
+    `detectable_lift` is the smallest true lift that arms of this size would reveal with the given
+    `power`.
+    """
+    z_alpha, z_power = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(power)
+    lift = F.col("ctr_treatment") - F.col("ctr_control")
+    error = F.sqrt(F.col("var_control") + F.col("var_treatment"))
+    rates = units.groupBy(*by).agg(*_pooled_rate("control"), *_pooled_rate("treatment"))
+    lifts = rates.withColumns(
+        {
+            "lift": lift,
+            "std_error": error,
+            "lift_low": lift - z_alpha * error,
+            "lift_high": lift + z_alpha * error,
+            "detectable_lift": (z_alpha + z_power) * error,
+        }
+    )
+    tested = with_p_value(lifts, normal_two_sided(F.abs(ratio("lift", "std_error"))), alpha)
+    return tested.drop("var_control", "var_treatment")
+
+
 def bucket_tests(
     feed: DataFrame, experiments: DataFrame, buckets: int = BUCKETS, alpha: float = ALPHA
 ) -> DataFrame:
     """The t-test and the rank test on the rates of each arm's hash buckets."""
     pooled = bucket_ctr(enrol(feed, experiments), buckets)
     rates = materialize(every_experiment(pooled, experiments))
-    return side_by_side(
+    return combine_tests(
         welch_ttest(rates, EXPERIMENT, "ctr", alpha),
         mann_whitney(rates, EXPERIMENT, "ctr", alpha),
         EXPERIMENT,
@@ -191,6 +218,25 @@ def pre_period_adjusted_ttest(
     )
 
 
+def _pooled_rate(side: str) -> list[Column]:
+    """The aggregates `n_<side>`, `ctr_<side>` and that rate's variance `var_<side>`.
+
+    The variance comes from the delta method (Deng, Knoblich and Lu, 2018), which allows for one
+    user's views being related.
+    """
+    likes, views = side_value(side, "likes"), side_value(side, "views")
+    n, rate = F.count(views), ratio(F.sum(likes), F.sum(views))
+    scatter = F.var_samp(likes) - rate * (2 * F.covar_samp(likes, views) - rate * F.var_samp(views))
+    # Users who all have the same rate leave no error, where the sums would leave a residue.
+    same_rate = F.min(ratio(likes, likes + views)) == F.max(ratio(likes, likes + views))
+    variance = F.when(same_rate, 0.0).otherwise(ratio(n * scatter, F.sum(views) ** 2))
+    return [
+        n.alias(f"n_{side}"),
+        rate.alias(f"ctr_{side}"),
+        F.when((n > 1) & rate.isNotNull(), variance).alias(f"var_{side}"),
+    ]
+
+
 def _merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The moments of whole samples from those of their parts: variance within plus between."""
     whole = Window.partitionBy(*by)

@@ -14,7 +14,7 @@ from feedscope.functions.probability import flush_tiny, normal_density, normal_q
 from feedscope.functions.ratios import ratio
 from feedscope.operators.joins import attach_stats
 from feedscope.operators.ranking import OrderedGroups
-from feedscope.operators.reshape import one_row_each, spread
+from feedscope.operators.reshape import one_row_each, spread_over_cores
 from feedscope.workspace import materialize
 
 DISTRIBUTIONS = ("normal", "uniform")
@@ -80,8 +80,9 @@ def density_curve(rows: DataFrame, column: str, by: Sequence[str], points: int =
     )
     lo, hi, h = F.col("lo"), F.col("hi"), F.col("bandwidth")
     height = F.sum(F.col("count") * normal_density((F.col("x") - F.col("value")) / h))
+    counts = spread_over_cores(value_counts(values, column, by))
     return (
-        attach_stats(spread(value_counts(values, column, by)), extents.where(lo < hi), by)
+        attach_stats(counts, extents.where(lo < hi), by)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", lo + F.col("point") * (hi - lo) / (points - 1))
         .groupBy(*by, "point", "x", "bandwidth")

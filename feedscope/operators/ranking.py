@@ -19,7 +19,8 @@ class OrderedGroups:
     """Rows sorted by `order` within the groups `by`, and stored so that the slices stay fixed.
 
     Rows that tie on `order` share a slice, so heavy ties should be counted beforehand or be
-    told apart by a further column.
+    told apart by a further column. A rerun task must produce the same `order` values, so
+    materialize those that come from floating-point sums first.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:

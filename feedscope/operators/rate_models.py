@@ -18,7 +18,7 @@ from feedscope.functions.probability import log_beta
 from feedscope.functions.ratios import ratio
 from feedscope.operators.experiments import ARM
 from feedscope.operators.joins import attach_stats
-from feedscope.operators.reshape import spread, to_long
+from feedscope.operators.reshape import spread_over_cores, to_long
 from feedscope.session import ship_with_tasks
 from feedscope.workspace import materialize
 
@@ -49,7 +49,7 @@ def fit_prior(units: DataFrame) -> DataFrame:
         .agg(F.sum("users").alias("users"), _per_user(F.col("value")).alias("value"))
     )
     schema = f"{_ARM_SCHEMA}, prior_ctr double, alpha double"
-    fits = spread(cells, *ARM).groupBy(*ARM).applyInPandas(_search_prior, schema)
+    fits = spread_over_cores(cells, *ARM).groupBy(*ARM).applyInPandas(_search_prior, schema)
 
     a, b = F.col("alpha") * F.col("prior_ctr"), F.col("alpha") * (1 - F.col("prior_ctr"))
     return (
@@ -75,7 +75,7 @@ def fit_mixture(units: DataFrame) -> DataFrame:
         .drop("cell")
     )
     schema = f"{_ARM_SCHEMA}, ctr_low double, ctr_high double, share_high double"
-    fits = spread(cells, *ARM).groupBy(*ARM).applyInPandas(_search_mixture, schema)
+    fits = spread_over_cores(cells, *ARM).groupBy(*ARM).applyInPandas(_search_mixture, schema)
     for _ in range(MAX_REFINEMENTS):
         scored = materialize(_mixture_step(outcomes, fits))
         if scored.where(F.col("gain") > MIXTURE_TOLERANCE).isEmpty():

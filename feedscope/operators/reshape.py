@@ -47,7 +47,7 @@ def calendar(dated: DataFrame) -> DataFrame:
     return span.select(F.explode("dates").alias("date"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores by `keys`, by default all columns.
 
     For rows that are few but each start much work: Spark sizes its tasks by input bytes and

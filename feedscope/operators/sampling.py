@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedscope.operators.experiments import ARM, EXPERIMENT
 from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.ranking import OrderedGroups, top_rows
-from feedscope.operators.reshape import one_row_each, spread
+from feedscope.operators.reshape import one_row_each, spread_over_cores
 from feedscope.operators.significance import (
     ALPHA,
     SIDES,
@@ -105,7 +105,7 @@ def aa_pvalues(
     )
     with_positions = samples.withColumn("positions", F.lit(None).cast("array<bigint>")).schema
     drawn = (
-        spread(samples, *EXPERIMENT, "rep")
+        spread_over_cores(samples, *EXPERIMENT, "rep")
         .mapInArrow(_draw_positions, with_positions)
         .withColumn("i", F.explode("positions"))
         .join(broadcast_if_small(numbered.select(*ARM, "i", value)), [*ARM, "i"])

@@ -7,7 +7,6 @@ Null values are skipped. Tests are two-sided, and differences are control minus
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from feedscope.functions.ratios import ratio
 from feedscope.operators.joins import attach_stats
 from feedscope.operators.ranking import OrderedGroups
 from feedscope.operators.reshape import stack
+from feedscope.workspace import materialize
 
 ALPHA = 0.05
 SIDES = ("control", "treatment")
@@ -123,60 +123,22 @@ def mann_whitney(
     return with_p_value(tested, normal_two_sided(F.col("z")), alpha)
 
 
-def pooled_ctr_lift(
-    units: DataFrame, by: Sequence[str], alpha: float = ALPHA, power: float = 0.8
-) -> DataFrame:
-    """How much higher the treatment's pooled click-through rate is, with a confidence interval.
-
-    The standard error comes from the delta method (Deng, Knoblich and Lu, 2018), which allows for
-    one user's views being related. `detectable_lift` is the smallest true lift that arms of this
-    size would reveal with the given `power`.
-    """
-    figures = []
-    for side in SIDES:
-        likes, views = side_value(side, "likes"), side_value(side, "views")
-        n, rate = F.count(views), ratio(F.sum(likes), F.sum(views))
-        surplus_variance = (
-            F.var_samp(likes) - 2 * rate * F.covar_samp(likes, views) + rate**2 * F.var_samp(views)
-        )
-        # Users who all have the same rate leave no error, where the sums would leave a residue.
-        same_rate = F.min(ratio(likes, likes + views)) == F.max(ratio(likes, likes + views))
-        variance = F.when(same_rate, 0.0).otherwise(ratio(n * surplus_variance, F.sum(views) ** 2))
-        figures += [
-            n.alias(f"n_{side}"),
-            rate.alias(f"ctr_{side}"),
-            F.when((n > 1) & rate.isNotNull(), variance).alias(f"var_{side}"),
-        ]
-    critical, certain = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(power)
-    lift = F.col("ctr_treatment") - F.col("ctr_control")
-    error = F.sqrt(F.col("var_control") + F.col("var_treatment"))
-    estimates = {
-        "lift": lift,
-        "std_error": error,
-        "lift_low": lift - critical * error,
-        "lift_high": lift + critical * error,
-        "detectable_lift": (critical + certain) * error,
-    }
-    lifts = units.groupBy(*by).agg(*figures).withColumns(estimates)
-    tested = with_p_value(lifts, normal_two_sided(F.abs(ratio("lift", "std_error"))), alpha)
-    return tested.drop("var_control", "var_treatment")
-
-
 def discoveries(tests: DataFrame, by: Sequence[str], rate: float = ALPHA) -> DataFrame:
     """Mark each test that is a `discovery` if its family `by` may have a `rate` of false ones.
 
     This is the procedure of Benjamini and Hochberg (1995). Undefined tests are left out.
     """
     p_value = F.col("p_value")
-    defined = tests.where(p_value.isNotNull()).withColumn("_key", F.xxhash64(*tests.columns))
-    families = OrderedGroups(defined, by, ["p_value", "_key"])
+    defined = materialize(tests.where(p_value.isNotNull()))
+    keyed = defined.withColumn("_key", F.xxhash64(*tests.columns))
+    families = OrderedGroups(keyed, by, ["p_value", "_key"])
     cutoff = F.max(F.when(p_value <= rate * F.col("i") / F.col("n"), p_value).otherwise(-1))
     cutoffs = families.with_rank().groupBy(*by).agg(cutoff.alias("_cutoff"))
     discovery = (p_value <= F.col("_cutoff")).alias("discovery")
     return attach_stats(families.rows(), cutoffs, by).select(*tests.columns, discovery)
 
 
-def side_by_side(t_tests: DataFrame, rank_tests: DataFrame, by: Sequence[str]) -> DataFrame:
+def combine_tests(t_tests: DataFrame, rank_tests: DataFrame, by: Sequence[str]) -> DataFrame:
     """Results of both tests in one table, under the t-test's rule of two values per sample."""
     both = stack(
         t_tests.withColumns({"test": F.lit("welch"), "statistic": F.col("t")}),

@@ -22,7 +22,7 @@ from feedscope.functions.labels import clock_label
 from feedscope.functions.ratios import finite
 from feedscope.operators.counting import ExactCounts
 from feedscope.operators.filters import closed_slots
-from feedscope.operators.reshape import spread, to_long
+from feedscope.operators.reshape import spread_over_cores, to_long
 from feedscope.workspace import materialize
 
 MESSAGE_SPLITS = {
@@ -82,7 +82,8 @@ def label_slots(slots: DataFrame) -> DataFrame:
 
 def metric_series(slots: DataFrame) -> DataFrame:
     """`slot_metrics` as one series per `metric`."""
-    return spread(to_long(slots, ["ts"], SLOT_METRICS).select("metric", "ts", "value"), "metric")
+    series = to_long(slots, ["ts"], SLOT_METRICS).select("metric", "ts", "value")
+    return spread_over_cores(series, "metric")
 
 
 def segment_series(feed: DataFrame, segment: Sequence[str]) -> DataFrame:

@@ -30,8 +30,8 @@ from feedscope.operators.experiments import (
     user_ctr,
 )
 from feedscope.operators.profiling import profile
-from feedscope.operators.reshape import stack
-from feedscope.operators.significance import ALPHA, mann_whitney, side_by_side, welch_ttest
+from feedscope.operators.reshape import stack, to_long
+from feedscope.operators.significance import ALPHA, combine_tests, mann_whitney, welch_ttest
 from feedscope.session import run_side_by_side
 from feedscope.sources.tables import save_partition
 from feedscope.workspace import materialize
@@ -177,10 +177,11 @@ def ab_study(
             metric_values(buckets, study.experiments, ["bucket_ctr"]),
         )
     )
+    draws = bootstrap.poisson_bootstrap(study.units, replicates, seed)
 
     def tests() -> DataFrame:
         ranked = values.where(F.col("metric").isin("ctr", "bucket_ctr"))
-        results = side_by_side(
+        results = combine_tests(
             welch_ttest(values, ["metric"], alpha=alpha),
             mann_whitney(ranked, ["metric"], alpha=alpha),
             ["metric"],
@@ -189,15 +190,18 @@ def ab_study(
         return as_a_and_b(results).select(*columns)
 
     def overlap() -> DataFrame:
-        draws = bootstrap.poisson_bootstrap(study.units, replicates, seed)
         return bootstrap.bootstrap_overlap(study.units, study.save("bootstrap_replicates", draws))
 
+    def histograms() -> DataFrame:
+        drawn = to_long(draws.withColumnRenamed("ctr", "bootstrap_ctr"), ARM, ["bootstrap_ctr"])
+        return histogram(stack(values, drawn), "value", PER_METRIC, ["exp_group"])
+
     return study.save_all(
         ab_tests=tests,
         bootstrap_overlap=overlap,
         unit_profile=study.unit_profile,
         arm_summary=lambda: arm_summary(study.units),
-        metric_histograms=lambda: histogram(values, "value", PER_METRIC, ["exp_group"]),
+        metric_histograms=histograms,
     )["ab_tests"]
 
 

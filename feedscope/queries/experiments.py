@@ -92,7 +92,7 @@ def linearized_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_ctr_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each treatment's effect on the pooled rate, and the least that could be seen."""
     units = experiments.every_experiment(*_units_and_experiments(spark, data_dir))
-    return significance.pooled_ctr_lift(units, EXPERIMENT)
+    return comparisons.pooled_ctr_lift(units, EXPERIMENT)
 
 
 def bucket_tests(spark: SparkSession, data_dir: str) -> DataFrame:

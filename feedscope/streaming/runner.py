@@ -18,8 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedscope.session import temporary_settings
 from feedscope.sources.tables import no_rows
 
-# A stream copies the session when it starts, so these apply to it alone.
-_STREAM_SETTINGS = {
+# A stream copies the session when it starts, so these apply to it alone. The caller's own
+# settings come first.
+_STREAM_DEFAULTS = {
     # A batch may be small in bytes and still have many days' files to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32kb",
     # State lives on the executors' disks instead of their heaps, and is saved with the progress.
@@ -88,5 +89,6 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-    with temporary_settings(spark, _STREAM_SETTINGS):
+    unset = {key: value for key, value in _STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
+    with temporary_settings(spark, unset):
         return writer.start()

@@ -2,7 +2,7 @@
 
 A slot closes once an event has arrived that is `lateness` past its end. It is then written once,
 its state is freed, and rows that still arrive for it are dropped. The rows within one batch may
-be in any order.
+be in any order. Spark's watermark starts at 1970, so slots before that count as closed already.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedscope.operators import bootstrap, sampling, significance
+from feedscope.operators import bootstrap, comparisons, sampling
 from feedscope.queries import resampling
 from feedscope.queries.dataset import AA_WEEK, AB_WEEK
 from tests.checks import assert_rows, by_arm, per_user_table, rows_of, week_of_group
@@ -153,7 +153,7 @@ def test_the_error_of_a_lift_agrees_with_the_bootstrap(spark):
     pairs = list(zip(chance.binomial(views, chance.beta(2, 8, len(views))), views))
     units = unit_frame(spark, pairs[:2500], pairs[2500:])
     variances = bootstrap.poisson_bootstrap(units).toPandas().groupby("exp_group").ctr.var()
-    (lift,) = significance.pooled_ctr_lift(units, ["experiment_id"]).collect()
+    (lift,) = comparisons.pooled_ctr_lift(units, ["experiment_id"]).collect()
     assert lift.std_error == pytest.approx(np.sqrt(variances.sum()), rel=0.05)
 
 
