@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 POISSON_REPLICATES = 2_000
 MEAN_REPLICATES = 10_000
 # How many distinct values one task resamples at a time.
-BLOCK_VALUES = 64
+BLOCK_VALUES = 128
 
 _REPLICATE = "experiment_id bigint, exp_group int, rep int"
 

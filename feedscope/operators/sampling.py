@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.operators.distributions import value_counts
 from feedscope.operators.experiments import ARM, EXPERIMENT
 from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.ranking import OrderedGroups, top_rows
@@ -32,6 +33,8 @@ ship_with_tasks(__name__)
 SEED = 0
 SAMPLE_SIZE = 500
 AA_REPLICATES = 10_000
+# An arm's positions are cut into at most this many pages, on which draws and values are joined.
+PAGES = 2**16
 
 
 def random_key(seed: int, *identity: Column | str) -> Column:
@@ -83,34 +86,15 @@ def aa_pvalues(
 ) -> DataFrame:
     """Welch's test on a fresh sample of both arms, for each `rep` of each experiment.
 
-    Replicates draw positions, which are joined to the numbered users. The work is the size of
-    the samples plus one pass over the users, however many replicates there are.
+    With an arm's users lined up by value, a replicate draws positions and looks up the values
+    there. The work is the size of the samples, plus one count of the users by value.
     """
-    rated = materialize(units).where(F.col(value).isNotNull())
-    numbered = OrderedGroups(rated.select(*ARM, "user_id", value), ARM, ["user_id"]).with_rank()
-    sides = one_row_each(
-        {
-            "exp_group": F.col(f"group_{side}"),
-            "users": F.col(f"users_{side}"),
-            **{f"is_{role}": role == side for role in SIDES},
-        }
-        for side in SIDES
-    )
-    samples = (
-        aa_design(rated, size, value)
-        .where(F.col("sample_size") >= 2)
-        .withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .select(*EXPERIMENT, "rep", "sample_size", sides)
-        .withColumn("key", random_key(seed, *ARM, "is_control", "rep"))
-    )
-    with_positions = samples.withColumn("positions", F.lit(None).cast("array<bigint>")).schema
-    drawn = (
-        spread_over_cores(samples, *EXPERIMENT, "rep")
-        .mapInArrow(_draw_positions, with_positions)
-        .withColumn("i", F.explode("positions"))
-        .join(broadcast_if_small(numbered.select(*ARM, "i", value)), [*ARM, "i"])
-    )
-    return welch_from_moments(sample_moments(drawn, [*EXPERIMENT, "rep", "sample_size"], value))
+    units = materialize(units)
+    draws = _draws(aa_design(units, size, value), replicates, seed)
+    runs = broadcast_if_small(_runs_by_page(units, value))
+    position = F.col("position")
+    drawn = draws.join(runs, "page").where(position.between(F.col("first"), F.col("last")))
+    return welch_from_moments(sample_moments(drawn, [*EXPERIMENT, "rep", "sample_size"]))
 
 
 def aa_rejection_rate(
@@ -132,15 +116,62 @@ def aa_uniformity(design: DataFrame, pvalues: DataFrame, replicates: int) -> Dat
     return every_level.join(shares, by, "left").fillna(0, ["share_below"])
 
 
+def _page_number(position: str, users: str) -> Column:
+    return F.floor(F.col(position) / F.ceil(F.col(users) / PAGES))
+
+
+def _page(number: Column) -> Column:
+    """One 64-bit key for an arm's page, which joins several times faster than three columns."""
+    return F.xxhash64(*ARM).bitwiseXOR(number)
+
+
+def _runs_by_page(units: DataFrame, value: str) -> DataFrame:
+    """Each distinct `value` with its `first` and `last` position, once per `page` it reaches."""
+    runs = OrderedGroups(value_counts(units, value, ARM), ARM, ["value"])
+    numbers = F.sequence(_page_number("first", "count_total"), _page_number("last", "count_total"))
+    return (
+        runs.with_running_totals("count")
+        .withColumnRenamed("count_before", "first")
+        .withColumn("last", F.col("first") + F.col("count") - 1)
+        .withColumn("number", F.explode(numbers))
+        .select(_page(F.col("number")).alias("page"), "first", "last", "value")
+    )
+
+
+def _draws(design: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """One row per replicate, side and drawn `position`, with its `page`."""
+    sides = one_row_each(
+        {
+            "exp_group": F.col(f"group_{side}"),
+            "users": F.col(f"users_{side}"),
+            **{f"is_{role}": role == side for role in SIDES},
+        }
+        for side in SIDES
+    )
+    samples = (
+        design.where(F.col("sample_size") >= 2)
+        .withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .select(*EXPERIMENT, "rep", "sample_size", sides)
+        .withColumn("key", random_key(seed, *ARM, "is_control", "rep"))
+    )
+    with_positions = samples.withColumn("positions", F.lit(None).cast("array<bigint>")).schema
+    return (
+        spread_over_cores(samples, *EXPERIMENT, "rep")
+        .mapInArrow(_draw_positions, with_positions)
+        .withColumn("position", F.explode("positions"))
+        .withColumn("page", _page(_page_number("position", "users")))
+    )
+
+
 def _draw_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row `sample_size` different positions from 1 to `users`."""
+    """Give each row `sample_size` different positions below `users`."""
     rows_at_once = 256
     for batch in batches:
         for start in range(0, batch.num_rows, rows_at_once):
             rows = batch.slice(start, rows_at_once)
             wanted = zip(*(rows[name].to_pylist() for name in ("key", "users", "sample_size")))
             positions = [
-                generator(key).choice(users, size, replace=False, shuffle=False) + 1
+                generator(key).choice(users, size, replace=False, shuffle=False)
                 for key, users, size in wanted
             ]
             yield rows.append_column("positions", pa.array(positions, pa.list_(pa.int64())))

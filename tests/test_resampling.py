@@ -82,6 +82,15 @@ def test_aa_sample_of_a_whole_arm_holds_every_user_once(spark):
     assert_rows(moments, [(0.5, 0.25, 0.25, 0.0)] * 20)
 
 
+@pytest.mark.parametrize("pages", [1, 7])
+def test_aa_replicates_do_not_depend_on_the_paging(spark, monkeypatch, pages):
+    pairs = [(user % 3 and user % 11, 12) for user in range(100)]
+    units = unit_frame(spark, pairs, pairs[:45])
+    one_user_per_page = rows_of(sampling.aa_pvalues(units, replicates=30, size=40))
+    monkeypatch.setattr(sampling, "PAGES", pages)
+    assert_rows(sampling.aa_pvalues(units, replicates=30, size=40), one_user_per_page)
+
+
 def test_aa_check_rejects_one_in_twenty_when_the_split_is_sound(spark):
     chance = np.random.default_rng(2)
     arms = ([(likes, 40) for likes in chance.binomial(40, 0.2, 10_000)] for _ in range(2))
