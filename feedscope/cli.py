@@ -112,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
-            _add_option(command, parameter)
+            _add_option(command, parameter, streaming=name in STREAMING_JOBS)
         command.add_argument("--show", type=int, default=20, help="result rows to print (20)")
     return parser
 
@@ -136,11 +136,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     run(build_session(), options).show(options.show, truncate=False)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "logs":
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, streaming: bool
+) -> None:
+    raw_logs = {"nargs": 2, "metavar": ("FEED", "MESSAGES"), "help": "the raw logs"}
+    if parameter.name == "logs" and streaming:
+        command.add_argument("--logs", required=True, **raw_logs)
+    elif parameter.name == "logs":
         source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--logs", nargs=2, metavar=("FEED", "MESSAGES"), help="the raw logs")
+        source.add_argument("--logs", **raw_logs)
         source.add_argument("--event-store", help="the activity table that load-events writes")
+        command.add_argument("--late-rows", help="also read the archive of merge-late-rows")
     elif parameter.name == "band":
         command.add_argument("--width", type=float, default=Band.width, help="the band's width")
         command.add_argument("--history", type=int, default=Band.history, help="slots behind it")
@@ -158,11 +164,16 @@ def _openers(
     """How to make the arguments that aren't plain option values."""
 
     def both_logs() -> logs.Logs:
-        if options.logs:
-            return (logs.stream_logs if streaming else logs.read_logs)(spark, *options.logs)
         if streaming:
-            raise SystemExit("streams need --logs: the event store rewrites its files")
-        return ingest.read_event_store(spark, options.event_store)
+            return logs.stream_logs(spark, *options.logs)
+        if options.logs:
+            both = logs.read_logs(spark, *options.logs)
+        else:
+            both = ingest.read_event_store(spark, options.event_store)
+        # merge-late-rows reads its archive by itself.
+        if options.late_rows and options.command != "merge-late-rows":
+            both = summary.with_late_rows(both, options.late_rows)
+        return both
 
     return {
         "logs": both_logs,

@@ -48,7 +48,7 @@ def ingest_export(lines: DataFrame, folder: str, export: str) -> DataFrame:
 
     One pass writes two tables: the typed feed at `feed_location(folder)`, and the bad lines with
     their text and status at `quarantine_location(folder)`. Rows are filed under the name
-    `export`, so ingesting it again adds none.
+    `export`, so ingesting the same lines again adds none.
     """
     good = F.col("status") == OK
     routed = parse_feed_export(lines).withColumns(

@@ -39,6 +39,16 @@ def test_a_night_from_raw_logs_to_the_database(spark, run, data_dirs, tmp_path):
     assert_matches_sql(published, summary_sql.DAILY_SUMMARY_LOAD, data_dirs["tricky"])
 
 
+def test_a_backfill_keeps_merged_late_rows(run, data_dirs):
+    late = f"--late-feed {data_dirs['tricky']}/late_feed_actions.parquet --delivery monday"
+    merged = run("merge-late-rows {logs} --location {out}/merged --archive {out}/late " + late)
+    rebuilt = run(
+        "backfill-summary {logs} --late-rows {out}/late --location {out}/new --progress {out}/notes"
+    )
+    assert not merged.isEmpty()
+    assert_rows(rebuilt.join(merged, "event_date", "left_semi"), merged.drop("refreshed"))
+
+
 @pytest.mark.parametrize("option", ["", "--active-days {out}/days"])
 def test_the_report_is_the_same_from_stored_active_days(run, data_dirs, option):
     run("store-active-days {logs} --location {out}/days --last 2022-07-25")
