@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -59,6 +60,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert_rows(actual, expected)
+    # These can be far smaller than any absolute tolerance, and must still have the right digits.
+    for name in {"p_value", "density"}.intersection(actual.column_names):
+        found, wanted = (np.sort(table[name].drop_null()) for table in (actual, expected))
+        np.testing.assert_allclose(found, wanted, rtol=1e-8, atol=0)
     return actual.num_rows
 
 

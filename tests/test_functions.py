@@ -111,6 +111,11 @@ def test_student_tail_stays_exact_for_huge_samples(evaluate, t, df):
     assert found == pytest.approx(expansion, rel=1e-9 + 3000 / df**2)
 
 
+def test_tiny_probabilities_become_zero(evaluate):
+    flushed = (probability.flush_tiny(double(p)) for p in (9e-301, 1e-300, None))
+    assert evaluate(*flushed) == (0, 1e-300, None)
+
+
 def test_quantiles_and_missing_arguments(evaluate):
     points = [1e-6, 0.3, 0.5, 0.975]
     quantiles = evaluate(*(probability.normal_quantile(double(p)) for p in points))

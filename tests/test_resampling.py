@@ -7,6 +7,7 @@ from itertools import product
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,14 +196,29 @@ def test_normality_line_agrees_with_brute_force(spark, data_dirs, tables):
 @pytest.mark.parametrize("block_values", [1, 2, 64])
 def test_bootstrap_has_the_exact_distribution_however_it_is_cut(spark, monkeypatch, block_values):
     monkeypatch.setattr(bootstrap, "BLOCK_VALUES", block_values)
-    likes = [1, 10, 10, 100]
+    likes = [1, 10, 10, 100, 1000]
     units = unit_frame(spark, [(count, 1) for count in likes], [])
-    drawn = Counter(row.mean * 4 for row in bootstrap.bootstrap_means(units, 20_000).collect())
-    exact = Counter(map(sum, product(likes, repeat=4)))
+    means = bootstrap.bootstrap_means(units, 200_000).toPandas()["mean"]
+    drawn = Counter(np.rint(means * 5))
+    exact = Counter(map(sum, product(likes, repeat=5)))
 
     assert drawn.keys() == exact.keys()
     for total, ways in exact.items():
-        assert drawn[total] / 20_000 == pytest.approx(ways / 256, abs=0.01)
+        expected = 200_000 * ways / 5**5
+        assert abs(drawn[total] - expected) < 5 * np.sqrt(expected)
+
+
+def test_every_block_of_a_bootstrap_has_its_own_random_stream(monkeypatch):
+    streams = []
+    monkeypatch.setattr(bootstrap, "_draws_before", lambda position, *_: np.full(3, position))
+    monkeypatch.setattr(
+        bootstrap, "generator", lambda *keys: streams.append(keys) or sampling.generator(*keys)
+    )
+    arm = {"experiment_id": 1, "exp_group": 0, "key": 9, "count": 1, "count_total": 4}
+    for start in (0, 2):
+        block = pd.DataFrame({**arm, "value": [0.1, 0.2], "count_before": [start, start + 1]})
+        bootstrap._resample_block(block, replicates=3)
+    assert len(set(streams)) == 2
 
 
 @pytest.mark.parametrize(

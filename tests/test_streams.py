@@ -10,9 +10,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedscope.queries import dataset, reports_sql, streams_sql
 from feedscope.sources.logs import Logs, stream_feed, stream_logs
+from feedscope.sources.tables import Table
 from feedscope.streaming import daily, slots
 from feedscope.streaming.experiments import start_experiment_monitor
 from feedscope.streaming.first_seen import start_first_seen
@@ -165,6 +167,20 @@ def test_first_seen_is_corrected_by_earlier_rows_and_left_alone_by_later_ones(in
         assert_rows(inbox.run(start_first_seen), expected)
 
 
+@pytest.mark.parametrize(("start", "rows"), [(start_first_seen, 1), (daily.start_daily_summary, 3)])
+def test_a_stop_between_journal_and_table_loses_nothing(inbox, monkeypatch, start, rows):
+    def stop(*_):
+        raise InterruptedError
+
+    inbox.deliver([event(1, "2022-07-01")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "read_partitions", stop)
+        inbox.run(start)
+    undisturbed = start(inbox.logs(), f"{inbox.output}_undisturbed").result()
+    assert undisturbed.count() == rows
+    assert_rows(inbox.run(start), undisturbed)
+
+
 @pytest.mark.parametrize("name", ["feed", "feed.parquet"])
 def test_old_files_in_day_folders_are_still_taken_in(spark, tmp_path, name):
     for day, modified in ((2, 2_000_000_000), (1, 0)):
