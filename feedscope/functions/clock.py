@@ -35,6 +35,11 @@ def week_start(day: Column, first_weekday: str) -> Column:
     return F.next_day(F.date_sub(day, 7), first_weekday)
 
 
+def day_constant(day: date) -> Column:
+    """A constant date. Unlike `lit`, it takes placeholder days such as 0001-01-01."""
+    return F.date_from_unix_date(F.lit((day - _EPOCH).days))
+
+
 def midnight(day: date, plus_days: int = 0) -> Column:
     """A constant timestamp for the start of a UTC day."""
     return F.timestamp_seconds(F.lit(((day - _EPOCH).days + plus_days) * DAY_SECONDS))

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no locations and no clock."""
+"""Transformations from DataFrames to DataFrames. They know no locations and no clock.
+
+Most only build a plan. Those that need a result twice, or need to know its size, compute it when
+they are called and keep it in the shared folder (see `feedscope.workspace`).
+"""

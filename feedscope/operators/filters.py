@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.clock import as_utc, event_date, midnight, open_slot
+from feedscope.functions.clock import as_utc, day_constant, event_date, midnight, open_slot
 from feedscope.operators.joins import join_lookup
 
 # The most separate periods that are spelled out in one scan filter.
@@ -66,11 +66,11 @@ def _within(events: DataFrame, first: date | None, last: date | None) -> Column:
     if first is not None:
         keep &= F.col("time") >= midnight(first)
         if stored_by_day:
-            keep &= F.col("event_date") >= first
+            keep &= F.col("event_date") >= day_constant(first)
     if last is not None:
         keep &= F.col("time") < midnight(last, plus_days=1)
         if stored_by_day:
-            keep &= F.col("event_date") <= last
+            keep &= F.col("event_date") <= day_constant(last)
     return keep
 
 
