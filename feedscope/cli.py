@@ -107,12 +107,16 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="feedscope", description=feedscope.__doc__)
+    parser.set_defaults(late_rows=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for parameter in inspect.signature(job).parameters.values():
+        parameters = inspect.signature(job).parameters
+        for parameter in parameters.values():
             _add_option(command, parameter, streaming=name in STREAMING_JOBS)
+        if name in BATCH_JOBS and "logs" in parameters and "archive" not in parameters:
+            command.add_argument("--late-rows", help="also read the archive of merge-late-rows")
         command.add_argument("--show", type=int, default=20, help="result rows to print (20)")
     return parser
 
@@ -146,7 +150,6 @@ def _add_option(
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--logs", **raw_logs)
         source.add_argument("--event-store", help="the activity table that load-events writes")
-        command.add_argument("--late-rows", help="also read the archive of merge-late-rows")
     elif parameter.name == "band":
         command.add_argument("--width", type=float, default=Band.width, help="the band's width")
         command.add_argument("--history", type=int, default=Band.history, help="slots behind it")
@@ -170,10 +173,7 @@ def _openers(
             both = logs.read_logs(spark, *options.logs)
         else:
             both = ingest.read_event_store(spark, options.event_store)
-        # merge-late-rows reads its archive by itself.
-        if options.late_rows and options.command != "merge-late-rows":
-            both = summary.with_late_rows(both, options.late_rows)
-        return both
+        return summary.with_late_rows(both, options.late_rows) if options.late_rows else both
 
     return {
         "logs": both_logs,

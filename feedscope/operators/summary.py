@@ -96,17 +96,22 @@ def user_activity_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def sum_by_dimension(
     user_feed: DataFrame, user_messages: DataFrame, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
-    """Sum per-user counters by day and each dimension's non-null values, in one aggregation.
+    """Sum per-user counters by day and each dimension's non-null values.
 
     Attributes come from the feed. Users without feed rows therefore add nothing, and a user
     with two sets of attributes on a day adds their messages under both.
     """
-    activity = user_feed.join(user_messages, list(USER_DAY), "left")
+    # Users are added up before their rows are repeated for each dimension.
+    cells = (
+        user_feed.join(user_messages, list(USER_DAY), "left")
+        .groupBy("event_date", *dimensions)
+        .agg(*totals(*COUNTERS))
+    )
     sets = [["event_date", dimension] for dimension in dimensions]
     name = F.coalesce(*(F.when(F.grouping(d) == 0, d) for d in dimensions))
     value = F.coalesce(*(F.col(d).cast("string") for d in dimensions))
     return (
-        activity.groupingSets(sets, "event_date", *dimensions)
+        cells.groupingSets(sets, "event_date", *dimensions)
         .agg(name.alias("dimension"), *totals(*COUNTERS))
         .select("event_date", "dimension", value.alias("dimension_value"), *COUNTERS)
         .where(F.col("dimension_value").isNotNull())

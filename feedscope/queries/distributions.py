@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.operators import distributions, rate_models, response
+from feedscope.operators import distributions
 from feedscope.operators.comparisons import UNIT_METRICS
 from feedscope.operators.experiments import ARM, EXPERIMENT, ROLES, linearized_likes
+from feedscope.operators.models import mixture, prior, response
 from feedscope.queries import dataset
 
 
@@ -42,12 +43,12 @@ def ctr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's smoothing prior and strength, estimated from its users."""
-    return rate_models.fit_prior(dataset.units(spark, data_dir))
+    return prior.fit_prior(dataset.units(spark, data_dir))
 
 
 def ctr_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A low and a high like rate per arm, with the share of users at the high one."""
-    return rate_models.fit_mixture(dataset.units(spark, data_dir))
+    return mixture.fit_mixture(dataset.units(spark, data_dir))
 
 
 def treatment_response_model(spark: SparkSession, data_dir: str) -> DataFrame:

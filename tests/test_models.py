@@ -11,10 +11,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedscope.operators import rate_models, response
 from feedscope.operators.experiments import Experiment, experiment_table
 from feedscope.operators.filters import between_days
 from feedscope.operators.forecast import slot_forecast
+from feedscope.operators.models import mixture, prior, response
 from feedscope.queries import alerts, dataset, distributions
 from feedscope.queries.alerts_sql import SLOTS
 from tests.checks import by_arm, per_user_table, rows_of, run_sql
@@ -85,7 +85,7 @@ def test_prior_recovers_planted_parameters_from_heavy_users(spark):
     chance = np.random.default_rng(5)
     views = chance.integers(1, 100_000, 20_000)
     likes = chance.binomial(views, chance.beta(0.2 * 30, 0.8 * 30, len(views)))
-    (fit,) = rate_models.fit_prior(unit_frame(spark, zip(likes, views), [])).collect()
+    (fit,) = prior.fit_prior(unit_frame(spark, zip(likes, views), [])).collect()
     assert (fit.prior_ctr, fit.alpha) == pytest.approx((0.2, 30), rel=0.03)
 
 
@@ -109,7 +109,7 @@ def test_mixture_is_refined_where_the_grid_is_too_coarse(spark):
     users = pd.DataFrame({"views": chance.integers(500_000, 1_000_000, 400)})
     users["likes"] = chance.binomial(users.views, chance.normal(0.2, 0.003, len(users)))
     units = unit_frame(spark, zip(users.likes, users.views), [])
-    (fit,) = rate_models.fit_mixture(units).collect()
+    (fit,) = mixture.fit_mixture(units).collect()
 
     rates = (users.likes / users.views).to_numpy()
     for cut in np.quantile(rates, np.linspace(0.3, 0.7, 41)):
