@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.operators import bands, forecast, slots
+from feedscope.operators import bands, causes, forecast, slots
 from feedscope.operators.filters import closed_slots
 from feedscope.plans import alerting
 from feedscope.queries import dataset
@@ -55,6 +55,11 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.incidents(bands.verdicts(_series(spark, data_dir)))
 
 
+def alert_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OS and channel that moved most in each alert on views, likes or messages."""
+    return causes.alert_causes(*(closed_slots(log, NOW) for log in dataset.logs(spark, data_dir)))
+
+
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each band width and history length would have raised."""
     return bands.threshold_sweep(_series(spark, data_dir), slots.SLOT_METRICS)

@@ -98,6 +98,27 @@ SELECT metric, min(ts) AS first_ts, max(ts) AS last_ts, side, count(*) AS slots,
        max(if(side = 'drop', low - value, value - up)) AS max_excess
 FROM runs WHERE side IS NOT NULL GROUP BY metric, side, run"""
 
+ALERT_CAUSES = f"""
+WITH {LOGS}, parts AS (
+    SELECT ts AS slot, os, source, {VIEWS} AS views, {LIKES} AS likes,
+           count(*) FILTER (product = 'messages') AS messages
+    FROM activity GROUP BY ALL
+), alerts AS (
+    SELECT metric, ts, side, value - lag(value) OVER in_time AS change,
+           unnest([ts, lag(ts) OVER in_time]) AS slot
+    FROM ({_banded(_SERIES, "metric")}) WINDOW in_time AS (PARTITION BY metric ORDER BY ts)
+), moves AS (
+    SELECT metric, ts, side, change, os, source,
+           sum(if(slot = ts, part, -part))::DOUBLE AS segment_change
+    FROM (FROM parts UNPIVOT (part FOR metric IN (views, likes, messages)))
+    JOIN alerts USING (metric, slot) WHERE side IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
+)
+SELECT *, segment_change / nullif(change, 0) AS share FROM moves
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY metric, ts
+    ORDER BY if(side = 'drop', 1, -1) * segment_change, os NULLS FIRST, source NULLS FIRST
+)"""
+
 _WIDTHS = "unnest([2, 3, 4, 5, 6]) AS a"
 _SWEPT = " UNION ALL ".join(
     f"SELECT {n} AS n, * FROM ({_banded('SELECT * FROM widened', 'metric, a', a='a', n=n)})"

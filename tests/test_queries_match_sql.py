@@ -39,6 +39,7 @@ def test_query_matches_sql_without_events(spark, data_dirs, query, sql):
     [
         *cases("experiments", "distributions"),
         *(case for case in cases("summary") if case.id == "daily_summary_late_merge"),
+        *(case for case in cases("alerts") if case.id == "alert_causes"),
         *(case for case in cases("reports") if case.id == "top_posts_daily"),
     ],
 )
