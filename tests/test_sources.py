@@ -59,6 +59,7 @@ def test_logs_from_the_catalog_and_from_a_database(spark):
 def test_sql_parameters_are_values_and_never_code(spark):
     logs = make_logs(spark, FEED, MESSAGES)
     text = "SELECT count(*) FROM feed_actions WHERE os = :os AND time < :before"
+    # The second value is a made-up injection attempt.
     for os, rows in (("iOS", 1), ("' OR true --", 0)):
         assert_rows(sql_query(logs, text, {"os": os, "before": utc("2022-08-01")}), [(rows,)])
     spellings = sql_query(logs, "SELECT max(receiver_id), max(reciever_id) FROM message_actions")
