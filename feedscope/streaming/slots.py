@@ -2,15 +2,15 @@
 
 A slot closes once an event has arrived that is `lateness` past its end. It is then written once,
 its state is freed, and rows that still arrive for it are dropped. The rows within one batch may
-be in any order. Spark's watermark starts at 1970, so slots before that count as closed already.
+be in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.clock import SLOT_SECONDS
+from feedscope.functions.clock import DAY_SECONDS, SLOT_SECONDS
 from feedscope.functions.events import FEED, MESSAGES, REACTIONS, conditions, totals
 from feedscope.operators.bands import Band, breaches, verdicts, with_message
 from feedscope.operators.reshape import all_activity, one_row_each, stack
@@ -31,6 +31,9 @@ LATENESS = "10 minutes"
 
 _SLOT = f"{SLOT_SECONDS} seconds"
 _RECEIVED = "received"
+# Spark's watermark starts at 1970 and would drop earlier rows as late. The streams' clock is
+# therefore 2,000 calendar years ahead, and progress reports show 4022 for 2022.
+_CLOCK_LEAD_SECONDS = 730_485 * DAY_SECONDS
 
 
 def closed_slot_metrics(logs: Logs, lateness: str = LATENESS) -> DataFrame:
@@ -70,7 +73,7 @@ def closed_slot_metrics(logs: Logs, lateness: str = LATENESS) -> DataFrame:
         *totals(*counters),
     )
     in_both = slots.where((F.col("users_feed") > 0) & (F.col("messages") > 0))
-    return label_slots(in_both.withColumn("ts", F.col("window.start")))
+    return label_slots(in_both.withColumn("ts", _window_start()))
 
 
 def closed_slot_users(logs: Logs, lateness: str = LATENESS) -> DataFrame:
@@ -87,7 +90,7 @@ def closed_slot_users(logs: Logs, lateness: str = LATENESS) -> DataFrame:
         .agg(F.count("*").alias("event_count"), *(sketch_of(name).alias(name) for name in people))
     )
     return sketches.select(
-        F.col("window.start").alias("ts"),
+        _window_start().alias("ts"),
         "event_count",
         estimate(F.col("readers")).alias("users_feed"),
         estimate(F.col("senders")).alias("users_messages"),
@@ -151,4 +154,10 @@ def start_alerts(
 
 def _watermarked(logs: Logs, lateness: str) -> DataFrame:
     """Both logs under one watermark, so that a silent log doesn't hold slots open."""
-    return all_activity(*logs).withWatermark("time", lateness)
+    ahead = F.timestamp_seconds(F.unix_seconds("time") + _CLOCK_LEAD_SECONDS)
+    return all_activity(*logs).withColumn("time", ahead).withWatermark("time", lateness)
+
+
+def _window_start() -> Column:
+    """The true start of a window over `_watermarked` rows."""
+    return F.timestamp_seconds(F.unix_seconds("window.start") - _CLOCK_LEAD_SECONDS)

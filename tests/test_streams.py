@@ -120,6 +120,14 @@ def test_a_slot_waits_for_the_allowed_lateness_and_no_longer(inbox, start):
     assert users_after(event(3, "2022-07-01 10:14")) == [(2,)]
 
 
+@pytest.mark.parametrize("start", [slots.start_slot_metrics, slots.start_slot_users])
+def test_placeholder_times_before_1970_are_not_taken_for_late(inbox, start):
+    times = ["0001-01-01", "1969-12-31 23:45", "1970-01-01", "9999-12-31"]
+    rows = [message(1, 2, time) for time in times]
+    inbox.deliver(rows, rows)
+    assert_rows(inbox.run(start).select("ts"), [(utc(time),) for time in times[:-1]])
+
+
 @pytest.mark.parametrize(
     ("drops_only", "expected"),
     [
