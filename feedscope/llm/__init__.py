@@ -1,7 +1,7 @@
 """Preparing text for training language models: filtering, deduplication, counting and packing.
 
-Unless they say otherwise, the operators read the columns `doc_id` and `text`, ignore all others,
-and treat a null text as an empty one.
+Unless they say otherwise, the operators read an integer `doc_id` and a `text`, ignore all other
+columns, and treat a null text as an empty one. A table without rows gives a result without rows.
 """
 
 from feedscope.session import ship_with_tasks

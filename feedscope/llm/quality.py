@@ -29,7 +29,7 @@ MAX_RULES = 12
 
 # Before seeing any votes, each rule is believed as if it had been right 4 times out of 5.
 _PRIOR_RIGHT, _PRIOR_WRONG = 0.8, 0.2
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-11
 
 _KINDS = _SPACE, _SYMBOL, _EXCLAMATION, _DIGIT, _OTHER, _CAPITAL, _LETTER = range(7)
 STATISTICS = (
@@ -145,7 +145,7 @@ def fit_label_model(voted: DataFrame, rules: Sequence[Rule] = RULES) -> LabelMod
         model = LabelModel(rules, share, on_good, on_bad)
         prior, if_good, if_bad = model.log_odds()
         before, good = good, 1 / (1 + np.exp(-prior - for_good @ if_good - for_bad @ if_bad))
-        if texts @ np.abs(good - before) <= _TOLERANCE * texts.sum():
+        if texts @ (good - before) ** 2 <= _TOLERANCE * texts.sum():
             return model
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from feedscope.llm.texts import Strings, find_words, map_texts, offsets, owners
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 MAX_SENTENCE_WORDS = 32
 
 # How many of the words and stems most typical of the marked documents point out sentences.
@@ -60,29 +62,31 @@ def label_sentences(labelled: DataFrame) -> DataFrame:
     left out. Cues are words and stems that marked documents have far more often.
     """
     split = map_texts(labelled, _spell_out, "sentences array<string>", ["doc_id", "label"])
-    sentences = split.select("doc_id", "label", F.explode("sentences").alias("text"))
-    words = F.split("text", " ")
-    stems = F.transform(words, lambda word: F.concat(F.left(word, F.lit(STEM_LETTERS)), F.lit("-")))
-    uses = sentences.withColumn("cue", F.explode(F.array_union(words, stems)))
-
     share = labelled.agg(F.avg("label")).first()[0] or 0.0
-    holders = uses.select("doc_id", "label", "cue").distinct().groupBy("cue")
-    counted = holders.agg(F.sum("label").alias("marked"), F.count("*").alias("all"))
-    cues = counted.select("cue", cue_strength(F.col("marked"), F.col("all"), share).alias("strength"))
+    held = split.select("label", F.split(F.array_join("sentences", " "), " ").alias("words"))
+    strength = cue_strength(F.sum("label"), F.count("*"), share).alias("strength")
+    cues = held.select("label", _each_cue(F.array_distinct("words"))).groupBy("cue").agg(strength)
     strongest = cues.where("strength > 0").orderBy(F.desc("strength"), "cue").limit(CUES)
 
-    cued = uses.where("label = 1").join(F.broadcast(strongest), "cue")
+    sentences = split.select("doc_id", "label", F.explode("sentences").alias("text"))
+    suspects = sentences.where("label = 1").select("*", _each_cue(F.split("text", " ")))
+    cued = suspects.join(F.broadcast(strongest), "cue")
     rated = cued.groupBy("doc_id", "text", "label").agg(F.max("strength").alias("strength"))
     rated = rated.withColumn("best", F.max("strength").over(Window.partitionBy("doc_id")))
     witnesses = rated.where("strength >= 0.8 * best").select("text", "label")
     return witnesses.union(sentences.where("label = 0").select("text", "label"))
 
 
-def cue_strength(marked: Column, holders: Column, share: float) -> Column:
+def cue_strength(marked: Counts, holders: Counts, share: float) -> Counts:
     """By how much a word's holders are more often marked than `share`, shrunk if they are few."""
     return (marked - share * holders) / (holders + 4)
 
 
+def _each_cue(words: Column) -> Column:
+    stems = F.transform(words, lambda word: F.concat(F.left(word, F.lit(STEM_LETTERS)), F.lit("-")))
+    return F.explode(F.array_union(words, stems)).alias("cue")
+
+
 def _simplified(character: str) -> int:
     if unicodedata.category(character)[0] in "LM":
         return ord(character.lower()[0])

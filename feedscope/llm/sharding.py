@@ -60,7 +60,7 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
     """Write the documents to a new `folder` as Parquet, by `shard` and in order of `slot`.
 
-    Columns with those two names are replaced. Rows equal in id and text are written once.
+    Columns with those two names are replaced. Rows equal in id and text share their first slot.
     """
     places = assign_shards(docs, shards).groupBy(F.struct("doc_id", "text_crc32").alias("key"))
     places = places.agg(F.min(F.struct("shard", "slot")).alias("place"))

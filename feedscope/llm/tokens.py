@@ -16,24 +16,24 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
-from itertools import pairwise, permutations
+from functools import cached_property
+from itertools import filterfalse, pairwise, permutations
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedscope.llm.texts import Strings, map_texts, unpack
+from feedscope.llm.texts import Strings, map_texts, offsets, unpack
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-# What a task remembers of the pieces and token pairs that it has worked out.
-CACHED_CHARACTERS, CACHED_PAIRS = 4_000_000, 300_000
+# How much a task remembers of the pieces that it has worked out.
+CACHED_BYTES = 80 * 2**20
+_BYTES_PER_ENTRY, _LONGEST_SHARED = 150, 32
 
 # Byte-level tokenizers split a text into runs of one kind, and these endings after an apostrophe.
 _LETTER, _NUMBER, _OTHER, _SPACE, _END = range(5)
@@ -113,43 +113,61 @@ def _read_definition(tokenizer_file: str) -> str:
     return definition
 
 
-class _PieceSteps(dict):
-    """The table of each piece that the tokenizer encodes on its own, worked out on first use."""
+class _PieceSteps:
+    """The recurrence, run on the pieces that the tokenizer encodes on their own."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        model = tokenizer.model
-
-        def may_follow(before: str, token: str) -> bool:
-            encoded = [part.value for part in model.tokenize(before + token)]
-            return encoded == ([before, token] if before else [token])
-
-        self._may_follow = lru_cache(CACHED_PAIRS)(may_follow)
-        self._endings = _tokens_by_ending(tokenizer)
-        self._characters = 0
-
-    def __missing__(self, piece: str) -> bytes:
-        data, endings, may_follow = piece.encode(), self._endings, self._may_follow
-        last, counts = [""], [0]
-        for start in range(len(data)):
-            token, longer = endings[data[start]]
-            while not (token and may_follow(last[start], token)):
-                start -= 1
-                token, longer = longer[data[start]]
-            last.append(token)
-            counts.append(counts[start] + 1)
-        if len(data) > len(piece):
-            counts = [count for count, byte in zip(counts, data + b" ") if byte & 0xC0 != 0x80]
-
-        self._characters += len(piece)
-        if self._characters > CACHED_CHARACTERS:
-            self.clear()
-            self._characters = len(piece)
-        steps = self[piece] = array("b", [b - a for a, b in pairwise(counts)]).tobytes()
-        return steps
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def of(self, pieces: Strings) -> np.ndarray:
+        """The step of every character of the pieces."""
+        if self._cached_bytes > CACHED_BYTES:
+            self._forget()
+        listed = pieces.to_list()
+        self._work_out(sorted(filterfalse(self._known.__contains__, listed)))
+        by_byte = np.frombuffer(b"".join(map(self._known.get, listed)), np.int8)
+        widths = np.searchsorted([0, 0x80, 0x800, 0x10000], pieces.codes, side="right")
+        return np.add.reduceat(by_byte, offsets(widths)[:-1], dtype=np.int8)
+
+    def _forget(self) -> None:
+        self._known, self._cached_bytes = {}, 0
+        self._endings = _tokens_by_ending(self._tokenizer)
+
+    def _work_out(self, ordered: list[str]) -> None:
+        """Each piece starts from the table of the prefix that it shares with the one before."""
+        endings, tokenize = self._endings, self._tokenizer.model.tokenize
+        shared, last, counts, steps = b"", [""], [0], array("b")
+        for piece in ordered:
+            data = piece.encode()
+            while not data.startswith(shared):
+                shared = shared[:-1]
+            kept = len(shared)
+            del last[kept + 1 :], counts[kept + 1 :], steps[kept:]
+            for start in range(kept, len(data)):
+                longer = endings
+                while True:
+                    token, may_follow, longer = longer[data[start]]
+                    if token:
+                        before = last[start]
+                        if before not in may_follow:
+                            encoded = [part.value for part in tokenize(before + token)]
+                            may_follow[before] = encoded in ([before, token], [token])
+                        if may_follow[before]:
+                            break
+                    start -= 1
+                last.append(token)
+                steps.append(counts[start] + 1 - counts[-1])
+                counts.append(counts[start] + 1)
+            self._known[piece], shared = steps.tobytes(), data[:_LONGEST_SHARED]
+        self._cached_bytes += sum(map(len, ordered)) + _BYTES_PER_ENTRY * len(ordered)
 
 
 def _tokens_by_ending(tokenizer: Tokenizer) -> dict:
-    """The tokens as a tree read from their last byte: byte -> [token or None, subtree]."""
+    """The tokens as a tree read from their last byte.
+
+    A byte leads to its token, if any, what that is known to be able to follow, and a subtree.
+    """
     # In a vocabulary, visible Latin-1 bytes stand for themselves and the rest follow from U+0100.
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = [byte for byte in range(256) if byte not in visible]
@@ -157,10 +175,10 @@ def _tokens_by_ending(tokenizer: Tokenizer) -> dict:
     byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
     root: dict = {}
     for token in tokenizer.get_vocab(with_added_tokens=False):
-        node = [None, root]
+        node = [None, None, root]
         for symbol in reversed(token):
-            node = node[1].setdefault(byte_of.get(symbol), [None, {}])
-        node[0] = token
+            node = node[2].setdefault(byte_of.get(symbol), [None, None, {}])
+        node[:2] = token, {}
     return root
 
 
@@ -203,18 +221,18 @@ class _PrefixTables:
         begins, last_blanks, long_contractions = _split(joined, codes, kinds)
         bounds = np.flatnonzero(begins)
         pieces, ids = Strings(codes, bounds).distinct()
-        tables = pa.array(map(self._piece_steps.__getitem__, pieces.to_list()), pa.large_binary())
+        tables = Strings(self._piece_steps.of(pieces), pieces.bounds).to_arrow()
         steps = unpack(tables.take(ids), np.int8)[0].copy()
 
-        def correct(places: np.ndarray, right: list[int] | int) -> None:
-            steps[places + 1] += steps[places] - np.array(right, np.uint8).view(np.int8)
-            steps[places] = np.array(right, np.uint8).view(np.int8)
+        def correct(places: np.ndarray, right: np.ndarray | int) -> None:
+            steps[places + 1] += steps[places] - right
+            steps[places] = right
 
         # Two kinds of prefix are split otherwise than the whole text: a run of white space stays
         # in one piece while no word follows it, and half a contraction is two pieces.
         run_starts = bounds[np.searchsorted(bounds, last_blanks) - 1]
-        runs = (joined[start : end + 1] for start, end in zip(run_starts, last_blanks))
-        correct(last_blanks, [self._piece_steps[run][-1] for run in runs])
+        runs = Strings.of([joined[start : end + 1] for start, end in zip(run_starts, last_blanks)])
+        correct(last_blanks, self._piece_steps.of(runs)[runs.bounds[1:] - 1])
         correct(long_contractions + 1, 1)
         return steps
 

@@ -27,7 +27,7 @@ MAX_SENTENCE_BYTES = 1_000
 LANDMARKS, MISTAKE_COST = 512, 1.0
 CACHED_WORDS = 500_000
 
-_SENTENCES_AT_ONCE = 2_000
+_SENTENCES_AT_ONCE, _LONE_WORD_EVERY = 2_000, 32
 
 
 class SentenceMachine(NamedTuple):
@@ -75,7 +75,8 @@ def fit_sentence_machine(
     """Train on labelled sentences (`text`, `label`) of at most MAX_SENTENCE_BYTES.
 
     At most `max_toxic` and `max_clean` are chosen, by hash. Each toxic one is also shown with a
-    letter inserted into its words, which teaches the machine how far a disguise may go.
+    letter inserted into its words, which teaches the machine how far a disguise may go. Single
+    words of clean ones are shown too, so that a lack of ordinary words isn't taken for toxicity.
     """
     usable = materialize(sentences.where(F.octet_length("text") <= MAX_SENTENCE_BYTES))
 
@@ -91,7 +92,7 @@ def fit_sentence_machine(
     values, vectors = np.linalg.eigh(kernel.matrix(chosen))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
-    examples = [*toxic, *_disguised(toxic), *clean]
+    examples = [*toxic, *_disguised(toxic), *clean, *" ".join(clean).split()[::_LONE_WORD_EVERY]]
     features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
     for first in range(0, len(examples), _SENTENCES_AT_ONCE):
         block = slice(first, first + _SENTENCES_AT_ONCE)
