@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedscope.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, project, read_words
+from feedscope.llm.latent import (
+    PASSAGE_WORDS,
+    Passages,
+    as_passages,
+    fit_latent_space,
+    project,
+    read_words,
+)
 from feedscope.llm.tables import without
 from feedscope.llm.texts import chunks, owners, text_bytes, unpack
 from feedscope.sources.tables import no_rows
@@ -43,7 +50,7 @@ class LeakRules:
     answer's words by IDF are there too. Items under `min_item_words` are too short to prove a leak.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.55
     min_coverage: float = 0.4
     verbatim_words: int = 13
     min_weight: float = 0.5
@@ -133,7 +140,7 @@ def _search(docs: DataFrame, items: list[Row], rules: LeakRules, schema: StructT
     if not places:
         return no_rows(docs.sparkSession, schema)
     passages = [texts[item][start : start + PASSAGE_WORDS] for item, start in places]
-    queries = np.array([passage + [0] * (PASSAGE_WORDS - len(passage)) for passage in passages])
+    queries = as_passages(np.array([own + [0] * (PASSAGE_WORDS - len(own)) for own in passages]))
 
     corpus = Passages(docs, words.vocabulary)
     idf, vectors = fit_latent_space(corpus, queries)
@@ -163,7 +170,7 @@ def _candidates(
     """Each window and benchmark passage that are close in the latent space, with their cosine."""
     lengths = np.linalg.norm(index.passage_vectors, axis=1) + 1e-9
     directions = np.ascontiguousarray(index.passage_vectors.T / lengths)
-    passages = terms.reshape(-1, PASSAGE_WORDS)
+    passages = as_passages(terms)
     step = max(_COSINES_AT_ONCE // len(lengths), 256)
     for first in range(0, len(passages), step):
         block = slice(first, first + step + 1)

@@ -28,7 +28,7 @@ from feedscope.llm.texts import (
 )
 
 PASSAGE_WORDS = 16
-RANK, OVERSAMPLING, POWER_ITERATIONS = 128, 8, 1
+RANK, OVERSAMPLING, PASSES = 128, 8, 1
 
 _PASSAGES_AT_ONCE = 256
 
@@ -65,7 +65,7 @@ class Passages:
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
             for chunk in chunks(batches, "terms"):
-                sums += function(unpack(chunk["terms"], dtype)[0].reshape(-1, PASSAGE_WORDS))
+                sums += function(as_passages(unpack(chunk["terms"], dtype)[0]))
             used = np.flatnonzero(sums.any(axis=1))
             yield pa.record_batch([used, *sums[used].T], ["term", *names])
 
@@ -78,12 +78,13 @@ class Passages:
 
 
 def fit_latent_space(
-    corpus: Passages, queries: np.ndarray, rank: int = RANK, iterations: int = POWER_ITERATIONS
+    corpus: Passages, queries: np.ndarray, rank: int = RANK, passes: int = PASSES
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's IDF, and its vector: the IDF times its row of the right singular vectors.
+    """Each term's IDF, and the vector that it adds to a passage's place in the latent space.
 
     The matrix holds all passages of the corpus and the `queries`. The queries together weigh as
-    much as the corpus, or its bulk would crowd out the directions that tell them apart.
+    much as the corpus, or its bulk would crowd out the directions that tell them apart. The
+    random sketch gets one power iteration from the queries and `passes` from the whole matrix.
     """
     terms, context = corpus.terms, corpus.stored.sparkSession.sparkContext
     holders = corpus.total(lambda passages: _holders(passages, terms), 1) + _holders(queries, terms)
@@ -92,16 +93,28 @@ def fit_latent_space(
     query_weight = max(holders[0, 0] / len(queries) - 1, 1)
 
     def through_matrix(thin: np.ndarray) -> np.ndarray:
-        shared = context.broadcast((idf * thin).astype(np.float32))
+        shared = context.broadcast(np.ascontiguousarray(idf * thin, np.float32))
         product = corpus.total(lambda passages: _gram(passages, shared.value), thin.shape[1])
         return idf * (product + query_weight * _gram(queries, shared.value))
 
-    sketch = np.random.default_rng(0).standard_normal((terms, rank + OVERSAMPLING))
-    for _ in range(1 + iterations):
+    noise = np.random.default_rng(0).standard_normal((terms, rank + OVERSAMPLING))
+    sketch = idf * _gram(queries, idf * noise)
+    for _ in range(passes):
         sketch = through_matrix(np.linalg.qr(sketch)[0])
     directions, strengths, _ = np.linalg.svd(sketch, full_matrices=False)
-    leading = directions[:, strengths > 1e-6 * strengths[0]][:, :rank]
-    return idf[:, 0], (idf * leading).astype(np.float32)
+
+    # Dividing by the singular values mutes the directions of common words, along which all
+    # passages are alike. Directions weaker than one query would only gain noise from it.
+    one_query = query_weight * project(queries, idf**2).mean()
+    scaled = directions[:, :rank] * np.sqrt(one_query / np.maximum(strengths[:rank], one_query))
+    return idf[:, 0], np.ascontiguousarray(idf * scaled, np.float32)
+
+
+def as_passages(terms: np.ndarray) -> np.ndarray:
+    """One row per passage, in which each of its terms counts once."""
+    passages = np.sort(terms.reshape(-1, PASSAGE_WORDS), axis=1)
+    passages[:, 1:] *= passages[:, 1:] != passages[:, :-1]
+    return passages
 
 
 def project(passages: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -116,8 +129,7 @@ def project(passages: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 def _holders(passages: np.ndarray, terms: int) -> np.ndarray:
     """How many passages hold each term, with the number of all passages in place of term 0."""
-    ordered = np.sort(passages, axis=1)
-    counts = np.bincount(ordered[np.diff(ordered, axis=1, prepend=0) > 0], minlength=terms)
+    counts = np.bincount(passages.ravel(), minlength=terms)
     counts[0] = len(passages)
     return counts[:, None]
 
