@@ -15,7 +15,7 @@ TURNS_PER_PART = 512
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """How a turn is written: `{start}{role}\\n{text}{end}\\n`, with a user's name after the role."""
+    """A turn is written as `{start}{role}\\n{text}{end}\\n`, with a user's name after the role."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -99,8 +99,8 @@ def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
     def add_span(so_far: Column, turn: Column) -> Column:
         start, end = so_far["length"] + turn["head"], so_far["length"] + F.length(turn["text"])
         span = F.struct(start.alias("start"), (end - 1).alias("end"))
-        spans = F.when(turn["own"], F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct(end.alias("length"), spans.alias("spans"))
+        spans = F.when(turn["own"], F.array_append(so_far["spans"], span))
+        return F.struct(end.alias("length"), spans.otherwise(so_far["spans"]).alias("spans"))
 
     def has_marker(text: Column) -> Column:
         return text.contains(template.start) | text.contains(template.end)

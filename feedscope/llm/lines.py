@@ -45,7 +45,7 @@ def strip_repeated_lines(docs: DataFrame, min_characters: int = MIN_KEY_CHARACTE
 def dedup_batch(
     docs: DataFrame, index: LineRuns, batch: int, min_characters: int = MIN_KEY_CHARACTERS
 ) -> DataFrame:
-    """Like `dedup_lines`, but lines that earlier batches of `index` had go too, whatever the ids."""
+    """Like `dedup_lines`, but the lines of the index's earlier batches go too, whatever the ids."""
     lines = store(_hashed_lines(docs, min_characters), "lines")
     return _with_counts(_rewrite(docs, lines, index.add(batch, lines)))
 
@@ -53,7 +53,7 @@ def dedup_batch(
 def _dedup_corpus(docs: DataFrame, min_characters: int, batches: int, fanout: int) -> DataFrame:
     spark = docs.sparkSession
     ids = docs.select(F.col("doc_id").cast("long"))
-    edges = ids.approxQuantile("doc_id", [n / batches for n in range(1, batches)], 0.01)
+    edges = ids.approxQuantile("doc_id", [n / batches for n in range(batches)], 0.01)[1:]
     batch = sum(((F.col("owner") > edge).cast("int") for edge in edges), F.lit(0))
     lines = store(_hashed_lines(docs, min_characters).withColumn("batch", batch), "lines", "batch")
     index = LineRuns(spark, new_folder(spark, "line-runs"), fanout)
@@ -68,8 +68,8 @@ def _identity() -> list[Column]:
 
 
 def _hashed_lines(docs: DataFrame, min_characters: int) -> DataFrame:
-    texts = docs.select(*_identity(), "text")
-    lines = texts.select("owner", "version", F.posexplode(F.split("text", "\n")).alias("no", "line"))
+    texts = docs.select(*_identity(), F.split("text", "\n").alias("lines"))
+    lines = texts.select("owner", "version", F.posexplode("lines").alias("no", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(whitespace)))
     # `lower` is much faster than `translate`, but would also change letters beyond A-Z.
     key = F.when(F.octet_length("line") == F.length("line"), F.lower("line"))

@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -132,9 +132,9 @@ def _cells(distinct: DataFrame, bands: int, max_distance: int) -> DataFrame:
     """Each fingerprint once for every `cell` that it lies in."""
     distances = [f"bit_count(fingerprint ^ {pivot}L)" for pivot in PIVOTS.view(np.int64)]
     gaps = [f"{first} - {second}" for first, second in zip(distances, distances[_TWINS:])]
-    keys = {f"band_{n}": F.expr(f"xxhash64({n}, {', '.join(gaps[n::bands])})") for n in range(bands)}
-    cells = [F.xxhash64(*chosen) for chosen in combinations(keys, bands - max_distance)]
-    return distinct.withColumns(keys).select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
+    keys = {f"band{n}": F.expr(f"xxhash64({n}, {', '.join(gaps[n::bands])})") for n in range(bands)}
+    cells = F.array(*(F.xxhash64(*chosen) for chosen in combinations(keys, bands - max_distance)))
+    return distinct.withColumns(keys).select("fingerprint", F.explode(cells).alias("cell"))
 
 
 def _tiles(cells: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _tiles(cells: DataFrame) -> DataFrame:
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     marked = cells.join(broadcast_if_small(sizes.where(F.col("blocks") > 2)), "cell", "left")
     blocks = F.coalesce("blocks", F.lit(2))
-    own: Column = F.pmod(F.xxhash64("fingerprint"), blocks)
+    own = F.pmod(F.xxhash64("fingerprint"), blocks)
     partners = F.array_remove(F.sequence(F.lit(0), blocks - 1), own)
     paired = marked.withColumn("other", F.explode(partners))
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))

@@ -169,8 +169,8 @@ def _choose_landmarks(toxic: list[str], clean: list[str], count: int) -> list[st
     strength = cue_strength(toxic_uses, uses, len(toxic) / (len(toxic) + len(clean)))
     typical = np.argsort(-strength, kind="stable")[: count // 2]
 
-    kernel = SubsequenceKernel(words[typical].tolist())
-    likeness = np.concatenate([rows @ strength[typical] for rows in kernel.blocks(found.vocabulary)])
+    blocks = SubsequenceKernel(words[typical].tolist()).blocks(found.vocabulary)
+    likeness = np.concatenate([rows @ strength[typical] for rows in blocks])
     confusion = likeness * np.sqrt(uses - toxic_uses)
     confusable = np.argsort(-confusion, kind="stable")[: count - len(typical)]
     return words[np.union1d(typical, confusable)].tolist()
