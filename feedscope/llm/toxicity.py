@@ -9,6 +9,8 @@ curve then turns the margins of a document's sentences into a probability.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import cycle
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ from feedscope.workspace import materialize
 MAX_DOCUMENTS, MAX_TOXIC_SENTENCES, MAX_CLEAN_SENTENCES = 12_000, 4_000, 24_000
 MAX_SENTENCE_BYTES = 1_000
 
-LANDMARKS, MISTAKE_COST = 512, 1.0
+LANDMARKS, MISTAKE_COST = 512, 3.0
 CACHED_WORDS = 500_000
 
 _SENTENCES_AT_ONCE, _LONE_WORD_EVERY = 2_000, 32
@@ -74,9 +76,10 @@ def fit_sentence_machine(
 ) -> SentenceMachine:
     """Train on labelled sentences (`text`, `label`) of at most MAX_SENTENCE_BYTES.
 
-    At most `max_toxic` and `max_clean` are chosen, by hash. Each toxic one is also shown with a
-    letter inserted into its words, which teaches the machine how far a disguise may go. Single
-    words of clean ones are shown too, so that a lack of ordinary words isn't taken for toxicity.
+    At most `max_toxic` and `max_clean` are chosen, by hash. The most telling word of each toxic
+    one is also shown in a clean sentence with a letter inserted, which teaches the machine how
+    far a disguise may go. Single clean words are shown too, so that a lack of ordinary words
+    isn't taken for toxicity.
     """
     usable = materialize(sentences.where(F.octet_length("text") <= MAX_SENTENCE_BYTES))
 
@@ -84,21 +87,7 @@ def fit_sentence_machine(
         texts = usable.where(F.col("label") == label).select("text").distinct()
         return [row[0] for row in texts.orderBy(F.xxhash64("text"), "text").take(most)]
 
-    toxic, clean = sample(1, max_toxic), sample(0, max_clean)
-    chosen = _choose_landmarks(toxic, clean, landmarks) if toxic and clean else []
-    if not chosen:
-        return SentenceMachine([], np.zeros(0, np.float32), -1.0)
-    kernel = SubsequenceKernel(chosen)
-    values, vectors = np.linalg.eigh(kernel.matrix(chosen))
-    whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-
-    examples = [*toxic, *_disguised(toxic), *clean, *" ".join(clean).split()[::_LONE_WORD_EVERY]]
-    features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
-    for first in range(0, len(examples), _SENTENCES_AT_ONCE):
-        block = slice(first, first + _SENTENCES_AT_ONCE)
-        features[block, :-1] = _kernel_sums(examples[block], kernel) @ whitening
-    solution = _fit_svm(features, np.where(np.arange(len(examples)) < 2 * len(toxic), 1, -1))
-    return SentenceMachine(chosen, whitening @ solution[:-1], float(solution[-1]))
+    return _train(sample(1, max_toxic), sample(0, max_clean), landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -156,34 +145,52 @@ class _Margins:
         return np.fromiter(map(self._shares.get, words), float, len(words))
 
 
+def _train(toxic: list[str], clean: list[str], landmarks: int) -> SentenceMachine:
+    found = _read([*toxic, *clean])
+    words, is_toxic = np.array(found.vocabulary, object), found.text < len(toxic)
+    if is_toxic.all() or not is_toxic.any():
+        return SentenceMachine([], np.zeros(0, np.float32), -1.0)
+    uses = np.bincount(found.ids)
+    toxic_uses = np.bincount(found.ids, np.repeat(is_toxic, np.diff(found.bounds)))
+    strength = cue_strength(toxic_uses, uses, is_toxic.mean())
+
+    chosen = _choose_landmarks(words, strength, uses - toxic_uses, landmarks)
+    kernel = SubsequenceKernel(chosen)
+    values, vectors = np.linalg.eigh(kernel.matrix(chosen))
+    whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+
+    toxic_words = np.split(found.ids, found.bounds[1:])[: is_toxic.sum()]
+    insults = [words[ids[strength[ids].argmax()]] for ids in toxic_words]
+    positives = [*toxic, *map(" ".join, zip(_disguised(insults), cycle(clean)))]
+    examples = [*positives, *clean, *" ".join(clean).split()[::_LONE_WORD_EVERY]]
+    features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
+    for first in range(0, len(examples), _SENTENCES_AT_ONCE):
+        block = slice(first, first + _SENTENCES_AT_ONCE)
+        features[block, :-1] = _kernel_sums(examples[block], kernel) @ whitening
+    solution = _fit_svm(features, np.where(np.arange(len(examples)) < len(positives), 1, -1))
+    return SentenceMachine(chosen, whitening @ solution[:-1], float(solution[-1]))
+
+
 def _read(sentences: list[str]) -> Sentences:
     return read_sentences([sentence.encode() for sentence in sentences])
 
 
-def _choose_landmarks(toxic: list[str], clean: list[str], count: int) -> list[str]:
+def _choose_landmarks(
+    words: np.ndarray, strength: np.ndarray, clean_uses: np.ndarray, count: int
+) -> list[str]:
     """The words most typical of toxic sentences, and the clean words most easily taken for them."""
-    found = _read([*toxic, *clean])
-    words, is_toxic = np.array(found.vocabulary, object), found.text < len(toxic)
-    uses = np.bincount(found.ids)
-    toxic_uses = np.bincount(found.ids, np.repeat(is_toxic, np.diff(found.bounds)))
-    strength = cue_strength(toxic_uses, uses, len(toxic) / (len(toxic) + len(clean)))
     typical = np.argsort(-strength, kind="stable")[: count // 2]
-
-    blocks = SubsequenceKernel(words[typical].tolist()).blocks(found.vocabulary)
+    blocks = SubsequenceKernel(words[typical].tolist()).blocks(words.tolist())
     likeness = np.concatenate([rows @ strength[typical] for rows in blocks])
-    confusion = likeness * np.sqrt(uses - toxic_uses)
-    confusable = np.argsort(-confusion, kind="stable")[: count - len(typical)]
+    confusable = np.argsort(-likeness * np.sqrt(clean_uses), kind="stable")[: count - len(typical)]
     return words[np.union1d(typical, confusable)].tolist()
 
 
-def _disguised(sentences: list[str]) -> list[str]:
+def _disguised(words: list[str]) -> list[str]:
     random = np.random.default_rng(0)
-
-    def disguise(word: str) -> str:
-        place, letter = random.integers([1, ord("a")], [len(word) + 1, ord("z") + 1])
-        return word[:place] + chr(letter) + word[place:]
-
-    return [" ".join(map(disguise, sentence.split())) for sentence in sentences]
+    places = random.integers(1, [max(len(word), 2) for word in words])
+    letters = random.choice(list(ascii_lowercase), len(words))
+    return [word[:at] + letter + word[at:] for word, at, letter in zip(words, places, letters)]
 
 
 def _kernel_sums(examples: list[str], kernel: SubsequenceKernel) -> np.ndarray:
