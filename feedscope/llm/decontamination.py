@@ -36,21 +36,21 @@ from feedscope.sources.tables import no_rows
 BLOCK_BYTES = 2**20
 
 _EVIDENCE_FIELDS = "lcs_share double, longest_run int, answer_found boolean, cosine double"
-_COSINES_AT_ONCE = 2**19
+_COSINES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a window is a candidate, and when the text around it holds an item.
 
-    A candidate has `min_cosine` with one of the item's passages, and reaches `min_coverage` of
-    that passage's length along its direction. It is a leak if it shares a run of `verbatim_words`
+    A candidate has `min_cosine` with one of the item's passages, and covers `min_coverage` of it
+    both in the latent space and term by term. It is a leak if it shares a run of `verbatim_words`
     with the item. Otherwise it needs `min_weight` of the item's words by IDF, and a common
     subsequence of `min_lcs` of its words, or of `min_lcs_with_answer` if `min_answer` of the
     answer's words by IDF are there too. Items under `min_item_words` are too short to prove a leak.
     """
 
-    min_cosine: float = 0.55
+    min_cosine: float = 0.45
     min_coverage: float = 0.4
     verbatim_words: int = 13
     min_weight: float = 0.5
@@ -121,6 +121,7 @@ class _Index(NamedTuple):
     answers: list[list[int]]
     items: tuple[int, ...]
     starts: tuple[int, ...]
+    passages: np.ndarray
     passage_vectors: np.ndarray
     term_vectors: np.ndarray
     idf: list[float]
@@ -145,7 +146,8 @@ def _search(docs: DataFrame, items: list[Row], rules: LeakRules, schema: StructT
     corpus = Passages(docs, words.vocabulary)
     idf, vectors = fit_latent_space(corpus, queries)
     ids, dtype = [item["item_id"] for item in items], corpus.dtype
-    index = (ids, texts, answers, *zip(*places), project(queries, vectors), vectors, idf.tolist())
+    space = queries, project(queries, vectors), vectors, idf.tolist()
+    index = (ids, texts, answers, *zip(*places), *space)
     shared, arrow_schema = docs.sparkSession.sparkContext.broadcast(index), to_arrow_schema(schema)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +172,7 @@ def _candidates(
     """Each window and benchmark passage that are close in the latent space, with their cosine."""
     lengths = np.linalg.norm(index.passage_vectors, axis=1) + 1e-9
     directions = np.ascontiguousarray(index.passage_vectors.T / lengths)
-    passages = as_passages(terms)
+    passages, weights = as_passages(terms), np.square(index.idf)
     step = max(_COSINES_AT_ONCE // len(lengths), 256)
     for first in range(0, len(passages), step):
         block = slice(first, first + step + 1)
@@ -178,12 +180,23 @@ def _candidates(
         windows[:-1] += windows[1:] * (np.diff(doc_of[block]) == 0)[:, None]
         reach = windows[:step] @ directions
         norms = np.linalg.norm(windows[:step], axis=1) + 1e-9
-        window, passage = divmod(np.flatnonzero(reach >= rules.min_coverage * lengths), len(lengths))
+        covering = np.flatnonzero(reach >= rules.min_coverage * lengths)
+        window, passage = divmod(covering, len(lengths))
         cosines = reach[window, passage] / norms[window]
-        close = cosines >= rules.min_cosine
+        close = np.flatnonzero(cosines >= rules.min_cosine)
+        own = passages.take(first + window[close, None] + [0, 1], axis=0, mode="clip")
+        close = close[_coverage(index.passages[passage[close]], own, weights) >= rules.min_coverage]
         yield from zip(*(part[close].tolist() for part in (first + window, passage, cosines)))
 
 
+def _coverage(wanted: np.ndarray, windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Row by row, the weighted share of the `wanted` terms that are in the window."""
+    present = np.zeros(wanted.shape, bool)
+    for terms in windows.reshape(-1, 2 * PASSAGE_WORDS).T:
+        present |= wanted == terms[:, None]
+    return np.average(present, axis=1, weights=weights[wanted])
+
+
 def _leaks(terms: np.ndarray, bounds: np.ndarray, index: _Index, rules: LeakRules) -> list[tuple]:
     """The confirmed pairs of a document's number and an item's id, each with its evidence."""
     doc_of, best = owners(bounds // PASSAGE_WORDS), {}
@@ -213,7 +226,8 @@ def _evidence(
         return None
     subsequence, run = common_lengths(text, region)
     answered = weight_present(answer) >= rules.min_answer
-    share, needed = subsequence / len(text), rules.min_lcs_with_answer if answered else rules.min_lcs
+    share = subsequence / len(text)
+    needed = rules.min_lcs_with_answer if answered else rules.min_lcs
     is_leak = run >= rules.verbatim_words or (weighty and share >= needed)
     return (share, run, answered) if is_leak else None
 
