@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm.decontamination import drop_contaminated
-from feedscope.llm.language import identify_languages
+from feedscope.llm.language import drop_unidentified
 from feedscope.llm.lines import strip_repeated_lines
 from feedscope.llm.packing import pack_documents
 from feedscope.llm.queries import language_model, read_table, tokenizer_file
 from feedscope.llm.simhash import drop_near_copies
-from feedscope.llm.tables import store, without
+from feedscope.llm.tables import store
 from feedscope.llm.tokens import prefix_token_counts
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in a language of the folder's labelled documents."""
-    found = identify_languages(docs, language_model(spark, sf_dir))
-    return without(docs, found.where(~F.col("accepted")))
+    return drop_unidentified(docs, language_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

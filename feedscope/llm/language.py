@@ -8,7 +8,7 @@ of all words when every change of language costs a penalty.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from feedscope.llm.texts import (
     Strings,
     Words,
     chunks,
+    filter_texts,
     lower_case_words,
     map_texts,
     owners,
@@ -121,13 +122,20 @@ def identify_languages(
     A null text, or one without letters, is "und" with a score of 0, as are all texts if the model
     knows no language. Ties go to the more common language. Repeated rows get a row each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     fields = "lang_pred string, score double, spans array<struct<start:int, end:int, lang:string>>"
+    labelled = map_texts(docs, _labeller(docs, model, switch_penalty), fields)
+    return labelled.withColumn("accepted", F.col("score") >= min_score)
 
-    def label(texts: list[bytes]) -> dict[str, object]:
-        return _label(texts, LanguageModel(*shared.value), switch_penalty)
 
-    return map_texts(docs, label, fields).withColumn("accepted", F.col("score") >= min_score)
+def drop_unidentified(
+    docs: DataFrame,
+    model: LanguageModel,
+    switch_penalty: float = SWITCH_PENALTY,
+    min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """The rows that `identify_languages` accepts, with all their columns."""
+    label = _labeller(docs, model, switch_penalty)
+    return filter_texts(docs, lambda texts: label(texts)["score"] >= min_score)
 
 
 def viterbi(
@@ -168,7 +176,7 @@ def _word_scripts(vocabulary: Strings) -> np.ndarray:
 
 
 def _ngrams(vocabulary: Strings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length: the buckets of the n-grams, with a blank around each word, and their words."""
+    """For each length: the n-grams' buckets and their words. A blank stands around each word."""
     padded = np.insert(vocabulary.codes, vocabulary.bounds, ord(" "))
     blanks = vocabulary.bounds + np.arange(len(vocabulary.bounds))
     words = owners(blanks)
@@ -220,6 +228,11 @@ def _word_scores(vocabulary: Strings, model: LanguageModel) -> tuple[np.ndarray,
     return candidates, np.where(allowed, np.maximum(scores, -_MAX_WORD_EVIDENCE), -np.inf)
 
 
+def _labeller(docs: DataFrame, model: LanguageModel, penalty: float) -> Callable[[list], dict]:
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    return lambda texts: _label(texts, LanguageModel(*shared.value), penalty)
+
+
 def _label(texts: list[bytes], model: LanguageModel, penalty: float) -> dict[str, object]:
     words = lower_case_words(Strings.of_texts(texts), "LM")
     candidates, scores = _word_scores(words.vocabulary, model)
@@ -249,5 +262,6 @@ def _spans(words: Words, path: np.ndarray, names: pa.Array) -> pa.Array:
     firsts, lasts = edges[:-1], edges[1:] - 1
     text_starts = words.origins[np.searchsorted(words.bounds, firsts, side="right") - 1]
     columns = [words.starts[firsts] - text_starts, words.ends[lasts] - text_starts]
-    spans = pa.StructArray.from_arrays([*columns, names.take(path[firsts])], ["start", "end", "lang"])
+    languages = names.take(path[firsts])
+    spans = pa.StructArray.from_arrays([*columns, languages], ["start", "end", "lang"])
     return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), spans)

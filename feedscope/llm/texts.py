@@ -53,6 +53,18 @@ def map_texts(
     return source.mapInArrow(run, StructType([*source.schema.fields[:-1], *added.fields]))
 
 
+def filter_texts(docs: DataFrame, accept: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, whose text `accept` marks. Nothing is shuffled."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        kept = np.zeros(len(texts), bool)
+        for chunk in chunks([pa.record_batch({"text": texts, "place": np.arange(len(texts))})]):
+            kept[chunk["place"].to_numpy()] = accept(chunk["text"].to_pylist())
+        return pa.array(kept)
+
+    return docs.where(F.arrow_udf(run, "boolean")(text_bytes()))
+
+
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several runs laid end to end begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -86,9 +98,13 @@ class Strings(NamedTuple):
         """UTF-8 texts, each followed by a line break so that no word runs into the next text."""
         return cls.of([text.decode(errors="replace") + "\n" for text in texts])
 
+    def joined(self) -> str:
+        """All the strings as one."""
+        return str(self.codes.data, "utf-32-le")
+
     def to_list(self) -> list[str]:
         """The strings as Python's own."""
-        joined = self.codes.tobytes().decode("utf-32-le")
+        joined = self.joined()
         return [joined[start:end] for start, end in pairwise(self.bounds.tolist())]
 
     def to_arrow(self) -> pa.Array:
