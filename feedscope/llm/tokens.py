@@ -1,12 +1,8 @@
 """Exact token counts of every prefix of a text, for byte-level BPE tokenizers.
 
 Cutting a text can change its last tokens, so the count of a prefix can't be read off the
-encoding of the whole. But an encoding without its last token is the encoding of the rest, and a
-list of tokens is an encoding exactly if each two neighbours encode as themselves. Hence
-
-    count[i] = count[i - len(t)] + 1
-
-for the one token t that ends at byte i and may follow the last token of the prefix before it.
+encoding of the whole. `token_recurrence` works out all of them instead, and questions about
+truncation and budgets are then answered from the table, without the text or the tokenizer.
 The table is stored as `prefix_steps`: one signed byte per character, the change in the count.
 """
 
@@ -14,27 +10,21 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Callable
-from functools import cached_property
-from itertools import filterfalse, pairwise, permutations
+from itertools import pairwise, permutations
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedscope.llm.texts import Strings, map_texts, offsets, unpack
+from feedscope.llm.texts import Strings, map_texts, unpack
+from feedscope.llm.token_recurrence import Recurrence
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-# How much a task remembers of the pieces that it has worked out.
-CACHED_BYTES = 80 * 2**20
-_BYTES_PER_ENTRY, _LONGEST_SHARED = 150, 32
-
 # Byte-level tokenizers split a text into runs of one kind, and these endings after an apostrophe.
 _LETTER, _NUMBER, _OTHER, _SPACE, _END = range(5)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -52,10 +42,17 @@ def prefix_token_counts(
     in a text counts as that one token. Null and empty texts have no tokens and an empty table.
     Repeated rows and null ids are counted like any others.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
+    shared = docs.sparkSession.sparkContext.broadcast({"file": _read_definition(tokenizer_file)})
+
+    def measure(texts: list[bytes]) -> dict[str, list]:
+        # A worker keeps its copy of a broadcast, so what it has learned serves its next tasks too.
+        if "tables" not in shared.value:
+            shared.value["tables"] = _PrefixTables(shared.value["file"], budget)
+        return shared.value["tables"](texts)
+
     fields = "n_bytes long, n_tokens long, prefix_steps binary"
     fields += "" if budget is None else ", chars_in_budget long"
-    return map_texts(docs, _PrefixTables(definition, budget), fields)
+    return map_texts(docs, measure, fields)
 
 
 def tokens_in_prefix(prefix_steps: Column | str, characters: Column) -> Column:
@@ -113,92 +110,16 @@ def _read_definition(tokenizer_file: str) -> str:
     return definition
 
 
-class _PieceSteps:
-    """The recurrence, run on the pieces that the tokenizer encodes on their own."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._forget()
-
-    def of(self, pieces: Strings) -> np.ndarray:
-        """The step of every character of the pieces."""
-        if self._cached_bytes > CACHED_BYTES:
-            self._forget()
-        listed = pieces.to_list()
-        self._work_out(sorted(filterfalse(self._known.__contains__, listed)))
-        by_byte = np.frombuffer(b"".join(map(self._known.get, listed)), np.int8)
-        widths = np.searchsorted([0, 0x80, 0x800, 0x10000], pieces.codes, side="right")
-        return np.add.reduceat(by_byte, offsets(widths)[:-1], dtype=np.int8)
-
-    def _forget(self) -> None:
-        self._known, self._cached_bytes = {}, 0
-        self._endings = _tokens_by_ending(self._tokenizer)
-
-    def _work_out(self, ordered: list[str]) -> None:
-        """Each piece starts from the table of the prefix that it shares with the one before."""
-        endings, tokenize = self._endings, self._tokenizer.model.tokenize
-        shared, last, counts, steps = b"", [""], [0], array("b")
-        for piece in ordered:
-            data = piece.encode()
-            while not data.startswith(shared):
-                shared = shared[:-1]
-            kept = len(shared)
-            del last[kept + 1 :], counts[kept + 1 :], steps[kept:]
-            for start in range(kept, len(data)):
-                longer = endings
-                while True:
-                    token, may_follow, longer = longer[data[start]]
-                    if token:
-                        before = last[start]
-                        if before not in may_follow:
-                            encoded = [part.value for part in tokenize(before + token)]
-                            may_follow[before] = encoded in ([before, token], [token])
-                        if may_follow[before]:
-                            break
-                    start -= 1
-                last.append(token)
-                steps.append(counts[start] + 1 - counts[-1])
-                counts.append(counts[start] + 1)
-            self._known[piece], shared = steps.tobytes(), data[:_LONGEST_SHARED]
-        self._cached_bytes += sum(map(len, ordered)) + _BYTES_PER_ENTRY * len(ordered)
-
-
-def _tokens_by_ending(tokenizer: Tokenizer) -> dict:
-    """The tokens as a tree read from their last byte.
-
-    A byte leads to its token, if any, what that is known to be able to follow, and a subtree.
-    """
-    # In a vocabulary, visible Latin-1 bytes stand for themselves and the rest follow from U+0100.
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    byte_of = {chr(byte): byte for byte in visible}
-    byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
-    root: dict = {}
-    for token in tokenizer.get_vocab(with_added_tokens=False):
-        node = [None, None, root]
-        for symbol in reversed(token):
-            node = node[2].setdefault(byte_of.get(symbol), [None, None, {}])
-        node[:2] = token, {}
-    return root
-
-
 class _PrefixTables:
     """Splits texts as the tokenizer does, and strings their pieces' tables together."""
 
-    def __init__(self, definition: Broadcast, budget: int | None) -> None:
-        self._definition, self._budget = definition, budget
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition.value)
-
-    @cached_property
-    def _piece_steps(self) -> _PieceSteps:
-        return _PieceSteps(self._tokenizer)
+    def __init__(self, definition: str, budget: int | None) -> None:
+        self._tokenizer, self._budget = Tokenizer.from_str(definition), budget
+        self._recurrence = Recurrence(self._tokenizer)
 
     def __call__(self, raw: list[bytes]) -> dict[str, list]:
         texts = Strings.of_texts(raw)
-        joined = texts.codes.tobytes().decode("utf-32-le")
+        joined = texts.joined()
         specials = self._special_spans(joined)
         # Until its last character, a special token's string is ordinary text.
         kinds = texts.map_characters(self._kind, np.uint8)
@@ -221,7 +142,7 @@ class _PrefixTables:
         begins, last_blanks, long_contractions = _split(joined, codes, kinds)
         bounds = np.flatnonzero(begins)
         pieces, ids = Strings(codes, bounds).distinct()
-        tables = Strings(self._piece_steps.of(pieces), pieces.bounds).to_arrow()
+        tables = Strings(self._recurrence.steps(pieces), pieces.bounds).to_arrow()
         steps = unpack(tables.take(ids), np.int8)[0].copy()
 
         def correct(places: np.ndarray, right: np.ndarray | int) -> None:
@@ -232,7 +153,7 @@ class _PrefixTables:
         # in one piece while no word follows it, and half a contraction is two pieces.
         run_starts = bounds[np.searchsorted(bounds, last_blanks) - 1]
         runs = Strings.of([joined[start : end + 1] for start, end in zip(run_starts, last_blanks)])
-        correct(last_blanks, self._piece_steps.of(runs)[runs.bounds[1:] - 1])
+        correct(last_blanks, self._recurrence.steps(runs)[runs.bounds[1:] - 1])
         correct(long_contractions + 1, 1)
         return steps
 
