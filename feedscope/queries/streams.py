@@ -12,26 +12,26 @@ from feedscope.streaming.first_seen import start_first_seen
 from feedscope.workspace import new_folder
 
 # Stored files all arrive in the first batch, before any slot has closed. No row can be late,
-# so there is nothing to wait for, and only the newest slot stays open.
-NO_WAIT = "0 seconds"
+# so there is nothing to wait for or to guard against, and only the newest slot stays open.
+ALL_AT_ONCE = {"lateness": "0 seconds", "max_lead": None}
 
 
 def stream_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten monitored metrics, one stored row per closed slot."""
-    logs = dataset.streams(spark, data_dir)
-    return slots.start_slot_metrics(logs, new_folder(spark, "stream"), NO_WAIT).result()
+    logs, folder = dataset.streams(spark, data_dir), new_folder(spark, "stream")
+    return slots.start_slot_metrics(logs, folder, **ALL_AT_ONCE).complete_result()
 
 
 def stream_slot_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users per closed slot, from state of a fixed size."""
-    logs = dataset.streams(spark, data_dir)
-    return slots.start_slot_users(logs, new_folder(spark, "stream"), NO_WAIT).result()
+    logs, folder = dataset.streams(spark, data_dir), new_folder(spark, "stream")
+    return slots.start_slot_users(logs, folder, **ALL_AT_ONCE).complete_result()
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaches found by checking each slot as it closes."""
-    logs = dataset.streams(spark, data_dir)
-    return slots.start_alerts(logs, new_folder(spark, "stream"), NO_WAIT).result().drop("message")
+    logs, folder = dataset.streams(spark, data_dir), new_folder(spark, "stream")
+    return slots.start_alerts(logs, folder, **ALL_AT_ONCE).complete_result().drop("message")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

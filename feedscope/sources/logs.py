@@ -19,7 +19,7 @@ from feedscope.sources.schemas import (
     MESSAGE_SCHEMA,
     conform,
 )
-from feedscope.sources.tables import catalog_name, read_location
+from feedscope.sources.tables import catalog_name, is_file, read_location
 
 # How the raw message log spells receiver_id.
 RAW_RECEIVER = "reciever_id"
@@ -108,14 +108,8 @@ def _stream(spark: SparkSession, location: str, declared: StructType, options: d
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return reader.schema(declared).parquet(location)
-    if _is_file(spark, location):
+    if is_file(spark, location):
         # The file source takes folders and patterns only.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
     return reader.schema(arrived.schema).parquet(location)
-
-
-def _is_file(spark: SparkSession, location: str) -> bool:
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()).isFile(path)

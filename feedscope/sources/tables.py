@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import and_
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 
 from feedscope.session import temporary_settings
 from feedscope.sources.schemas import SchemaError
+from feedscope.workspace import materialize
 
 CATALOG_PREFIX = "table:"
 
@@ -82,7 +82,7 @@ class Table:
         return stored.select(*self.schema.names)
 
     def read_partitions(self, values: Iterable[date | int]) -> DataFrame:
-        """The rows under these stored values of the first partition column.
+        """The rows under these values of the first partition column.
 
         Only their folders are listed, so the cost doesn't grow with the table.
         """
@@ -90,8 +90,16 @@ class Table:
         if catalog_name(self.location):
             return self.read().where(F.col(column).isin(list(values)))
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        folders = (f"{self.location}/{column}={value}" for value in values)
-        return reader.parquet(*folders).select(*self.schema.names)
+        if stored := self.stored_among(values):
+            return reader.parquet(*map(self._folder, stored)).select(*self.schema.names)
+        return no_rows(self.spark, self.schema)
+
+    def stored_among(self, values: Iterable[date | int]) -> set[date | int]:
+        """Those of the given values of the first partition column that the table has."""
+        if catalog_name(self.location):
+            found = self.read_partitions(values).select(self.partition_by[0]).distinct()
+            return {value for (value,) in found.collect()}
+        return {value for value in values if exists(self.spark, self._folder(value))}
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for, and leave all others as they are.
@@ -117,6 +125,9 @@ class Table:
         else:
             writer.parquet(self.location)
 
+    def _folder(self, value: date | int) -> str:
+        return f"{self.location}/{self.partition_by[0]}={value}"
+
     def _check_partitioning(self, name: str) -> None:
         """Refuse an existing table in which replacing a partition would take other rows along."""
         found = tuple(c.name for c in self.spark.catalog.listColumns(name) if c.isPartition)
@@ -133,14 +144,35 @@ class Table:
         return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
 
 
-def save_partition(rows: DataFrame, folder: str, **key: object) -> DataFrame:
-    """Store one run's result under its `key`, such as `run_date=...`, and read it back.
+def save_result(rows: DataFrame, path: str) -> DataFrame:
+    """Store a job's result in place of its last one, even if it is empty, and read it back.
 
-    An earlier result with the same key is replaced; results of other runs are left alone.
+    The last one is given up only once the new one has been computed.
     """
-    keyed = rows.withColumns({name: F.lit(value) for name, value in key.items()})
-    writer = keyed.write.partitionBy(*key).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite")
-    stored = rows.sparkSession.read.schema(keyed.schema).parquet(folder)
-    this_run = reduce(and_, (F.col(name) == value for name, value in key.items()))
-    return stored.where(this_run).select(*rows.columns)
+    spark = rows.sparkSession
+    (materialize(rows) if exists(spark, path) else rows).write.parquet(path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def save_partition(rows: DataFrame, folder: str, **key: object) -> DataFrame:
+    """`save_result` under a run's `key`, such as `run_date=...`, leaving other runs alone."""
+    parts = (f"{name}={quote(str(value), safe='')}" for name, value in key.items())
+    return save_result(rows, "/".join([folder, *parts]))
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path, in any store that Spark reads."""
+    store, path = _resolve(spark, location)
+    return store.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path names a single file."""
+    store, path = _resolve(spark, location)
+    return store.isFile(path)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -11,8 +11,10 @@ from feedscope.operators.kpis import feed_counts, feed_tallies, kpis_from_tallie
 from feedscope.operators.reshape import all_activity
 from feedscope.operators.summary import DIMENSIONS, USER_DAY, message_counters, sum_by_dimension
 from feedscope.sources.logs import Logs
-from feedscope.streaming.journal import JournaledTable
 from feedscope.streaming.runner import StreamJob, empty_batch, for_each_batch
+from feedscope.streaming.snapshots import RunningTable
+
+_ENTRY = ("product", "user_id", "receiver_id", *DIMENSIONS)
 
 
 def start_daily_summary(logs: Logs, folder: str, every: str | None = None) -> StreamJob:
@@ -22,7 +24,7 @@ def start_daily_summary(logs: Logs, folder: str, every: str | None = None) -> St
         logs.messages.select("time", "user_id", "receiver_id"),
     )
     sample = _summary_entries(empty_batch(events))
-    summary = JournaledTable(f"{folder}/summary", "event_date", sample, _summary)
+    summary = RunningTable(f"{folder}/summary", "event_date", sample, _fold_entries, _summary)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         summary.record(_summary_entries(batch), batch_id)
@@ -33,8 +35,8 @@ def start_daily_summary(logs: Logs, folder: str, every: str | None = None) -> St
 def start_feed_kpis(feed: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep the table `feed_kpis`, the feed's daily figures, current."""
     events = feed.select("time", "user_id", "post_id", "action")
-    sample = feed_tallies(empty_batch(events))
-    kpis = JournaledTable(f"{folder}/feed_kpis", "date", sample, _feed_kpis)
+    sample, fold = feed_tallies(empty_batch(events)), feed_counts().merge
+    kpis = RunningTable(f"{folder}/feed_kpis", "date", sample, fold, kpis_from_tallies)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         kpis.record(feed_tallies(batch), batch_id)
@@ -44,17 +46,15 @@ def start_feed_kpis(feed: DataFrame, folder: str, every: str | None = None) -> S
 
 def _summary_entries(events: DataFrame) -> DataFrame:
     """Counters that can be added up: per feed user and attributes, and per sender and recipient."""
-    day = event_date().alias("event_date")
-    groups = events.groupBy(day, "product", "user_id", "receiver_id", *DIMENSIONS)
+    groups = events.groupBy(event_date().alias("event_date"), *_ENTRY)
     return groups.agg(*counts({**REACTIONS, "messages": ("product", MESSAGES)}))
 
 
-def _summary(entries: DataFrame) -> DataFrame:
-    feed, messages = (entries.where(F.col("product") == name) for name in (FEED, MESSAGES))
-    user_feed = feed.groupBy(*USER_DAY, *DIMENSIONS).agg(*totals(*REACTIONS))
-    pairs = messages.groupBy(*USER_DAY, "receiver_id").agg(*totals("messages"))
-    return sum_by_dimension(user_feed, message_counters(pairs))
+def _fold_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("event_date", *_ENTRY).agg(*totals(*REACTIONS, "messages"))
 
 
-def _feed_kpis(entries: DataFrame) -> DataFrame:
-    return kpis_from_tallies(feed_counts().merge(entries))
+def _summary(entries: DataFrame) -> DataFrame:
+    feed, pairs = (entries.where(F.col("product") == name) for name in (FEED, MESSAGES))
+    user_feed = feed.select(*USER_DAY, *DIMENSIONS, *REACTIONS)
+    return sum_by_dimension(user_feed, message_counters(pairs))

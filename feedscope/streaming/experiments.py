@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedscope.operators.experiments import EXPERIMENT, every_experiment, user_ctr
+from feedscope.operators.experiments import ARM, EXPERIMENT, ROLES, ctr_by, enrol, every_experiment
 from feedscope.operators.significance import ALPHA, welch_ttest
-from feedscope.sources.tables import Table
 from feedscope.streaming.runner import StreamJob, empty_batch, for_each_batch
+from feedscope.streaming.snapshots import RunningTable
+
+_UNIT = (*ARM, *ROLES, "user_id")
 
 
 def start_experiment_monitor(
@@ -19,21 +21,27 @@ def start_experiment_monitor(
 ) -> StreamJob:
     """Keep the table `results`, each experiment's t-test on click-through rate, current.
 
-    Spark's state holds every unit's running likes and views, spread over the executors by user.
-    After each batch the units are reduced to moments there, and the stored rows are replaced.
-    `experiments` is read once; one that is added later counts events from the next start on.
+    Units' running likes and views are stored by experiment, and a batch tests again only the
+    experiments that it has rows for. `experiments` is read once; one that is added later counts
+    events from the next start on.
     """
-    units = user_ctr(feed, experiments)
 
-    def tests(current: DataFrame) -> DataFrame:
-        return welch_ttest(every_experiment(current, experiments), EXPERIMENT, "ctr", alpha)
+    def tests(units: DataFrame) -> DataFrame:
+        return welch_ttest(units, EXPERIMENT, "ctr", alpha)
+
+    enrolled = enrol(feed, experiments).select(*_UNIT, "likes", "views")
+    sample = _units(empty_batch(enrolled))
+    results = RunningTable(f"{folder}/results", *EXPERIMENT, sample, _units, tests)
 
     # Experiments are listed from the start, before any event has arrived.
-    untested = tests(empty_batch(units))
-    results = Table.like(untested, f"{folder}/results", *EXPERIMENT).create()
-    results.replace(untested.join(results.read(), list(EXPERIMENT), "left_anti"))
+    unlisted = experiments.join(results.table.read(), list(EXPERIMENT), "left_anti")
+    results.table.replace(tests(every_experiment(sample, unlisted)))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        results.record(_units(batch), batch_id)
+
+    return StreamJob(for_each_batch(enrolled, record, folder, every), results.table.read)
 
-    def refresh(all_units: DataFrame, batch_id: int) -> None:
-        results.replace(tests(all_units))
 
-    return StreamJob(for_each_batch(units, refresh, folder, every, mode="complete"), results.read)
+def _units(rows: DataFrame) -> DataFrame:
+    return ctr_by(rows, _UNIT)

@@ -2,70 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
 from feedscope.functions.events import FEED, MESSAGES
-from feedscope.operators.reshape import all_activity, stack
+from feedscope.operators.reshape import all_activity
 from feedscope.sources.logs import Logs
-from feedscope.streaming.journal import JournaledTable
-from feedscope.streaming.runner import StreamJob, cached, empty_batch, for_each_batch
+from feedscope.sources.tables import Table
+from feedscope.streaming.runner import StreamJob, empty_batch, for_each_batch, with_batch_id
 
 _PAIR = ("user_id", "source")
 
 
 def start_first_seen(logs: Logs, folder: str, every: str | None = None) -> StreamJob:
-    """Keep the table `first_seen`, with one row per user and source, current.
+    """Keep the table `first_seen`, by user and source, current.
 
-    A pair stays filed under the day that it was first recorded with, also when an earlier row
-    corrects it. Only the partitions of new and corrected pairs are written.
+    Spark's state holds each pair's first sighting. A batch reads nothing back, and stores only
+    the pairs that it adds or corrects, under its `batch_id`. `latest_sightings` reads the table.
     """
-    events = all_activity(*logs).select(*_PAIR, "time", "product")
-    sample = empty_batch(events).withColumn("filed_under", event_date())
-    pairs = JournaledTable(f"{folder}/first_seen", "filed_under", sample, _first_seen, bulky=True)
-    pairs.journal.create()
+    changes = _changed_sightings(all_activity(*logs))
+    sample = with_batch_id(empty_batch(changes), 0)
+    table = Table.like(sample, f"{folder}/first_seen", "batch_id", bulky=True).create()
 
-    def record_changes(batch: DataFrame, batch_id: int) -> None:
-        stored = pairs.journal.read().where(F.col("batch_id") < batch_id)
-        with cached(_earliest(batch)) as seen:
-            known = stored.join(seen, "user_id", "left_semi")
-            pairs.record(_changes(seen, known), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.replace(with_batch_id(batch, batch_id))
 
-    query = for_each_batch(events, record_changes, folder, every)
-    return StreamJob(query, lambda: pairs.table.read().drop("filed_under"))
+    query = for_each_batch(changes, store, folder, every, mode="update")
+    return StreamJob(query, lambda: latest_sightings(table.read()))
 
 
-def _earliest(rows: DataFrame, *by: str) -> DataFrame:
-    """Each pair's least `time`, with the `product` that has it; the feed wins a tie."""
-    first = F.min("time")
-    in_feed = F.min(F.when(F.col("product") == FEED, F.col("time"))) == first
-    product = F.when(in_feed, FEED).otherwise(MESSAGES)
-    return rows.groupBy(*_PAIR, *by).agg(first.alias("time"), product.alias("product"))
+def latest_sightings(stored: DataFrame) -> DataFrame:
+    """One row per user and source of the stored table: its last correction."""
+    facts = ("first_time", "first_date", "first_product")
+    return stored.groupBy(*_PAIR).agg(*(F.max_by(name, "batch_id").alias(name) for name in facts))
 
 
-def _changes(seen: DataFrame, known: DataFrame) -> DataFrame:
-    """The sightings of new pairs and those earlier than any known, with where to file them."""
-    sighting = F.struct("time", "product")
-    filed_under = F.coalesce("filed_under", event_date("first.time"))
-    return (
-        stack(known, seen)
-        .groupBy(*_PAIR)
-        .agg(
-            F.min(sighting).alias("first"),
-            F.min(F.when(F.col("filed_under").isNotNull(), sighting)).alias("first_known"),
-            F.min("filed_under").alias("filed_under"),
-        )
-        .where(~F.col("first").eqNullSafe(F.col("first_known")))
-        .select(*_PAIR, "first.*", filed_under.alias("filed_under"))
+def _changed_sightings(events: DataFrame) -> DataFrame:
+    """The pairs whose first sighting is in the current batch."""
+    # Time and product as one number, in which the feed wins a tie.
+    sighting = F.unix_micros("time") * 2 + (F.col("product") == MESSAGES).cast("int")
+    firsts = events.select(*_PAIR, sighting.alias("sighting"), _batch_stamp().alias("stamp"))
+    firsts = firsts.groupBy(*_PAIR).agg(
+        F.min("sighting").alias("sighting"), F.min_by("stamp", "sighting").alias("stamp")
     )
-
-
-def _first_seen(entries: DataFrame) -> DataFrame:
-    return _earliest(entries, "filed_under").select(
+    time = F.timestamp_micros(F.shiftright("sighting", 1))
+    return firsts.where(F.col("stamp") == _batch_stamp()).select(
         *_PAIR,
-        F.col("time").alias("first_time"),
-        event_date().alias("first_date"),
-        F.col("product").alias("first_product"),
-        "filed_under",
+        time.alias("first_time"),
+        event_date(time).alias("first_date"),
+        F.when(F.col("sighting") % 2 == 0, FEED).otherwise(MESSAGES).alias("first_product"),
     )
+
+
+def _batch_stamp() -> Column:
+    """In a stream this is one value per batch, and the same again if the batch is repeated."""
+    return F.current_timestamp()

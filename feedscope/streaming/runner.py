@@ -11,9 +11,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from feedscope.session import temporary_settings
 from feedscope.sources.tables import no_rows
@@ -46,13 +46,6 @@ class StreamJob:
         return self.read()
 
 
-def append_to_files(stream: DataFrame, table: str, folder: str, every: str | None) -> StreamJob:
-    """Write each row of a stream to the Parquet table `folder`/`table` exactly once."""
-    spark, path = stream.sparkSession, f"{folder}/{table}"
-    query = _start(spark, stream.writeStream.format("parquet").option("path", path), folder, every)
-    return StreamJob(query, lambda: spark.read.schema(stream.schema).parquet(path))
-
-
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -61,8 +54,12 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` with each batch and its number; after a failure, again with the same batch."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return _start(stream.sparkSession, writer, folder, every)
+    spark = stream.sparkSession
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    unset = {key: value for key, value in _STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
+    with temporary_settings(spark, unset):
+        return writer.start(checkpointLocation=f"{folder}/progress")
 
 
 def empty_batch(stream: DataFrame) -> DataFrame:
@@ -82,13 +79,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-    unset = {key: value for key, value in _STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with temporary_settings(spark, unset):
-        return writer.start()

@@ -1,16 +1,13 @@
-"""The 15-minute metrics and their alerts as streams.
-
-A slot closes once an event has arrived that is `lateness` past its end. It is then written once,
-its state is freed, and rows that still arrive for it are dropped. The rows within one batch may
-be in any order.
-"""
+"""The 15-minute metrics and their alerts as streams. `closing` says when a slot is final."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.clock import DAY_SECONDS, SLOT_SECONDS
+from feedscope.functions.clock import slot_start
 from feedscope.functions.events import FEED, MESSAGES, REACTIONS, conditions, totals
 from feedscope.operators.bands import Band, breaches, verdicts, with_message
 from feedscope.operators.reshape import all_activity, one_row_each, stack
@@ -18,109 +15,53 @@ from feedscope.operators.sketches import estimate, sketch_of
 from feedscope.operators.slots import MESSAGE_SPLITS, label_slots, metric_series
 from feedscope.sources.logs import Logs
 from feedscope.sources.tables import Table
-from feedscope.streaming.runner import (
-    StreamJob,
-    append_to_files,
-    cached,
-    empty_batch,
-    for_each_batch,
-    with_batch_id,
-)
-
-LATENESS = "10 minutes"
-
-_SLOT = f"{SLOT_SECONDS} seconds"
+from feedscope.streaming.closing import LATENESS, MAX_LEAD, OpenSlots, SlotJob
+from feedscope.streaming.runner import cached, with_batch_id
+
 _RECEIVED = "received"
-# Spark's watermark starts at 1970 and would drop earlier rows as late. The streams' clock is
-# therefore 2,000 calendar years ahead, and progress reports show 4022 for 2022.
-_CLOCK_LEAD_SECONDS = 730_485 * DAY_SECONDS
+_ADDITIVE = (*REACTIONS, "messages", *MESSAGE_SPLITS)
+_SKETCHES = ("readers", "senders", "recipients")
 
 
-def closed_slot_metrics(logs: Logs, lateness: str = LATENESS) -> DataFrame:
-    """A stream of the ten exact metrics, for each closed slot with rows in both logs.
+def start_slot_metrics(
+    logs: Logs,
+    folder: str,
+    lateness: str = LATENESS,
+    max_lead: str | None = MAX_LEAD,
+    every: str | None = None,
+) -> SlotJob:
+    """Add the ten exact metrics of each closed slot with rows in both logs to the table `slots`.
 
-    State is one small row per open slot and person, spread over all tasks, rather than one set
-    of everybody per slot. A second aggregation counts those rows when the slot closes.
+    An open slot is kept as one small row per person, spread over all tasks.
     """
-    role = F.col("role")
-    people = one_row_each(
-        [
-            {"person": F.col("user_id"), "role": F.col("product")},
-            {"person": F.col("receiver_id"), "role": _RECEIVED},
-        ]
-    )
-    sent = role == MESSAGES
-    counters = {
-        **conditions(REACTIONS),
-        "messages": sent,
-        **{name: sent & met for name, met in conditions(MESSAGE_SPLITS).items()},
-    }
-    per_person = (
-        _watermarked(logs, lateness)
-        .select("*", people)
-        .where(F.col("person").isNotNull())
-        .groupBy(F.window("time", _SLOT), "person")
-        .agg(
-            F.bool_or(role == FEED).alias("used_feed"),
-            F.bool_or(role == _RECEIVED).alias("received"),
-            *(F.count_if(met).alias(name) for name, met in counters.items()),
-        )
-    )
-    slots = per_person.groupBy(F.window("window", _SLOT)).agg(
-        F.count_if("used_feed").alias("users_feed"),
-        F.count_if(F.col("messages") > 0).alias("users_messages"),
-        F.count_if("received").alias("receivers"),
-        *totals(*counters),
-    )
-    in_both = slots.where((F.col("users_feed") > 0) & (F.col("messages") > 0))
-    return label_slots(in_both.withColumn("ts", _window_start()))
-
-
-def closed_slot_users(logs: Logs, lateness: str = LATENESS) -> DataFrame:
-    """A stream of estimated users per closed slot; its state is three sketches per open slot."""
-    people = {
-        "readers": F.when(F.col("product") == FEED, F.col("user_id")),
-        "senders": F.when(F.col("product") == MESSAGES, F.col("user_id")),
-        "recipients": F.col("receiver_id"),
-    }
-    sketches = (
-        _watermarked(logs, lateness)
-        .withColumns(people)
-        .groupBy(F.window("time", _SLOT))
-        .agg(F.count("*").alias("event_count"), *(sketch_of(name).alias(name) for name in people))
-    )
-    return sketches.select(
-        _window_start().alias("ts"),
-        "event_count",
-        estimate(F.col("readers")).alias("users_feed"),
-        estimate(F.col("senders")).alias("users_messages"),
-        estimate(F.hll_union("readers", "senders")).alias("users"),
-        estimate(F.col("recipients")).alias("receivers"),
-    )
-
-
-def start_slot_metrics(
-    logs: Logs, folder: str, lateness: str = LATENESS, every: str | None = None
-) -> StreamJob:
-    """Append each closed slot's metrics to the table `slots`."""
-    return append_to_files(closed_slot_metrics(logs, lateness), "slots", folder, every)
+    slots = OpenSlots(_events(logs), _person_entries, _per_person, folder, lateness, max_lead)
+    return _store_closed(slots, _exact_metrics, f"{folder}/slots", every)
 
 
 def start_slot_users(
-    logs: Logs, folder: str, lateness: str = LATENESS, every: str | None = None
-) -> StreamJob:
-    """Append each closed slot's estimated users to the table `slot_users`."""
-    return append_to_files(closed_slot_users(logs, lateness), "slot_users", folder, every)
+    logs: Logs,
+    folder: str,
+    lateness: str = LATENESS,
+    max_lead: str | None = MAX_LEAD,
+    every: str | None = None,
+) -> SlotJob:
+    """Add each closed slot's estimated users to the table `slot_users`.
+
+    An open slot is kept as three sketches of a fixed size.
+    """
+    slots = OpenSlots(_events(logs), _sketch_entries, _per_slot, folder, lateness, max_lead)
+    return _store_closed(slots, _estimated_users, f"{folder}/slot_users", every)
 
 
 def start_alerts(
     logs: Logs,
     folder: str,
     lateness: str = LATENESS,
+    max_lead: str | None = MAX_LEAD,
     band: Band = Band(),
     drops_only: bool = False,
     every: str | None = None,
-) -> StreamJob:
+) -> SlotJob:
     """Check each slot as it closes; keep it in `slots`, and its breaches in `alerts`.
 
     Both tables are filed by batch, so a batch that runs again replaces its own rows. The few
@@ -132,15 +73,15 @@ def start_alerts(
         found = with_message(breaches(verdicts(metric_series(slots), band), drops_only))
         return found.join(slots.select("ts", "batch_id"), "ts").select(*found.columns, "batch_id")
 
-    closed = closed_slot_metrics(logs, lateness)
-    sample = with_batch_id(empty_batch(closed), 0)
+    open_slots = OpenSlots(_events(logs), _person_entries, _per_person, folder, lateness, max_lead)
+    sample = with_batch_id(_exact_metrics(open_slots.sample), 0)
     history = Table.like(sample, f"{folder}/slots", "batch_id")
     alerts = Table.like(alerts_in(sample), f"{folder}/alerts", "batch_id").create()
     recent = Table.like(sample.withColumn("turn", F.lit(0)), f"{folder}/recent", "turn").create()
 
-    def check(batch: DataFrame, batch_id: int) -> None:
+    def check(closed: DataFrame, batch_id: int) -> None:
         turn = F.lit(batch_id % 2)
-        with cached(with_batch_id(batch, batch_id)) as new:
+        with cached(with_batch_id(_exact_metrics(closed), batch_id)) as new:
             slots = stack(recent.read().where(F.col("turn") != turn).drop("turn"), new)
             # Most batches close no slot.
             if new.count():
@@ -148,16 +89,80 @@ def start_alerts(
                 alerts.replace(alerts_in(slots).where(F.col("batch_id") == batch_id))
             recent.replace(slots.orderBy(F.desc("ts")).limit(band.memory).withColumn("turn", turn))
 
-    query = for_each_batch(closed, check, folder, every)
-    return StreamJob(query, lambda: alerts.read().drop("batch_id"))
+    return open_slots.start(check, lambda: alerts.read().drop("batch_id"), every)
+
+
+def _store_closed(
+    slots: OpenSlots, finish: Callable[[DataFrame], DataFrame], location: str, every: str | None
+) -> SlotJob:
+    """File closed slots by batch, so that a batch that runs again replaces its own rows."""
+    table = Table.like(with_batch_id(finish(slots.sample), 0), location, "batch_id").create()
+
+    def store(closed: DataFrame, batch_id: int) -> None:
+        table.replace(with_batch_id(finish(closed), batch_id))
+
+    return slots.start(store, lambda: table.read().drop("batch_id"), every)
+
+
+def _events(logs: Logs) -> DataFrame:
+    return all_activity(
+        logs.feed.select("time", "user_id", "action"),
+        logs.messages.select("time", "user_id", "receiver_id", "os", "source"),
+    )
+
+
+def _person_entries(events: DataFrame) -> DataFrame:
+    """Each event as counters of 0 or 1, for its actor and for its recipient."""
+    role = F.col("role")
+    people = one_row_each(
+        [
+            {"person": F.col("user_id"), "role": F.col("product")},
+            {"person": F.col("receiver_id"), "role": _RECEIVED},
+        ]
+    )
+    sent = role == MESSAGES
+    counted = {
+        "feed_rows": role == FEED,
+        _RECEIVED: role == _RECEIVED,
+        **conditions(REACTIONS),
+        "messages": sent,
+        **{name: sent & met for name, met in conditions(MESSAGE_SPLITS).items()},
+    }
+    counters = (F.when(met, 1).otherwise(0).alias(name) for name, met in counted.items())
+    involved = events.select("*", people).where(F.col("person").isNotNull())
+    return involved.select(slot_start().alias("ts"), "person", *counters)
+
+
+def _per_person(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("ts", "person").agg(*totals("feed_rows", _RECEIVED, *_ADDITIVE))
+
+
+def _exact_metrics(people: DataFrame) -> DataFrame:
+    distinct = {"users_feed": "feed_rows", "users_messages": "messages", "receivers": _RECEIVED}
+    users = (F.count_if(F.col(counter) > 0).alias(name) for name, counter in distinct.items())
+    slots = people.groupBy("ts").agg(*users, *totals(*_ADDITIVE))
+    return label_slots(slots.where((F.col("users_feed") > 0) & (F.col("messages") > 0)))
 
 
-def _watermarked(logs: Logs, lateness: str) -> DataFrame:
-    """Both logs under one watermark, so that a silent log doesn't hold slots open."""
-    ahead = F.timestamp_seconds(F.unix_seconds("time") + _CLOCK_LEAD_SECONDS)
-    return all_activity(*logs).withColumn("time", ahead).withWatermark("time", lateness)
+def _sketch_entries(events: DataFrame) -> DataFrame:
+    actors = (F.when(F.col("product") == product, F.col("user_id")) for product in (FEED, MESSAGES))
+    people = events.withColumns(dict(zip(_SKETCHES, (*actors, F.col("receiver_id")))))
+    sketches = (sketch_of(name).alias(name) for name in _SKETCHES)
+    by_slot = people.groupBy(slot_start().alias("ts"))
+    return by_slot.agg(F.count("*").alias("event_count"), *sketches)
 
 
-def _window_start() -> Column:
-    """The true start of a window over `_watermarked` rows."""
-    return F.timestamp_seconds(F.unix_seconds("window.start") - _CLOCK_LEAD_SECONDS)
+def _per_slot(entries: DataFrame) -> DataFrame:
+    sketches = (F.hll_union_agg(name).alias(name) for name in _SKETCHES)
+    return entries.groupBy("ts").agg(*totals("event_count"), *sketches)
+
+
+def _estimated_users(sketches: DataFrame) -> DataFrame:
+    return sketches.select(
+        "ts",
+        "event_count",
+        estimate(F.col("readers")).alias("users_feed"),
+        estimate(F.col("senders")).alias("users_messages"),
+        estimate(F.hll_union("readers", "senders")).alias("users"),
+        estimate(F.col("recipients")).alias("receivers"),
+    )

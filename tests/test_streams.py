@@ -12,10 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedscope.operators.experiments import Experiment, experiment_table
 from feedscope.queries import dataset, reports_sql, streams_sql
+from feedscope.session import temporary_settings
 from feedscope.sources.logs import Logs, stream_feed, stream_logs
 from feedscope.sources.tables import Table
 from feedscope.streaming import daily, slots
+from feedscope.streaming.closing import DroppedRowsError
 from feedscope.streaming.experiments import start_experiment_monitor
 from feedscope.streaming.first_seen import start_first_seen
 from tests.checks import assert_matches_sql, assert_rows, data_files, rows_of
@@ -38,8 +41,8 @@ class Inbox:
                 file = self._root / name / f"{uuid.uuid4()}.parquet"
                 pq.write_table(arrow_table(name, rows), file)
 
-    def logs(self) -> Logs:
-        return stream_logs(self._spark, *(str(self._root / name) for name in LOG_NAMES))
+    def logs(self, **options) -> Logs:
+        return stream_logs(self._spark, *(str(self._root / name) for name in LOG_NAMES), **options)
 
     def run(self, start, **settings):
         return start(self.logs(), str(self.output), **settings).result()
@@ -57,6 +60,16 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path)
 
 
+def updating_job(name: str, experiments):
+    """A function that starts the named job on both logs and a folder."""
+    return {
+        "summary": daily.start_daily_summary,
+        "first_seen": start_first_seen,
+        "feed_kpis": lambda logs, out: daily.start_feed_kpis(logs.feed, out),
+        "experiments": lambda logs, out: start_experiment_monitor(logs.feed, experiments, out),
+    }[name]
+
+
 def read_logs(folder: str) -> list[list[dict]]:
     return [pq.read_table(dataset.path(folder, name)).to_pylist() for name in LOG_NAMES]
 
@@ -86,19 +99,12 @@ def test_slot_streams_survive_stops_and_repeated_batches(inbox, data_dirs, start
 @pytest.mark.parametrize("job", ["summary", "first_seen", "feed_kpis", "experiments"])
 def test_updating_streams_take_rows_in_any_order(spark, inbox, data_dirs, job):
     folder = data_dirs["tricky"]
-    start, sql = {
-        "summary": (daily.start_daily_summary, streams_sql.STREAM_DAILY_SUMMARY),
-        "first_seen": (start_first_seen, streams_sql.STREAM_FIRST_SEEN),
-        "feed_kpis": (
-            lambda logs, output: daily.start_feed_kpis(logs.feed, output),
-            reports_sql.FEED_DAILY_KPIS,
-        ),
-        "experiments": (
-            lambda logs, output: start_experiment_monitor(
-                logs.feed, dataset.experiments(spark, folder), output
-            ),
-            streams_sql.STREAM_EXPERIMENT_MONITOR,
-        ),
+    start = updating_job(job, dataset.experiments(spark, folder))
+    sql = {
+        "summary": streams_sql.STREAM_DAILY_SUMMARY,
+        "first_seen": streams_sql.STREAM_FIRST_SEEN,
+        "feed_kpis": reports_sql.FEED_DAILY_KPIS,
+        "experiments": streams_sql.STREAM_EXPERIMENT_MONITOR,
     }[job]
     feed, messages = read_logs(folder)
     for delivery in [(feed[:40], messages[::2]), (feed[40::2], []), (feed[41::2], messages[1::2])]:
@@ -125,7 +131,87 @@ def test_placeholder_times_before_1970_are_not_taken_for_late(inbox, start):
     times = ["0001-01-01", "1969-12-31 23:45", "1970-01-01", "9999-12-31"]
     rows = [message(1, 2, time) for time in times]
     inbox.deliver(rows, rows)
-    assert_rows(inbox.run(start).select("ts"), [(utc(time),) for time in times[:-1]])
+    closed = inbox.run(start, max_lead=None).select("ts")
+    assert_rows(closed, [(utc(time),) for time in times[:-1]])
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (slots.start_slot_metrics, "slots"),
+        (slots.start_slot_users, "slot_users"),
+        (slots.start_alerts, "slots"),
+    ],
+)
+def test_a_row_from_the_future_stops_no_later_slot(spark, inbox, start, table):
+    quarters = [utc("2022-07-01 10:00") + timedelta(minutes=15 * n) for n in range(5)]
+    for times in ([*quarters[:2], utc("2999-01-01")], quarters[2:]):
+        rows = [message(1, 2, time) for time in times]
+        inbox.deliver(rows, rows)
+        start(inbox.logs(), str(inbox.output), lateness="0 seconds").complete_result()
+
+    stored, batches, still_open = (
+        spark.read.parquet(str(inbox.output / name)) for name in (table, "batches", "open/turn=1")
+    )
+    assert_rows(stored.select("ts"), [(time,) for time in quarters[:4]])
+    assert_rows(batches.select("batch_id", "dropped_rows", "held_rows"), [(0, 0, 2), (1, 0, 0)])
+    assert_rows(still_open.select("ts").distinct(), [(quarters[4],), (utc("2999-01-01"),)])
+
+
+def test_rows_that_come_too_late_are_reported(inbox, caplog):
+    for time in ("2022-07-01 12:00", "2022-07-01 10:00"):
+        inbox.deliver([event(1, time)] * 3)
+        job = slots.start_slot_metrics(inbox.logs(), str(inbox.output))
+        job.result()
+    assert job.dropped_rows() == 3 and "dropped 3 late rows" in caplog.text
+    with pytest.raises(DroppedRowsError):
+        job.complete_result()
+
+
+def test_catching_up_carries_over_only_the_open_slot(spark, inbox, data_dirs):
+    feed, messages = read_logs(data_dirs["tricky"])
+    inbox.deliver(feed, messages)
+    assert inbox.run(slots.start_slot_metrics, lateness="0 seconds").count() > 100
+    assert spark.read.parquet(str(inbox.output / "open")).select("ts").distinct().count() == 1
+    assert not (inbox.output / "progress" / "state").exists()
+
+
+@pytest.mark.parametrize("job", ["summary", "first_seen", "feed_kpis", "experiments"])
+def test_equal_batches_keep_costing_the_same(spark, inbox, monkeypatch, job):
+    files_read, read_partitions = [], Table.read_partitions
+
+    def counted(table, values):
+        rows = read_partitions(table, values)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    def stored() -> tuple[int, int]:
+        files = data_files(inbox.output)
+        return len(files), sum(pq.read_metadata(file).num_rows for file in files)
+
+    monkeypatch.setattr(Table, "read_partitions", counted)
+    start = updating_job(job, experiment_table(spark, [Experiment(july(1), july(1), 1, 2)]))
+    costs = []
+    for minutes in (range(3), range(3, 21)):
+        for time in (f"2022-07-01 10:{minute:02}" for minute in minutes):
+            inbox.deliver([event(user, time) for user in range(5)], [message(1, 2, time)])
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            running = start(inbox.logs(maxFilesPerTrigger=1), str(inbox.output))
+        running.result()
+        assert running.query.lastProgress["batchId"] == minutes[-1]
+        costs.append((stored(), max(files_read, default=0)))
+    assert costs[0] == costs[1]
+
+
+def test_a_finished_experiment_costs_later_batches_nothing(spark, inbox):
+    listed = experiment_table(spark, [Experiment(july(day), july(day), 1, 2) for day in (1, 2)])
+    files = []
+    for day in (1, 2):
+        inbox.deliver([event(1, str(july(day)))])
+        result = inbox.run(updating_job("experiments", listed))
+        files.append({file for file in data_files(inbox.output) if "experiment_id=1" in file.parts})
+    assert files[0] == files[1] != set()
+    assert_rows(result.select("experiment_id", "n_control"), [(1, 1), (2, 1)])
 
 
 @pytest.mark.parametrize(
@@ -176,13 +262,16 @@ def test_first_seen_is_corrected_by_earlier_rows_and_left_alone_by_later_ones(in
 
 
 @pytest.mark.parametrize(("start", "rows"), [(start_first_seen, 1), (daily.start_daily_summary, 3)])
-def test_a_stop_between_journal_and_table_loses_nothing(inbox, monkeypatch, start, rows):
-    def stop(*_):
+def test_a_stop_after_a_batchs_first_write_loses_nothing(inbox, monkeypatch, start, rows):
+    replace = Table.replace
+
+    def stop(table, written):
+        replace(table, written)
         raise InterruptedError
 
     inbox.deliver([event(1, "2022-07-01")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "read_partitions", stop)
+        patch.setattr(Table, "replace", stop)
         inbox.run(start)
     undisturbed = start(inbox.logs(), f"{inbox.output}_undisturbed").result()
     assert undisturbed.count() == rows
