@@ -8,7 +8,7 @@ a group with itself.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -29,6 +29,7 @@ ROLES = ("is_control", "is_treatment")
 
 BUCKETS = 50
 SMOOTHING_STRENGTH = 5
+RECENT_DAYS = 14
 # Up to this many experiments are looked at beforehand, to narrow the scan to their periods.
 MAX_LISTED_EXPERIMENTS = 10_000
 
@@ -79,36 +80,32 @@ def enrol(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def with_earlier_activity(
-    units: DataFrame, feed: DataFrame, experiments: DataFrame, days: int
+    units: DataFrame, feed: DataFrame, experiments: DataFrame, days: int | None = None
 ) -> DataFrame:
-    """Add the user's `earlier_likes` and `earlier_views` in the `days` days before the experiment.
+    """Add the user's `earlier_likes` and `earlier_views`: all, or those of the last `days` days.
 
-    Rows of any group count, and `earlier_days` is how far back the first of them lies. All three
-    are null without such rows. Experiments that start on the same day share the work.
+    Rows of any group count. `recent_views` is the part within RECENT_DAYS of the experiment, and
+    `recent_days` how far back that part begins. Each is null without such rows. Events are summed
+    per user and day before they meet the experiments.
     """
     starts, listed = experiments.select("experiment_id", "first_date"), _listed(experiments)
-    start_count = day_count = None
+    reach = days or date.max.toordinal()
     if listed is not None:
-        firsts = (max(row.first_date, date.min + timedelta(days)) for row in listed)
-        feed = near_periods(feed, ((day - timedelta(days), day - timedelta(1)) for day in firsts))
-        start_count, day_count = len(listed), days * len(listed)
-    run_ups = (
-        starts.select("first_date", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("days"))
-        .distinct()
-        .withColumn("date", F.date_sub("first_date", "days"))
+        firsts = (row.first_date for row in listed)
+        feed = near_periods(feed, ((_before(day, reach), _before(day, 1)) for day in firsts))
+    daily = with_reactions(feed).groupBy(F.col("user_id").alias("actor"), event_date().alias("day"))
+    daily = daily.agg(*(F.sum(name).alias(f"day_{name}") for name in REACTIONS))
+
+    back = F.datediff("first_date", "day")
+    started = join_lookup(units, starts, EXPERIMENT, None if listed is None else len(listed))
+    same_user = F.col("user_id") == F.col("actor")
+    earlier = started.join(daily, same_user & back.between(1, reach), "left")
+    return earlier.groupBy(*units.columns).agg(
+        F.sum("day_likes").alias("earlier_likes"),
+        F.sum("day_views").alias("earlier_views"),
+        F.sum(F.when(back <= RECENT_DAYS, F.col("day_views"))).alias("recent_views"),
+        F.max(F.when(back <= RECENT_DAYS, back)).alias("recent_days"),
     )
-    dated = with_reactions(feed).withColumn("date", event_date())
-    earlier = (
-        join_lookup(dated, run_ups, ["date"], lookup_rows=day_count)
-        .groupBy("first_date", "user_id")
-        .agg(
-            F.sum("likes").alias("earlier_likes"),
-            F.sum("views").alias("earlier_views"),
-            F.max("days").alias("earlier_days"),
-        )
-    )
-    started = join_lookup(units, starts, EXPERIMENT, lookup_rows=start_count)
-    return started.join(earlier, ["first_date", "user_id"], "left").drop("first_date")
 
 
 def ctr_by(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
@@ -159,11 +156,14 @@ def arm_summary(units: DataFrame) -> DataFrame:
     )
 
 
-def smoothed_ctr(units: DataFrame, strength: float = SMOOTHING_STRENGTH) -> DataFrame:
+def smoothed_ctr(
+    units: DataFrame, strength: float = SMOOTHING_STRENGTH, most_arms: int | None = None
+) -> DataFrame:
     """Add each unit's rate after `strength` further views at its arm's prior rate.
 
     `smoothed_pooled` takes the arm's pooled rate as the prior. `smoothed_ctr_sum` takes the sum
     of its users' rates, which grows with the arm; it is there to compare with older analyses.
+    `most_arms` is a bound on the number of arms, if the caller knows one.
     """
     units = materialize(units)
     priors = {"pooled": pooled_ctr(), "ctr_sum": F.sum("ctr")}
@@ -173,15 +173,20 @@ def smoothed_ctr(units: DataFrame, strength: float = SMOOTHING_STRENGTH) -> Data
         f"smoothed_{name}": ratio(likes + strength * F.col(name), views + strength)
         for name in priors
     }
-    return attach_stats(units, arm_priors, ARM).withColumns(smoothed).drop(*priors)
+    return attach_stats(units, arm_priors, ARM, most_arms).withColumns(smoothed).drop(*priors)
 
 
-def linearized_likes(units: DataFrame) -> DataFrame:
+def linearized_likes(units: DataFrame, most_experiments: int | None = None) -> DataFrame:
     """Add `control_ctr` and each unit's likes beyond what that rate predicts for its views."""
     units = materialize(units)
     rates = units.groupBy(*EXPERIMENT).agg(pooled_ctr(F.col("is_control")).alias("control_ctr"))
     surplus = F.col("likes") - F.col("control_ctr") * F.col("views")
-    return attach_stats(units, rates, EXPERIMENT).withColumn("linearized_likes", surplus)
+    rated = attach_stats(units, rates, EXPERIMENT, most_experiments)
+    return rated.withColumn("linearized_likes", surplus)
+
+
+def _before(day: date, days: int) -> date:
+    return date.fromordinal(max(day.toordinal() - days, 1))
 
 
 def _listed(experiments: DataFrame) -> list[Row] | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import (
@@ -33,14 +33,21 @@ RADII = (0, 1, 4)
 # The last week's weight. Whole-number weights keep the sums exact in any row order.
 _NEWEST_WEIGHT = 1024
 
+SLACK, _RELATIVE_SLACK = 4.9, 0.25
 
-def slot_forecast(feed: DataFrame, messages: DataFrame, day: date) -> DataFrame:
+
+def slot_forecast(
+    feed: DataFrame, messages: DataFrame, day: date, slack: float = SLACK
+) -> DataFrame:
     """The `forecast` and `actual` value of every monitored metric in every slot of `day`.
 
-    A forecast is the last week's mean daily total, shared out by the metric's rhythm: its sums
-    per time of day over all earlier days, each week weighing half as much as the next. Quiet
-    metrics gain from smoothing the rhythm and spiky ones lose, so each metric takes the
-    smoothing that would have forecast the week before `day` best.
+    The plain forecast is the last week's mean at each time of day. It is moved towards the
+    metric's rhythm: its sums per time of day over all earlier days, each week weighing half as
+    much as the next. Quiet metrics gain from smoothing the rhythm and spiky ones lose, so each
+    metric takes the smoothing that would have forecast the week before `day` best.
+
+    The move is limited so that, whatever the day brings, a metric's summed error exceeds the
+    plain forecast's by at most a quarter plus `slack`.
     """
     feed_slots = feed_slot_metrics(between_days(feed, None, day))
     message_slots = message_slot_metrics(between_days(messages, None, day))
@@ -53,13 +60,28 @@ def slot_forecast(feed: DataFrame, messages: DataFrame, day: date) -> DataFrame:
     error = F.sum(miss.cast("decimal(28,6)")).over(Window.partitionBy("metric", "radius"))
     choice = F.dense_rank().over(Window.partitionBy("metric").orderBy("error", "radius"))
     start = F.timestamp_seconds(F.unix_seconds(midnight(day)) + F.col("slot") * SLOT_SECONDS)
-    return (
+    chosen = (
         candidates.withColumn("error", error)
         .where(F.col("target") == 0)
         .withColumn("choice", choice)
         .where(F.col("choice") == 1)
-        .select("metric", start.alias("ts"), "actual", "forecast")
     )
+    return chosen.select("metric", start.alias("ts"), "actual", _near_plain(slack))
+
+
+def _near_plain(slack: float) -> Column:
+    """The plain forecast, moved towards `forecast` by as much as is safe."""
+
+    def distance(first: Column, second: Column) -> Column:
+        gaps = F.abs(first - second).cast("decimal(28,6)")
+        return F.sum(gaps).over(Window.partitionBy("metric")).cast("double")
+
+    plain, learned = F.col("recent") / LEVEL_DAYS, F.col("forecast")
+    # Actual values are whole numbers, so the plain forecast errs by at least this much.
+    least_error = distance(plain, F.round(plain))
+    allowance = slack + _RELATIVE_SLACK * least_error
+    share = F.least(F.lit(1), ratio(allowance, distance(plain, learned)))
+    return (plain + share * (learned - plain)).alias("forecast")
 
 
 def _daily_profiles(series: DataFrame, day: date) -> DataFrame:

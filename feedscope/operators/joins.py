@@ -39,14 +39,17 @@ def join_lookup(
     return salted.join(repeated, [*on, "_salt"]).drop("_salt")
 
 
-def attach_stats(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach_stats(
+    rows: DataFrame, stats: DataFrame, by: Sequence[str], most_groups: int | None = None
+) -> DataFrame:
     """Give each row the statistics of its group; null is a group value like any other.
 
-    Rows of a group without statistics are dropped.
+    Rows of a group without statistics are dropped. `most_groups` is as `lookup_rows` above.
     """
     group = F.struct(*by)
     lookup = stats.withColumn("_group", group).drop(*by)
-    return join_lookup(rows.withColumn("_group", group), lookup, ["_group"]).drop("_group")
+    joined = join_lookup(rows.withColumn("_group", group), lookup, ["_group"], most_groups)
+    return joined.drop("_group")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

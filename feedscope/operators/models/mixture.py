@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,21 +11,20 @@ from feedscope.functions.ratios import ratio
 from feedscope.operators.experiments import ARM
 from feedscope.operators.joins import attach_stats
 from feedscope.operators.models.outcomes import TALLIES, count_outcomes, per_user
-from feedscope.operators.reshape import spread_over_cores
+from feedscope.operators.reshape import spread_over_cores, stack
 from feedscope.session import ship_with_tasks
 from feedscope.workspace import materialize
 
 ship_with_tasks(__name__)
-logger = logging.getLogger(__name__)
 
 # A fit is refined until a step would add less than this to the mean log-likelihood.
 TOLERANCE = 1e-5
-MAX_REFINEMENTS = 25
 
 # Parameters stay this far from 0 and 1, which keeps their logarithms finite.
 _MARGIN = 1e-12
-# The grid that the search runs on. It has at most 130,000 cells for 64-bit view counts.
-_RATE_CELLS, _VIEW_CELLS_PER_DOUBLING = 512, 4
+# The search's grid pools only users whose rates chance can't tell apart, however many views they
+# have. Its size grows at most with the cube root of an arm's views.
+_CELLS_PER_STANDARD_ERROR, _VIEW_CELLS_PER_DOUBLING = 16, 4
 # The search takes so many steps from all remaining starts, and then keeps so many of them.
 _STEPS_AND_SURVIVORS = ((15, 8), (60, 2), (400, 1))
 
@@ -38,25 +35,20 @@ _FIT = "experiment_id bigint, exp_group int, ctr_low double, ctr_high double, sh
 def fit_mixture(units: DataFrame) -> DataFrame:
     """Each arm's two rates and their shares, beside the likelihood of one rate for everybody.
 
-    Expectation maximisation runs from many starts on a grid of rates and view counts. The best
-    result is refined by further steps over all users until it stops improving. An arm in which
-    nothing or everything was liked has no fit.
+    Expectation maximisation runs from many starts on a grid of rates and view counts. Its best
+    result competes with a split of the exact rates, and the likelier is refined by steps over all
+    users until it stops improving. An arm in which nothing or everything was liked has no fit.
     """
     outcomes = count_outcomes(units)
-    cells = outcomes.groupBy(
-        *ARM,
-        F.floor(_VIEW_CELLS_PER_DOUBLING * F.log2("views")).alias("view_cell"),
-        F.floor(_RATE_CELLS * ratio("likes", "views")).alias("rate_cell"),
-    ).agg(F.sum("users").alias("users"), *(per_user(F.col(name)).alias(name) for name in TALLIES))
-    fits = spread_over_cores(cells, *ARM).groupBy(*ARM).applyInPandas(_search, _FIT)
-
-    for _ in range(MAX_REFINEMENTS):
-        scored = materialize(_step(outcomes, fits))
-        if scored.where(F.col("gain") > TOLERANCE).isEmpty():
+    fits = stack(_searched(outcomes), _split_at_pooled_rate(outcomes)).distinct()
+    likelihood, gain = F.col("log_likelihood"), F.col("gain")
+    while True:
+        steps = _step(outcomes, fits)
+        best = F.max(F.struct((likelihood + gain).alias("prospect"), *steps.columns)).alias("best")
+        scored = materialize(steps.groupBy(*ARM).agg(best).select("best.*"))
+        if scored.where(gain > TOLERANCE + _MARGIN * F.abs(likelihood)).isEmpty():
             break
         fits = scored.select(*ARM, "next.*")
-    else:
-        logger.warning("a mixture was still improving after %d steps", MAX_REFINEMENTS)
 
     low, high, share = map(F.col, _PARAMETERS)
     return scored.select(
@@ -70,6 +62,36 @@ def fit_mixture(units: DataFrame) -> DataFrame:
     )
 
 
+def _searched(outcomes: DataFrame) -> DataFrame:
+    """Each arm's best fit on its grid."""
+    view_cell = F.ceil(_VIEW_CELLS_PER_DOUBLING * F.log2("views"))
+    # On this scale a rate's standard error is 1, whatever the rate.
+    views = F.pow(2, view_cell / _VIEW_CELLS_PER_DOUBLING)
+    scaled_rate = 2 * F.sqrt(views) * F.asin(F.sqrt(ratio("likes", "views")))
+    cells = outcomes.groupBy(
+        *ARM,
+        view_cell.alias("view_cell"),
+        F.floor(_CELLS_PER_STANDARD_ERROR * scaled_rate).alias("rate_cell"),
+    ).agg(F.sum("users").alias("users"), *(per_user(F.col(name)).alias(name) for name in TALLIES))
+    return spread_over_cores(cells, *ARM).groupBy(*ARM).applyInPandas(_search, _FIT)
+
+
+def _split_at_pooled_rate(outcomes: DataFrame) -> DataFrame:
+    """The fit in which exactly the users above their arm's rate are high, if there are any."""
+    likes, views = F.col("likes"), F.col("views")
+    pooled = outcomes.groupBy(*ARM).agg((per_user(likes) / per_user(views)).alias("pooled"))
+    high = (likes / views > F.col("pooled")).cast("int")
+    rates = [ratio(per_user(side * likes), per_user(side * views)) for side in (1 - high, high)]
+    found = (_inside(value).alias(name) for name, value in zip(_PARAMETERS, rates))
+    arms = attach_stats(outcomes, pooled, ARM).groupBy(*ARM)
+    splits = arms.agg(*found, per_user(high).alias("share_high"))
+    return splits.where("0 < share_high AND share_high < 1")
+
+
+def _inside(parameter: Column) -> Column:
+    return F.least(F.greatest(parameter, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+
+
 def _log_chance(hits: Column, misses: Column, rate: Column) -> Column:
     return hits * F.log(rate) + misses * F.log1p(-rate)
 
@@ -99,8 +121,7 @@ def _step(outcomes: DataFrame, fits: DataFrame) -> DataFrame:
     updates, gain = [], F.lit(0.0)
     for name, counts in evidence.items():
         pro, contra = map(per_user, counts)
-        best = F.coalesce(ratio(pro, pro + contra), F.col(name))
-        update = F.least(F.greatest(best, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+        update = _inside(F.coalesce(ratio(pro, pro + contra), F.col(name)))
         updates.append(update.alias(name))
         gain += _log_chance(pro, contra, update) - _log_chance(pro, contra, F.col(name))
 

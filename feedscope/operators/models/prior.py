@@ -21,8 +21,6 @@ ship_with_tasks(__name__)
 
 STRENGTH_RANGE = (0.1, 10_000.0)
 
-# Bins hold single counts up to 368 and are 0.3% wide above: about 16,000 for any 64-bit count.
-_BINS_PER_DOUBLING = 256
 # How many strengths each pass tries, around the best one so far.
 _STRENGTHS_PER_PASS = (25, 9, 9, 9, 9)
 # Bisection steps on the log-odds of the rate, which find any rate above 1e-13 to six digits.
@@ -35,14 +33,14 @@ def fit_prior(units: DataFrame) -> DataFrame:
     """The beta-binomial maximum-likelihood fit per arm: the rate `prior_ctr` and strength `alpha`.
 
     The likelihood depends only on the separate histograms of likes, misses and views, so the
-    search runs on those. An arm in which nothing or everything was liked has no fit.
+    search runs on those. They are exact and yet small, since it takes n²/2 events to make n
+    different counts. An arm in which nothing or everything was liked has no fit.
     """
     outcomes = count_outcomes(units)
-    bin_number = F.floor(_BINS_PER_DOUBLING * F.log2(F.col("value") + 1))
     histograms = (
         to_long(outcomes, [*ARM, "users"], TALLIES, name="tally")
-        .groupBy(*ARM, "tally", bin_number.alias("bin"))
-        .agg(F.sum("users").alias("users"), per_user(F.col("value")).alias("value"))
+        .groupBy(*ARM, "tally", "value")
+        .agg(F.sum("users").alias("users"))
     )
     fits = spread_over_cores(histograms, *ARM).groupBy(*ARM).applyInPandas(_search, _FIT)
 
@@ -68,7 +66,7 @@ class _Histogram(NamedTuple):
 
 def _search(bins: pd.DataFrame) -> pd.DataFrame:
     """Close in on the best strength, giving each one that is tried its best rate."""
-    tallies = (bins[bins["tally"] == tally].sort_values("bin") for tally in TALLIES)
+    tallies = (bins[bins["tally"] == tally].sort_values("value") for tally in TALLIES)
     likes, misses, views = (_Histogram(*rows[["value", "users"]].to_numpy().T) for rows in tallies)
     fit = bins[list(ARM)].head(1).assign(prior_ctr=np.nan, alpha=np.nan)
     if not (likes.counts.any() and misses.counts.any()):

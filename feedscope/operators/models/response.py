@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.functions.events import totals
 from feedscope.functions.probability import normal_two_sided
 from feedscope.functions.ratios import ratio
 from feedscope.operators.experiments import (
@@ -27,6 +28,7 @@ from feedscope.operators.experiments import (
     with_earlier_activity,
 )
 from feedscope.operators.joins import attach_stats
+from feedscope.operators.models.prior import fit_prior
 from feedscope.operators.reshape import one_row_each
 from feedscope.operators.sampling import SEED, random_key
 from feedscope.operators.significance import SIDES, side_value, welch_from_moments, with_p_value
@@ -35,16 +37,14 @@ from feedscope.workspace import materialize
 
 ship_with_tasks(__name__)
 
-FEATURES = ("log_daily_views", "earlier_ctr", "newcomer", "age", "gender_1", "ios", "ads")
-HISTORY_DAYS = 14
+FEATURES = (
+    *("log_daily_views", "earlier_ctr", "newcomer", "returning"),
+    *("age", "gender_1", "ios", "ads"),
+)
 FOLDS = 5
 # Ages outside this range are taken for input errors, and count like missing ones as typical.
 PLAUSIBLE_AGES = (10, 100)
 TYPICAL_AGE = 25
-# With this many views, a rate owes as much to chance as to its user. `fit_prior` estimates it.
-PRIOR_STRENGTH = 30.0
-# Each arm needs this many users for its experiment to be modelled.
-MIN_USERS = 10
 # Slopes are shrunk as if this many further users had shown no dependence on any feature.
 RIDGE = 10.0
 # A predicted effect within this many standard errors of zero is "unclear".
@@ -56,15 +56,14 @@ _MODEL = "experiment_id bigint, fold int, effects array<double>, covariance arra
 
 
 def response_features(
-    feed: DataFrame,
-    experiments: DataFrame,
-    days: int = HISTORY_DAYS,
-    strength: float = PRIOR_STRENGTH,
-    seed: int = SEED,
+    feed: DataFrame, experiments: DataFrame, days: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Each rated unit with its `fold`, `weight` and `FEATURES`.
 
-    An attribute that changes during the experiment counts by its share of the user's rows.
+    An attribute that changes during the experiment counts by its share of the user's rows. All
+    earlier activity counts, unless `days` asks for only the last days before the experiment:
+    it gives `earlier_ctr`, and tells a `newcomer` from a user `returning` after a pause.
+    `log_daily_views` is the pace at which the user arrives at the experiment.
     """
     age = F.avg(F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age")))
     traits = {"gender_1": ("gender", 1), "ios": ("os", "iOS"), "ads": ("source", "ads")}
@@ -77,7 +76,7 @@ def response_features(
         .groupBy(*ARM, *ROLES, "user_id")
         .agg(
             pooled_ctr().alias("ctr"),
-            ratio(F.sum("views"), F.sum("views") + strength).alias("weight"),
+            *totals("likes", "views"),
             F.coalesce(age, F.lit(TYPICAL_AGE)).alias("age"),
             *shares,
         )
@@ -86,12 +85,14 @@ def response_features(
     views = F.zeroifnull("earlier_views")
     history = {
         # Per day since the user appeared, so that a recent arrival isn't taken for a light user.
-        "log_daily_views": F.zeroifnull(F.log(ratio("earlier_views", "earlier_days"))),
+        "log_daily_views": F.zeroifnull(F.log(ratio("recent_views", "recent_days"))),
         "earlier_ctr": F.least("earlier_likes", views) / (views + SMOOTHING_STRENGTH),
         "newcomer": (views == 0).cast("double"),
+        "returning": ((views > 0) & (F.zeroifnull("recent_views") == 0)).cast("double"),
         "fold": F.pmod(random_key(seed, "user_id"), F.lit(FOLDS)).cast("int"),
     }
-    described = with_earlier_activity(units, feed, experiments, days).withColumns(history)
+    weighted = _with_weights(materialize(units), experiments)
+    described = with_earlier_activity(weighted, feed, experiments, days).withColumns(history)
     return described.select(*ARM, *ROLES, "user_id", "fold", "weight", "ctr", *FEATURES)
 
 
@@ -112,7 +113,8 @@ def response_factors(features: DataFrame) -> DataFrame:
 def response_scores(features: DataFrame) -> DataFrame:
     """Add each unit's `predicted_effect` and its `std_error`, from a model that never saw the user.
 
-    `response` is "gains" or "loses" where the model can tell, and otherwise "unclear".
+    `response` is "gains" or "loses" where the model can tell, and otherwise "unclear". The effect
+    is null if an arm has no users outside the unit's fold, and its error if an arm has just one.
     """
     features = materialize(features)
     inputs = F.col("inputs")
@@ -154,6 +156,19 @@ def response_groups(scores: DataFrame) -> DataFrame:
     )
 
 
+def _with_weights(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Add each rate's precision, `weight`.
+
+    With as many views as the strength of the control arm's prior, a rate owes as much to chance
+    as to its user.
+    """
+    controls = experiments.select(*EXPERIMENT, F.col("control_group").alias("exp_group"))
+    strength = F.coalesce("alpha", F.lit(SMOOTHING_STRENGTH)).alias("strength")
+    strengths = controls.join(fit_prior(units), list(ARM), "left").select(*EXPERIMENT, strength)
+    weight = ratio("views", F.col("views") + F.col("strength"))
+    return attach_stats(units, strengths, EXPERIMENT).withColumn("weight", weight)
+
+
 def _weighted_moments(side: str) -> list[Column]:
     """A side's size and weighted mean rate, with that mean's variance scaled to one user."""
     weight, rate = side_value(side, "weight"), F.col("ctr")
@@ -187,12 +202,14 @@ def _fit_experiment(sums: pd.DataFrame) -> pd.DataFrame:
     """Fit from at most one row of sums per arm and fold."""
     arms = [sums[sums[role]].sort_values("fold") for role in ROLES]
     models = []
-    if all(arm["users"].sum() >= MIN_USERS and len(arm) > 1 for arm in arms):
-        for fold in (_ALL_FOLDS, *range(FOLDS)):
-            training = (arm[arm["fold"] != fold] for arm in arms)
+    for fold in (_ALL_FOLDS, *range(FOLDS)):
+        training = [arm[arm["fold"] != fold] for arm in arms]
+        effects = covariance = None
+        if not any(arm.empty for arm in training):
             (control, control_variance), (treated, treated_variance) = map(_ridge, training)
-            covariance = (control_variance + treated_variance).tolist()
-            models.append((sums["experiment_id"].iloc[0], fold, treated - control, covariance))
+            effects, variance = treated - control, control_variance + treated_variance
+            covariance = variance.tolist() if np.isfinite(variance).all() else None
+        models.append((sums["experiment_id"].iloc[0], fold, effects, covariance))
     return pd.DataFrame(models, columns=["experiment_id", "fold", "effects", "covariance"])
 
 
@@ -211,5 +228,5 @@ def _ridge(sums: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     coefficients = inverse @ target
 
     squares = table[-1, -1] - 2 * coefficients @ target + coefficients @ gram @ coefficients
-    noise = max(squares, 0) / max(n - len(coefficients), 1)
+    noise = max(squares, 0) / (n - np.trace(inverse @ gram)) if n > 1 else np.nan
     return coefficients, noise * inverse @ gram @ inverse

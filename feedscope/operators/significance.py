@@ -126,15 +126,16 @@ def mann_whitney(
 def discoveries(tests: DataFrame, by: Sequence[str], rate: float = ALPHA) -> DataFrame:
     """Mark each test that is a `discovery` if its family `by` may have a `rate` of false ones.
 
-    This is the procedure of Benjamini and Hochberg (1995). Undefined tests are left out.
+    This is the procedure of Benjamini and Hochberg (1995). An undefined test is no discovery, and
+    doesn't count towards its family's size.
     """
     p_value = F.col("p_value")
-    defined = materialize(tests.where(p_value.isNotNull()))
-    keyed = defined.withColumn("_key", F.xxhash64(*tests.columns))
-    families = OrderedGroups(keyed, by, ["p_value", "_key"])
+    keys = {"_defined": p_value.isNotNull(), "_key": F.xxhash64(*tests.columns)}
+    keyed = materialize(tests).withColumns(keys)
+    families = OrderedGroups(keyed, [*by, "_defined"], ["p_value", "_key"])
     cutoff = F.max(F.when(p_value <= rate * F.col("i") / F.col("n"), p_value).otherwise(-1))
     cutoffs = families.with_rank().groupBy(*by).agg(cutoff.alias("_cutoff"))
-    discovery = (p_value <= F.col("_cutoff")).alias("discovery")
+    discovery = (p_value.isNotNull() & (p_value <= F.col("_cutoff"))).alias("discovery")
     return attach_stats(families.rows(), cutoffs, by).select(*tests.columns, discovery)
 
 

@@ -35,15 +35,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of tables by name. Only the sample data, such as "sf0.01", needs TEST_DATA_DIR."""
+
+    def __missing__(self, scale: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of tables by name: the sample data, and two that the tests build."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
-        "tricky": write_tricky_tables(tmp_path_factory.mktemp("tricky")),
-        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> DataDirs:
+    return DataDirs(
+        tricky=write_tricky_tables(tmp_path_factory.mktemp("tricky")),
+        empty=write_empty_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

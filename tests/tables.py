@@ -99,6 +99,13 @@ def unit_frame(
     return spark.createDataFrame(rows, schema).selectExpr("*", "try_divide(likes, views) AS ctr")
 
 
+def series_frame(spark: SparkSession, values: Iterable[float | None]) -> DataFrame:
+    """One series of the metric "views", with its points numbered from 0 in place of times."""
+    doubles = (None if value is None else float(value) for value in values)
+    rows = [("views", at, value) for at, value in enumerate(doubles)]
+    return spark.createDataFrame(rows, "metric string, ts int, value double")
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     for name in COLUMNS:
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
@@ -118,9 +125,10 @@ def write_tricky_tables(folder: Path) -> str:
     # Each log has an outage of its own in the last week.
     feed = [row for row in _random_events(chance, 5000) if row["time"].date() != july(21)]
     messages = [row for row in _random_events(chance, 2500) if row["time"].date() != july(23)]
+    last_surge = [event(7, "2022-07-27 17:50", exp_group=None)] * 300
     return write_tables(
         folder,
-        feed_actions=[*feed, *_edge_events(), *_degenerate_arms()],
+        feed_actions=[*feed, *_edge_events(), *_degenerate_arms(), *last_surge],
         message_actions=[*messages, *_edge_events()],
         late_feed_actions=late,
         feed_export=({"line_id": 3 * n, "line_text": line} for n, line in enumerate(_export())),

@@ -17,7 +17,8 @@ from feedscope.operators.forecast import slot_forecast
 from feedscope.operators.models import mixture, prior, response
 from feedscope.queries import alerts, dataset, distributions
 from feedscope.queries.alerts_sql import SLOTS
-from tests.checks import by_arm, per_user_table, rows_of, run_sql
+from feedscope.workspace import materialize
+from tests.checks import assert_rows, by_arm, per_user_table, rows_of, run_sql
 from tests.tables import event, july, make_logs, unit_frame, utc
 
 on_all_folders = pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "tricky", "empty"])
@@ -89,6 +90,18 @@ def test_prior_recovers_planted_parameters_from_heavy_users(spark):
     assert (fit.prior_ctr, fit.alpha) == pytest.approx((0.2, 30), rel=0.03)
 
 
+@pytest.mark.parametrize("strength", [30, 9_000])
+def test_prior_of_heavy_users_is_as_likely_as_any_nearby(spark, strength):
+    chance = np.random.default_rng(8)
+    users = pd.DataFrame({"views": chance.integers(1_000_000, 1_003_000, 40)})
+    users["likes"] = chance.binomial(users.views, chance.beta(0.2 * strength, 0.8 * strength, 40))
+    (fit,) = prior.fit_prior(unit_frame(spark, zip(users.likes, users.views), [])).collect()
+
+    rates = fit.prior_ctr * np.linspace(0.99, 1.01, 81)
+    for alpha in np.minimum(fit.alpha * np.geomspace(0.5, 2, 21), 10_000):
+        assert beta_binomial_likelihood(users, rates, alpha).max() < fit.log_likelihood + 1e-6
+
+
 @on_all_folders
 def test_mixture_is_as_likely_as_the_best_of_many_starts(spark, data_dirs, tables):
     arms = usable_arms(data_dirs[tables])
@@ -104,6 +117,16 @@ def test_mixture_is_as_likely_as_the_best_of_many_starts(spark, data_dirs, table
         assert own > best_mixture_likelihood(users) - 0.001
 
 
+@pytest.mark.parametrize(("low", "high", "share"), [(0.1995, 0.2010, 0.5), (0.2, 0.2001, 0.1)])
+def test_mixture_separates_close_groups_of_heavy_users(spark, low, high, share):
+    views, rates = round(2.25 / (high - low) ** 2), np.where(np.arange(20) < 20 * share, high, low)
+    users = pd.DataFrame({"likes": np.round(rates * views), "views": views})
+    (fit,) = mixture.fit_mixture(unit_frame(spark, users.to_numpy(), [])).collect()
+    planted = np.logaddexp(*mixture_terms(users, low, high, share)).mean()
+    assert fit.log_likelihood > planted - 0.005
+    assert fit.share_high == pytest.approx(share, abs=0.01)
+
+
 def test_mixture_is_refined_where_the_grid_is_too_coarse(spark):
     chance = np.random.default_rng(6)
     users = pd.DataFrame({"views": chance.integers(500_000, 1_000_000, 400)})
@@ -118,6 +141,11 @@ def test_mixture_is_refined_where_the_grid_is_too_coarse(spark):
         assert fit.log_likelihood > split - 0.005
 
 
+def features_of(spark, rows: list[dict]):
+    experiments = experiment_table(spark, [Experiment(july(13), july(19), 0, 1)])
+    return response.response_features(make_logs(spark, rows).feed, experiments)
+
+
 @pytest.fixture(scope="module")
 def planted_features(spark):
     """The treatment adds 0.1 to the rate on iOS and takes 0.1 off it elsewhere."""
@@ -130,8 +158,7 @@ def planted_features(spark):
         rows += [event(user, "2022-07-14", **traits)] * 10
         rows += [event(user, "2022-07-14", "like", **traits)] * chance.binomial(10, rate)
         rows += [event(user, "2022-07-10", **traits)] * (user % 3)
-    experiments = experiment_table(spark, [Experiment(july(13), july(19), 0, 1)])
-    return response.response_features(make_logs(spark, rows).feed, experiments)
+    return materialize(features_of(spark, rows))
 
 
 def test_response_model_finds_who_gains(planted_features):
@@ -166,12 +193,38 @@ def test_response_model_splits_the_new_rankings_users(spark, data_dirs):
 
 
 @pytest.mark.parametrize("tables", ["tricky", "empty"])
-def test_response_model_scores_everyone_in_large_enough_experiments(spark, data_dirs, tables):
+def test_response_model_keeps_every_rated_user(spark, data_dirs, tables):
     scores = distributions.treatment_response_scores(spark, data_dirs[tables]).toPandas()
     factors = distributions.treatment_response_factors(spark, data_dirs[tables]).toPandas()
-    modelled = per_user_table(data_dirs[tables]).dropna().query("experiment_id <= 2")
-    assert len(scores) == len(modelled) and scores.predicted_effect.notna().all()
-    assert len(factors) == modelled.experiment_id.nunique() * len(response.FEATURES)
+    rated = per_user_table(data_dirs[tables]).dropna()
+    assert len(scores) == len(rated)
+    assert scores.query("experiment_id <= 2").predicted_effect.notna().all()
+    assert len(factors) == rated.experiment_id.nunique() * len(response.FEATURES)
+
+
+@pytest.mark.parametrize(("treated", "with_effect"), [(9, 59), (0, 0)])
+def test_a_small_arm_takes_no_user_out_of_the_scores(spark, treated, with_effect):
+    rows = [
+        event(user, "2022-07-14", action, exp_group=int(user < treated))
+        for user in range(50 + treated)
+        for action in ["view", "view", "like"][: 1 + user % 3]
+    ]
+    scores = response.response_scores(features_of(spark, rows)).toPandas()
+    assert (len(scores), scores.predicted_effect.count()) == (50 + treated, with_effect)
+    assert set(scores[scores.predicted_effect.isna()].response) <= {"unclear"}
+
+
+def test_response_model_learns_from_activity_of_any_age(spark):
+    """Users last seen one to four months ago gain 0.1, and true newcomers lose as much."""
+    chance, rows = np.random.default_rng(9), []
+    for user in range(2000):
+        group, returning = user % 2, user % 4 < 2
+        likes = chance.binomial(10, 0.3 + group * (0.1 if returning else -0.1))
+        actions = ["view"] * 10 + ["like"] * likes
+        rows += [event(user, "2022-07-14", action, exp_group=group) for action in actions]
+        rows += [event(user, utc("2022-06-13") - timedelta(user % 90))] * returning
+    groups = response.response_groups(response.response_scores(features_of(spark, rows)))
+    assert_rows(groups.select("response", "newcomer"), [("gains", 0), ("loses", 1)])
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1", "tricky", "empty"])
@@ -196,6 +249,26 @@ def test_forecast_ignores_its_own_day(spark, data_dirs):
     assert rows_of(with_day) == rows_of(without)
 
 
+@pytest.mark.parametrize(
+    "peak",
+    [
+        pytest.param(lambda day: (9 if day < 19 else 15, 100), id="moved peak"),
+        pytest.param(lambda day: (9 + day % 2, 20 if day < 22 else 200), id="level shift"),
+        pytest.param(lambda day: (3, 5000) if day == 15 else (9, 100), id="one old surge"),
+    ],
+)
+def test_forecast_is_never_much_worse_than_the_weekly_mean(spark, peak):
+    views = np.zeros((27, 96))
+    feed = []
+    for day in range(1, 27):
+        hour, count = peak(day)
+        views[day, 4 * hour] = count
+        feed += [event(1, f"{july(day)} {hour:02}:00")] * count
+    result = slot_forecast(*make_logs(spark, feed), july(26)).where("metric = 'views'")
+    error = result.agg(F.sum(F.abs(F.col("forecast") - F.col("actual")))).first()[0]
+    assert error <= 1.25 * np.abs(views[19:26].mean(axis=0) - views[26]).sum() + 5
+
+
 def test_forecast_keeps_a_sharp_daily_peak(spark):
     feed = [event(1, utc("2022-07-01 09:00") + timedelta(day)) for day in range(20)] * 30
     forecast = slot_forecast(*make_logs(spark, feed), july(21)).where("metric = 'views'")

@@ -19,13 +19,7 @@ from feedscope.operators.ranking import OrderedGroups
 from feedscope.operators.report import daily_report
 from feedscope.operators.summary import daily_summary
 from tests.checks import assert_rows
-from tests.tables import event, july, make_logs, message, unit_frame
-
-
-def series(spark, values):
-    doubles = (None if value is None else float(value) for value in values)
-    rows = [("views", at, value) for at, value in enumerate(doubles)]
-    return spark.createDataFrame(rows, "metric string, ts int, value double")
+from tests.tables import event, july, make_logs, message, series_frame, unit_frame
 
 
 def samples(spark, control, treatment):
@@ -34,7 +28,7 @@ def samples(spark, control, treatment):
 
 @pytest.mark.parametrize(("last", "verdict"), [(100, "spike"), (1, "drop"), (21, "ok")])
 def test_check_of_a_worked_example(spark, last, verdict):
-    checked = bands.anomaly_check(series(spark, [10, 12, 11, 13, 14, 18, 12, last]))
+    checked = bands.anomaly_check(series_frame(spark, [10, 12, 11, 13, 14, 18, 12, last]))
     assert_rows(checked, [("views", 7, last, 11 / 3, 65 / 3, verdict, abs(1 - last / 12))])
     assert bands.breaches(checked).count() == (verdict != "ok")
     assert bands.breaches(checked, drops_only=True).count() == (verdict == "drop")
@@ -42,7 +36,7 @@ def test_check_of_a_worked_example(spark, last, verdict):
 
 @pytest.mark.parametrize("values", [[5, 5, 5, 5, 900], [5] * 9], ids=["too short", "on the edge"])
 def test_series_that_never_alert(spark, values):
-    assert bands.breaches(bands.verdicts(series(spark, values))).isEmpty()
+    assert bands.breaches(bands.verdicts(series_frame(spark, values))).isEmpty()
 
 
 @pytest.mark.parametrize("history", [1, 4, 5, 7])
@@ -53,7 +47,7 @@ def test_bands_match_rolling_quantiles_in_pandas(spark, history):
     lower, upper = earlier.quantile(0.25), earlier.quantile(0.75)
     fences = pd.DataFrame({"low": 2.5 * lower - 1.5 * upper, "up": 2.5 * upper - 1.5 * lower})
 
-    found = bands.anomaly_bands(series(spark, values), bands.Band(1.5, history)).orderBy("ts")
+    found = bands.anomaly_bands(series_frame(spark, values), bands.Band(1.5, history)).orderBy("ts")
     expected = fences.rolling(history, min_periods=1, center=True).mean()
     np.testing.assert_allclose(found.select("low", "up").toPandas(), expected)
 
@@ -83,8 +77,8 @@ def test_a_discovery_carries_all_smaller_p_values_with_it(spark):
     families = {"a": [0.02, 0.024, 0.04, 0.9, None], "b": [0.03, 0.9]}
     rows = [(family, p_value) for family, p_values in families.items() for p_value in p_values]
     tests = spark.createDataFrame(rows, "family string, p_value double")
-    found = significance.discoveries(tests, ["family"]).where("discovery")
-    assert_rows(found, [("a", 0.02, True), ("a", 0.024, True)])
+    expected = [(family, p_value, p_value in (0.02, 0.024)) for family, p_value in rows]
+    assert_rows(significance.discoveries(tests, ["family"]), expected)
 
 
 def test_linearized_likes_of_the_control_arm_add_up_to_zero(spark):
