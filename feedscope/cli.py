@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import feedscope
 from feedscope.operators.bands import Band
+from feedscope.operators.reshape import preview
 from feedscope.plans import alerting, ingest, reporting, studies, summary
 from feedscope.session import build_session
 from feedscope.sources import logs
@@ -37,11 +38,13 @@ BATCH_JOBS = {
     "store-active-days": reporting.store_active_days,
     "store-sketches": reporting.store_audience_sketches,
     "alert-scan": alerting.alert_scan,
+    "alert-charts": alerting.alert_charts,
     "aa-study": studies.aa_study,
     "uniformity-study": studies.uniformity_study,
     "normality-study": studies.normality_study,
     "ab-study": studies.ab_study,
     "linearization-study": studies.linearization_study,
+    "decide-rollouts": studies.decide_rollouts,
     "sql": sql_query,
 }
 STREAMING_JOBS = {
@@ -70,7 +73,7 @@ _OPTIONS = {
     "lines": {"help": "the exported lines"},
     "experiments": {"help": "the experiments table"},
     "summary": {"help": "the stored summary table"},
-    "active_days": {"help": "the table that store-active-days writes"},
+    "active_days": {"help": "the table of active days, if it isn't to be kept in the folder"},
     "database": {"type": Path, "help": 'a JSON file with the JDBC "url" and "properties"'},
     "location": {"help": "the table to write: a path or table:NAME"},
     "folder": {"help": "the folder for the job's output"},
@@ -96,6 +99,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "the seed of the random draws"},
     "alpha": {"type": float, "help": "the significance level"},
     "lateness": {"help": "how long a slot waits for late rows"},
+    "max_lead": {"help": "rows further ahead of the clock than this close no slot"},
     "every": {"help": 'keep running with this interval, such as "1 minute"'},
     "append": {**_SWITCH, "help": "append the day instead of replacing it"},
     "keep_receivers": {**_SWITCH, "help": "count messages to users who sent none"},
@@ -133,11 +137,13 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command and print the first rows of its result."""
+    """Run a command and print its result's first rows, in order. SQL brings its own order."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedscope").setLevel(logging.INFO)
-    run(build_session(), options).show(options.show, truncate=False)
+    result = run(build_session(), options)
+    first_rows = result if options.command == "sql" else preview(result, options.show)
+    first_rows.show(options.show, truncate=False)
 
 
 def _add_option(
@@ -182,7 +188,6 @@ def _openers(
         "lines": lambda: logs.read_export(spark, options.lines),
         "experiments": lambda: logs.read_experiments(spark, options.experiments),
         "summary": lambda: read_location(spark, options.summary),
-        "active_days": lambda: options.active_days and read_location(spark, options.active_days),
         "database": lambda: Database(spark, **json.loads(options.database.read_text())),
         "band": lambda: Band(options.width, options.history),
     }

@@ -30,6 +30,12 @@ def clock_label(time: Column | str) -> Column:
     return F.concat(_padded(seconds / HOUR_SECONDS, 2), F.lit(":"), _padded(seconds / 60 % 60, 2))
 
 
+def day_hour_label(time: Column | str) -> Column:
+    """The UTC day of the month and hour, as in "26-09", for chart axes."""
+    day, hour = F.dayofmonth(event_date(time)), second_of_day(time) / HOUR_SECONDS
+    return F.concat(_padded(day, 2), F.lit("-"), _padded(hour, 2))
+
+
 def timestamp_label(time: Column | str) -> Column:
     """A timestamp as YYYY-MM-DD hh:mm:ss.ffffff in UTC."""
     return F.concat(

@@ -1,8 +1,14 @@
-"""Tail probabilities and quantiles, from the Commons Math library that ships with Spark."""
+"""Tail probabilities and quantiles.
+
+Those needed once per test come from the Commons Math library that ships with Spark. The normal
+quantile is needed once per user, and is plain arithmetic that Spark can compile.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +18,39 @@ SMALLEST_PROBABILITY = 1e-300
 
 _MANY_DEGREES = 10_000
 
+# Numerators and denominators of Wichura's (1988) three rational approximations to the normal
+# quantile, from the highest power down.
+_CENTRE = (
+    (
+        2509.0809287301227, 33430.57558358813, 67265.7709270087, 45921.95393154987,
+        13731.69376550946, 1971.5909503065513, 133.14166789178438, 3.3871328727963665,
+    ),
+    (
+        5226.495278852854, 28729.085735721943, 39307.89580009271, 21213.794301586597,
+        5394.196021424751, 687.1870074920579, 42.31333070160091, 1.0,
+    ),
+)
+_TAIL = (
+    (
+        0.0007745450142783414, 0.022723844989269184, 0.2417807251774506, 1.2704582524523684,
+        3.6478483247632045, 5.769497221460691, 4.630337846156546, 1.4234371107496835,
+    ),
+    (
+        1.0507500716444169e-09, 0.0005475938084995345, 0.015198666563616457, 0.14810397642748008,
+        0.6897673349851, 1.6763848301838038, 2.053191626637759, 1.0,
+    ),
+)
+_FAR_TAIL = (
+    (
+        2.0103343992922881e-07, 2.7115555687434876e-05, 0.0012426609473880784, 0.026532189526576124,
+        0.29656057182850487, 1.7848265399172913, 5.463784911164114, 6.657904643501103,
+    ),
+    (
+        2.0442631033899397e-15, 1.421511758316446e-07, 1.8463183175100548e-05,
+        0.0007868691311456133, 0.014875361290850615, 0.1369298809227358, 0.599832206555888, 1.0,
+    ),
+)
+
 
 def student_two_sided(t: Column, df: Column) -> Column:
     """P(|T| > |t|) for Student's distribution with `df` degrees of freedom.
@@ -33,7 +72,12 @@ def normal_two_sided(z: Column) -> Column:
 
 def normal_quantile(probability: Column) -> Column:
     """The inverse of the standard normal distribution function."""
-    return _special("Erf", "erfInv", 2 * probability - 1) * math.sqrt(2)
+    offset = probability - 0.5
+    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
+    tail = F.when(depth <= 5, _rational(_TAIL, depth - 1.6))
+    tail = F.signum(offset) * tail.otherwise(_rational(_FAR_TAIL, depth - 5))
+    centre = offset * _rational(_CENTRE, 0.425**2 - offset * offset)
+    return F.when(F.abs(offset) <= 0.425, centre).otherwise(tail)
 
 
 def normal_density(z: Column) -> Column:
@@ -51,6 +95,11 @@ def flush_tiny(probability: Column) -> Column:
     return F.when(probability < SMALLEST_PROBABILITY, 0.0).otherwise(probability)
 
 
+def _rational(polynomials: Sequence[Sequence[float]], x: Column) -> Column:
+    above, below = (reduce(lambda total, term: total * x + term, terms) for terms in polynomials)
+    return above / below
+
+
 def _special(owner: str, method: str, *arguments: Column) -> Column:
     """Call a static special function; a null argument gives null."""
     owner = f"org.apache.commons.math3.special.{owner}"

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedscope.functions.labels import number_label, percent_label
+from feedscope.functions.labels import day_hour_label, number_label, percent_label
 from feedscope.functions.ratios import absolute_change
 from feedscope.operators.reshape import one_row_each, stack
 
@@ -115,6 +115,20 @@ def with_message(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("message", F.concat_ws(", ", reading, movement))
 
 
+def chart_points(series: DataFrame, alerts: DataFrame, band: Band = Band()) -> DataFrame:
+    """The whole series and band of each metric in `alerts`, numbered and labelled in time order."""
+    points = anomaly_bands(series, band).select(
+        "metric",
+        "ts",
+        F.row_number().over(_in_time(BY_METRIC)).alias("point_no"),
+        day_hour_label("ts").alias("label"),
+        "value",
+        "low",
+        "up",
+    )
+    return points.join(alerts.select("metric", "side"), "metric").orderBy("metric", "ts")
+
+
 def incidents(checked: DataFrame, by: Sequence[str] = BY_METRIC) -> DataFrame:
     """Fold neighbouring `verdicts` on the same side of the band into one row each."""
     # Within an unbroken run, a point's place in the series and among its side's alerts both

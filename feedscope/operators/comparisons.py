@@ -55,9 +55,12 @@ def metric_values(
     return to_long(every_experiment(units, experiments), [*ARM, *ROLES], metrics)
 
 
-def arm_balance(feed: DataFrame, experiments: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """A chi-square test that each experiment's arms are equal in size, and their shared users."""
-    members = enrol(feed, experiments).groupBy("experiment_id", "user_id")
+def arm_balance(rows: DataFrame, experiments: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """A chi-square test that each experiment's arms are equal in size, and their shared users.
+
+    `rows` are enrolled rows or units.
+    """
+    members = rows.groupBy("experiment_id", "user_id")
     roles = members.agg(*(F.bool_or(role).alias(role) for role in ROLES))
     sizes = (
         every_experiment(roles, experiments)

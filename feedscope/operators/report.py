@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import event_date
-from feedscope.functions.events import FEED, MESSAGES, REACTIONS, conditions, counts
+from feedscope.functions.events import FEED, MESSAGES, REACTIONS, conditions, counts, totals
 from feedscope.functions.ratios import ratio, relative_change, trend
 from feedscope.operators.audience import (
     AUDIENCE_SPLITS,
@@ -53,16 +53,19 @@ def daily_report(
     without feed rows, messages or new users is left out unless `fill_gaps` is set.
 
     The lookback is by far the longest scan. Given a stored table of `active_user_days` as
-    `active_days`, it reads that instead of the logs.
+    `active_days`, all counts of users come from that, and only the report's own days are scanned.
     """
     first, last = run_date - timedelta(days), run_date - timedelta(1)
     horizon = run_date - timedelta(lookback)
+    recent = [between_days(log, first, last) for log in (feed, messages)]
     if active_days is None:
         firsts = first_seen(*(between_days(log, horizon, last) for log in (feed, messages)))
+        daily = _daily_counts(*recent)
     else:
         firsts = first_dates(active_days.where(F.col("date").between(horizon, last)))
-    recent = (between_days(log, first, last) for log in (feed, messages))
-    daily = _daily_counts(*recent, firsts.where(F.col("first_date") >= first), fill_gaps)
+        users = _daily_users(active_days.where(F.col("date").between(first, last)))
+        daily = users.join(_daily_traffic(*recent), "date")
+    daily = _with_new_users(daily, firsts.where(F.col("first_date") >= first), fill_gaps)
     if fill_gaps:
         day = F.date_sub(F.lit(run_date), F.col("id").cast("int") + 1)
         daily = feed.sparkSession.range(days).select(day.alias("date")).join(daily, "date", "left")
@@ -71,7 +74,7 @@ def daily_report(
 
 def report_history(feed: DataFrame, messages: DataFrame, fill_gaps: bool = False) -> DataFrame:
     """The report for every day in the logs; users are new on their first day ever."""
-    daily = _daily_counts(feed, messages, first_seen(feed, messages), fill_gaps)
+    daily = _with_new_users(_daily_counts(feed, messages), first_seen(feed, messages), fill_gaps)
     if fill_gaps:
         daily = materialize(daily)
         daily = calendar(daily).join(daily, "date", "left")
@@ -103,16 +106,29 @@ def segment_daily_changes(feed: DataFrame, segment: Sequence[str] = SEGMENT) ->
     return day_over_day(daily, ["dau", "views", "likes", "ctr"], by=segment)
 
 
-def _daily_counts(
-    feed: DataFrame, messages: DataFrame, firsts: DataFrame, fill_gaps: bool
-) -> DataFrame:
+def _daily_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     in_feed, in_messages = (F.col("product") == product for product in (FEED, MESSAGES))
-    daily = ExactCounts(
+    return ExactCounts(
         by=["date"],
         users={**audiences(), "dau": in_feed, "dau_messages": in_messages},
         rows={**conditions(REACTIONS), "messages": in_messages},
         targets={"posts": "post_id", "receivers": "receiver_id"},
     ).of(dated_activity(feed, messages))
+
+
+def _daily_users(active_days: DataFrame) -> DataFrame:
+    by_product = {"dau": F.col("in_feed"), "dau_messages": F.col("in_messages")}
+    return ExactCounts(["date"], audiences() | by_product).of(active_days)
+
+
+def _daily_traffic(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    events = {**REACTIONS, "messages": ("product", MESSAGES)}
+    targets = dated_activity(feed, messages).groupBy("date", "post_id", "receiver_id")
+    distinct = F.count("post_id").alias("posts"), F.count("receiver_id").alias("receivers")
+    return targets.agg(*counts(events)).groupBy("date").agg(*totals(*events), *distinct)
+
+
+def _with_new_users(daily: DataFrame, firsts: DataFrame, fill_gaps: bool) -> DataFrame:
     daily = daily.join(count_new_users(firsts), "date", "left" if fill_gaps else "inner")
     return daily if fill_gaps else daily.where((F.col("dau") > 0) & (F.col("messages") > 0))
 

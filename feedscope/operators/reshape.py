@@ -47,6 +47,11 @@ def calendar(dated: DataFrame) -> DataFrame:
     return span.select(F.explode("dates").alias("date"))
 
 
+def preview(rows: DataFrame, count: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """The first rows in order of `by`, by default of all columns from left to right."""
+    return rows.orderBy(*(by or range(1, len(rows.columns) + 1))).limit(count)
+
+
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores by `keys`, by default all columns.
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedscope.operators.distributions import value_counts
 from feedscope.operators.experiments import ARM, EXPERIMENT
@@ -36,6 +37,9 @@ AA_REPLICATES = 10_000
 # An arm's positions are cut into at most this many pages, on which draws and values are joined.
 PAGES = 2**16
 
+# Setting up a random stream costs more than one replicate's draws, so several share one.
+_REPLICATES_PER_STREAM = 100
+
 
 def random_key(seed: int, *identity: Column | str) -> Column:
     """A well-mixed 64-bit number that depends only on the seed and the given columns."""
@@ -148,30 +152,29 @@ def _draws(design: DataFrame, replicates: int, seed: int) -> DataFrame:
         }
         for side in SIDES
     )
-    samples = (
+    firsts = F.sequence(F.lit(1), F.lit(replicates), F.lit(_REPLICATES_PER_STREAM))
+    last = F.least(F.col("first_rep") + _REPLICATES_PER_STREAM - 1, F.lit(replicates))
+    blocks = (
         design.where(F.col("sample_size") >= 2)
-        .withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .select(*EXPERIMENT, "rep", "sample_size", sides)
-        .withColumn("key", random_key(seed, *ARM, "is_control", "rep"))
+        .withColumn("first_rep", F.explode(firsts))
+        .select(*EXPERIMENT, "first_rep", last.alias("last_rep"), "sample_size", sides)
+        .withColumn("key", random_key(seed, *ARM, "is_control", "first_rep"))
     )
-    with_positions = samples.withColumn("positions", F.lit(None).cast("array<bigint>")).schema
+    samples = StructType([*blocks.schema, *StructType.fromDDL("rep int, positions array<bigint>")])
     return (
-        spread_over_cores(samples, *EXPERIMENT, "rep")
-        .mapInArrow(_draw_positions, with_positions)
+        spread_over_cores(blocks, *EXPERIMENT, "first_rep")
+        .mapInArrow(_draw_positions, samples)
         .withColumn("position", F.explode("positions"))
         .withColumn("page", _page(_page_number("position", "users")))
     )
 
 
 def _draw_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row `sample_size` different positions below `users`."""
-    rows_at_once = 256
+    """Give each replicate of each block `sample_size` different positions below `users`."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows_at_once):
-            rows = batch.slice(start, rows_at_once)
-            wanted = zip(*(rows[name].to_pylist() for name in ("key", "users", "sample_size")))
-            positions = [
-                generator(key).choice(users, size, replace=False, shuffle=False)
-                for key, users, size in wanted
-            ]
-            yield rows.append_column("positions", pa.array(positions, pa.list_(pa.int64())))
+        for row, block in enumerate(batch.to_pylist()):
+            random, wanted = generator(block["key"]), (block["users"], block["sample_size"])
+            reps = np.arange(block["first_rep"], block["last_rep"] + 1, dtype=np.int32)
+            positions = [random.choice(*wanted, replace=False, shuffle=False) for _ in reps]
+            samples = batch.take([row] * len(reps)).append_column("rep", pa.array(reps))
+            yield samples.append_column("positions", pa.array(positions, pa.list_(pa.int64())))

@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import (
-    DAY_SECONDS,
     HOUR_SECONDS,
     SLOT_SECONDS,
-    as_utc,
     event_date,
     open_slot,
     slot_start,
@@ -20,9 +18,10 @@ from feedscope.functions.clock import (
 from feedscope.functions.events import REACTIONS, conditions, counts
 from feedscope.functions.labels import clock_label
 from feedscope.functions.ratios import finite
+from feedscope.operators.bands import Band, verdicts
 from feedscope.operators.counting import ExactCounts
 from feedscope.operators.filters import closed_slots
-from feedscope.operators.reshape import spread_over_cores, to_long
+from feedscope.operators.reshape import one_row_each, spread_over_cores, to_long
 from feedscope.workspace import materialize
 
 MESSAGE_SPLITS = {
@@ -35,6 +34,9 @@ FEED_METRICS = ("users_feed", *REACTIONS)
 MESSAGE_METRICS = ("users_messages", "messages", "receivers", *MESSAGE_SPLITS)
 SLOT_METRICS = (*FEED_METRICS, *MESSAGE_METRICS)
 
+# A calendar without gaps is handled in blocks of this many slots, about ten days.
+BLOCK_SLOTS = 1024
+
 
 def feed_slot_metrics(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The feed's distinct users, views and likes per slot `ts`."""
@@ -86,6 +88,20 @@ def metric_series(slots: DataFrame) -> DataFrame:
     return spread_over_cores(series, "metric")
 
 
+def filled_verdicts(slots: DataFrame, band: Band = Band()) -> DataFrame:
+    """The `verdicts` on every metric of `slot_metrics` whose gaps are filled.
+
+    One stray date can make such a calendar centuries long. So it is checked in blocks of time,
+    each of which also gets the few slots before it that its first verdicts depend on.
+    """
+    number = _slot_number("ts")
+    own, furthest = (F.floor((number + ahead) / BLOCK_SLOTS) for ahead in (0, band.memory))
+    blocks = slots.withColumn("block", F.explode(F.sequence(own, furthest)))
+    values = ({"metric": name, "value": F.col(name).cast("double")} for name in SLOT_METRICS)
+    series = spread_over_cores(blocks, "block").select("block", "ts", one_row_each(values))
+    return verdicts(series, band, ["block", "metric"]).where(F.col("block") == own).drop("block")
+
+
 def segment_series(feed: DataFrame, segment: Sequence[str]) -> DataFrame:
     """One series per feed `metric` and combination of the `segment` columns."""
     return to_long(feed_slot_metrics(feed, segment), [*segment, "ts"], FEED_METRICS)
@@ -110,16 +126,15 @@ def _as_value(aggregate: Column) -> Column:
     return aggregate.cast("double").alias("value")
 
 
+def _slot_number(start: Column | str) -> Column:
+    return F.floor(F.unix_seconds(start) / SLOT_SECONDS)
+
+
 def _every_slot(active: DataFrame, now: datetime) -> DataFrame:
-    """Each closed slot from the first in `active`, generated day by day."""
-    days = F.sequence(event_date("first"), F.lit(as_utc(now).date()))
-    seconds = F.sequence(F.lit(0), F.lit(DAY_SECONDS - 1), F.lit(SLOT_SECONDS))
-    start = F.timestamp_seconds(F.unix_date("day").cast("long") * DAY_SECONDS + F.col("second"))
-    return (
-        active.agg(F.min("ts").alias("first"))
-        .withColumn("day", F.explode(days))
-        .withColumn("second", F.explode(seconds))
-        .withColumn("ts", start)
-        .where((F.col("ts") >= F.col("first")) & (F.col("ts") < open_slot(now)))
-        .select("ts")
-    )
+    """Each closed slot from the first in `active`, generated block by block on all cores."""
+    first, last = _slot_number(F.min("ts")), _slot_number(open_slot(now)) - 1
+    starts = active.agg(F.sequence(first, last, F.lit(BLOCK_SLOTS)).alias("starts"))
+    blocks = spread_over_cores(starts.select(F.explode("starts").alias("start")))
+    numbers = F.sequence("start", F.least(F.col("start") + BLOCK_SLOTS - 1, last))
+    slots = blocks.select(F.explode(numbers).alias("number"))
+    return slots.select(F.timestamp_seconds(F.col("number") * SLOT_SECONDS).alias("ts"))

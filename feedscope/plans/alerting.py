@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.clock import as_utc
-from feedscope.operators.bands import Band, anomaly_bands, anomaly_check, breaches, with_message
+from feedscope.operators.bands import Band, anomaly_check, breaches, chart_points, with_message
 from feedscope.operators.slots import metric_series, slot_metrics
 from feedscope.sources.logs import Logs
 from feedscope.sources.tables import Table
@@ -30,13 +30,29 @@ def alert_scan(
     retry nor a later run that finds no newer slot alerts twice. With `fill_gaps`, an outage
     counts as a drop to zero instead of as no slot.
     """
-    yesterday = as_utc(now).date() - timedelta(1)
-    series = metric_series(materialize(slot_metrics(*logs, now, yesterday, fill_gaps)))
+    series = _recent_series(logs, now, fill_gaps)
     checked = materialize(anomaly_check(series, band))
 
     alerts = with_message(breaches(checked, drops_only)).withColumn("slot", F.unix_seconds("ts"))
-    charts = anomaly_bands(series, band).join(alerts.select("metric", "slot"), "metric")
+    charts = chart_points(series, alerts, band).join(alerts.select("metric", "slot"), "metric")
     # Charts go first, so that whoever sees an alert also finds its chart.
     for table, rows in (("alert_charts", charts), ("alerts", alerts)):
         Table.like(rows, f"{folder}/{table}", "slot").replace(rows)
     return checked
+
+
+def alert_charts(
+    logs: Logs,
+    now: datetime,
+    band: Band = Band(),
+    drops_only: bool = False,
+    fill_gaps: bool = False,
+) -> DataFrame:
+    """The points of the charts that `alert_scan` would send, by metric and time; stores nothing."""
+    series = _recent_series(logs, now, fill_gaps)
+    return chart_points(series, breaches(anomaly_check(series, band), drops_only), band)
+
+
+def _recent_series(logs: Logs, now: datetime, fill_gaps: bool) -> DataFrame:
+    yesterday = as_utc(now).date() - timedelta(1)
+    return metric_series(materialize(slot_metrics(*logs, now, yesterday, fill_gaps)))

@@ -6,14 +6,18 @@ These are stored under the run date, so a retry replaces that morning's output.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedscope.operators.audience import LOOKBACK_DAYS, active_user_days
 from feedscope.operators.digest import chart_series, digest_lines, digest_message, with_axis_labels
-from feedscope.operators.filters import between_days
-from feedscope.operators.report import REPORT_DAYS, daily_report
+from feedscope.operators.filters import between_days, near_periods
+from feedscope.operators.report import REPORT_COUNTS, REPORT_DAYS, REPORT_RATES, daily_report
+from feedscope.operators.reshape import stack, to_long
 from feedscope.operators.sketches import daily_sketches
+from feedscope.session import run_side_by_side
 from feedscope.sources.logs import Logs
 from feedscope.sources.tables import Table, save_partition
 
@@ -54,12 +58,34 @@ def morning_report(
     days: int = REPORT_DAYS,
     lookback: int = LOOKBACK_DAYS,
     fill_gaps: bool = False,
-    active_days: DataFrame | None = None,
+    active_days: str | None = None,
 ) -> DataFrame:
-    """Store the report, then the charts and digest made from it. Returns the digest's lines."""
-    report = write_report(logs, folder, run_date, days, lookback, fill_gaps, active_days)
-    write_charts(report, folder, run_date)
-    return write_digest(report, folder, run_date)
+    """Update the active days, then store the report, charts and digest; return the digest's lines.
+
+    The table of active days is at `active_days`, by default in `folder`. A run adds the days of
+    its lookback that the table lacks, and redoes the reported days, which late rows may have
+    changed. After the first morning it therefore scans a week of events instead of four months.
+    """
+    location = active_days or f"{folder}/active_days"
+    stored = _update_active_days(logs, location, run_date, days, lookback)
+    report = write_report(logs, folder, run_date, days, lookback, fill_gaps, stored)
+    parts = {"charts": write_charts, "digest": write_digest}
+    writes = {name: partial(write, report, folder, run_date) for name, write in parts.items()}
+    return run_side_by_side(report.sparkSession, writes)["digest"]
+
+
+def read_mornings(spark: SparkSession, folder: str) -> DataFrame:
+    """All that `morning_report` has stored, one row per `run_date`, `part` and figure."""
+    report, digest, chart = (
+        spark.read.parquet(f"{folder}/{table}") for table in ("report", "digest_lines", "charts")
+    )
+    figures = to_long(report, ["run_date", "date"], [*REPORT_COUNTS, *REPORT_RATES])
+    points = chart.withColumnRenamed("chart", "section")
+    parts = {"report": figures, "digest": digest, "chart": points}
+    return stack(*(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())).select(
+        *("run_date", "part", "section", "panel", "metric", "date"),
+        *("value", "change", "trend", "line_no", "line"),
+    )
 
 
 def store_active_days(
@@ -67,7 +93,7 @@ def store_active_days(
 ) -> DataFrame:
     """Store who was active on each day from `first` through `last`; return the table.
 
-    Adding one day each night spares the report from scanning its whole lookback each morning.
+    `morning_report` keeps such a table itself; this corrects days too old for it to redo.
     """
     days = active_user_days(*(between_days(log, first, last) for log in logs))
     table = Table.like(days, location, "date", bulky=True).create()
@@ -87,3 +113,13 @@ def store_audience_sketches(
     table = Table.like(sketches, location, "date").create()
     table.replace(sketches)
     return table.read()
+
+
+def _update_active_days(
+    logs: Logs, location: str, run_date: date, days: int, lookback: int
+) -> DataFrame:
+    table = Table.like(active_user_days(*logs), location, "date").create()
+    reported = {run_date - timedelta(back + 1) for back in range(days)}
+    older = {run_date - timedelta(back + 1) for back in range(days, lookback)}
+    due = reported | (older - table.stored_among(older))
+    return store_active_days(Logs(*(near_periods(log, zip(due, due)) for log in logs)), location)

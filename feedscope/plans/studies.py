@@ -31,9 +31,10 @@ from feedscope.operators.experiments import (
 )
 from feedscope.operators.profiling import profile
 from feedscope.operators.reshape import stack, to_long
+from feedscope.operators.rollout import rollout_decisions
 from feedscope.operators.significance import ALPHA, combine_tests, mann_whitney, welch_ttest
 from feedscope.session import run_side_by_side
-from feedscope.sources.tables import save_partition
+from feedscope.sources.tables import save_partition, save_result
 from feedscope.workspace import materialize
 
 Arms = tuple[int, int]
@@ -171,13 +172,16 @@ def ab_study(
     study = Study(feed, folder, first, last, [arms])
     per_user = ["ctr", "smoothed_pooled", "smoothed_ctr_sum"]
     buckets = bucket_ctr(study.units).withColumnRenamed("ctr", "bucket_ctr")
-    values = materialize(
-        stack(
-            metric_values(smoothed_ctr(study.units), study.experiments, per_user),
-            metric_values(buckets, study.experiments, ["bucket_ctr"]),
-        )
+    long_form = stack(
+        metric_values(smoothed_ctr(study.units, most_arms=len(arms)), study.experiments, per_user),
+        metric_values(buckets, study.experiments, ["bucket_ctr"]),
     )
-    draws = bootstrap.poisson_bootstrap(study.units, replicates, seed)
+    replicated = bootstrap.poisson_bootstrap(study.units, replicates, seed)
+    inputs = {
+        "values": lambda: materialize(long_form),
+        "draws": lambda: study.save("bootstrap_replicates", replicated),
+    }
+    values, draws = run_side_by_side(feed.sparkSession, inputs).values()
 
     def tests() -> DataFrame:
         ranked = values.where(F.col("metric").isin("ctr", "bucket_ctr"))
@@ -189,16 +193,13 @@ def ab_study(
         columns = ["test", "metric", "n_a", "n_b", "statistic", "p_value", "rejected"]
         return as_a_and_b(results).select(*columns)
 
-    def overlap() -> DataFrame:
-        return bootstrap.bootstrap_overlap(study.units, study.save("bootstrap_replicates", draws))
-
     def histograms() -> DataFrame:
         drawn = to_long(draws.withColumnRenamed("ctr", "bootstrap_ctr"), ARM, ["bootstrap_ctr"])
         return histogram(stack(values, drawn), "value", PER_METRIC, ["exp_group"])
 
     return study.save_all(
         ab_tests=tests,
-        bootstrap_overlap=overlap,
+        bootstrap_overlap=lambda: bootstrap.bootstrap_overlap(study.units, draws),
         unit_profile=study.unit_profile,
         arm_summary=lambda: arm_summary(study.units),
         metric_histograms=histograms,
@@ -215,7 +216,7 @@ def linearization_study(
 ) -> DataFrame:
     """For each (control, treatment) pair, t-tests on linearized likes and on the raw rate."""
     study = Study(feed, folder, first, last, pairs)
-    units = linearized_likes(study.units)
+    units = linearized_likes(study.units, most_experiments=len(pairs))
     groups = study.experiments.select(*EXPERIMENT, "control_group", "treatment_group")
 
     def by_pair(results: DataFrame) -> DataFrame:
@@ -228,3 +229,17 @@ def linearization_study(
             histogram(units, "linearized_likes", EXPERIMENT, ["exp_group"])
         ),
     )["linearized_tests"]
+
+
+def decide_rollouts(
+    feed: DataFrame,
+    experiments: DataFrame,
+    folder: str,
+    alpha: float = ALPHA,
+    replicates: int = bootstrap.POISSON_REPLICATES,
+    seed: int = sampling.SEED,
+) -> DataFrame:
+    """Conclude every listed experiment, and store that in place of the last `rollout_decisions`."""
+    units = user_ctr(feed, experiments)
+    decisions = rollout_decisions(units, experiments, alpha, replicates, seed)
+    return save_result(decisions, f"{folder}/rollout_decisions")

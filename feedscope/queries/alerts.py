@@ -20,6 +20,11 @@ def alert_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerting.alert_scan(dataset.logs(spark, data_dir), new_folder(spark, "alerts"), NOW)
 
 
+def alert_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each breached metric since yesterday with its band, in time order and with axis labels."""
+    return alerting.alert_charts(dataset.logs(spark, data_dir), NOW)
+
+
 def slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten monitored metrics for every closed slot with rows in both logs."""
     return slots.slot_metrics(*dataset.logs(spark, data_dir), NOW)
@@ -47,7 +52,8 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_replay_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay with empty slots as zeros, so that an outage raises alerts."""
-    return bands.breaches(bands.verdicts(_series(spark, data_dir, fill_gaps=True)))
+    filled = slots.slot_metrics(*dataset.logs(spark, data_dir), NOW, fill_gaps=True)
+    return bands.breaches(slots.filled_verdicts(filled))
 
 
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +96,5 @@ def slot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.slot_forecast(*dataset.logs(spark, data_dir), dataset.RUN_DATE - timedelta(1))
 
 
-def _series(spark: SparkSession, data_dir: str, fill_gaps: bool = False) -> DataFrame:
-    metrics = slots.slot_metrics(*dataset.logs(spark, data_dir), NOW, fill_gaps=fill_gaps)
-    return slots.metric_series(metrics)
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slots.metric_series(slot_metrics(spark, data_dir))

@@ -73,6 +73,12 @@ ALERT_SCAN = f"""
 SELECT metric, ts, value, low, up, coalesce(side, 'ok') AS verdict, deviation
 FROM ({_banded(_SERIES + " WHERE ts >= '2022-07-26'", "metric")}) QUALIFY ts = max(ts) OVER ()"""
 
+ALERT_CHARTS = f"""
+SELECT metric, ts, (row_number() OVER (PARTITION BY metric ORDER BY ts))::INT AS point_no,
+       strftime(ts, '%d-%H') AS label, value, low, up, verdict AS side
+FROM ({_banded(_SERIES + " WHERE ts >= '2022-07-26'", "metric", after=2)})
+JOIN (SELECT metric, verdict FROM ({ALERT_SCAN}) WHERE verdict <> 'ok') USING (metric)"""
+
 ANOMALY_BANDS = f"""
 SELECT metric, ts, value, q25, q75, q75 - q25 AS iqr, low, up
 FROM ({_banded(_SERIES, "metric", after=2)})"""

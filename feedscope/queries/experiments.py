@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedscope.operators import comparisons, experiments, profiling, significance
+from feedscope.operators import comparisons, experiments, profiling, rollout, significance
 from feedscope.operators.comparisons import PER_METRIC
 from feedscope.operators.experiments import EXPERIMENT, ROLES
 from feedscope.plans import studies
@@ -25,6 +25,17 @@ def linearized_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.linearization_study(feed, new_folder(spark, "study"), *AB_WEEK, pairs)
 
 
+def rollout_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each experiment's conclusion: balance, tests, lift and whether to roll it out."""
+    feed, listed = dataset.feed_and_experiments(spark, data_dir)
+    return studies.decide_rollouts(feed, listed, new_folder(spark, "study"))
+
+
+def post_lift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's part of a lift, split into being shown differently and liked differently."""
+    return rollout.post_lift_attribution(*dataset.feed_and_experiments(spark, data_dir))
+
+
 def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes, views and click-through rate per experiment, arm and user."""
     return dataset.units(spark, data_dir).drop(*ROLES)
@@ -64,7 +75,8 @@ def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arm_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each experiment's arms are about equal in size, and how many users they share."""
-    return comparisons.arm_balance(*dataset.feed_and_experiments(spark, data_dir))
+    feed, listed = dataset.feed_and_experiments(spark, data_dir)
+    return comparisons.arm_balance(experiments.enrol(feed, listed), listed)
 
 
 def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,7 +227,8 @@ SELECT * EXCLUDE (level),
 FROM (
     SELECT *, 0.05 * cume_dist() OVER (PARTITION BY experiment_id ORDER BY p_value) AS level
     FROM ({SEGMENT_TTESTS}) WHERE p_value IS NOT NULL
-)"""
+)
+UNION ALL SELECT *, false FROM ({SEGMENT_TTESTS}) WHERE p_value IS NULL"""
 
 CUMULATIVE_TTESTS = f"""
 WITH {UNITS}, so_far AS (
@@ -269,3 +270,42 @@ WITH {UNITS}, earlier AS (
 )
 SELECT experiment_id, n_control, n_treatment, theta, t, df, p_value, rejected
 FROM ({_welch("FROM adjusted", "experiment_id, theta")})"""
+
+POST_LIFT_ATTRIBUTION = f"""
+WITH {UNITS}, posts AS (
+    SELECT experiment_id, post_id,
+           count(*) FILTER (in_a AND action = 'view') AS views_control,
+           count(*) FILTER (in_a AND action = 'like') AS likes_control,
+           count(*) FILTER (in_b AND action = 'view') AS views_treatment,
+           count(*) FILTER (in_b AND action = 'like') AS likes_treatment
+    FROM enrolled WHERE action IN ('view', 'like') GROUP BY ALL
+), arms AS (
+    SELECT experiment_id, sum(views_control) AS a, sum(views_treatment) AS b
+    FROM posts GROUP BY ALL HAVING a > 0 AND b > 0
+)
+SELECT posts.*, views_control / a AS share_control, views_treatment / b AS share_treatment,
+       likes_treatment / b - likes_control / a AS contribution,
+       (share_control + share_treatment) / 2 * if(
+           views_control * views_treatment > 0,
+           likes_treatment / views_treatment - likes_control / views_control, 0) AS rate_effect,
+       contribution - rate_effect AS exposure_effect
+FROM posts LEFT JOIN arms USING (experiment_id)"""
+
+_P_VALUES = {
+    "p_welch": f"({WELCH_TTEST}) WHERE metric = 'ctr'",
+    "p_mann_whitney": f"({MANN_WHITNEY}) WHERE metric = 'ctr'",
+    "p_smoothed": f"({SMOOTHED_TTEST}) WHERE prior = 'pooled'",
+    "p_linearized": f"({LINEARIZED_TTEST}) WHERE metric = 'linearized_likes'",
+    "p_bucket_welch": f"({BUCKET_TESTS}) WHERE test = 'welch'",
+    "p_bucket_mann_whitney": f"({BUCKET_TESTS}) WHERE test = 'mann_whitney'",
+}
+_ALL_TESTS = " ".join(
+    f"JOIN (SELECT experiment_id, p_value AS {name} FROM {source}) USING (experiment_id)"
+    for name, source in _P_VALUES.items()
+)
+
+# The columns of the rollout decision that don't depend on random draws.
+ROLLOUT_EVIDENCE = f"""
+SELECT experiment_id, users_control, users_treatment, unbalanced, {", ".join(_P_VALUES)},
+       lift, lift_low AS ci_low, lift_high AS ci_high
+FROM ({ARM_BALANCE_CHECK}) JOIN ({POOLED_CTR_LIFT}) USING (experiment_id) {_ALL_TESTS}"""

@@ -15,6 +15,14 @@ from feedscope.queries.dataset import RUN_DATE
 from feedscope.workspace import new_folder
 
 
+def morning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole morning job on stored active days, run yesterday and today; all that it stored."""
+    logs, folder = dataset.logs(spark, data_dir), new_folder(spark, "report")
+    for run_date in (RUN_DATE - timedelta(1), RUN_DATE):
+        reporting.morning_report(logs, folder, run_date)
+    return reporting.read_mornings(spark, folder)
+
+
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last seven days of feed, messenger, audience and new-user figures."""
     folder = new_folder(spark, "report")

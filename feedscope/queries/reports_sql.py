@@ -1,5 +1,8 @@
 """What the queries in `reports` return, in DuckDB's SQL."""
 
+import re
+from datetime import date, timedelta
+
 from feedscope.queries.shared_sql import LIKES, LOGS, VIEWS
 
 _DAILY = f"""{LOGS}, feed_kpis AS (
@@ -33,6 +36,8 @@ _DAILY = f"""{LOGS}, feed_kpis AS (
 _COUNTS = """users users_ios users_android ads organic gender_0 gender_1 new_users new_users_ads
 new_users_organic posts views likes reactions dau dau_messages messages receivers""".split()
 
+_RATES = ["ctr", "likes_user", "messages_per_user", "receivers_per_user"]
+
 _HEADLINES = """dau views likes likes_user reactions posts ctr dau_messages messages
 messages_per_user users users_ios users_android new_users new_users_ads new_users_organic""".split()
 
@@ -120,6 +125,26 @@ _SERIES = " UNION ALL ".join(
 DAILY_REPORT_CHARTS = f"""
 WITH report AS ({DAILY_REPORT}) SELECT chart, panel, metric, date, value FROM ({_SERIES})"""
 
+_ONE_MORNING = f"""
+SELECT DATE '2022-07-27' AS run_date, part, section, panel, metric, date, value, change, trend,
+       line_no, line
+FROM (
+    WITH wide AS ({DAILY_REPORT})
+    {_long("wide", "'report' AS part, date", [*_COUNTS, *_RATES])}
+    UNION ALL BY NAME SELECT 'digest' AS part, * FROM ({DAILY_REPORT_DIGEST})
+    UNION ALL BY NAME SELECT 'chart' AS part, chart AS section, * FROM ({DAILY_REPORT_CHARTS})
+)"""
+
+
+def _a_day_earlier(statement: str) -> str:
+    def earlier(day: re.Match) -> str:
+        return str(date.fromisoformat(day[0]) - timedelta(1))
+
+    return re.sub(r"\d{4}-\d\d-\d\d", earlier, statement)
+
+
+MORNING_REPORT = f"{_a_day_earlier(_ONE_MORNING)} UNION ALL {_ONE_MORNING}"
+
 DAILY_REPORT_FILLED = f"WITH {_DAILY} {_report('first_ever', 'LEFT JOIN')}"
 
 DAY_OVER_DAY = f"""

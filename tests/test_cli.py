@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import shlex
 
 import pytest
@@ -76,3 +77,11 @@ def test_commands_give_their_jobs_results(run, data_dirs, line, sql):
 
 def test_sql_command_binds_parameters(run):
     assert_rows(run("""sql {logs} --text 'SELECT :n + 1' --parameters '{{"n": 2}}'"""), [(3,)])
+
+
+def test_a_result_is_shown_from_its_first_row_in_order(spark, data_dirs, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    logs = [f"{data_dirs['tricky']}/{log}_actions.parquet" for log in ("feed", "message")]
+    monkeypatch.setattr(cli, "run", lambda *_: spark.range(9).selectExpr("10 - id AS n"))
+    cli.main(["alert-charts", "--logs", *logs, "--now", "2022-07-27T18:07", "--show", "3"])
+    assert re.findall(r"\d+", capsys.readouterr().out) == ["2", "3", "4"]

@@ -6,6 +6,7 @@ import math
 from datetime import date, datetime, timedelta, timezone
 from statistics import NormalDist
 
+import duckdb
 import pytest
 import xxhash
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions import clock, labels, probability, ratios
 from feedscope.functions.hashing import hash_bucket
+from feedscope.queries.shared_sql import student_tail
 from tests.checks import rows_of
 from tests.tables import july, utc
 
@@ -44,6 +46,7 @@ def test_days_slots_and_labels_are_in_utc(evaluate, time, slot):
     forms = clock.event_date, clock.slot_start, labels.clock_label, labels.timestamp_label
     start = datetime.fromisoformat(slot)
     assert evaluate(*(form(moment) for form in forms)) == (start.date(), start, time[11:16], time)
+    assert evaluate(labels.day_hour_label(moment)) == (f"{start:%d-%H}",)
 
 
 def test_the_open_slot_is_the_same_in_any_zone(evaluate):
@@ -111,15 +114,22 @@ def test_student_tail_stays_exact_for_huge_samples(evaluate, t, df):
     assert found == pytest.approx(expansion, rel=1e-9 + 3000 / df**2)
 
 
+@pytest.mark.parametrize("t", [8.0, 20.0, 36.0])
+def test_the_formula_for_large_samples_holds_in_the_far_tail(evaluate, t):
+    [(expected,)] = duckdb.sql(f"SELECT {student_tail(f'{t}::DOUBLE', '10001')}").fetchall()
+    (found,) = evaluate(probability.student_two_sided(double(t), double(10_001)))
+    assert found == pytest.approx(expected, rel=1e-8, abs=0)
+
+
 def test_tiny_probabilities_become_zero(evaluate):
     flushed = (probability.flush_tiny(double(p)) for p in (9e-301, 1e-300, None))
     assert evaluate(*flushed) == (0, 1e-300, None)
 
 
 def test_quantiles_and_missing_arguments(evaluate):
-    points = [1e-6, 0.3, 0.5, 0.975]
+    points = [1e-300, 1e-12, 1e-6, 0.07, 0.075, 0.3, 0.5, 0.975, 1 - 1e-13]
     quantiles = evaluate(*(probability.normal_quantile(double(p)) for p in points))
-    assert quantiles == pytest.approx(tuple(map(NormalDist().inv_cdf, points)), rel=1e-9)
+    assert quantiles == pytest.approx(tuple(map(NormalDist().inv_cdf, points)), rel=1e-14)
     missing = double(None)
     tails = probability.normal_two_sided(missing), probability.student_two_sided(missing, missing)
     assert evaluate(*tails) == (None, None)

@@ -6,10 +6,12 @@ from datetime import timedelta
 
 import pytest
 
+from feedscope.operators.reshape import preview
 from feedscope.plans import alerting, reporting, studies
 from feedscope.queries import dataset
 from feedscope.queries.dataset import AA_WEEK, AB_WEEK
-from tests.checks import assert_rows
+from feedscope.sources.tables import save_partition
+from tests.checks import assert_rows, rows_of
 from tests.tables import event, july, make_logs, message, utc
 
 
@@ -32,6 +34,48 @@ def test_each_morning_is_stored_once(spark, data_dirs, tmp_path):
     ]
 
 
+def test_an_empty_rerun_replaces_its_own_morning_only(spark, tmp_path):
+    rows = [message(user, 9, str(july(day))) for user, day in [(1, 1), (2, 7), (1, 8)]]
+    logs, folder = make_logs(spark, rows, rows), str(tmp_path)
+    for run_date in (july(8), july(9)):
+        assert reporting.morning_report(logs, folder, run_date, days=1, lookback=5).count() == 17
+
+    assert reporting.morning_report(logs, folder, july(9), days=1).isEmpty()
+    assert_rows(reporting.read_mornings(spark, folder).select("run_date").distinct(), [(july(8),)])
+    assert_rows(spark.read.parquet(f"{folder}/digest").select("run_date"), [(july(8),)])
+
+
+def test_a_later_morning_takes_older_days_from_the_stored_table(spark, tmp_path):
+    rows = [message(user, 9, str(july(day))) for user, day in [(1, 1), (1, 8), (2, 8)]]
+    reporting.morning_report(make_logs(spark, rows, rows), str(tmp_path), july(2), days=1)
+    recent = make_logs(spark, rows[1:], rows[1:])
+    lines = reporting.morning_report(recent, str(tmp_path), july(9), days=1)
+    figures = dict(lines.select("metric", "value").collect())
+    assert (figures["users"], figures["new_users"]) == (2, 1)
+
+
+def test_a_failed_rerun_leaves_the_stored_result(spark, tmp_path):
+    stored = rows_of(save_partition(spark.range(2), str(tmp_path), run=1))
+    with pytest.raises(Exception, match="lost"):
+        save_partition(spark.range(2).where("raise_error('lost') IS NULL"), str(tmp_path), run=1)
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("run"), stored)
+
+
+def test_alert_charts_come_in_order_of_metric_and_time(spark):
+    times = [utc("2022-07-01 23:00") + timedelta(minutes=15 * slot) for slot in range(8)]
+    feed = [*(event(1, time) for time in times[:-1] * 4), event(1, times[-1], "like")]
+    logs = make_logs(spark, feed[::-1], [message(1, 2, time) for time in times])
+    charts = alerting.alert_charts(logs, utc("2022-07-02 01:00"))
+
+    expected = [
+        (metric, number, f"{time:%d-%H}", side)
+        for metric, side in (("likes", "spike"), ("views", "drop"))
+        for number, time in enumerate(times, start=1)
+    ]
+    for rows, wanted in ((charts, expected), (preview(charts), expected[:5])):
+        assert rows.select("metric", "point_no", "label", "side").collect() == wanted
+
+
 @pytest.mark.parametrize("drops_only", [False, True])
 def test_a_breach_alerts_once_with_its_chart(spark, tmp_path, drops_only):
     times = [utc("2022-07-01 23:00") + timedelta(minutes=15 * slot) for slot in range(8)]

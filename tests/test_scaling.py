@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.operators import joins
+from feedscope.operators.bands import breaches, verdicts
 from feedscope.operators.filters import on_day
 from feedscope.operators.ranking import OrderedGroups
+from feedscope.operators.slots import filled_verdicts, metric_series, slot_metrics
 from feedscope.operators.summary import user_feed_daily
 from feedscope.plans.ingest import load_event_store, read_event_store
 from feedscope.queries import (
@@ -27,7 +29,8 @@ from feedscope.queries import (
     summary,
 )
 from feedscope.session import temporary_settings
-from tests.tables import july
+from tests.checks import assert_rows
+from tests.tables import event, july, make_logs, utc
 
 BATCH_QUERIES = [
     query
@@ -106,3 +109,17 @@ def test_one_group_is_ranked_by_many_tasks(spark):
     rows = spark.range(20_000).selectExpr("0 AS group", "id", "1 AS weight")
     totals = OrderedGroups(rows, ["group"], ["id"]).with_running_totals("weight")
     assert largest_share(totals.where("weight_before = id")) < 0.4
+
+
+def test_a_stray_date_spreads_the_filled_replay_and_changes_no_alert(spark, data_dirs):
+    logs = dataset.logs(spark, data_dirs["tricky"])
+    stray = make_logs(spark, [event(1, "2015-01-01")]).feed
+    usual, long = (
+        slot_metrics(feed, logs.messages, dataset.NOW, fill_gaps=True)
+        for feed in (logs.feed, logs.feed.unionByName(stray))
+    )
+    checked = filled_verdicts(long)
+    assert largest_share(long) < 0.5 and largest_share(checked.where("metric = 'views'")) < 0.5
+    since_spring = F.col("ts") > utc("2022-03-15")
+    in_one_piece = breaches(verdicts(metric_series(usual)))
+    assert_rows(breaches(checked).where(since_spring), in_one_piece.where(since_spring))
