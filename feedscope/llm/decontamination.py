@@ -35,6 +35,9 @@ from feedscope.sources.tables import no_rows
 # The benchmark is searched for in blocks of about this size, which bounds what is broadcast.
 BLOCK_BYTES = 2**20
 
+# A longer item is checked as equal sections, any of which counts as a leak of it.
+SECTION_WORDS = 256
+
 _EVIDENCE_FIELDS = "lcs_share double, longest_run int, answer_found boolean, cosine double"
 _COSINES_AT_ONCE = 2**20
 
@@ -114,13 +117,14 @@ def drop_contaminated(
 
 
 class _Index(NamedTuple):
-    """A block of the benchmark. Its passage `p` starts at word `starts[p]` of item `items[p]`."""
+    """A block of the benchmark.
+
+    Each of `sections` is an item's id, its terms and its answer's terms. `places` has each
+    passage's section and the word at which it starts there.
+    """
 
-    item_ids: list
-    texts: list[list[int]]
-    answers: list[list[int]]
-    items: tuple[int, ...]
-    starts: tuple[int, ...]
+    sections: list[tuple[object, list[int], list[int]]]
+    places: list[tuple[int, int]]
     passages: np.ndarray
     passage_vectors: np.ndarray
     term_vectors: np.ndarray
@@ -130,25 +134,24 @@ class _Index(NamedTuple):
 def _search(docs: DataFrame, items: list[Row], rules: LeakRules, schema: StructType) -> DataFrame:
     words = read_words([bytes(item[name]) for item in items for name in ("text", "answer")])
     terms = [(words.ids[first:last] + 1).tolist() for first, last in pairwise(words.bounds)]
-    texts = terms[::2]
-    answers = [answer or text[len(text) * 3 // 4 :] for text, answer in zip(texts, terms[1::2])]
-    places = [
-        (item, start)
-        for item, text in enumerate(texts)
-        if len(text) >= max(rules.min_item_words, 1)
-        for start in _passage_starts(len(text))
+    sections = [
+        (item["item_id"], section, answer or section[len(section) * 3 // 4 :])
+        for item, text, answer in zip(items, terms[::2], terms[1::2])
+        for section in _sections(text)
+        if len(text) >= rules.min_item_words
     ]
-    if not places:
+    if not sections:
         return no_rows(docs.sparkSession, schema)
-    passages = [texts[item][start : start + PASSAGE_WORDS] for item, start in places]
+    texts = [text for _, text, _ in sections]
+    places = [(n, start) for n, text in enumerate(texts) for start in _passage_starts(len(text))]
+    passages = [texts[n][start : start + PASSAGE_WORDS] for n, start in places]
     queries = as_passages(np.array([own + [0] * (PASSAGE_WORDS - len(own)) for own in passages]))
 
     corpus = Passages(docs, words.vocabulary)
     idf, vectors = fit_latent_space(corpus, queries)
-    ids, dtype = [item["item_id"] for item in items], corpus.dtype
-    space = queries, project(queries, vectors), vectors, idf.tolist()
-    index = (ids, texts, answers, *zip(*places), *space)
-    shared, arrow_schema = docs.sparkSession.sparkContext.broadcast(index), to_arrow_schema(schema)
+    index = _Index(sections, places, queries, project(queries, vectors), vectors, idf.tolist())
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
+    dtype, arrow_schema = corpus.dtype, to_arrow_schema(schema)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "terms"):
@@ -160,8 +163,13 @@ def _search(docs: DataFrame, items: list[Row], rules: LeakRules, schema: StructT
     return corpus.stored.mapInArrow(search, schema)
 
 
+def _sections(text: list[int]) -> list[list[int]]:
+    count = -(-len(text) // SECTION_WORDS)
+    return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
+
+
 def _passage_starts(words: int) -> list[int]:
-    """An item's passages overlap by half, and the last one ends with the item."""
+    """A section's passages overlap by half, and the last one ends with the section."""
     last = max(words - PASSAGE_WORDS, 0)
     return [*range(0, last, PASSAGE_WORDS // 2), last]
 
@@ -201,15 +209,15 @@ def _leaks(terms: np.ndarray, bounds: np.ndarray, index: _Index, rules: LeakRule
     """The confirmed pairs of a document's number and an item's id, each with its evidence."""
     doc_of, best = owners(bounds // PASSAGE_WORDS), {}
     for window, passage, cosine in _candidates(terms, doc_of, index, rules):
-        doc, item, before = doc_of[window], index.items[passage], index.starts[passage]
-        text, answer = index.texts[item], index.answers[item]
+        doc, (section, before) = doc_of[window], index.places[passage]
+        item, text, answer = index.sections[section]
         # A paraphrase may be half as long again as the item, and the answer may follow it.
         first = max(window * PASSAGE_WORDS - (before + PASSAGE_WORDS // 2) * 3 // 2, bounds[doc])
         last = (window + 1) * PASSAGE_WORDS + (len(text) - before) * 3 // 2 + len(answer)
         region = terms[first : min(last, bounds[doc + 1])].tolist()
         if evidence := _evidence(text, answer, region, index.idf, rules):
             best[doc, item] = max(best.get((doc, item), ()), (*evidence, cosine))
-    return [(doc, index.item_ids[item], *evidence) for (doc, item), evidence in best.items()]
+    return [(*pair, *evidence) for pair, evidence in best.items()]
 
 
 def _evidence(

@@ -23,7 +23,7 @@ _HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or byte ==
 _SYMBOLS = [chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256)]
 _END = len(_SYMBOLS)
 
-# The recurrence advances one token a round, so longer pieces also start from their own tokens.
+# The recurrence advances one token a pass, so longer pieces also start from their own tokens.
 _LONG_PIECE_BYTES = 48
 
 _BITS = 21

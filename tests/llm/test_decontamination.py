@@ -91,6 +91,15 @@ def test_odd_rows_on_both_sides(spark):
     assert [(row.doc_id, row.n_items) for row in flags if row.contaminated] == [(9001, 1)]
 
 
+def test_a_very_long_item_is_found_by_any_reworded_part(spark):
+    chance = random.Random(6)
+    item = words(chance, 8000)
+    texts = [item, reworded(chance, item[5000:5600], 4), words(chance, 8000)]
+    docs = doc_frame(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, item_frame(spark, [(1, " ".join(item), None)]))
+    assert_rows(leaks.select("doc_id", "item_id"), [(0, 1), (1, 1)])
+
+
 def test_an_empty_side_flags_nothing(spark):
     text = prose(random.Random(5), 30)
     assert flag_contaminated(doc_frame(spark, []), item_frame(spark, [(1, text, None)])).isEmpty()
