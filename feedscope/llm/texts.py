@@ -1,4 +1,4 @@
-"""Whole texts as NumPy arrays inside tasks, a few megabytes at a time."""
+"""Whole texts as NumPy arrays inside tasks, about a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A task's arrays are some tens of times this size, or that of its longest text.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 
 def text_bytes() -> Column:
