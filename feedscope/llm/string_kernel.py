@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -42,12 +43,12 @@ class SubsequenceKernel:
             shared = ranges(self._firsts[found], holders)
             cells = np.repeat(rows * self._size, holders) + self._landmarks[shared]
             products = np.repeat(weights, holders) * self._weights[shared]
-            cosines = np.bincount(cells, products, (last - first) * self._size).astype(np.float32)
-            yield np.prod([cosines] * DEGREE, axis=0).reshape(last - first, self._size)
+            cosines = np.bincount(cells, products, (last - first) * self._size)
+            yield math.prod([cosines] * DEGREE).reshape(last - first, self._size)
 
     def matrix(self, words: list[str]) -> np.ndarray:
-        """The whole matrix."""
-        return np.vstack(list(self.blocks(words)))
+        """The whole matrix, in single precision."""
+        return np.vstack([rows.astype(np.float32) for rows in self.blocks(words)])
 
 
 def _subsequences(words: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ MAX_SENTENCE_BYTES = 1_000
 LANDMARKS, MISTAKE_COST = 512, 3.0
 CACHED_WORDS = 500_000
 
-_SENTENCES_AT_ONCE, _LONE_WORD_EVERY = 2_000, 32
+_SENTENCES_AT_ONCE, _LONE_WORD_EVERY = 500, 32
 
 
 class SentenceMachine(NamedTuple):
@@ -164,13 +164,16 @@ def _train(toxic: list[str], clean: list[str], landmarks: int) -> SentenceMachin
     positives = [*toxic, *map(" ".join, zip(_disguised(insults), cycle(clean)))]
     examples = [*positives, *clean, *" ".join(clean).split()[::_LONE_WORD_EVERY]]
     features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
-    for first in range(0, len(examples), _SENTENCES_AT_ONCE):
-        block = slice(first, first + _SENTENCES_AT_ONCE)
+    for block in _blocks(len(examples)):
         features[block, :-1] = _kernel_sums(examples[block], kernel) @ whitening
     solution = _fit_svm(features, np.where(np.arange(len(examples)) < len(positives), 1, -1))
     return SentenceMachine(chosen, whitening @ solution[:-1], float(solution[-1]))
 
 
+def _blocks(count: int) -> list[slice]:
+    return [slice(at, at + _SENTENCES_AT_ONCE) for at in range(0, count, _SENTENCES_AT_ONCE)]
+
+
 def _read(sentences: list[str]) -> Sentences:
     return read_sentences([sentence.encode() for sentence in sentences])
 
@@ -211,9 +214,11 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     weights = np.zeros(features.shape[1], np.float32)
     while True:
         support = signs * (features @ weights) < 1
-        rows = features[support]
-        curvature = rows.T @ rows + np.eye(len(weights)) / MISTAKE_COST
-        target = np.linalg.solve(curvature, signs[support].astype(np.float32) @ rows)
+        curvature = np.eye(len(weights)) / MISTAKE_COST
+        for block in _blocks(len(features)):
+            rows = features[block][support[block]]
+            curvature += rows.T @ rows
+        target = np.linalg.solve(curvature, (signs * support).astype(np.float32) @ features)
         tries = [weights + (target.astype(np.float32) - weights) / 2**n for n in range(6)]
         best = min(tries, key=loss)
         if loss(best) > loss(weights) * (1 - 1e-5):
