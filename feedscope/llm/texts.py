@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +65,21 @@ def filter_texts(docs: DataFrame, accept: Callable[[list[bytes]], np.ndarray]) -
     return docs.where(F.arrow_udf(run, "boolean")(text_bytes()))
 
 
+def once_per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable:
+    """The function of texts that `build` makes, kept by each worker from one task to the next.
+
+    A worker holds on to its copy of a broadcast, so what the function remembers is stored there.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def call(texts: list[bytes]) -> object:
+        if "function" not in shared.value:
+            shared.value["function"] = build(*shared.value["arguments"])
+        return shared.value["function"](texts)
+
+    return call
+
+
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several runs laid end to end begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

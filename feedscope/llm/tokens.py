@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedscope.llm.texts import Strings, map_texts, unpack
+from feedscope.llm.texts import Strings, map_texts, once_per_worker, unpack
 from feedscope.llm.token_recurrence import Recurrence
 
 MAX_TOKENIZER_BYTES = 64 * 2**20
@@ -42,14 +42,8 @@ def prefix_token_counts(
     in a text counts as that one token. Null and empty texts have no tokens and an empty table.
     Repeated rows and null ids are counted like any others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"file": _read_definition(tokenizer_file)})
-
-    def measure(texts: list[bytes]) -> dict[str, list]:
-        # A worker keeps its copy of a broadcast, so what it has learned serves its next tasks too.
-        if "tables" not in shared.value:
-            shared.value["tables"] = _PrefixTables(shared.value["file"], budget)
-        return shared.value["tables"](texts)
-
+    definition = _read_definition(tokenizer_file)
+    measure = once_per_worker(docs.sparkSession, _PrefixTables, definition, budget)
     fields = "n_bytes long, n_tokens long, prefix_steps binary"
     fields += "" if budget is None else ", chars_in_budget long"
     return map_texts(docs, measure, fields)

@@ -8,7 +8,6 @@ curve then turns the margins of a document's sentences into a probability.
 
 from __future__ import annotations
 
-from functools import cached_property
 from itertools import cycle
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedscope.llm.sentences import Sentences, cue_strength, label_sentences, read_sentences
 from feedscope.llm.string_kernel import SubsequenceKernel
-from feedscope.llm.texts import map_texts
+from feedscope.llm.texts import map_texts, once_per_worker
 from feedscope.workspace import materialize
 
 # Bounds on the labelled sample that training sees. Scoring has none.
@@ -27,7 +26,7 @@ MAX_DOCUMENTS, MAX_TOXIC_SENTENCES, MAX_CLEAN_SENTENCES = 12_000, 4_000, 24_000
 MAX_SENTENCE_BYTES = 1_000
 
 LANDMARKS, MISTAKE_COST = 512, 3.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 2**22
 
 _SENTENCES_AT_ONCE, _LONE_WORD_EVERY = 500, 32
 
@@ -110,23 +109,20 @@ def _signals() -> list[Column]:
 
 def _with_margins(docs: DataFrame, machine: SentenceMachine, keep: list[str]) -> DataFrame:
     fields = "n_words long, top_margin double, toxic_sentences long, toxic_mass double"
-    return map_texts(docs, _Margins(machine), fields, keep)
+    return map_texts(docs, once_per_worker(docs.sparkSession, _Margins, *machine), fields, keep)
 
 
 class _Margins:
     """Scores sentences. The margin is a sum over words, so each word needs the kernel once."""
 
-    def __init__(self, machine: SentenceMachine) -> None:
-        self._machine, self._shares = machine, {}
-
-    @cached_property
-    def _kernel(self) -> SubsequenceKernel:
-        return SubsequenceKernel(self._machine.landmarks)
+    def __init__(self, landmarks: list[str], weights: np.ndarray, bias: float) -> None:
+        self._kernel, self._weights, self._bias = SubsequenceKernel(landmarks), weights, bias
+        self._cache = np.zeros(CACHED_WORDS, [("hash", np.int64), ("share", float)])
 
     def __call__(self, texts: list[bytes]) -> dict[str, np.ndarray]:
         found, count = read_sentences(texts), len(texts)
         shares = self._word_shares(found.vocabulary)[found.ids]
-        margins = self._machine.bias + np.add.reduceat(shares, found.bounds[:-1])
+        margins = self._bias + np.add.reduceat(shares, found.bounds[:-1])
         top = np.full(count, -1.0)
         np.maximum.at(top, found.text, margins)
         return {
@@ -137,12 +133,14 @@ class _Margins:
         }
 
     def _word_shares(self, words: list[str]) -> np.ndarray:
-        if len(self._shares) > CACHED_WORDS:
-            self._shares.clear()
-        new = [word for word in words if word not in self._shares]
-        shares = np.concatenate([rows @ self._machine.weights for rows in self._kernel.blocks(new)])
-        self._shares.update(zip(new, shares.tolist()))
-        return np.fromiter(map(self._shares.get, words), float, len(words))
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        entries = self._cache.take(hashes % CACHED_WORDS)
+        new = np.flatnonzero(entries["hash"] != hashes)
+        blocks = self._kernel.blocks([words[place] for place in new.tolist()])
+        entries["share"][new] = np.concatenate([rows @ self._weights for rows in blocks])
+        entries["hash"] = hashes
+        self._cache[hashes[new] % CACHED_WORDS] = entries[new]
+        return entries["share"]
 
 
 def _train(toxic: list[str], clean: list[str], landmarks: int) -> SentenceMachine:
