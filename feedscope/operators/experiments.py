@@ -32,6 +32,8 @@ SMOOTHING_STRENGTH = 5
 RECENT_DAYS = 14
 # Up to this many experiments are looked at beforehand, to narrow the scan to their periods.
 MAX_LISTED_EXPERIMENTS = 10_000
+# Week numbers start over after this many, so that even an open-ended period has few of them.
+WEEK_CYCLE = 256
 
 
 class Experiment(NamedTuple):
@@ -59,23 +61,31 @@ def with_reactions(feed: DataFrame) -> DataFrame:
 
 
 def enrol(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Each feed row, `with_reactions`, once for every experiment that covers its day and group."""
+    """Each feed row, `with_reactions`, once for every experiment that covers its day and group.
+
+    Rows meet arms by group and week, so the experiments of other weeks cost them nothing.
+    """
     control, treatment, group = F.col("control_group"), F.col("treatment_group"), F.col("exp_group")
     each_group = F.explode(F.array_distinct(F.array(control, treatment)))
+    first, last = _week(F.col("first_date")), _week(F.col("last_date"))
     arms = (
-        experiments.withColumn("exp_group", each_group)
+        experiments.where(first <= last)
+        .withColumn("exp_group", each_group)
+        .withColumn("_week", F.explode(F.sequence(first, F.least(last, first + WEEK_CYCLE - 1))))
         .withColumns({"is_control": group == control, "is_treatment": group == treatment})
-        .select(*ARM, *ROLES, "first_date", "last_date")
+        .select(*ARM, *ROLES, "first_date", "last_date", _in_cycle(F.col("_week")))
     )
-    arm_count = None
+    most_rows = None
     if (listed := _listed(experiments)) is not None:
         periods = [(row.first_date, row.last_date) for row in listed]
         groups = [row.control_group for row in listed] + [row.treatment_group for row in listed]
-        feed, arm_count = in_arms(near_periods(feed, periods), groups), len(groups)
+        feed = in_arms(near_periods(feed, periods), groups)
+        most_rows = len(ROLES) * sum(_most_weeks(*period) for period in periods)
+    events = with_reactions(feed).select("*", _in_cycle(_week(event_date())))
     return (
-        join_lookup(with_reactions(feed), arms, ["exp_group"], lookup_rows=arm_count)
+        join_lookup(events, arms, ["exp_group", "_week"], lookup_rows=most_rows)
         .where(event_date().between(F.col("first_date"), F.col("last_date")))
-        .drop("first_date", "last_date")
+        .drop("first_date", "last_date", "_week")
     )
 
 
@@ -185,6 +195,18 @@ def linearized_likes(units: DataFrame, most_experiments: int | None = None) -> D
     return rated.withColumn("linearized_likes", surplus)
 
 
+def _week(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / 7).cast("int")
+
+
+def _in_cycle(week: Column) -> Column:
+    return F.pmod(week, F.lit(WEEK_CYCLE)).alias("_week")
+
+
+def _most_weeks(first: date, last: date) -> int:
+    return min(max((last - first).days // 7 + 2, 0), WEEK_CYCLE)
+
+
 def _before(day: date, days: int) -> date:
     return date.fromordinal(max(day.toordinal() - days, 1))
 

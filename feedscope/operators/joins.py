@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from feedscope.session import shuffle_partitions
 from feedscope.workspace import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -25,7 +26,8 @@ def join_lookup(
     The lookup is measured, unless it holds only numbers and the caller knows a bound
     `lookup_rows`. A small one is broadcast. A large one is repeated once per salt, and each key's
     rows are spread over the salts by the partition they come from, which also separates
-    identical rows.
+    identical rows. There are at least SALTS, and on a large cluster as many as leave each task
+    with no more of the lookup than a broadcast may have.
     """
     if lookup_rows is None:
         lookup = materialize(lookup)
@@ -34,8 +36,9 @@ def join_lookup(
         size = lookup_rows * (_ROW_BYTES + _VALUE_BYTES * len(lookup.columns))
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = max(SALTS, shuffle_partitions(rows.sparkSession) * BROADCAST_BYTES // max(size, 1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*on, "_salt"]).drop("_salt")
 
 

@@ -6,6 +6,7 @@ import inspect
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedscope.operators import joins
 from feedscope.operators.bands import breaches, verdicts
+from feedscope.operators.experiments import WEEK_CYCLE, Experiment, enrol, experiment_table
 from feedscope.operators.filters import on_day
 from feedscope.operators.ranking import OrderedGroups
 from feedscope.operators.slots import filled_verdicts, metric_series, slot_metrics
@@ -29,7 +31,7 @@ from feedscope.queries import (
     summary,
 )
 from feedscope.session import temporary_settings
-from tests.checks import assert_rows
+from tests.checks import assert_rows, rows_of
 from tests.tables import event, july, make_logs, utc
 
 BATCH_QUERIES = [
@@ -81,6 +83,31 @@ def test_experiments_narrow_the_one_scan_of_the_feed(spark, data_dirs):
     assert "In(exp_group" in pushed and plan.count("feed_actions") == 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_rows_meet_experiments_by_week_and_miss_none(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    cycle = timedelta(weeks=WEEK_CYCLE)
+    days = [*map(july, range(1, 22)), july(9) - cycle, july(9) + cycle, date(1969, 12, 30)]
+    periods = [
+        *((july(first), july(first + length)) for first in (6, 7) for length in (-1, 0, 7, 8)),
+        (july(20), july(2)),
+        (july(8) - cycle, july(10) - cycle),
+        (july(9) - cycle, july(9)),
+        (date(1969, 12, 20), date(1970, 1, 10)),
+        (july(9), date(9000, 1, 1)),
+    ]
+    feed = make_logs(spark, [event(user, str(day)) for user, day in enumerate(days)]).feed
+    listed = experiment_table(spark, [Experiment(*period, 1, 2) for period in periods])
+    enrolled = enrol(feed.withColumn("exp_group", (F.col("user_id") % 2 + 1).cast("int")), listed)
+    assert sorted(rows_of(enrolled.select("experiment_id", "user_id"))) == [
+        (number, user)
+        for number, (first, last) in enumerate(periods, start=1)
+        for user, day in enumerate(days)
+        if first <= day <= last
+    ]
+    assert re.search(r"Left keys .*exp_group.*_week", plan_of(enrolled))
+
+
 def test_the_event_store_is_pruned_by_day(spark, data_dirs, tmp_path):
     load_event_store(dataset.logs(spark, data_dirs["tricky"]), str(tmp_path))
     plan = plan_of(on_day(read_event_store(spark, str(tmp_path)).feed, july(26)))
@@ -104,6 +131,17 @@ def test_identical_rows_of_one_key_are_joined_by_many_tasks(spark):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_spreads_further_on_a_larger_cluster(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 399)
+    rows = spark.range(2000, numPartitions=100).select((F.col("id") * 0).alias("key"))
+    lookup = spark.range(5).selectExpr("id AS key", "id AS found")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        joined = joins.join_lookup(rows, lookup, ["key"], lookup_rows=5)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) > joins.SALTS
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_one_group_is_ranked_by_many_tasks(spark):
     rows = spark.range(20_000).selectExpr("0 AS group", "id", "1 AS weight")
