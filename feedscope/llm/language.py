@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.llm.scripts import SCRIPT_COUNT, scripts_of
 from feedscope.llm.texts import (
     Strings,
     Words,
@@ -36,39 +37,9 @@ MAX_LANGUAGES, BUCKETS, LONGEST_NGRAM = 256, 2**16, 4
 # A language is a candidate for a script from this share of its words on.
 MIN_SCRIPT_SHARE = 0.01
 
-# The main Unicode ranges of each script. All other letters count as one further script.
-SCRIPTS = {
-    "Latin": ((0x0041, 0x02AF), (0x1E00, 0x1EFF), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)),
-    "Greek": ((0x0370, 0x03FF), (0x1F00, 0x1FFF)),
-    "Cyrillic": ((0x0400, 0x052F),),
-    "Armenian": ((0x0530, 0x058F),),
-    "Hebrew": ((0x0590, 0x05FF),),
-    "Arabic": ((0x0600, 0x06FF), (0x0750, 0x077F), (0xFB50, 0xFDFF), (0xFE70, 0xFEFF)),
-    "Devanagari": ((0x0900, 0x097F),),
-    "Bengali": ((0x0980, 0x09FF),),
-    "Gurmukhi": ((0x0A00, 0x0A7F),),
-    "Gujarati": ((0x0A80, 0x0AFF),),
-    "Tamil": ((0x0B80, 0x0BFF),),
-    "Telugu": ((0x0C00, 0x0C7F),),
-    "Kannada": ((0x0C80, 0x0CFF),),
-    "Malayalam": ((0x0D00, 0x0D7F),),
-    "Sinhala": ((0x0D80, 0x0DFF),),
-    "Thai": ((0x0E00, 0x0E7F),),
-    "Lao": ((0x0E80, 0x0EFF),),
-    "Tibetan": ((0x0F00, 0x0FFF),),
-    "Myanmar": ((0x1000, 0x109F),),
-    "Georgian": ((0x10A0, 0x10FF),),
-    "Hangul": ((0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7AF)),
-    "Ethiopic": ((0x1200, 0x139F),),
-    "Khmer": ((0x1780, 0x17FF),),
-    "Kana": ((0x3040, 0x30FF), (0xFF66, 0xFF9F)),
-    "Han": ((0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)),
-}
-
 # No word counts for more than this against a language, so that a lone name forces no switch.
 _MAX_WORD_EVIDENCE = 6.0
 _SMOOTHING = 1e-7
-_SCRIPT_COUNT = len(SCRIPTS) + 1
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -94,7 +65,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     totals = tallies.groupBy(place, "feature").sum("count").toArrow()
     language, feature, count = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros((len(languages), BUCKETS + _SCRIPT_COUNT))
+    counts = np.zeros((len(languages), BUCKETS + SCRIPT_COUNT))
     counts[language, feature] = count
 
     def shares(part: np.ndarray) -> np.ndarray:
@@ -164,15 +135,8 @@ def viterbi(
     return path
 
 
-def _script(character: str) -> int:
-    for number, ranges in enumerate(SCRIPTS.values()):
-        if any(first <= ord(character) <= last for first, last in ranges):
-            return number
-    return len(SCRIPTS)
-
-
 def _word_scripts(vocabulary: Strings) -> np.ndarray:
-    return vocabulary.map_characters(_script, np.uint8)[vocabulary.bounds[:-1]]
+    return scripts_of(vocabulary.codes[vocabulary.bounds[:-1]])
 
 
 def _ngrams(vocabulary: Strings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -190,7 +154,7 @@ def _ngrams(vocabulary: Strings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's counts by language, of n-grams and, after the last bucket, of scripts."""
-    counts = defaultdict(lambda: np.zeros(BUCKETS + _SCRIPT_COUNT))
+    counts = defaultdict(lambda: np.zeros(BUCKETS + SCRIPT_COUNT))
     for chunk in chunks(batches):
         texts = defaultdict(list)
         for language, text in zip(chunk["lang"].to_pylist(), chunk["text"].to_pylist()):
@@ -201,7 +165,7 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for buckets, word in _ngrams(words.vocabulary):
                 counts[language][:BUCKETS] += np.bincount(buckets, uses[word], BUCKETS)
             scripts = _word_scripts(words.vocabulary)
-            counts[language][BUCKETS:] += np.bincount(scripts, uses, _SCRIPT_COUNT)
+            counts[language][BUCKETS:] += np.bincount(scripts, uses, SCRIPT_COUNT)
     for language, count in counts.items():
         if len(seen := np.flatnonzero(count)):
             columns = {"lang": [language] * len(seen), "feature": seen, "count": count[seen]}

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedscope.llm.scripts import word_kinds
+
 # A task's arrays are some tens of times this size, or that of its longest text.
 CHUNK_BYTES = 2**20
 
@@ -162,19 +164,23 @@ class Words(NamedTuple):
     origins: np.ndarray
 
 
-def find_words(texts: Strings, inside: np.ndarray) -> Words:
-    """The runs of characters marked `inside`. The last character of a text must be unmarked."""
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+def find_words(texts: Strings, kinds: np.ndarray) -> Words:
+    """The runs of characters of one kind other than 0, which a text's last character must be."""
+    inside = kinds.astype(bool, copy=False)
+    edges = np.flatnonzero(kinds != np.roll(kinds, 1))
+    starts, ends = edges[inside[edges]], edges[inside[edges - 1]]
     vocabulary, ids = Strings(texts.codes[inside], offsets(ends - starts)).distinct()
     return Words(vocabulary, ids, starts, ends, np.searchsorted(starts, texts.bounds), texts.bounds)
 
 
 def lower_case_words(texts: Strings, categories: str) -> Words:
-    """The runs of characters in the major Unicode `categories`, such as "LN", in lower case."""
+    """The runs of characters in the major Unicode `categories`, such as "LN", in lower case.
+
+    Text without spaces is cut where its script changes, and after each Han character.
+    """
 
     def folded(character: str) -> int:
         return ord(character.lower()[0]) if unicodedata.category(character)[0] in categories else 0
 
     codes = texts.map_characters(folded, np.uint32)
-    return find_words(Strings(codes, texts.bounds), codes > 0)
+    return find_words(Strings(codes, texts.bounds), word_kinds(codes))

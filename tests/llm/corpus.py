@@ -38,6 +38,11 @@ def prose(chance: random.Random, count: int, language: str = "north") -> str:
     return " ".join(" ".join(own[at : at + 10]).capitalize() + "." for at in range(0, count, 10))
 
 
+def unspaced(chance: random.Random, count: int, first: str = "一", size: int = 2000) -> str:
+    """`count` characters out of the `size` that begin at `first`, without spaces."""
+    return "".join(chr(ord(first) + chance.randrange(size)) for _ in range(count))
+
+
 def odd_rows() -> Rows:
     """Nulls, empty and very long texts, repeated rows and ids, and the extremes of both columns."""
     return [

@@ -11,7 +11,7 @@ import pytest
 from feedscope.llm import decontamination, latent, queries
 from feedscope.llm.decontamination import common_lengths, find_leaks, flag_contaminated
 from tests.checks import assert_rows
-from tests.llm.corpus import doc_frame, odd_rows, prose, words
+from tests.llm.corpus import doc_frame, odd_rows, prose, unspaced, words
 
 
 def item_frame(spark, rows):
@@ -100,6 +100,15 @@ def test_a_very_long_item_is_found_by_any_reworded_part(spark):
     assert_rows(leaks.select("doc_id", "item_id"), [(0, 1), (1, 1)])
 
 
+def test_an_item_without_spaces_is_found_inside_running_text(spark):
+    chance = random.Random(7)
+    item = unspaced(chance, 50)
+    passages = [item, "".join("々" if n % 5 == 1 else own for n, own in enumerate(item)), item[:6]]
+    texts = [unspaced(chance, 333) + passage + unspaced(chance, 200) for passage in passages]
+    leaks = find_leaks(doc_frame(spark, enumerate(texts)), item_frame(spark, [(1, item, None)]))
+    assert_rows(leaks.select("doc_id", "item_id"), [(0, 1), (1, 1)])
+
+
 def test_an_empty_side_flags_nothing(spark):
     text = prose(random.Random(5), 30)
     assert flag_contaminated(doc_frame(spark, []), item_frame(spark, [(1, text, None)])).isEmpty()

@@ -11,7 +11,7 @@ import pytest
 from feedscope.llm import queries
 from feedscope.llm.language import fit_language_model, identify_languages, viterbi
 from feedscope.llm.texts import offsets
-from tests.llm.corpus import SYLLABLES, doc_frame, odd_rows, prose, words
+from tests.llm.corpus import SYLLABLES, doc_frame, odd_rows, prose, unspaced, words
 
 
 def labelled_frame(spark, rows):
@@ -62,6 +62,21 @@ def test_the_penalty_keeps_a_lone_loan_word_but_its_script_cannot_be_overruled(s
     assert len(identified(spark, model, loan, switch_penalty=1)[0].spans) == 3
 
 
+def test_languages_are_told_apart_without_spaces_between_them(spark):
+    chance = random.Random(5)
+    writers = {
+        "han": lambda: unspaced(chance, 40, size=100),
+        "other_han": lambda: unspaced(chance, 30, "山", 100),
+        "thai": lambda: unspaced(chance, 20, "ก", 40),
+        "north": lambda: " ".join(words(chance, 5)),
+    }
+    rows = [(write(), name) for name, write in writers.items() for _ in range(40)]
+    parts = [(writers[name](), name) for name in ("han", "north", "thai", "other_han", "han")]
+    text = "".join(part for part, _ in parts)
+    (row,) = identified(spark, fit_language_model(labelled_frame(spark, rows)), text)
+    assert [(text[start:end], name) for start, end, name in row.spans] == parts
+
+
 def test_an_unknown_script_is_rejected_under_a_learned_name(spark, model):
     (row,) = identified(spark, model, "漢字 ελληνικά")
     assert row[1:] == ("north", 0, [(0, 11, "und")], False)
