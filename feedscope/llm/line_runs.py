@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedscope.llm.tables import shuffle_partitions
-from feedscope.session import temporary_settings
+from feedscope.session import shuffle_partitions, temporary_settings
 from feedscope.sources.tables import Table
 
 HASH = ["hash_high", "hash_low"]
