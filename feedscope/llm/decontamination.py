@@ -50,7 +50,9 @@ class LeakRules:
     both in the latent space and term by term. It is a leak if it shares a run of `verbatim_words`
     with the item. Otherwise it needs `min_weight` of the item's words by IDF, and a common
     subsequence of `min_lcs` of its words, or of `min_lcs_with_answer` if `min_answer` of the
-    answer's words by IDF are there too. Items under `min_item_words` are too short to prove a leak.
+    answer's words by IDF are there too. From `min_weight_reordered` on, the subsequence may pass
+    through the text twice, so the item's parts may have changed places. Items under
+    `min_item_words` are too short to prove a leak.
     """
 
     min_cosine: float = 0.45
@@ -60,6 +62,7 @@ class LeakRules:
     min_lcs: float = 0.6
     min_lcs_with_answer: float = 0.4
     min_answer: float = 0.8
+    min_weight_reordered: float = 0.7
     min_item_words: int = 8
 
 
@@ -208,14 +211,24 @@ def _coverage(wanted: np.ndarray, windows: np.ndarray, weights: np.ndarray) -> n
 def _leaks(terms: np.ndarray, bounds: np.ndarray, index: _Index, rules: LeakRules) -> list[tuple]:
     """The confirmed pairs of a document's number and an item's id, each with its evidence."""
     doc_of, best = owners(bounds // PASSAGE_WORDS), {}
+
+    def around(window: int, back: int, ahead: int) -> list[int]:
+        first, last = window * PASSAGE_WORDS - back, (window + 1) * PASSAGE_WORDS + ahead
+        doc = doc_of[window]
+        return terms[max(first, bounds[doc]) : min(last, bounds[doc + 1])].tolist()
+
     for window, passage, cosine in _candidates(terms, doc_of, index, rules):
         doc, (section, before) = doc_of[window], index.places[passage]
         item, text, answer = index.sections[section]
         # A paraphrase may be half as long again as the item, and the answer may follow it.
-        first = max(window * PASSAGE_WORDS - (before + PASSAGE_WORDS // 2) * 3 // 2, bounds[doc])
-        last = (window + 1) * PASSAGE_WORDS + (len(text) - before) * 3 // 2 + len(answer)
-        region = terms[first : min(last, bounds[doc + 1])].tolist()
-        if evidence := _evidence(text, answer, region, index.idf, rules):
+        back = (before + PASSAGE_WORDS // 2) * 3 // 2
+        region = around(window, back, (len(text) - before) * 3 // 2 + len(answer))
+        evidence = _evidence(text, answer, region, index.idf, rules)
+        if not evidence:
+            region = around(window, len(text), len(text) + PASSAGE_WORDS)
+            if _weight_present(text, set(region), index.idf) >= rules.min_weight_reordered:
+                evidence = _evidence(text, answer, [*region, 0, *region], index.idf, rules)
+        if evidence:
             best[doc, item] = max(best.get((doc, item), ()), (*evidence, cosine))
     return [(*pair, *evidence) for pair, evidence in best.items()]
 
@@ -225,21 +238,21 @@ def _evidence(
 ) -> tuple[float, int, bool] | None:
     """The subsequence's share, the longest run and the answer check, if they amount to a leak."""
     present = set(region)
-
-    def weight_present(terms: list[int]) -> float:
-        return sum(idf[t] for t in terms if t in present) / sum(idf[t] for t in terms)
-
-    weighty = weight_present(text) >= rules.min_weight
+    weighty = _weight_present(text, present, idf) >= rules.min_weight
     if not weighty and sum(term in present for term in text) < rules.verbatim_words:
         return None
     subsequence, run = common_lengths(text, region)
-    answered = weight_present(answer) >= rules.min_answer
+    answered = _weight_present(answer, present, idf) >= rules.min_answer
     share = subsequence / len(text)
     needed = rules.min_lcs_with_answer if answered else rules.min_lcs
     is_leak = run >= rules.verbatim_words or (weighty and share >= needed)
     return (share, run, answered) if is_leak else None
 
 
+def _weight_present(terms: list[int], present: set[int], idf: list[float]) -> float:
+    return sum(idf[term] for term in terms if term in present) / sum(idf[term] for term in terms)
+
+
 def common_lengths(left: list[int], right: list[int]) -> tuple[int, int]:
     """The lengths of the longest common subsequence and of the longest common run.
 

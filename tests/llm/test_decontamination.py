@@ -82,6 +82,16 @@ def test_a_loose_paraphrase_is_a_leak_only_with_its_answer(spark):
     assert_rows(leaks.drop("cosine"), [(0, 7, 22 / 40, 5, True)])
 
 
+def test_a_paraphrase_may_reorder_an_items_parts_but_not_all_its_words(spark):
+    chance = random.Random(8)
+    item = [f"q{n}" for n in range(60)]
+    passages = [reworded(chance, item[30:] + item[:30], 7), item[::-1]]
+    texts = [" ".join(words(chance, 200) + passage + words(chance, 200)) for passage in passages]
+    benchmark = item_frame(spark, [(7, " ".join(item), "not given")])
+    leaks = find_leaks(doc_frame(spark, enumerate(texts)), benchmark)
+    assert_rows(leaks.drop("cosine"), [(0, 7, 51 / 60, 6, False)])
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows()
     ending = dict(rows)[9001][-200:]
