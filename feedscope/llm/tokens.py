@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise, permutations
 from pathlib import Path
 
@@ -31,9 +31,12 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 def prefix_token_counts(
-    docs: DataFrame, tokenizer_file: str, budget: int | None = None
+    docs: DataFrame,
+    tokenizer_file: str,
+    budget: int | None = None,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """`doc_id`, `n_bytes`, `n_tokens` and the table `prefix_steps` for every row.
+    """The columns `keep`, `n_bytes`, `n_tokens` and the table `prefix_steps` for every row.
 
     With a `budget`, `chars_in_budget` is the `longest_prefix` for it.
 
@@ -42,11 +45,22 @@ def prefix_token_counts(
     in a text counts as that one token. Null and empty texts have no tokens and an empty table.
     Repeated rows and null ids are counted like any others.
     """
-    definition = _read_definition(tokenizer_file)
+    definition = read_definition(tokenizer_file)
     measure = once_per_worker(docs.sparkSession, _PrefixTables, definition, budget)
     fields = "n_bytes long, n_tokens long, prefix_steps binary"
     fields += "" if budget is None else ", chars_in_budget long"
-    return map_texts(docs, measure, fields)
+    return map_texts(docs, measure, fields, keep)
+
+
+def truncate_texts(docs: DataFrame, tokenizer_file: str, budget: int) -> DataFrame:
+    """Every row with all its columns, its `text` cut to the `longest_prefix` for `budget`.
+
+    A null text stays null, and a budget under 1 empties all others. Nothing is shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    counted = prefix_token_counts(rows, tokenizer_file, budget, keep=["row"])
+    shorter = F.left("row.text", F.col("chars_in_budget").cast("int"))
+    return counted.select(F.col("row").withField("text", shorter).alias("row")).select("row.*")
 
 
 def tokens_in_prefix(prefix_steps: Column | str, characters: Column) -> Column:
@@ -82,7 +96,7 @@ def _ask(
     return F.pandas_udf(answers, "long")(prefix_steps, number)
 
 
-def _read_definition(tokenizer_file: str) -> str:
+def read_definition(tokenizer_file: str) -> str:
     """The file's content, once it is known to be a tokenizer for which the tables are exact."""
     path = Path(tokenizer_file)
     if path.suffix != ".json" or path.stat().st_size > MAX_TOKENIZER_BYTES:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedscope.llm import queries
-from feedscope.llm.tokens import longest_prefix, prefix_token_counts, tokens_in_prefix
+from feedscope.llm.tokens import (
+    longest_prefix,
+    prefix_token_counts,
+    tokens_in_prefix,
+    truncate_texts,
+)
 from tests.checks import assert_rows
 from tests.llm.corpus import doc_frame, odd_rows
 
@@ -62,6 +67,18 @@ def test_odd_rows_are_counted_whole(spark, count, rows):
     assert_rows(counted.drop("prefix_steps"), expected)
 
 
+@pytest.mark.parametrize("budget", [0, 6])
+def test_truncation_keeps_all_that_fits_and_every_column(spark, count, budget):
+    def cut(text: str | None) -> str | None:
+        return text and max((text[:n] for n in range(200) if count(text[:n]) <= budget), key=len)
+
+    rows = [*odd_rows(), (1, "😀 They'll say:  unbelievable, 漢字!")]
+    docs = doc_frame(spark, rows)
+    shorter = truncate_texts(docs, queries.tokenizer_file(), budget)
+    assert shorter.dtypes == docs.dtypes
+    assert_rows(shorter.select("doc_id", "text"), [(doc_id, cut(text)) for doc_id, text in rows])
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_tokenizers_of_other_kinds_are_refused(spark, name):
     with pytest.raises(ValueError, match="tokenizer"):
