@@ -6,11 +6,11 @@ This is best-fit decreasing for bins of variable size and cost (Crainic et al. 2
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -33,35 +33,48 @@ def training_costs(
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
+def checked_costs(costs: Mapping[int, float] | None) -> dict[int, float]:
+    """The given costs by length once they are known to be usable, or else `training_costs`."""
+    costs = dict(training_costs() if costs is None else costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("sequence lengths must be positive, and there must be at least one")
+    return costs
+
+
+def piece_starts(tokens: Column, longest: int) -> Column:
+    """The tokens at which a document's pieces begin; one without tokens still has a piece."""
+    return F.sequence(F.lit(0), F.greatest(tokens.cast("long") - 1, F.lit(0)), F.lit(longest))
+
+
 def pack_documents(
     lengths: DataFrame,
     costs: Mapping[int, float] | None = None,
     separator_tokens: int = 1,
     pieces_per_pool: int = PIECES_PER_POOL,
+    identity: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Place every token of `lengths` (`doc_id`, `n_tokens`) in a sequence; one row per piece.
 
     `costs` gives the permitted lengths and what a sequence of each costs. A document ends with
     `separator_tokens`, and is cut only if it exceeds the longest length. A row says that the
     `n_tokens` tokens from `token_start` of `doc_id` lie at `offset` of `sequence_id`, which has
-    room for `capacity` tokens and holds `sequence_tokens`.
+    room for `capacity` tokens and holds `sequence_tokens`. `identity` names the columns that
+    stand for a document, if `doc_id` alone doesn't.
 
     Pieces are dealt by hash into pools of about `pieces_per_pool`, each packed in one task, so
     the result doesn't depend on the rows' order or partitioning. A null or negative count is
     0, and a piece without tokens still gets a place. Repeated rows and null ids are all packed.
     """
-    costs = dict(training_costs() if costs is None else costs)
-    if not costs or min(costs) < 1:
-        raise ValueError("sequence lengths must be positive, and there must be at least one")
-    pieces = materialize(_cut(lengths, max(costs), separator_tokens))
+    costs = checked_costs(costs)
+    pieces = materialize(_cut(lengths, identity, max(costs), separator_tokens))
     pools = max(1, -(-(pieces.agg(F.sum("copies")).first()[0] or 0) // pieces_per_pool))
     each = pieces.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    pool = F.pmod(F.xxhash64("doc_id", "token_start", "n_tokens", "copy"), F.lit(pools))
-    pooled = each.select("doc_id", "token_start", "n_tokens", pool.alias("pool"))
+    pool = F.pmod(F.xxhash64(*identity, "token_start", "n_tokens", "copy"), F.lit(pools))
+    pooled = each.select(*identity, "token_start", "n_tokens", pool.alias("pool"))
 
     def pack(pool: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
-        pool = pool.sort_by(order)
+        ties = [(name, "ascending") for name in (*identity, "token_start")]
+        pool = pool.sort_by([("n_tokens", "descending"), *ties])
         sequence, *rest = best_fit(pool["n_tokens"].to_pylist(), costs)
         placement = [(pool["pool"].to_numpy() << 32) + sequence, *rest]
         return pa.table([*pool.columns[:-1], *placement], [*pool.column_names[:-1], *_PLACEMENT])
@@ -96,11 +109,13 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[np.ndarray,
     return np.array(bins), np.take(capacities, bins), np.array(starts), np.take(loads, bins)
 
 
-def _cut(lengths: DataFrame, longest: int, separator_tokens: int) -> DataFrame:
+def _cut(
+    lengths: DataFrame, identity: Sequence[str], longest: int, separator_tokens: int
+) -> DataFrame:
     """The distinct pieces, and how many `copies` there are of each."""
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)) + separator_tokens
-    starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(longest))
-    pieces = lengths.select("doc_id", total.alias("total"), F.explode(starts).alias("token_start"))
+    starts = F.explode(piece_starts(total, longest)).alias("token_start")
+    pieces = lengths.select(*identity, total.alias("total"), starts)
     size = F.least(F.col("total") - F.col("token_start"), F.lit(longest))
-    by_piece = pieces.groupBy("doc_id", "token_start", size.alias("n_tokens"))
+    by_piece = pieces.groupBy(*identity, "token_start", size.alias("n_tokens"))
     return by_piece.agg(F.count("*").alias("copies"))
