@@ -1,16 +1,19 @@
 """Finding documents that hold a benchmark's items, word for word or paraphrased.
 
 Every window of two passages of the corpus is compared with the items' passages by cosine in a
-latent semantic space. Close ones are candidates, and the text around each is checked against the
-whole item: by their longest common subsequence of words, and by whether the answer is there.
+latent semantic space. Close ones are candidates. A window's other words lower that cosine, the more
+so the larger the benchmark, so two exact searches add every window that has enough of a passage's
+words or quotes a run of them. The text around each candidate is checked against the whole item: by
+their longest common subsequence of words, and by whether the answer is there.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +31,9 @@ from feedscope.llm.latent import (
     project,
     read_words,
 )
+from feedscope.llm.overlap import covered_passages, index_runs, index_terms, quoted_runs
 from feedscope.llm.tables import without
-from feedscope.llm.texts import chunks, owners, text_bytes, unpack
+from feedscope.llm.texts import chunks, offsets, owners, text_bytes, unpack
 from feedscope.sources.tables import no_rows
 
 # The benchmark is searched for in blocks of about this size, which bounds what is broadcast.
@@ -46,9 +50,9 @@ _COSINES_AT_ONCE = 2**20
 class LeakRules:
     """When a window is a candidate, and when the text around it holds an item.
 
-    A candidate has `min_cosine` with one of the item's passages, and covers `min_coverage` of it
-    both in the latent space and term by term. It is a leak if it shares a run of `verbatim_words`
-    with the item. Otherwise it needs `min_weight` of the item's words by IDF, and a common
+    A run of `verbatim_words` shared with the item is always a leak. Any other candidate covers
+    `min_coverage` of one of the item's passages, either term by term or, with `min_cosine`, in the
+    latent space. To be a leak it needs `min_weight` of the item's words by IDF, and a common
     subsequence of `min_lcs` of its words, or of `min_lcs_with_answer` if `min_answer` of the
     answer's words by IDF are there too. From `min_weight_reordered` on, the subsequence may pass
     through the text twice, so the item's parts may have changed places. Items under
@@ -123,12 +127,14 @@ class _Index(NamedTuple):
     """A block of the benchmark.
 
     Each of `sections` is an item's id, its terms and its answer's terms. `places` has each
-    passage's section and the word at which it starts there.
+    passage's section and the word at which it starts there. `by_term` and `runs` find passages by
+    their terms and by the runs that start in them.
     """
 
     sections: list[tuple[object, list[int], list[int]]]
     places: list[tuple[int, int]]
-    passages: np.ndarray
+    by_term: tuple
+    runs: list[tuple]
     passage_vectors: np.ndarray
     term_vectors: np.ndarray
     idf: list[float]
@@ -137,22 +143,27 @@ class _Index(NamedTuple):
 def _search(docs: DataFrame, items: list[Row], rules: LeakRules, schema: StructType) -> DataFrame:
     words = read_words([bytes(item[name]) for item in items for name in ("text", "answer")])
     terms = [(words.ids[first:last] + 1).tolist() for first, last in pairwise(words.bounds)]
-    sections = [
-        (item["item_id"], section, answer or section[len(section) * 3 // 4 :])
-        for item, text, answer in zip(items, terms[::2], terms[1::2])
-        for section in _sections(text)
-        if len(text) >= rules.min_item_words
-    ]
+    sections, places, runs = [], [], []
+    for item, text, answer in zip(items, terms[::2], terms[1::2]):
+        if len(text) < rules.min_item_words:
+            continue
+        parts, starts, first = _sections(text), [], len(places)
+        for part, offset in zip(parts, offsets([len(part) for part in parts]).tolist()):
+            starts += [offset + start for start in _passage_starts(len(part))]
+            places += [(len(sections), start) for start in _passage_starts(len(part))]
+            sections.append((item["item_id"], part, answer or part[len(part) * 3 // 4 :]))
+        own = _runs(text, rules.verbatim_words)
+        runs += [(run, first + bisect_right(starts, at) - 1) for run, at in own.items()]
     if not sections:
         return no_rows(docs.sparkSession, schema)
     texts = [text for _, text, _ in sections]
-    places = [(n, start) for n, text in enumerate(texts) for start in _passage_starts(len(text))]
     passages = [texts[n][start : start + PASSAGE_WORDS] for n, start in places]
     queries = as_passages(np.array([own + [0] * (PASSAGE_WORDS - len(own)) for own in passages]))
 
     corpus = Passages(docs, words.vocabulary)
     idf, vectors = fit_latent_space(corpus, queries)
-    index = _Index(sections, places, queries, project(queries, vectors), vectors, idf.tolist())
+    exact = index_terms(queries, idf**2, rules.min_coverage), index_runs(runs)
+    index = _Index(sections, places, *exact, project(queries, vectors), vectors, idf.tolist())
     shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
     dtype, arrow_schema = corpus.dtype, to_arrow_schema(schema)
 
@@ -177,35 +188,40 @@ def _passage_starts(words: int) -> list[int]:
     return [*range(0, last, PASSAGE_WORDS // 2), last]
 
 
+def _runs(terms: list[int], length: int) -> dict[tuple[int, ...], int]:
+    """Each distinct run of `length` terms, with a place at which it starts."""
+    return {tuple(terms[at : at + length]): at for at in range(len(terms) - length + 1)}
+
+
 def _candidates(
-    terms: np.ndarray, doc_of: np.ndarray, index: _Index, rules: LeakRules
-) -> Iterator[tuple[int, int, float]]:
-    """Each window and benchmark passage that are close in the latent space, with their cosine."""
+    terms: np.ndarray, bounds: np.ndarray, index: _Index, rules: LeakRules
+) -> Iterator[tuple[int, int, float, int]]:
+    """Each window and benchmark passage to check, their cosine, and the words known as quoted."""
     lengths = np.linalg.norm(index.passage_vectors, axis=1) + 1e-9
     directions = np.ascontiguousarray(index.passage_vectors.T / lengths)
-    passages, weights = as_passages(terms), np.square(index.idf)
+    passages, doc_of = as_passages(terms), owners(bounds // PASSAGE_WORDS)
+    continues = (np.diff(doc_of, append=-1) == 0)[:, None]
+    window_terms = np.hstack([passages, np.roll(passages, -1, axis=0) * continues])
     step = max(_COSINES_AT_ONCE // len(lengths), 256)
     for first in range(0, len(passages), step):
         block = slice(first, first + step + 1)
         windows = project(passages[block], index.term_vectors)
-        windows[:-1] += windows[1:] * (np.diff(doc_of[block]) == 0)[:, None]
+        windows[:-1] += windows[1:] * continues[block][:-1]
         reach = windows[:step] @ directions
         norms = np.linalg.norm(windows[:step], axis=1) + 1e-9
-        covering = np.flatnonzero(reach >= rules.min_coverage * lengths)
-        window, passage = divmod(covering, len(lengths))
-        cosines = reach[window, passage] / norms[window]
-        close = np.flatnonzero(cosines >= rules.min_cosine)
-        own = passages.take(first + window[close, None] + [0, 1], axis=0, mode="clip")
-        close = close[_coverage(index.passages[passage[close]], own, weights) >= rules.min_coverage]
-        yield from zip(*(part[close].tolist() for part in (first + window, passage, cosines)))
+        chosen = reach >= rules.min_coverage * lengths
+        chosen &= reach >= rules.min_cosine * norms[:, None]
+        chosen[covered_passages(window_terms[first : first + step], index.by_term)] = True
+        window, passage = divmod(np.flatnonzero(chosen), len(lengths))
+        found = first + window, passage, reach[window, passage] / norms[window]
+        yield from ((*pair, 0) for pair in zip(*(part.tolist() for part in found)))
 
-
-def _coverage(wanted: np.ndarray, windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Row by row, the weighted share of the `wanted` terms that are in the window."""
-    present = np.zeros(wanted.shape, bool)
-    for terms in windows.reshape(-1, 2 * PASSAGE_WORDS).T:
-        present |= wanted == terms[:, None]
-    return np.average(present, axis=1, weights=weights[wanted])
+    quotes = quoted_runs(terms, bounds, index.runs)
+    for window, own in groupby(quotes, lambda quote: quote[0] // PASSAGE_WORDS):
+        vector = index.term_vectors[window_terms[window]].sum(axis=0)
+        vector /= np.linalg.norm(vector) + 1e-9
+        for passage, quoted in {quote[1:] for quote in own}:
+            yield window, passage, float(vector @ directions[:, passage]), quoted
 
 
 def _leaks(terms: np.ndarray, bounds: np.ndarray, index: _Index, rules: LeakRules) -> list[tuple]:
@@ -217,13 +233,13 @@ def _leaks(terms: np.ndarray, bounds: np.ndarray, index: _Index, rules: LeakRule
         doc = doc_of[window]
         return terms[max(first, bounds[doc]) : min(last, bounds[doc + 1])].tolist()
 
-    for window, passage, cosine in _candidates(terms, doc_of, index, rules):
+    for window, passage, cosine, quoted in _candidates(terms, bounds, index, rules):
         doc, (section, before) = doc_of[window], index.places[passage]
         item, text, answer = index.sections[section]
         # A paraphrase may be half as long again as the item, and the answer may follow it.
         back = (before + PASSAGE_WORDS // 2) * 3 // 2
         region = around(window, back, (len(text) - before) * 3 // 2 + len(answer))
-        evidence = _evidence(text, answer, region, index.idf, rules)
+        evidence = _evidence(text, answer, region, index.idf, rules, quoted)
         if not evidence:
             region = around(window, len(text), len(text) + PASSAGE_WORDS)
             if _weight_present(text, set(region), index.idf) >= rules.min_weight_reordered:
@@ -234,14 +250,23 @@ def _leaks(terms: np.ndarray, bounds: np.ndarray, index: _Index, rules: LeakRule
 
 
 def _evidence(
-    text: list[int], answer: list[int], region: list[int], idf: list[float], rules: LeakRules
+    text: list[int],
+    answer: list[int],
+    region: list[int],
+    idf: list[float],
+    rules: LeakRules,
+    quoted: int = 0,
 ) -> tuple[float, int, bool] | None:
-    """The subsequence's share, the longest run and the answer check, if they amount to a leak."""
+    """The subsequence's share, the longest run and the answer check, if they amount to a leak.
+
+    A run of `quoted` words is known to be there; it may go on past the end of the section.
+    """
     present = set(region)
     weighty = _weight_present(text, present, idf) >= rules.min_weight
-    if not weighty and sum(term in present for term in text) < rules.verbatim_words:
+    if not (weighty or quoted) and sum(term in present for term in text) < rules.verbatim_words:
         return None
     subsequence, run = common_lengths(text, region)
+    run = max(run, quoted)
     answered = _weight_present(answer, present, idf) >= rules.min_answer
     share = subsequence / len(text)
     needed = rules.min_lcs_with_answer if answered else rules.min_lcs

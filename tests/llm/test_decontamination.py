@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedscope.llm import decontamination, latent, queries
+from feedscope.llm import decontamination, latent, overlap, queries
 from feedscope.llm.decontamination import common_lengths, find_leaks, flag_contaminated
 from tests.checks import assert_rows
 from tests.llm.corpus import doc_frame, odd_rows, prose, unspaced, words
@@ -72,6 +72,44 @@ def test_planted_leaks_are_found_and_nothing_else(spark, monkeypatch, items, blo
     assert_rows(leaks.select("doc_id", "item_id"), expected)
 
 
+def test_leaks_amid_other_items_words_are_found_in_a_full_block(spark):
+    chance = random.Random(9)
+    vocabulary = [f"w{n}" for n in range(6000)]
+    # The words around each leak are those of many other items, and dominate the latent space.
+    benchmark = [chance.sample(vocabulary[: 300 if n < 1500 else 6000], 40) for n in range(3700)]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(benchmark)]
+    assert 0.95 < sum(64 + len(text) for _, text, _ in rows) / decontamination.BLOCK_BYTES <= 1
+    texts = []
+    for n, item in enumerate(benchmark[-300:]):
+        leak = [item, item[5:18], reworded(chance, item, 3)][n % 3]
+        before, after = (chance.sample(vocabulary[:300], count) for count in (30 + n % 16, 40))
+        texts.append(" ".join(before + leak + after))
+    leaks = find_leaks(doc_frame(spark, enumerate(texts)), item_frame(spark, rows))
+    assert_rows(leaks.select("doc_id", "item_id"), [(n, 3400 + n) for n in range(300)])
+
+
+def test_a_run_may_cross_an_items_sections_but_not_two_documents(spark):
+    item, other = [f"q{n}" for n in range(400)], ["so"] * 25
+    texts = [other + item[194:207], item[194:206], other + item[50:57], item[57:63] + other]
+    docs = doc_frame(spark, enumerate(map(" ".join, texts)), partitions=1)
+    leaks = find_leaks(docs, item_frame(spark, [(1, " ".join(item), None)]))
+    assert_rows(leaks.select("doc_id", "longest_run"), [(0, 13)])
+
+
+def test_covered_passages_match_brute_force():
+    chance = np.random.default_rng(10)
+    passages = latent.as_passages(chance.integers(1, 90, (60, 16)))
+    windows, weights = chance.integers(0, 90, (200, 32)), np.append(0, chance.random(89) ** 3)
+    expected = [
+        (row, n)
+        for row, window in enumerate(windows)
+        for n, own in enumerate(passages)
+        if np.average(np.isin(own, window), weights=weights[own]) >= 0.4
+    ]
+    found = overlap.covered_passages(windows, overlap.index_terms(passages, weights, 0.4))
+    assert expected and list(zip(*found)) == expected
+
+
 def test_a_loose_paraphrase_is_a_leak_only_with_its_answer(spark):
     chance = random.Random(4)
     question, answer = [f"q{n}" for n in range(40)], "forty two exactly"
