@@ -33,7 +33,7 @@ from feedscope.llm.latent import (
 )
 from feedscope.llm.overlap import covered_passages, index_runs, index_terms, quoted_runs
 from feedscope.llm.tables import without
-from feedscope.llm.texts import chunks, offsets, owners, text_bytes, unpack
+from feedscope.llm.texts import chunks, owners, text_bytes, unpack
 from feedscope.sources.tables import no_rows
 
 # The benchmark is searched for in blocks of about this size, which bounds what is broadcast.
@@ -55,8 +55,9 @@ class LeakRules:
     latent space. To be a leak it needs `min_weight` of the item's words by IDF, and a common
     subsequence of `min_lcs` of its words, or of `min_lcs_with_answer` if `min_answer` of the
     answer's words by IDF are there too. From `min_weight_reordered` on, the subsequence may pass
-    through the text twice, so the item's parts may have changed places. Items under
-    `min_item_words` are too short to prove a leak.
+    through the text twice, so the item's parts may have changed places. An item whose text and
+    answer together are under `min_item_words` is too short to prove a paraphrase: its text must be
+    there as a whole phrase, and so must its answer, nearby.
     """
 
     min_cosine: float = 0.45
@@ -75,8 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     `benchmark` has `item_id`, `text` and perhaps `answer`; without one, the last quarter of an
     item's words counts as its answer. Case and punctuation are ignored. The evidence is
-    `lcs_share`, `longest_run`, `answer_found` and `cosine`. Null and empty texts match nothing,
-    on either side, and repeated rows give the pair once.
+    `lcs_share`, `longest_run`, `answer_found` and `cosine`. Answers are searched for like texts.
+    Documents and items without words match nothing, and repeated rows give the pair once.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     answer = F.coalesce(answer.cast("string"), F.lit("")).cast("binary").alias("answer")
@@ -145,15 +146,20 @@ def _search(docs: DataFrame, items: list[Row], rules: LeakRules, schema: StructT
     terms = [(words.ids[first:last] + 1).tolist() for first, last in pairwise(words.bounds)]
     sections, places, runs = [], [], []
     for item, text, answer in zip(items, terms[::2], terms[1::2]):
-        if len(text) < rules.min_item_words:
-            continue
-        parts, starts, first = _sections(text), [], len(places)
-        for part, offset in zip(parts, offsets([len(part) for part in parts]).tolist()):
-            starts += [offset + start for start in _passage_starts(len(part))]
-            places += [(len(sections), start) for start in _passage_starts(len(part))]
-            sections.append((item["item_id"], part, answer or part[len(part) * 3 // 4 :]))
-        own = _runs(text, rules.verbatim_words)
-        runs += [(run, first + bisect_right(starts, at) - 1) for run, at in own.items()]
+        whole, starts = text + answer, []
+        for offset, wording in _wordings(text, answer, rules.min_item_words):
+            for part in _sections(wording):
+                for start in _passage_starts(len(part)):
+                    starts.append((offset + start, len(places)))
+                    places.append((len(sections), start))
+                sections.append((item["item_id"], part, answer or part[len(part) * 3 // 4 :]))
+                offset += len(part)
+        if len(whole) >= rules.min_item_words:
+            starts.sort()
+            for run, at in _runs(whole, rules.verbatim_words).items():
+                runs.append((run, starts[bisect_right(starts, (at, len(places))) - 1][1]))
+        elif whole:
+            runs.append((tuple(text or answer), len(places) - 1))
     if not sections:
         return no_rows(docs.sparkSession, schema)
     texts = [text for _, text, _ in sections]
@@ -177,6 +183,18 @@ def _search(docs: DataFrame, items: list[Row], rules: LeakRules, schema: StructT
     return corpus.stored.mapInArrow(search, schema)
 
 
+def _wordings(text: list[int], answer: list[int], least: int) -> list[tuple[int, list[int]]]:
+    """What is searched for of an item, and where each begins in its text followed by its answer.
+
+    A text or an answer of `least` words stands for the item alone. A shorter text is joined to
+    its answer, unless even that is too short.
+    """
+    alone = [(at, own) for at, own in [(0, text), (len(text), answer)] if len(own) >= least]
+    if 0 < len(text) < least <= len(text) + len(answer):
+        return [(0, text + answer), *alone]
+    return alone or [(0, text or answer)]
+
+
 def _sections(text: list[int]) -> list[list[int]]:
     count = -(-len(text) // SECTION_WORDS)
     return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
@@ -261,6 +279,9 @@ def _evidence(
 
     A run of `quoted` words is known to be there; it may go on past the end of the section.
     """
+    if len(text) < rules.min_item_words:
+        whole = all(common_lengths(own, region)[1] == len(own) for own in (text, answer))
+        return (1.0, len(text), True) if whole else None
     present = set(region)
     weighty = _weight_present(text, present, idf) >= rules.min_weight
     if not (weighty or quoted) and sum(term in present for term in text) < rules.verbatim_words:

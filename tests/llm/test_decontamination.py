@@ -120,6 +120,36 @@ def test_a_loose_paraphrase_is_a_leak_only_with_its_answer(spark):
     assert_rows(leaks.drop("cosine"), [(0, 7, 22 / 40, 5, True)])
 
 
+def test_answers_and_short_items_are_searched_for(spark):
+    chance = random.Random(11)
+
+    def said(letter: str, count: int, first: int = 0) -> str:
+        return " ".join(f"{letter}{n}" for n in range(first, first + count))
+
+    items = [
+        (1, said("a", 7), said("b", 30)),
+        (2, said("c", 40), said("d", 40)),
+        (3, said("e", 5), said("f", 4)),
+        (4, said("g", 6), None),
+        (5, said("h", 4), said("i", 2)),
+        (6, None, said("j", 20)),
+    ]
+    leaks = [
+        (1, f"{said('a', 7)}? {said('b', 30)}"),
+        (2, said("d", 13, 20)),
+        (2, f"{said('c', 6, 34)} {said('d', 7)}"),
+        (3, f"{said('e', 5)}? Answer: {said('f', 4)}"),
+        (4, said("g", 6).upper()),
+        (5, f"{said('h', 4)}? Answer: {said('i', 2)}"),
+        (6, said("j", 20)),
+    ]
+    clean = [said("a", 7), said("f", 4), said("g", 5), "g0 g1 g2 so g3 g4 g5", said("h", 4)]
+    passages = [*(passage for _, passage in leaks), *clean]
+    texts = [f"{prose(chance, 45)} {passage} {prose(chance, 40)}" for passage in passages]
+    found = find_leaks(doc_frame(spark, enumerate(texts)), item_frame(spark, items))
+    assert_rows(found.select("doc_id", "item_id"), [(n, own) for n, (own, _) in enumerate(leaks)])
+
+
 def test_a_paraphrase_may_reorder_an_items_parts_but_not_all_its_words(spark):
     chance = random.Random(8)
     item = [f"q{n}" for n in range(60)]
@@ -136,7 +166,8 @@ def test_odd_rows_on_both_sides(spark):
     items = [(1, None, None), (2, "", ""), (3, "two lines", None), *[(None, ending, None)] * 2]
     flags = flag_contaminated(doc_frame(spark, rows), item_frame(spark, items)).collect()
     assert Counter(row.doc_id for row in flags) == Counter(doc_id for doc_id, _ in rows)
-    assert [(row.doc_id, row.n_items) for row in flags if row.contaminated] == [(9001, 1)]
+    found = Counter((row.doc_id, row.n_items, row.item_id) for row in flags if row.contaminated)
+    assert found == {(9001, 1, None): 1, (9003, 1, 3): 2, (9004, 1, 3): 2, (None, 1, 3): 2}
 
 
 def test_a_very_long_item_is_found_by_any_reworded_part(spark):
