@@ -23,12 +23,23 @@ _SKIPPED, _STOP, _BLANK, _BLANK_AFTER_STOP, _LINE_BREAK = range(5)
 
 
 class Sentences(NamedTuple):
-    """Sentence `i` has the distinct words `ids[bounds[i]:bounds[i + 1]]` and lies in `text[i]`."""
+    """Sentence `i` has the distinct words `ids[bounds[i]:bounds[i + 1]]` and lies in `text[i]`.
+
+    `parts` has all letters in order, cut wherever anything else stood. Among those letters,
+    sentence `i` begins at `origins[i]`. `glued` lists the parts that are less than a word.
+    """
 
     vocabulary: list[str]
     ids: np.ndarray
     bounds: np.ndarray
     text: np.ndarray
+    parts: Strings
+    origins: np.ndarray
+    glued: np.ndarray
+
+    def sentence_at(self, places: np.ndarray | int) -> np.ndarray:
+        """The sentence that each of these letters of `parts` lies in."""
+        return np.searchsorted(self.origins, places, "right") - 1
 
 
 def read_sentences(raw: list[bytes]) -> Sentences:
@@ -51,7 +62,15 @@ def read_sentences(raw: list[bytes]) -> Sentences:
     pairs = pairs[np.diff(pairs, prepend=0) > 0]
     bounds = offsets(np.bincount(pairs >> 32)[1:])
     text = owners(words.bounds)[opens]
-    return Sentences(words.vocabulary.to_list(), pairs & (2**32 - 1), bounds, text)
+
+    letter = codes > _LINE_BREAK
+    cuts = np.flatnonzero(np.diff(letter, prepend=False))
+    parts = Strings(codes[letter], offsets(cuts[1::2] - cuts[::2]))
+    word_bounds = offsets(words.ends - words.starts)
+    inner = ~np.isin(parts.bounds, word_bounds, kind="table")
+    glued = np.flatnonzero(inner[:-1] | inner[1:])
+    vocabulary, origins = words.vocabulary.to_list(), word_bounds[:-1][opens]
+    return Sentences(vocabulary, pairs & (2**32 - 1), bounds, text, parts, origins, glued)
 
 
 def label_sentences(labelled: DataFrame) -> DataFrame:

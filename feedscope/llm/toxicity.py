@@ -4,10 +4,14 @@ The kernel between two sentences is the sum of the kernels between their words,
 insult still resembles the plain one. Landmark words give it a finite set of features, by the
 Nyström method (Williams and Seeger 2001), and a linear machine is trained on those. A logistic
 curve then turns the margins of a document's sentences into a probability.
+
+Scoring also reads each sentence across its blanks, between its punctuation and through regular
+padding, and counts an insult that appears only then as one of its words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import cycle
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -16,9 +20,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.llm.disguises import HiddenWords
 from feedscope.llm.sentences import Sentences, cue_strength, label_sentences, read_sentences
 from feedscope.llm.string_kernel import SubsequenceKernel
-from feedscope.llm.texts import map_texts, once_per_worker
+from feedscope.llm.texts import Strings, map_texts, offsets, once_per_worker, ranges
 from feedscope.workspace import materialize
 
 # Bounds on the labelled sample that training sees. Scoring has none.
@@ -32,11 +37,15 @@ _SENTENCES_AT_ONCE, _LONE_WORD_EVERY = 500, 32
 
 
 class SentenceMachine(NamedTuple):
-    """A sentence's margin is `bias` plus its words' kernels with the landmarks, weighted."""
+    """A sentence's margin is `bias` plus its words' kernels with the landmarks, weighted.
+
+    `harmless` has the phrases of clean documents that spell an insult only by chance.
+    """
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
+    harmless: frozenset[str] = frozenset()
 
 
 class ToxicityModel(NamedTuple):
@@ -60,6 +69,7 @@ def fit_toxicity_model(
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = materialize(sample.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
     machine = fit_sentence_machine(label_sentences(sample))
+    machine = machine._replace(harmless=_joined_phrases(sample.where("label = 0"), machine))
 
     evidence = _with_margins(sample, machine, ["doc_id", "label"])
     rows = sorted(evidence.select("doc_id", "label", *_signals()).collect())
@@ -107,6 +117,19 @@ def _signals() -> list[Column]:
     return [F.lit(1.0), F.tanh("top_margin"), F.log1p("toxic_mass"), length]
 
 
+def _joined_phrases(docs: DataFrame, machine: SentenceMachine) -> frozenset[str]:
+    """The phrases of `docs` that are insults once their words are joined."""
+
+    def find(texts: list[bytes]) -> dict[str, list[list[str]]]:
+        found, phrases = read_sentences(texts), [[] for _ in texts]
+        for sentence, _, phrase in _Margins(*machine).joined_insults(found):
+            phrases[found.text[sentence]].append(phrase)
+        return {"phrases": phrases}
+
+    listed = map_texts(docs, find, "phrases array<string>").select(F.explode("phrases"))
+    return frozenset(row[0] for row in listed.distinct().collect())
+
+
 def _with_margins(docs: DataFrame, machine: SentenceMachine, keep: list[str]) -> DataFrame:
     fields = "n_words long, top_margin double, toxic_sentences long, toxic_mass double"
     return map_texts(docs, once_per_worker(docs.sparkSession, _Margins, *machine), fields, keep)
@@ -115,14 +138,23 @@ def _with_margins(docs: DataFrame, machine: SentenceMachine, keep: list[str]) ->
 class _Margins:
     """Scores sentences. The margin is a sum over words, so each word needs the kernel once."""
 
-    def __init__(self, landmarks: list[str], weights: np.ndarray, bias: float) -> None:
+    def __init__(
+        self, landmarks: list[str], weights: np.ndarray, bias: float, harmless: frozenset[str]
+    ) -> None:
         self._kernel, self._weights, self._bias = SubsequenceKernel(landmarks), weights, bias
         self._cache = np.zeros(CACHED_WORDS, [("hash", np.int64), ("share", float)])
+        shares = self._kernel.matrix(landmarks) @ weights
+        insults = np.flatnonzero(bias + shares > 0)
+        self._insults = HiddenWords([landmarks[n] for n in insults])
+        self._insult_shares, self._harmless = shares[insults], harmless
 
     def __call__(self, texts: list[bytes]) -> dict[str, np.ndarray]:
         found, count = read_sentences(texts), len(texts)
         shares = self._word_shares(found.vocabulary)[found.ids]
         margins = self._bias + np.add.reduceat(shares, found.bounds[:-1])
+        # A hidden insult takes the place of the sentence's worst word, which may be the same one.
+        worst = np.maximum.reduceat(shares, found.bounds[:-1]).clip(0)
+        margins += (self._hidden_shares(found) - worst).clip(0)
         top = np.full(count, -1.0)
         np.maximum.at(top, found.text, margins)
         return {
@@ -132,12 +164,34 @@ class _Margins:
             "toxic_mass": np.bincount(found.text, np.clip(margins + 0.5, 0, 1), count),
         }
 
+    def joined_insults(self, found: Sentences) -> Iterator[tuple[int, float, str]]:
+        """The sentence, share and wording of each insult that neighbouring parts spell."""
+        firsts = found.origins[np.diff(found.text, prepend=-1) > 0]
+        limits = np.append(firsts, len(found.parts.codes))
+        for place, insult, phrase in self._insults.joined(found.parts, limits):
+            yield found.sentence_at(place), self._insult_shares[insult], phrase
+
+    def _hidden_shares(self, found: Sentences) -> np.ndarray:
+        """By sentence, the share of its worst insult that spans several parts or is in a word."""
+        parts, hidden = found.parts, np.zeros(len(found.text))
+        places, sizes = parts.bounds[found.glued], np.diff(parts.bounds)[found.glued]
+        glued, ids = Strings(parts.codes[ranges(places, sizes)], offsets(sizes)).distinct()
+        shares = self._word_shares(glued.to_list())[ids]
+        np.maximum.at(hidden, found.sentence_at(places), shares * (self._bias + shares > 0))
+        for sentence, share, phrase in self.joined_insults(found):
+            if phrase not in self._harmless:
+                hidden[sentence] = max(hidden[sentence], share)
+        return hidden
+
     def _word_shares(self, words: list[str]) -> np.ndarray:
         hashes = np.fromiter(map(hash, words), np.int64, len(words))
         entries = self._cache.take(hashes % CACHED_WORDS)
         new = np.flatnonzero(entries["hash"] != hashes)
-        blocks = self._kernel.blocks([words[place] for place in new.tolist()])
-        entries["share"][new] = np.concatenate([rows @ self._weights for rows in blocks])
+        unseen = [words[place] for place in new.tolist()]
+        shares = np.concatenate([rows @ self._weights for rows in self._kernel.blocks(unseen)])
+        for places, insults in self._insults.padded(Strings.of(unseen)):
+            np.maximum.at(shares, places, self._insult_shares[insults])
+        entries["share"][new] = shares
         entries["hash"] = hashes
         self._cache[hashes[new] % CACHED_WORDS] = entries[new]
         return entries["share"]

@@ -76,6 +76,32 @@ def test_unseen_texts_are_told_apart_also_when_insults_are_disguised(spark, mode
     assert min(scores[: len(toxic)]) > 0.5 > max(scores[len(toxic) :])
 
 
+def test_split_glued_and_padded_insults_are_seen(spark, model):
+    # The disguises are made up for the test.
+    split = ["nit wit", "bu ff oon", "d  i  m  b  u  l  b", "nit\nwit"]
+    glued = ["you,nitwit,go,away,now", "you,bloqckhead,go,away,now", "dimbulb,go,away,right,now"]
+    padded = ["nxixtxwxixt", "bqzuqzfqzfqzoqzoqzn", "dxixmxbxuxlxbx"]
+    chance = random.Random(5)
+    toxic = [around(chance, word) for word in (*split, *glued, *padded)]
+    clean = [around(chance, word) for word in ("unit with", "you,block,go,away", "bxuxfxfxexr")]
+    scores = scores_of(spark, model, [*toxic, *clean])
+    assert [score > 0.5 for score in scores] == [True] * len(toxic) + [False] * len(clean)
+
+
+def test_an_insult_is_not_joined_from_two_texts(model):
+    margins = toxicity._Margins(*model.machine)([b"then an ni", b"tw it then an", b"", b"ni tw it"])
+    assert margins["toxic_sentences"].tolist() == [0, 0, 0, 1]
+
+
+def test_a_phrase_of_clean_documents_is_not_joined_into_an_insult(spark):
+    chance = random.Random(6)
+    texts = [around(chance, ["nitwit", "nit wit", "", ""][n % 4]) for n in range(200)]
+    labels = label_frame(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    fitted = toxicity.fit_toxicity_model(doc_frame(spark, enumerate(texts)), labels)
+    usual, split = scores_of(spark, fitted, [around(chance, own) for own in ("nit wit", "ni twit")])
+    assert usual < 0.5 < split
+
+
 def test_an_insult_at_the_end_of_a_long_text_is_seen(spark, model):
     text = prose(random.Random(4), 20_000) + " You blockhead."
     (scored,) = toxicity.score_toxicity(doc_frame(spark, [(1, text)]), model).collect()
