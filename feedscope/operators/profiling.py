duplicate_rows: count repeats after the shuffle, in smaller tasks

Symptom: duplicate_rows held every row of an input split in a hash table, which spills to disk on large logs.
Evidence: On 0.11 GB, grouping before the shuffle took 134 MB a task to cut 9,996,095 feed rows to 9,929,847; grouping after it took 151 MB.
Fix: Rows are shuffled as they are and counted in sorted partitions. One extra scan sizes the partitions and finds very frequent rows, which are still combined first so that no task gets all their copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 538 s, shuffle 4.00 -> 4.04 GB, spill 1.56 -> 0.00 GB, read 1.13 -> 2.25 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 1007 -> 84 MB; at 6 GB of input CPU 2944 -> 2388 s, shuffle 23.97 -> 24.17 GB, spill 11.76 -> 0.00 GB, read 6.75 -> 13.50 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 666 -> 520 s, shuffle 3.91 -> 3.98 GB, spill 2.05 -> 0.00 GB, read 1.09 -> 2.19 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 738 -> 84 MB.

@@ -5,23 +5,36 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
     DataType,
     DoubleType,
     FloatType,
     IntegralType,
     NumericType,
+    StringType,
     TimestampType,
 )
 
 from feedscope.functions.labels import timestamp_label
 from feedscope.functions.ratios import ratio
 from feedscope.operators.reshape import stack
+from feedscope.session import shuffle_partitions
 
 Renderer = Callable[[Column, DataType], Column]
 
+# Repeats are counted over all rows. A sample only decides how that work is shared among tasks.
+SAMPLE_SHARE = 0.001
+MIN_TASK_BYTES = 32 * 2**20
+MAX_TASK_BYTES = 256 * 2**20
+MAX_FREQUENT_ROWS = 1000
+
+# What a sort spends on each row apart from its values, and on each value.
+_ROW_BYTES, _VALUE_BYTES = 64, 8
+
 
 def as_text(value: Column, kind: DataType) -> Column:
     """Show a least or greatest value as text, times in UTC."""
@@ -34,8 +47,11 @@ def as_number(value: Column, kind: DataType) -> Column:
 
 
 def duplicate_rows(table: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """Per group, the rows that repeat an earlier whole row; nulls equal each other."""
-    copies = table.groupBy(*map(_column, table.columns)).agg(F.count("*").alias("_copies"))
+    """Per group, the rows that repeat an earlier whole row; nulls equal each other.
+
+    The call itself scans `table` once, to size the tasks that will count it.
+    """
+    copies = _count_copies(table)
     rows = F.zeroifnull(F.sum("_copies"))
     repeats = rows - F.count("*")
     return copies.groupBy(*by).agg(
@@ -86,6 +102,69 @@ def profile(table: DataFrame) -> DataFrame:
     return placed.select("row.*", (F.col("index") + 1).alias("place")).drop("order")
 
 
+def _count_copies(table: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `_copies`.
+
+    Grouping holds each input split in a hash table before the shuffle. Where most rows are
+    distinct, that table spills and saves nothing, so rows are shuffled as they are and counted in
+    sorted order. Very frequent rows are still grouped, or one task would get all their copies.
+    """
+    if not all(_hashable(field.dataType) for field in table.schema):
+        return _count_by_grouping(table)
+    row_hash = F.xxhash64(*map(_column, table.columns))
+    size, frequent_hashes = _estimate(table, row_hash)
+    frequent = row_hash.isin(frequent_hashes)
+    others = table.where(~frequent).repartition(_partitions(table.sparkSession, size), row_hash)
+    return stack(_count_by_sorting(others, row_hash), _count_by_grouping(table.where(frequent)))
+
+
+def _count_by_grouping(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*map(_column, rows.columns)).agg(F.count("*").alias("_copies"))
+
+
+def _count_by_sorting(rows: DataFrame, row_hash: Column) -> DataFrame:
+    """The hash makes the sort cheap; the columns themselves decide which rows are equal."""
+    equal = Window.partitionBy(row_hash, *map(_column, rows.columns)).orderBy(F.lit(0))
+    whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    copies = F.when(F.row_number().over(equal) == 1, F.count("*").over(whole))
+    return rows.withColumn("_copies", copies).where(F.col("_copies").isNotNull())
+
+
+def _estimate(table: DataFrame, row_hash: Column) -> tuple[int, list[int]]:
+    """About how many bytes `table` takes in memory, and the hashes of rows that fill a task."""
+    texts = (f.name for f in table.schema if isinstance(f.dataType, (StringType, BinaryType)))
+    fixed = F.lit(_ROW_BYTES + _VALUE_BYTES * len(table.columns))
+    row_bytes = sum((F.zeroifnull(F.octet_length(_column(name))) for name in texts), fixed)
+    largest = (
+        table.sample(SAMPLE_SHARE, seed=0)
+        .select(row_hash.alias("hash"), row_bytes.alias("bytes"))
+        .rollup("hash")
+        .agg(F.ceil(F.sum("bytes") / SAMPLE_SHARE).alias("bytes"))
+        .orderBy(F.desc("bytes"))
+        .head(1 + MAX_FREQUENT_ROWS)
+    )
+    sizes = dict(largest)
+    total = sizes.pop(None, 0)
+    return total, [hashed for hashed, size in sizes.items() if size > MIN_TASK_BYTES]
+
+
+def _partitions(spark: SparkSession, size: int) -> int:
+    """How many tasks share `size` bytes of rows, within the limits for one task.
+
+    Beyond its bypass threshold, Spark buffers each input split to write a shuffle. That many
+    partitions are only exceeded if the session does so anyway, or tasks would grow too large.
+    """
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    preferred = max(unbuffered, shuffle_partitions(spark))
+    fewest, most = size // MAX_TASK_BYTES + 1, size // MIN_TASK_BYTES + 1
+    return max(fewest, min(preferred, most))
+
+
+def _hashable(kind: DataType) -> bool:
+    """Whether equal values are sure to hash alike; collated text and nested values are not."""
+    return kind == StringType() if isinstance(kind, StringType) else isinstance(kind, AtomicType)
+
+
 def _profile_type(
     table: DataFrame, by: Sequence[str], kind: DataType, names: list[str], show: Renderer
 ) -> DataFrame:

@@ -10,11 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedscope.operators import bands, comparisons, filters, significance
+from feedscope.operators import bands, comparisons, filters, profiling, significance
 from feedscope.operators.distributions import histogram
 from feedscope.operators.experiments import EXPERIMENT, arm_sizes, bucket_ctr, linearized_likes
 from feedscope.operators.joins import attach_stats
-from feedscope.operators.profiling import profile
+from feedscope.operators.profiling import duplicate_rows, profile
 from feedscope.operators.ranking import OrderedGroups
 from feedscope.operators.report import daily_report
 from feedscope.operators.summary import daily_summary
@@ -137,6 +137,32 @@ def test_report_settings(spark, settings, expected):
     assert_rows(report.select("date", "users", "new_users"), expected)
 
 
+@pytest.mark.parametrize("task_bytes", [50, 250, 10**6], ids=["grouped", "mixed", "sorted"])
+def test_repeats_among_odd_rows(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr(profiling, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(profiling, "MIN_TASK_BYTES", task_bytes)
+    rows = [
+        *[(None, None, None, None)] * 3,
+        # Hashes skip nulls, so these two have the same one.
+        *[(1, "a", None, None), (1, None, "a", None)],
+        *((2, text, "", 1.0) for text in ("a", "A", "a ", "", None, "a")),
+        *((3, "", "", number) for number in (0.0, -0.0, float("nan"), -float("nan"), None)),
+    ]
+    table = spark.createDataFrame(rows, "id long, `a.b` string, hash string, bytes double")
+    assert_rows(
+        duplicate_rows(table, by=["id"]),
+        [(None, 3, 2, 2 / 3, 3), (1, 2, 0, 0, 1), (2, 6, 1, 1 / 6, 2), (3, 5, 2, 2 / 5, 2)],
+    )
+    assert_rows(duplicate_rows(table.where("id > 3")), [(0, 0, None, None)])
+    assert_rows(duplicate_rows(table.where("id > 3"), by=["id"]), [])
+
+
+@pytest.mark.parametrize("column", ["text COLLATE UTF8_LCASE", "map(1, lower(text))"])
+def test_repeats_follow_the_equality_of_collated_and_nested_columns(spark, column):
+    table = spark.createDataFrame([("a",), ("A",), ("b",)], "text string")
+    assert_rows(duplicate_rows(table.selectExpr(f"{column} AS value")), [(3, 1, 1 / 3, 2)])
+
+
 def test_profile_of_any_flat_table(spark):
     row = (1.5, Decimal("10.25"), True, date(2022, 1, 2), datetime(2022, 1, 2, 3), "b", None)
     other = (float("nan"), Decimal("9.75"), False, None, None, "", None)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.operators import joins
+from feedscope.operators import joins, profiling
 from feedscope.operators.bands import breaches, verdicts
 from feedscope.operators.experiments import WEEK_CYCLE, Experiment, enrol, experiment_table
 from feedscope.operators.filters import on_day
@@ -149,6 +149,38 @@ def test_one_group_is_ranked_by_many_tasks(spark):
     assert largest_share(totals.where("weight_before = id")) < 0.4
 
 
+def first_shuffle_width(rows: DataFrame) -> int:
+    return int(re.search(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(rows))[1])
+
+
+def test_repeats_are_counted_without_a_hash_table_of_whole_rows(spark, data_dirs):
+    plan = plan_of(ingest.duplicate_rows(spark, data_dirs["tricky"]))
+    assert not re.findall(r"Keys \[\d+\]: .*user_id", plan)
+    assert plan.count(") Scan parquet") == plan.count(") Sort") == 2
+
+
+def test_more_or_longer_rows_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "MIN_TASK_BYTES", 2**19)
+    monkeypatch.setattr(profiling, "MAX_TASK_BYTES", 2**20)
+
+    def tasks(rows: int, characters: int) -> int:
+        table = spark.range(rows, numPartitions=4).withColumn("text", F.lit("x" * characters))
+        return first_shuffle_width(profiling.duplicate_rows(table))
+
+    assert tasks(100_000, 1) < tasks(100_000, 400) < 200
+    assert tasks(2_000_000, 1) == 200
+    assert tasks(8_000_000, 1) > 500
+
+
+def test_copies_of_a_very_frequent_row_are_combined_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "MIN_TASK_BYTES", 2**20)
+    table = spark.range(200_000, numPartitions=4).select(F.when(F.col("id") % 2 == 0, F.col("id")))
+    result = profiling.duplicate_rows(table)
+    assert_rows(result.collect(), [(200_000, 99_999, 99_999 / 200_000, 100_000)])
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(result))
+    assert 100_000 <= sum(map(float, shuffled)) < 101_000
+
+
 def test_a_stray_date_spreads_the_filled_replay_and_changes_no_alert(spark, data_dirs):
     logs = dataset.logs(spark, data_dirs["tricky"])
     stray = make_logs(spark, [event(1, "2015-01-01")]).feed
