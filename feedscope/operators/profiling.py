feed_profile: keep the repeat count from spilling on larger logs

Symptom: feed_profile spilled while counting repeated rows. Counting them after the shuffle ends that, but logs of a few GB then took so many partitions that Spark buffered each input split and spilled again.
Evidence: On 0.09 GB, grouping whole rows took 134 and 151 MB a task, against at most 84 MB in any other stage.
Fix: A partition may now grow to what a default-sized task can sort before the count moves to a buffered shuffle. No Spark memory setting changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 770 -> 610 s, shuffle 3.76 -> 3.83 GB, spill 1.88 -> 0.00 GB, read 1.81 -> 2.71 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 3386 -> 2732 s, shuffle 22.84 -> 23.08 GB, spill 11.65 -> 0.00 GB, read 10.86 -> 16.25 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 715 -> 625 s, shuffle 3.70 -> 3.77 GB, spill 1.93 -> 0.00 GB, read 1.77 -> 2.64 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1040 -> 336 MB.

@@ -28,9 +28,10 @@ Renderer = Callable[[Column, DataType], Column]
 
 # Repeats are counted over all rows. A sample only decides how that work is shared among tasks.
 SAMPLE_SHARE = 0.001
-MIN_TASK_BYTES = 32 * 2**20
-MAX_TASK_BYTES = 256 * 2**20
 MAX_FREQUENT_ROWS = 1000
+MIN_TASK_BYTES = 32 * 2**20
+# About what a task can sort in memory with Spark's default gigabyte of heap.
+MAX_TASK_BYTES = 384 * 2**20
 
 # What a sort spends on each row apart from its values, and on each value.
 _ROW_BYTES, _VALUE_BYTES = 64, 8

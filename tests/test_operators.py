@@ -163,6 +163,15 @@ def test_repeats_follow_the_equality_of_collated_and_nested_columns(spark, colum
     assert_rows(duplicate_rows(table.selectExpr(f"{column} AS value")), [(3, 1, 1 / 3, 2)])
 
 
+def test_profile_of_null_repeated_and_no_rows(spark):
+    rows = [(None, None), (None, None), (1, ""), (1, ""), (1, None)]
+    table = spark.createDataFrame(rows, "id long, text string")
+    shown = ["column_name", "row_count", "unique_count", "nan_count", "duplicated_count", "place"]
+    assert_rows(profile(table).select(shown), [("id", 3, 1, 2, 2, 2), ("text", 2, 1, 3, 2, 1)])
+    nothing = profile(table.where("id > 1")).select(shown)
+    assert_rows(nothing, [("id", 0, 0, 0, 0, 1), ("text", 0, 0, 0, 0, 2)])
+
+
 def test_profile_of_any_flat_table(spark):
     row = (1.5, Decimal("10.25"), True, date(2022, 1, 2), datetime(2022, 1, 2, 3), "b", None)
     other = (float("nan"), Decimal("9.75"), False, None, None, "", None)

@@ -159,6 +159,21 @@ def test_repeats_are_counted_without_a_hash_table_of_whole_rows(spark, data_dirs
     assert plan.count(") Scan parquet") == plan.count(") Sort") == 2
 
 
+def test_the_profile_shuffles_whole_rows_once_and_never_groups_by_them(spark, data_dirs):
+    plan = plan_of(ingest.feed_profile(spark, data_dirs["tricky"]))
+    assert not re.findall(r"Keys \[\d+\]: .*user_id", plan)
+    assert len(re.findall(r"\) Exchange\nInput .*user_id", plan)) == 1
+
+
+@pytest.mark.parametrize(("gigabytes", "buffered"), [(70, False), (100, True)])
+def test_the_profile_avoids_a_buffered_shuffle_while_sorts_fit(
+    spark, monkeypatch, gigabytes, buffered
+):
+    monkeypatch.setattr(profiling, "_estimate", lambda *_: (gigabytes * 10**9, []))
+    plan = plan_of(profiling.profile(spark.range(9)))
+    assert (int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) > 200) == buffered
+
+
 def test_more_or_longer_rows_are_counted_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(profiling, "MIN_TASK_BYTES", 2**19)
     monkeypatch.setattr(profiling, "MAX_TASK_BYTES", 2**20)
